@@ -30,3 +30,6 @@ GROUP_ROWS = Limit("spark.cartcast.groupRows", 20_000)
 
 # Rows of one key that a single task multiplies with the other side of a many-to-many step.
 FAN_OUT_ROWS = Limit("spark.cartcast.fanOutRows", 64)
+
+# Parts of a fitted model, such as tree nodes, that may be fetched and sent to every task.
+MODEL_ROWS = Limit("spark.cartcast.modelRows", 2_000_000)

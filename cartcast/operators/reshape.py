@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cartcast.workspace import materialise
+
+_MIN_PARTITION_ROWS = 10_000
+_MAX_PARTITION_ROWS = 1_000_000
 
 
 def constants(spark: SparkSession, name: str, values: Iterable) -> DataFrame:
@@ -14,6 +22,13 @@ def constants(spark: SparkSession, name: str, values: Iterable) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
 
 
+def report(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A small table of ``rows``, such as one per trial, that needs no Python worker to be read."""
+    struct = StructType.fromDDL(schema)
+    columns = {name: [row[i] for row in rows] for i, name in enumerate(struct.names)}
+    return spark.createDataFrame(pa.table(columns), struct).coalesce(1)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``parts``, with columns matched by name and null where a part lacks one."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
@@ -23,3 +38,19 @@ def add_up(parts: Iterable[DataFrame], keys: Sequence[str], counts: Sequence[str
     """The sums of the columns ``counts`` per key over all ``parts``; nulls count as 0."""
     sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts)
     return union_all(parts).groupBy(*keys).agg(*sums)
+
+
+def fit_partitions(spark: SparkSession, size: int) -> int:
+    """Partitions for fitting a model to ``size`` rows: few if small, as a fit has many stages."""
+    wanted = min(spark.sparkContext.defaultParallelism, math.ceil(size / _MIN_PARTITION_ROWS))
+    return max(1, wanted, math.ceil(size / _MAX_PARTITION_ROWS))
+
+
+def settle(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Checkpoint ``size`` rows in partitions and an order that follow from their unique ``keys``.
+
+    MLlib draws its samples by partition and position, so this makes a fit repeatable, also when
+    a lost task is run again.
+    """
+    partitions = fit_partitions(rows.sparkSession, size)
+    return materialise(rows.repartition(partitions, *keys).sortWithinPartitions(*keys))

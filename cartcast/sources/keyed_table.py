@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cartcast.operators.ranking import top_k
 from cartcast.operators.reshape import union_all
+from cartcast.workspace import complete_folders, write_new
 
 _SEED = "seed"
 _BATCH_NAME = r"[A-Za-z0-9_.-]+"
@@ -73,13 +74,12 @@ class KeyedTable:
             return
         versions = self._versions()
         compact = len(_since_snapshot(versions)) > self._max_changes
-        rows = rows.select(self._scan().columns)
+        rows = rows.to(self._scan().schema)
         if compact:
             rows = self._overlay(self._content(versions), rows)
         number = versions[-1].number + 1 if versions else 0
         kind = "snapshot" if compact or not versions else "changes"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{number:08d}-{kind}-{batch}-{uuid.uuid4().hex[:8]}")
+        write_new(rows, f"{self.path}/{number:08d}-{kind}-{batch}-{uuid.uuid4().hex[:8]}")
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -117,10 +117,7 @@ class KeyedTable:
 
     def _versions(self) -> list[_Version]:
         """The completely written folders, oldest first."""
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/*/_SUCCESS")
-        files = markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        names = (found.getPath().getParent().getName() for found in files.globStatus(markers) or [])
-        matches = filter(None, map(_VERSION_NAME.fullmatch, names))
+        matches = filter(None, map(_VERSION_NAME.fullmatch, complete_folders(self.spark, self.path)))
         return sorted(_Version(int(m[1]), m[2] == "snapshot", m[3], m[0]) for m in matches)
 
 

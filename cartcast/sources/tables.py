@@ -26,11 +26,13 @@ class Inputs:
         csv: Table name to headed CSV file or folder; these take the place of the Parquet tables.
         statistics: The output folder of ``build_history`` or ``roll_history_forward``. If given,
             features are built from the statistics stored there instead of from all prior lines.
+        models: The folder of the saved models, such as a training job's output, if not ``folder``.
     """
 
     folder: str | None = None
     csv: Mapping[str, str] = field(default_factory=dict)
     statistics: str | None = None
+    models: str | None = None
 
 
 Source = str | Inputs
@@ -95,6 +97,11 @@ class Tables:
         """Purchase probabilities logged per order and product."""
         return self.read("score_log")
 
+    @property
+    def model_folder(self) -> str:
+        """Where the saved models lie."""
+        return self.inputs.models or self._folder("saved_models")
+
     def orders_in(self, *eval_sets: str) -> DataFrame:
         """The orders whose ``eval_set`` is exactly one of ``eval_sets``."""
         return self.orders.where(F.col("eval_set").isin(*eval_sets))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _CONCURRENT_STEPS = 8
+_MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -58,10 +59,30 @@ def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
     A table of that name from an earlier run is replaced; the rest of ``folder`` is left alone.
     """
     path = f"{folder}/{name}"
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.options(**_MARK_COMPLETE).parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_new(rows: DataFrame, path: str) -> None:
+    """Write a Parquet folder that must not exist yet, marking it once it is complete."""
+    rows.write.options(**_MARK_COMPLETE).parquet(path)
+
+
+def complete_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The sorted names of the folders in ``parent`` that were written to the end."""
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{parent}/*/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
+    return sorted(marker.getPath().getParent().getName() for marker in found or [])
+
+
+def store_once(rows: DataFrame, path: str) -> DataFrame:
+    """The copy of ``rows`` that the first run to get this far wrote under ``path``."""
+    spark = rows.sparkSession
+    if not complete_folders(spark, path):
+        write_new(rows, f"{path}/{uuid.uuid4().hex}")
+    return spark.read.schema(rows.schema).parquet(f"{path}/{complete_folders(spark, path)[0]}")
+
+
 def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """:func:`store` several named tables at the same time."""
     spark = next(iter(tables.values())).sparkSession
