@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.features.matrix import train_and_test_matrix
-from cartcast.functions.metrics import probability
+from cartcast.functions.metrics import probability, softplus
 from cartcast.operators.reshape import report
 from cartcast.sources.schemas import ORDER_PRODUCT
 from cartcast.sources.tables import Source, Tables
@@ -23,13 +22,54 @@ PREDICTORS = {
     "gap_in_months": "days_since_prior_order / 30",
 }
 
+_MAX_PASSES = 60
+_LAST_STEP = 1e-6
 
-def fit_weights(rows: DataFrame, penalty: float) -> dict[str, float]:
-    """The intercept and weights with the least mean log loss plus ``penalty`` x squared weights."""
-    vectors = VectorAssembler(inputCols=list(PREDICTORS), outputCol="features").transform(rows)
-    learner = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=500)
-    fitted = learner.fit(vectors)
-    return {"intercept": fitted.intercept, **dict(zip(PREDICTORS, map(float, fitted.coefficients)))}
+
+def fit_weights(rows: DataFrame, penalty: float) -> np.ndarray:
+    """The intercept and weights with the least mean log loss plus ``penalty`` x squared weights.
+
+    With six unknowns, a Newton step is one aggregate over the rows. About seven such passes reach
+    the exact optimum, where MLlib's quasi-Newton solver takes dozens and stops short of it.
+    """
+    ridge = np.diag([0.0] + [2 * penalty] * len(PREDICTORS))
+    weights = step = np.zeros(len(ridge))
+    least_loss = np.inf
+    for _ in range(_MAX_PASSES):
+        trial = weights + step
+        loss, gradient, hessian = _loss_and_derivatives(rows, trial)
+        loss += trial @ ridge @ trial / 2
+        if loss > least_loss + 1e-12:
+            step = step / 2
+            continue
+        weights, least_loss = trial, loss
+        step = -np.linalg.solve(hessian + ridge, gradient + ridge @ weights)
+        if np.abs(step).max() < _LAST_STEP:
+            return weights + step
+    raise ArithmeticError(f"The logistic model did not converge in {_MAX_PASSES} passes")
+
+
+def _margin(weights: np.ndarray) -> Column:
+    return F.expr(" + ".join(f"{float(w)!r}D * {x}" for w, x in zip(weights, ["1", *PREDICTORS])))
+
+
+def _loss_and_derivatives(
+    rows: DataFrame, weights: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The mean log loss at ``weights``, its gradient and its Hessian."""
+    terms = ["1", *PREDICTORS]
+    upper = np.triu_indices(len(terms))
+    scored = rows.withColumn("margin", _margin(weights)).withColumns(
+        {"p": probability("margin"), "loss": softplus(F.expr("margin * (1 - 2 * label)"))}
+    )
+    loss, gradient, curvature = scored.selectExpr(
+        "avg(loss)",
+        f"array({', '.join(f'avg((p - label) * {x})' for x in terms)})",
+        f"array({', '.join(f'avg(p * (1 - p) * {terms[i]} * {terms[j]})' for i, j in zip(*upper))})",
+    ).first()
+    hessian = np.zeros((len(terms), len(terms)))
+    hessian[upper] = hessian.T[upper] = curvature
+    return loss, np.array(gradient), hessian
 
 
 def logistic_reorder_model(
@@ -49,6 +89,6 @@ def logistic_reorder_model(
 
     weights = fit_weights(labelled, penalty)
     folder = job_folder(spark, "logistic_reorder_model", output_dir)
-    store(report(spark, list(weights.items()), "term string, weight double"), folder, "weights")
-    margin = sum((weights[name] * F.col(name) for name in PREDICTORS), F.lit(weights["intercept"]))
-    return unlabelled.select(*ORDER_PRODUCT, probability(margin).alias("pred"))
+    named = list(zip(["intercept", *PREDICTORS], weights))
+    store(report(spark, named, "term string, weight double"), folder, "weights")
+    return unlabelled.select(*ORDER_PRODUCT, probability(_margin(weights)).alias("pred"))

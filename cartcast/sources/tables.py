@@ -55,11 +55,14 @@ class Tables:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files of ``table`` as a stream, in order of arrival."""
-        reader = self.spark.readStream.schema(ddl(table))
+        folder = self._folder(table)
+        # Opening the table as a batch first makes a wrong path fail instead of look idle.
+        schema = self.spark.read.schema(ddl(table)).parquet(f"{folder}/{table}.parquet").schema
+        reader = self.spark.readStream.schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a lone file only through a glob, which matches a folder just as well.
-        return conform(reader.parquet(f"{self._folder(table)}/{{{table}.parquet}}"), table)
+        return conform(reader.parquet(f"{folder}/{{{table}.parquet}}"), table)
 
     @cached_property
     def orders(self) -> DataFrame:

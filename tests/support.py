@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -88,6 +89,28 @@ def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None
     assert_rows(found, rows_of(wanted))
 
 
+def assert_nearest(found: DataFrame, sets: Mapping[int, set], k: int, min_similarity: float) -> None:
+    """Every set has neighbours as similar as its best ``k``, each with its true overlap."""
+    lists: dict[int, dict[int, float]] = {owner: {} for owner in sets}
+    for owner, neighbour, shared, similarity in found.collect():
+        assert neighbour != owner and neighbour not in lists[owner]
+        assert shared == len(sets[owner] & sets[neighbour])
+        assert similarity == shared / len(sets[owner] | sets[neighbour])
+        lists[owner][neighbour] = similarity
+    assert any(lists.values())
+    for owner, own in sets.items():
+        everyone = (len(own & s) / len(own | s) for other, s in sets.items() if other != owner)
+        best = sorted(similarity for similarity in everyone if similarity >= min_similarity)[-k:]
+        assert sorted(lists[owner].values()) == best, owner
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     """The ROC AUC from mid-ranks."""
     positive = np.asarray(labels) == 1
