@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartcast.evaluation.scores import EXPORT_THRESHOLD, best_scores
 from cartcast.features.candidates import candidates, purchases_against_history, with_label
 from cartcast.functions.metrics import basket_f1, confusion_counts, passes, thresholds_passed
-from cartcast.history.statistics import ordering_rhythm, summarise_user_products
+from cartcast.history.statistics import ordering_rhythm, prior_user_products
 from cartcast.operators.reshape import constants, union_all
 from cartcast.sources.schemas import ORDER_PRODUCT, USER_PRODUCT
 from cartcast.sources.tables import Source, Tables
@@ -95,7 +95,7 @@ def mean_order_f1(
     tables = Tables(spark, source)
     targets = tables.orders_in("train")
     known = materialise(
-        summarise_user_products(tables.prior_lines, tables.orders).select(USER_PRODUCT)
+        prior_user_products(tables).select(USER_PRODUCT)
     )
     truth = purchases_against_history(targets, tables.train_lines, known).where("is_repeat")
     scores = best_scores(tables.score_log.where(passes("pred", min(thresholds))), targets)
@@ -114,7 +114,7 @@ def baseline_comparison(
     targets = tables.orders_in("train")
     rows = candidates(
         targets,
-        summarise_user_products(tables.prior_lines, tables.orders),
+        prior_user_products(tables),
         ordering_rhythm(tables.orders).withColumnRenamed("nb_orders", "user_total_orders"),
     )
     rules = {

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartcast.history.statistics import summarise_user_products
+from cartcast.history.statistics import prior_user_products
 from cartcast.operators.joins import SALT, Salting, salted_join
 from cartcast.sources.schemas import ORDER_PRODUCT, USER_PRODUCT
 from cartcast.sources.tables import Source, Tables
@@ -46,7 +46,7 @@ def with_label(pairs: DataFrame, bought_lines: DataFrame) -> DataFrame:
 
 def labelled_candidates(tables: Tables) -> DataFrame:
     """The candidates of the 'train' orders with their labels."""
-    user_products = summarise_user_products(tables.prior_lines, tables.orders)
+    user_products = prior_user_products(tables)
     return with_label(candidates(tables.orders_in("train"), user_products), tables.train_lines)
 
 
@@ -72,7 +72,7 @@ def candidate_coverage(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables(spark, source)
     targets = tables.orders_in("train").select("order_id", "user_id")
     known = materialise(
-        summarise_user_products(tables.prior_lines, tables.orders).select(USER_PRODUCT)
+        prior_user_products(tables).select(USER_PRODUCT)
     )
     offered = known.groupBy("user_id").agg(F.count("*").alias("candidates"))
     bought = (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.features.candidates import candidates, with_label
-from cartcast.history.statistics import Statistics, summarise_user_products
+from cartcast.history.statistics import Statistics, prior_user_products
 from cartcast.operators.joins import lookup_table
 from cartcast.sources.schemas import ORDER_PRODUCT
 from cartcast.sources.tables import Source, Tables
@@ -117,6 +117,6 @@ def weekday_features(spark: SparkSession, source: Source) -> DataFrame:
     Name ``WEEKDAY_FEATURES`` in the ``features`` of a matrix to have them beside the others.
     """
     tables = Tables(spark, source)
-    user_products = summarise_user_products(tables.prior_lines, tables.orders)
+    user_products = prior_user_products(tables)
     rows = candidates(tables.orders_in("train", "test"), user_products)
     return rows.selectExpr(*ORDER_PRODUCT, "eval_set", *_expressions(WEEKDAY_FEATURES))

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartcast.operators.reshape import spread
 from cartcast.sources.keyed_table import KeyedTable
-from cartcast.sources.schemas import GAP, USER_PRODUCT
+from cartcast.sources.schemas import GAP, ORDER_PRODUCT, USER_PRODUCT
 from cartcast.sources.tables import Source, Tables
 
 USER_PRODUCT_COLUMNS = ["user_id", "product_id", "nb_orders", "last_order_id", "sum_pos_in_cart"]
@@ -79,6 +80,14 @@ def summarise_user_products(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def prior_user_products(tables: Tables) -> DataFrame:
+    """:func:`summarise_user_products` of the prior lines, from the stored table if one is named."""
+    if tables.inputs.statistics:
+        stored = read_statistics(tables.spark, tables.inputs.statistics, "user_product_stats")
+        return with_last_order_header(stored, tables.orders)
+    return summarise_user_products(spread(tables.prior_lines, *ORDER_PRODUCT), tables.orders)
+
+
 def with_last_order_header(user_products: DataFrame, orders: DataFrame) -> DataFrame:
     """Give stored user-product rows the number, hour and weekday of their last order again."""
     headers = orders.select(*(F.col(name).alias(f"last_{name}") for name in _LAST_ORDER))
@@ -137,12 +146,10 @@ def statistics_tables(spark: SparkSession, folder: str) -> dict[str, KeyedTable]
     }
 
 
-def read_statistics(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The statistics that ``build_history`` or ``roll_history_forward`` left in ``folder``."""
-    return {
-        name: table.read() if table.exists() else spark.read.parquet(table.path)
-        for name, table in statistics_tables(spark, folder).items()
-    }
+def read_statistics(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A statistics table that ``build_history`` or ``roll_history_forward`` left in ``folder``."""
+    table = statistics_tables(spark, folder)[name]
+    return table.read() if table.exists() else spark.read.parquet(table.path)
 
 
 @dataclass(frozen=True)
@@ -165,19 +172,12 @@ class Statistics:
     def of(cls, tables: Tables) -> Statistics:
         """The stored statistics if the inputs name any, else lazy plans over the prior lines."""
         if tables.inputs.statistics:
-            stored = read_statistics(tables.spark, tables.inputs.statistics)
-            return cls(
-                stored["product_stats"],
-                ordering_rhythm(tables.orders),
-                with_last_order_header(stored["user_product_stats"], tables.orders),
-                stored["product_stats"].count(),
-            )
-        return cls(
-            summarise_products(tables.products, product_sales(tables.prior_lines)),
-            ordering_rhythm(tables.orders),
-            summarise_user_products(tables.prior_lines, tables.orders),
-            tables.products.count(),
-        )
+            products = read_statistics(tables.spark, tables.inputs.statistics, "product_stats")
+            size = products.count()
+        else:
+            products = summarise_products(tables.products, product_sales(tables.prior_lines))
+            size = tables.catalogue_size
+        return cls(products, ordering_rhythm(tables.orders), prior_user_products(tables), size)
 
 
 def product_stats(spark: SparkSession, source: Source) -> DataFrame:
@@ -189,14 +189,14 @@ def product_stats(spark: SparkSession, source: Source) -> DataFrame:
 def user_stats(spark: SparkSession, source: Source) -> DataFrame:
     """How much each user with a history buys, which products, and how often they order."""
     tables = Tables(spark, source)
-    user_products = summarise_user_products(tables.prior_lines, tables.orders)
+    user_products = prior_user_products(tables)
     return summarise_users(user_volumes(user_products), ordering_rhythm(tables.orders))
 
 
 def user_product_stats(spark: SparkSession, source: Source) -> DataFrame:
     """How often each user bought each product, in which order last, and how early in the cart."""
     tables = Tables(spark, source)
-    return summarise_user_products(tables.prior_lines, tables.orders).select(USER_PRODUCT_COLUMNS)
+    return prior_user_products(tables).select(USER_PRODUCT_COLUMNS)
 
 
 def enriched_prior_lines(spark: SparkSession, source: Source) -> DataFrame:

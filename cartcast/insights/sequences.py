@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.history.timeline import busy_users, orders_with_lines, sequence_orders
+from cartcast.functions.baskets import products_where
+from cartcast.history.timeline import ORDER_SEQUENCE, busy_users
 from cartcast.operators.combinations import count_partners, explode_spread
 from cartcast.operators.graph import page_rank
 from cartcast.operators.ranking import top_k
@@ -30,25 +31,43 @@ def cart_steps(lines: DataFrame) -> DataFrame:
 
 
 def basket_changes(lines: DataFrame, orders: DataFrame, categories: DataFrame) -> DataFrame:
-    """The products ``dropped`` and ``added`` in each aisle between a user's successive baskets."""
-    baskets = sequence_orders(orders_with_lines(orders, lines), busy_users(orders))
-    # A basket is the earlier side of its own step and the later side of the step before.
-    sides = (
-        lines.join(categories, "product_id")
-        .join(baskets.select("order_id", "user_id", "order_seq", "order_seq_total"), "order_id")
-        .selectExpr("*", "stack(2, order_seq, -1, order_seq - 1, 1) AS (step, side)")
-        .where("step BETWEEN 1 AND order_seq_total - 1")
+    """The catalogue products ``dropped`` and ``added`` from each basket to its user's next.
+
+    ``aisles`` are those that both baskets visit, the only ones in which a swap is possible.
+    """
+    baskets = (
+        lines.join(categories, "product_id", "left")
+        .groupBy("order_id")
+        .agg(
+            products_where(F.col("aisle_id").isNotNull()).alias("products"),
+            F.collect_set("aisle_id").alias("aisles"),
+        )
+        .join(orders.select("user_id", *ORDER_SEQUENCE), "order_id")
     )
-    return (
-        sides.groupBy("user_id", "step", "aisle_id", "product_id")
-        .agg((F.min("side") + F.max("side")).alias("change"))
-        .where("change != 0")
-        .groupBy("user_id", "step", "aisle_id")
+    following = {"next_products": "products", "next_aisles": "aisles"}
+    steps = scan(baskets, ["user_id"], ORDER_SEQUENCE, following=following, hot=busy_users(orders))
+    return steps.where("next_products IS NOT NULL").selectExpr(
+        "order_id",
+        "array_except(products, next_products) AS dropped",
+        "array_except(next_products, products) AS added",
+        "array_intersect(aisles, next_aisles) AS aisles",
+    )
+
+
+def count_swaps(changes: DataFrame, categories: DataFrame) -> DataFrame:
+    """How often (``n``) ``partner`` was added in the aisle from which ``item`` was dropped."""
+    by_aisle = (
+        changes.selectExpr("*", "stack(2, true, dropped, false, added) AS (is_dropped, changed)")
+        .withColumn("product_id", F.explode("changed"))
+        .join(categories, "product_id")
+        .where("array_contains(aisles, aisle_id)")
+        .groupBy("order_id", "aisle_id")
         .agg(
-            F.expr("collect_list(product_id) FILTER (WHERE change < 0) AS dropped"),
-            F.expr("collect_list(product_id) FILTER (WHERE change > 0) AS added"),
+            F.expr("collect_list(if(is_dropped, product_id, NULL)) AS dropped"),
+            F.expr("collect_list(if(is_dropped, NULL, product_id)) AS added"),
         )
     )
+    return count_partners(explode_spread(by_aisle.where("size(added) > 0"), "dropped"), "added")
 
 
 def cart_flow_rank(spark: SparkSession, source: Source, damping: float = 0.85) -> DataFrame:
@@ -71,10 +90,9 @@ def cart_flow_rank(spark: SparkSession, source: Source, damping: float = 0.85) -
 def product_substitutes(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
     """The ``k`` products of the same aisle that most often appear when a product is not rebought."""
     tables = Tables(spark, source)
-    changes = basket_changes(tables.prior_lines, tables.orders, tables.categories)
-    changes = materialise(changes.where("size(dropped) > 0").select("dropped", "added"))
+    changes = materialise(basket_changes(tables.prior_lines, tables.orders, tables.categories))
     drops = changes.select(F.explode("dropped").alias("item")).groupBy("item").count()
-    swaps = count_partners(explode_spread(changes.where("size(added) > 0"), "dropped"), "added")
+    swaps = count_swaps(changes, tables.categories)
     return (
         top_k(swaps, ["item"], [F.desc("n"), "partner"], k)
         .join(drops, "item")

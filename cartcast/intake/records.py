@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.csv_text import fields, may_be_null, non_empty_lines, typed_value
+from cartcast.operators.reshape import spread
 from cartcast.sources.schemas import SCHEMAS
 
 # The kinds of export file and the tables whose columns they hold.
@@ -58,11 +59,7 @@ def _numbered_lines(files: DataFrame, needed: list[str]) -> DataFrame:
             *_FILE, "places", "width", "status", "posexplode_outer(lines) AS (line_no, text)"
         )
     )
-    # With fewer input splits than cores, a few large files would keep single tasks busy.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores, "file_id", "line_no")
-    return lines
+    return spread(lines, "file_id", "line_no")
 
 
 def accepted_records(judged: DataFrame, table: str, *keep: str) -> DataFrame:

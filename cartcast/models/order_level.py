@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartcast.features.candidates import candidates, with_label
 from cartcast.features.holdout import SEED, Holdout
-from cartcast.history.statistics import ordering_rhythm, summarise_user_products
+from cartcast.history.statistics import ordering_rhythm, prior_user_products
 from cartcast.sources.schemas import GAP
 from cartcast.sources.tables import Source, Tables
 from cartcast.workspace import materialise
@@ -41,7 +41,7 @@ def order_profiles(tables: Tables, holdout: Holdout) -> DataFrame:
     """
     rows = candidates(
         tables.orders_in("train", "test"),
-        summarise_user_products(tables.prior_lines, tables.orders),
+        prior_user_products(tables),
         ordering_rhythm(tables.orders).withColumnRenamed("nb_orders", "user_total_orders"),
     )
     is_train = F.col("eval_set") == "train"

@@ -5,16 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.limits import FAN_OUT_ROWS
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions.
-
-    Passing it to ``repartition`` stops adaptive execution from merging partitions that are small
-    only because their rows have not multiplied yet.
-    """
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+from cartcast.limits import FAN_OUT_ROWS, shuffle_partitions
 
 
 def explode_spread(groups: DataFrame, items: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.operators.combinations import shuffle_partitions
+from cartcast.limits import shuffle_partitions
 from cartcast.workspace import materialise, scratch_table
 
 _STEPS_PER_CHECKPOINT = 8
@@ -63,7 +63,6 @@ def page_rank(
     """
     if not 0 <= damping < 1:
         raise ValueError(f"The damping must be at least 0 and below 1, not {damping}")
-    partitions = shuffle_partitions(edges)
     # A node's list starts with a weightless link to itself, so that no step loses a node.
     itself = nodes.selectExpr("node AS src", "node AS dst", "0L AS weight")
     outgoing = materialise(
@@ -77,21 +76,18 @@ def page_rank(
         return ranks
 
     # The cache keeps the links partitioned by node, so a step shuffles only summed rank.
-    outgoing = outgoing.repartition(partitions, "node").persist()
+    outgoing = outgoing.repartition(shuffle_partitions(edges), "node").persist()
     stranded, change = dead_ends / size, float("inf")
     try:
         while change > tolerance:
-            jump = (1 - damping + damping * stranded) / size
-            stepped = ranks
+            # Ranks are stepped in units of what a node gets from jumps, so all steps are alike.
+            unit = F.col("rank") * size / (1 - damping + damping * stranded)
+            state = ranks.select("node", unit.alias("rank"), unit.alias("before"))
             for _ in range(_STEPS_PER_CHECKPOINT):
-                stepped = _follow_links(outgoing, stepped, damping, jump)
-            state = materialise(
-                stepped.join(outgoing.select("node", "total"), "node").join(
-                    ranks.withColumnRenamed("rank", "before"), "node"
-                )
-            )
+                state = _follow_links(outgoing, state, damping)
+            state = materialise(state)
             mass, stranded, change = state.selectExpr(
-                "sum(rank)", "sum(if(total = 0, rank, 0)) / sum(rank)", "max(abs(rank / before - 1))"
+                "sum(rank)", "sum(if(dead_end, rank, 0)) / sum(rank)", "max(abs(rank / before - 1))"
             ).first()
             ranks = state.select("node", (F.col("rank") / mass).alias("rank"))
     finally:
@@ -99,10 +95,16 @@ def page_rank(
     return ranks
 
 
-def _follow_links(outgoing: DataFrame, ranks: DataFrame, damping: float, jump: float) -> DataFrame:
+def _follow_links(outgoing: DataFrame, state: DataFrame, damping: float) -> DataFrame:
+    """One step of the walk. A node's link to itself carries its other columns along."""
     return (
-        outgoing.join(ranks.hint("shuffle_hash"), "node")
-        .selectExpr("inline_outer(links)", "if(total = 0, 0, rank / total) AS unit")
-        .groupBy(F.col("dst").alias("node"))
-        .agg(F.expr(f"{jump!r}D + {damping!r}D * sum(weight * unit) AS rank"))
+        outgoing.join(state.hint("shuffle_hash"), "node")
+        .selectExpr("*", "inline(links)", "if(total = 0, 0, rank / total) AS share")
+        .groupBy("dst")
+        .agg(
+            (1 + damping * F.sum(F.expr("weight * share"))).alias("rank"),
+            F.expr("max(if(dst = node, before, NULL)) AS before"),
+            F.expr("bool_or(total = 0) AS dead_end"),
+        )
+        .withColumnRenamed("dst", "node")
     )

@@ -40,6 +40,15 @@ def add_up(parts: Iterable[DataFrame], keys: Sequence[str], counts: Sequence[str
     return union_all(parts).groupBy(*keys).agg(*sums)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal ``rows`` to all cores by ``keys`` if their files have too few splits to keep them busy.
+
+    For rows that come straight from a scan, before costly work. A large input is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
 def fit_partitions(spark: SparkSession, size: int) -> int:
     """Partitions for fitting a model to ``size`` rows: few if small, as a fit has many stages."""
     wanted = min(spark.sparkContext.defaultParallelism, math.ceil(size / _MIN_PARTITION_ROWS))

@@ -16,12 +16,18 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.limits import FAN_OUT_ROWS
-from cartcast.operators.combinations import after_place, shuffle_partitions
-from cartcast.operators.joins import Salting, lookup_table
+from cartcast.limits import FAN_OUT_ROWS, shuffle_partitions
+from cartcast.operators.joins import lookup_table, salted_join
 from cartcast.operators.ranking import top_k
 from cartcast.operators.reshape import union_all
-from cartcast.workspace import materialise, scratch_table
+from cartcast.workspace import materialise
+
+# The buckets of larger sets are never split, as their token combinations are too many.
+_MAX_SPLIT_SIZE = 256
+
+# A set's signature has one bit flipped per token. Two sets differ in at least as many tokens as
+# their signatures differ in bits, which rules out most pairs without a look at their tokens.
+_SIGNATURE_WORDS = [f"bits_{word}" for word in range(4)]
 
 
 def nearest_sets(members: DataFrame, k: int, min_similarity: float, min_size: int = 1) -> DataFrame:
@@ -37,24 +43,27 @@ def nearest_sets(members: DataFrame, k: int, min_similarity: float, min_size: in
         raise ValueError(f"The least similarity must be above 0 and at most 1: {min_similarity}")
     sets = materialise(_rarest_first(members).where(F.size("tokens") >= min_size))
     # Of any number of equal sets, k + 1 are enough to fill everyone's list.
-    stand_ins = top_k(sets, ["tokens"], ["id"], k + 1)
     kinds = materialise(
-        stand_ins.groupBy("tokens").agg(F.min("id").alias("kind"), F.collect_list("id").alias("ids"))
+        top_k(sets, ["tokens"], ["id"], k + 1)
+        .groupBy("tokens")
+        .agg(F.min("id").alias("kind"), F.collect_list("id").alias("ids"))
+        .withColumns({"size": F.size("tokens"), **_signature()})
     )
-    found = _Search(k, min_similarity, min_size).candidates(kinds)
-    pairs = union_all([kinds.selectExpr("kind", "kind AS other"), *found]).distinct()
-    others = kinds.selectExpr("kind AS other", "tokens AS other_tokens", "ids")
+    found = _Search(kinds, k, min_similarity, min_size).candidates()
     verified = (
-        pairs.join(others, "other")
-        .join(kinds.drop("ids"), "kind")
+        union_all([kinds.selectExpr("kind", "kind AS other"), *found])
+        .distinct()
+        .join(kinds.selectExpr("kind AS other", "tokens AS other_tokens", "ids"), "other")
+        .join(kinds.select("kind", "tokens"), "kind")
         .withColumn("shared", F.size(F.array_intersect("tokens", "other_tokens")).cast("bigint"))
         .withColumn("similarity", F.expr("shared / (size(tokens) + size(other_tokens) - shared)"))
+        .where(F.col("similarity") >= min_similarity)
         .select("tokens", "shared", "similarity", F.explode("ids").alias("neighbour_id"))
     )
     best_first = [F.desc("similarity"), "neighbour_id"]
     lists = materialise(top_k(verified, ["tokens"], best_first, k + 1).drop("rank"))
-    offered = sets.join(lists, "tokens").where("id != neighbour_id")
-    return top_k(offered, ["id"], best_first, k).select("id", "neighbour_id", "shared", "similarity")
+    nearest = top_k(sets.join(lists, "tokens").where("id != neighbour_id"), ["id"], best_first, k)
+    return nearest.select("id", "neighbour_id", "shared", "similarity")
 
 
 def _rarest_first(members: DataFrame) -> DataFrame:
@@ -64,26 +73,30 @@ def _rarest_first(members: DataFrame) -> DataFrame:
     return members.join(frequency, "token").groupBy("id").agg(ordered["token"].alias("tokens"))
 
 
+def _signature() -> dict[str, Column]:
+    bits = f"transform(tokens, token -> int(pmod(xxhash64(token), {64 * len(_SIGNATURE_WORDS)})))"
+    flipped = "aggregate({}, 0L, (word, bit) -> word ^ if(bit div 64 = {}, 1L << (bit % 64), 0L))"
+    return {name: F.expr(flipped.format(bits, i)) for i, name in enumerate(_SIGNATURE_WORDS)}
+
+
 @dataclass(frozen=True)
 class _Search:
-    """Works on bucket entries: a set's ``kind`` and ``size``, and its ``rest`` after the bucket."""
+    """Works on entries: a ``bucket``, a set's ``kind`` and how many tokens it has ``left``."""
 
+    kinds: DataFrame
     k: int
     min_similarity: float
     min_size: int
 
-    def candidates(self, kinds: DataFrame) -> Iterator[DataFrame]:
-        """Pairs ``(kind, other)`` that are similar enough and include every set's nearest."""
-        limit = FAN_OUT_ROWS.of(kinds)
-        to_split = kinds.selectExpr(
-            "0L AS bucket", "kind", "size(tokens) AS size", "tokens AS rest", "bigint(NULL) AS crowd"
-        )
-        to_compare = []
+    def candidates(self) -> Iterator[DataFrame]:
+        """Pairs ``(kind, other)`` that include every set's nearest neighbours."""
+        limit = FAN_OUT_ROWS.of(self.kinds)
+        to_split, to_compare = self._roots(), []
         for depth in count(1):
-            entries = scratch_table(self._split(to_split, depth))
-            if depth >= self.min_similarity * (2 * self.min_size - depth) - 1e-9:
+            entries = materialise(self._split(to_split, depth))
+            if depth / (2 * max(depth, self.min_size) - depth) >= self.min_similarity:
                 yield self._smallest_partners(entries, depth)
-            entries = entries.where("size(rest) > 0").withColumn("depth", F.lit(depth))
+            entries = entries.where("left > 0").withColumn("depth", F.lit(depth))
             # A bucket that splitting has failed to halve holds near-copies; more splits would
             # only multiply them, so it is compared as it is.
             crowded = materialise(
@@ -100,25 +113,39 @@ class _Search:
             to_compare.append(entries.join(crowded, "bucket", "left_anti"))
             to_split = entries.join(crowded, "bucket")
 
+    def _roots(self) -> DataFrame:
+        """One bucket of the ordinary sets, and one of the large sets and their possible partners.
+
+        A ``crowd`` of 0 can never be halved, which keeps the second one's buckets from splitting.
+        """
+        columns = ["kind", "size AS left"]
+        ordinary = self.kinds.where(F.col("size") <= _MAX_SPLIT_SIZE)
+        large = self.kinds.where(F.col("size") >= self.min_similarity * _MAX_SPLIT_SIZE)
+        return ordinary.selectExpr("0L AS bucket", *columns, "bigint(NULL) AS crowd").union(
+            large.selectExpr("1L", *columns, "0L")
+        )
+
     def _reaches(self, shared: Column, other_size: Column) -> Column:
         """Whether ``shared`` tokens make a set similar enough to one of ``other_size``."""
         return shared / (F.col("size") + other_size - shared) >= self.min_similarity
 
     def _split(self, entries: DataFrame, depth: int) -> DataFrame:
         """File each entry under every next token that leaves it enough tokens to match on."""
-        at_most = depth + F.size("rest") - F.col("place")
+        at_most = depth + F.col("left")
         return (
-            entries.repartition(shuffle_partitions(entries), "kind", "bucket")
-            .select("*", F.posexplode("rest").alias("offset", "token"))
-            .withColumn("place", F.col("offset") + 1)
-            .where(self._reaches(at_most, F.greatest(at_most, F.lit(self.min_size))))
-            .select(
-                F.xxhash64("bucket", "token").alias("bucket"),
+            entries.select("bucket", "kind", "left", "crowd")
+            .repartition(shuffle_partitions(entries), "kind")
+            .join(self.kinds, "kind")
+            .selectExpr("*", "posexplode(slice(tokens, size - left + 1, left)) AS (skipped, token)")
+            .selectExpr(
+                "xxhash64(bucket, token) AS bucket",
                 "kind",
                 "size",
-                after_place("rest").alias("rest"),
-                F.col("crowd").alias("parent_crowd"),
+                "left - skipped - 1 AS left",
+                "crowd AS parent_crowd",
+                *_SIGNATURE_WORDS,
             )
+            .where(self._reaches(at_most, F.greatest(at_most, F.lit(self.min_size))))
         )
 
     def _smallest_partners(self, entries: DataFrame, depth: int) -> DataFrame:
@@ -135,20 +162,13 @@ class _Search:
         )
 
     def _compare(self, entries: DataFrame) -> DataFrame:
-        """Each entry's best partners in its bucket; a large bucket is shared among tasks."""
-        salting = Salting(entries, "bucket", "kind")
-        others = entries.selectExpr(
-            "bucket", "kind AS other", "size AS other_size", "rest AS other_rest"
-        )
-        depth, other_size = F.col("depth"), F.col("other_size")
-        at_most = depth + F.least(F.size("rest"), F.size("other_rest"))
-        shared = depth + F.size(F.array_intersect("rest", "other_rest"))
-        close = (
-            salting.dealt()
-            .join(salting.copied(others).hint("merge"), salting.keys)
-            .where(F.col("kind") != F.col("other"))
-            .where(self._reaches(at_most, other_size) & self._reaches(shared, other_size))
-            .select("bucket", "kind", "other", (shared / (F.col("size") + other_size)).alias("merit"))
+        """The bucket mates that neither their remaining tokens nor their signatures rule out."""
+        renamed = (f"{name} AS other_{name}" for name in ["size", "left", *_SIGNATURE_WORDS])
+        others = entries.selectExpr("bucket", "kind AS other", *renamed)
+        differing = " + ".join(f"bit_count({word} ^ other_{word})" for word in _SIGNATURE_WORDS)
+        at_most = f"least(depth + left, depth + other_left, (size + other_size - ({differing})) / 2)"
+        return (
+            salted_join(entries, others, "bucket", "kind")
+            .where(F.expr("kind != other") & self._reaches(F.expr(at_most), F.col("other_size")))
+            .select("kind", "other")
         )
-        best = top_k(close, ["bucket", "kind"], [F.desc("merit"), "other"], self.k)
-        return best.select("kind", "other")

@@ -12,7 +12,7 @@ from cartcast.operators.reshape import add_up
 from cartcast.sources.keyed_table import KeyedTable
 from cartcast.sources.schemas import USER_PRODUCT
 from cartcast.sources.tables import Source, Tables
-from cartcast.streaming.runner import Pace, append_batch, line_events, run_stream
+from cartcast.streaming.runner import Pace, append_batch, first_deliveries, line_events, run_stream
 from cartcast.workspace import job_folder, store_once
 
 _HOURLY_SCHEMA = (
@@ -73,16 +73,13 @@ def visit_facts(feed: DataFrame) -> DataFrame:
 
     A visit is a user's order on one UTC day.
     """
-    return (
-        feed.dropna(subset=[*USER_PRODUCT, "placed_at"])
-        .select(
-            "user_id",
-            "order_id",
-            utc_day("placed_at").alias("order_day"),
-            F.explode(F.array("product_id", F.lit(None))).alias("product_id"),
-        )
-        .dropDuplicates()
+    facts = feed.dropna(subset=[*USER_PRODUCT, "placed_at"]).select(
+        "user_id",
+        "order_id",
+        utc_day("placed_at").alias("order_day"),
+        F.explode(F.array("product_id", F.lit(None))).alias("product_id"),
     )
+    return first_deliveries(facts, facts.columns)
 
 
 def stream_prediction_hits(

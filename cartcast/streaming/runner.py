@@ -8,10 +8,11 @@ because a copy may come days late and a late first delivery must still count.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.sources.tables import Tables
@@ -40,10 +41,25 @@ class Pace:
     interval: str | None = None
 
 
+def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stream without the later copies of any row; rows with equal ``keys`` are copies.
+
+    Spark's streaming de-duplication has no step before its shuffle, so a flood of copies of one
+    row would all reach one task. Here every Arrow batch sheds its own copies first.
+    """
+    return stream.mapInArrow(_distinct_rows, stream.schema).dropDuplicates(list(keys))
+
+
+def _distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
+
+
 def line_events(tables: Tables, pace: Pace, *required: str) -> DataFrame:
     """The stream of order lines whose ``required`` columns are filled, each event once."""
     feed = tables.stream("line_feed", pace.files_per_batch)
-    return feed.dropna(subset=["event_id", *required]).dropDuplicates(["event_id"])
+    return first_deliveries(feed.dropna(subset=["event_id", *required]), ["event_id"])
 
 
 def append_batch(rows: DataFrame, table: str, batch_id: int) -> DataFrame:

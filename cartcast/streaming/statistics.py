@@ -9,7 +9,7 @@ from cartcast.history.statistics import (
     merge_user_products,
     product_sales,
     product_stats,
-    summarise_user_products,
+    prior_user_products,
 )
 from cartcast.operators.reshape import add_up
 from cartcast.sources.keyed_table import KeyedTable
@@ -31,7 +31,7 @@ def user_product_table(tables: Tables, folder: str) -> KeyedTable:
     """The stored user-product history, which starts from the prior lines."""
     path = f"{folder}/user_product_stats"
     stored = KeyedTable(tables.spark, path, USER_PRODUCT, _USER_PRODUCT_SCHEMA)
-    stored.seed(summarise_user_products(tables.prior_lines, tables.orders))
+    stored.seed(prior_user_products(tables))
     return stored
 
 

@@ -79,8 +79,8 @@ def test_rolling_forward_survives_a_stop_and_a_repeat(spark, lopsided, tmp_path,
     roll_history_forward(spark, write_tables(tmp_path / "later", **shop | {"train_lines": later}), output)
     every_line = shop["prior_lines"] + shop["train_lines"] + later
     rebuilt = write_tables(tmp_path / "all", **shop | {"prior_lines": every_line})
-    for name, table in read_statistics(spark, output).items():
-        assert_same_table(table, defined_result(rebuilt, name))
+    for name in ("product_stats", "user_stats", "user_product_stats"):
+        assert_same_table(read_statistics(spark, output, name), defined_result(rebuilt, name))
 
 
 def test_the_quarantine_lists_every_rule_that_a_row_breaks(spark, tmp_path):

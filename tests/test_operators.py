@@ -90,3 +90,12 @@ def test_nearest_sets_among_copies_and_near_copies(spark, as_if_large, k, min_si
     found = nearest_sets(spark.createDataFrame(rows, "id long, token long"), k, min_similarity, min_size)
     large_enough = {i: tokens for i, tokens in enumerate(sets) if len(tokens) >= min_size}
     assert_nearest(found, large_enough, k, min_similarity)
+
+
+def test_nearest_sets_of_very_different_sizes(spark):
+    draw = random.Random(0)
+    sets = [set(draw.sample(range(2 * size), size)) for size in [6, 60, 150, 250, 300, 30_000] * 4]
+    rows = [(i, sorted(tokens)) for i, tokens in enumerate(sets)]
+    members = spark.createDataFrame(rows, "id long, tokens array<long>")
+    found = nearest_sets(members.selectExpr("id", "explode(tokens) AS token"), 5, 0.25)
+    assert_nearest(found, dict(enumerate(sets)), 5, 0.25)

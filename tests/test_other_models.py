@@ -3,12 +3,13 @@
 import numpy as np
 import pytest
 
-from cartcast.models.factors import product_embeddings
+from cartcast.limits import BROADCAST_ROWS
+from cartcast.models.embeddings import product_embeddings
 from cartcast.models.logistic import logistic_reorder_model
 from cartcast.models.order_level import basket_size_model, no_reorder_model
 from cartcast.models.recommender import best_new_products, recommend_new_products
 from tests.shops import TINY_SHOP, lopsided_shop
-from tests.support import assert_rows, auc, defined_result, frame_of, rows_of, run_sql, write_tables
+from tests.support import assert_rows, auc, defined_result, frame_of, rows_of, run_sql, session_settings, write_tables
 
 OWNED = """
     SELECT DISTINCT user_id, product_id
@@ -152,7 +153,8 @@ def test_every_user_gets_all_the_new_products_there_are_room_for(spark, lopsided
         assert rows.score.is_monotonic_decreasing and np.isfinite(rows.score).all()
 
 
-def test_embeddings_find_planted_groups_of_products(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [BROADCAST_ROWS.default, 50])
+def test_embeddings_find_planted_groups_of_products(spark, tmp_path, broadcast_rows):
     draw = np.random.default_rng(0)
     lines = [
         (2**40 + order, 2**35 * (order % 4) + int(product), 1, 0)
@@ -160,7 +162,8 @@ def test_embeddings_find_planted_groups_of_products(spark, tmp_path):
         for product in draw.integers(30, size=5)
     ]
     folder = write_tables(tmp_path, prior_lines=[*lines, (1, -1, 1, 0)])
-    rows = frame_of(product_embeddings(spark, folder)).sort_values("product_id")
+    with session_settings(spark, {BROADCAST_ROWS.setting: broadcast_rows}):
+        rows = frame_of(product_embeddings(spark, folder)).sort_values("product_id")
     assert len(rows) == 121 and rows.n_baskets.sum() == len({line[:2] for line in lines}) + 1
     vectors, groups = np.stack(rows.embedding)[1:], rows.product_id.to_numpy()[1:] // 2**35
     np.testing.assert_allclose(np.linalg.norm(vectors, axis=1), 1, rtol=1e-6)
