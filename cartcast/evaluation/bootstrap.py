@@ -56,11 +56,13 @@ def f1_intervals(
                 draws = np.random.default_rng([seed, *hits, *sizes]).poisson(orders, resamples)
                 counts = np.array([hits, sizes, np.ones_like(hits)])
                 totals += counts[:, :, None] * np.append(orders, draws)
-        index = pd.MultiIndex.from_product([grid, range(resamples + 1)], names=["threshold", "draw"])
-        yield pd.DataFrame(totals.reshape(3, -1).T, index, ["hits", "sizes", "orders"]).reset_index()
+        cells = pd.MultiIndex.from_product([grid, range(resamples + 1)])
+        frame = pd.DataFrame(totals.reshape(3, -1).T, cells, ["hits", "sizes", "orders"])
+        yield frame.reset_index(names=["threshold", "draw"])
 
+    schema = "threshold double, draw bigint, hits bigint, sizes bigint, orders bigint"
     report = (
-        kinds.mapInPandas(resample, "threshold double, draw long, hits long, sizes long, orders long")
+        kinds.mapInPandas(resample, schema)
         .groupBy("threshold", "draw")
         .agg(
             F.sum("orders").alias("orders"),

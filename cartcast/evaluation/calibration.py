@@ -80,7 +80,8 @@ def isotonic_calibration(
     The result is the map's value at every logged score; :func:`calibrate` applies it to others.
     """
     counts = label_counts(labelled_scores(Tables(spark, source)))
-    counts = materialise(counts.selectExpr("score", "positives + negatives AS n_pairs", "positives"))
+    counts = counts.selectExpr("score", "positives + negatives AS n_pairs", "positives")
+    counts = materialise(counts)
     if counts.isEmpty():
         return counts.withColumn("calibrated", F.lit(None).cast("double"))
     calibration = fit_calibration(counts)

@@ -3,4 +3,4 @@
 SELECT s.*, EXISTS (
     FROM train_lines t WHERE t.order_id = s.order_id AND t.product_id = s.product_id
 ) AS bought
-FROM highest_scores s WHERE order_id IN (SELECT order_id FROM basket_orders WHERE eval_set = 'train')
+FROM highest_scores s JOIN basket_orders USING (order_id) WHERE eval_set = 'train'

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartcast.evaluation.baskets import optimal_baskets
 from cartcast.evaluation.scores import EXPORT_THRESHOLD, best_scores
 from cartcast.features.candidates import candidates, purchases_against_history, with_label
 from cartcast.functions.metrics import basket_f1, confusion_counts, passes, thresholds_passed
@@ -32,7 +33,8 @@ def order_f1_by_threshold(
     """
     grid = sorted({float(threshold) for threshold in thresholds})
     levels = scores.select(*ORDER_PRODUCT, thresholds_passed("score", grid).alias("level"))
-    pairs = levels.join(truth.select(*ORDER_PRODUCT, F.lit(1).alias("label")), ORDER_PRODUCT, "full")
+    bought = truth.select(*ORDER_PRODUCT, F.lit(1).alias("label"))
+    pairs = levels.join(bought, ORDER_PRODUCT, "full")
     histograms = (
         union_all([pairs, targets.select("order_id")])
         .groupBy("order_id", "level")
@@ -74,7 +76,7 @@ def grade_rules(targets: DataFrame, labelled: DataFrame, rules: dict[str, Column
     def grades(name: str) -> Column:
         tp, fp, fn = (F.col(name)[count] for count in ("tp", "fp", "fn"))
         return F.struct(
-            F.lit(name).alias("baseline"),
+            F.lit(name).alias("rule"),
             F.coalesce(F.sum(tp), F.lit(0)).alias("tp"),
             F.coalesce(F.sum(fp), F.lit(0)).alias("fp"),
             F.coalesce(F.sum(fn), F.lit(0)).alias("fn"),
@@ -122,4 +124,29 @@ def baseline_comparison(
         "last_basket": F.col("in_last_basket"),
         "frequent": F.col("nb_orders") / F.col("user_total_orders") > threshold,
     }
+    grades = grade_rules(targets, with_label(rows, tables.train_lines), rules)
+    return grades.withColumnRenamed("rule", "baseline")
+
+
+def basket_rule_comparison(
+    spark: SparkSession, source: Source, threshold: float = EXPORT_THRESHOLD
+) -> DataFrame:
+    """Grade three ways to cut the logged scores into baskets, to choose the one to export with.
+
+    They take the products above ``threshold``, as many of the likeliest as the scores add up to,
+    or the basket with the highest expected F1. Only scored products count as true.
+    """
+    tables = Tables(spark, source)
+    targets = tables.orders_in("train")
+    rows = (
+        optimal_baskets(best_scores(tables.score_log, targets), targets)
+        .withColumn("expected", F.expr("aggregate(ranked.chance, 0D, (total, x) -> total + x)"))
+        .selectExpr("order_id", "basket_size", "expected", "posexplode(ranked) AS (ahead, entry)")
+        .select("*", "entry.*")
+    )
+    rules = {
+        "threshold": F.col("chance") > threshold,
+        "expected_size": F.col("ahead") + 0.5 < F.col("expected"),
+        "expected_f1": F.col("ahead") < F.col("basket_size"),
+    }
     return grade_rules(targets, with_label(rows, tables.train_lines), rules)

@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.evaluation.scores import labelled_scores
@@ -45,7 +45,8 @@ def binned_auc(pairs: DataFrame, group: str, max_error: float) -> DataFrame:
         (F.min("score") < F.max("score")).alias("is_mixed"),
     )
     doubt = F.expr("sum(if(is_mixed, 0.5D * positives * negatives, 0)) AS doubt")
-    estimates = auc_from_counts(histogram.withColumnRenamed("bin", "score"), [group], doubt, hot=False)
+    counts = histogram.withColumnRenamed("bin", "score")
+    estimates = auc_from_counts(counts, [group], doubt, hot=False)
     is_sure = F.col("doubt") <= max_error * F.col("positives") * F.col("negatives")
     estimates = materialise(estimates)
     sure, unsure = estimates.where(is_sure).drop("doubt"), estimates.where(~is_sure).select(group)
@@ -71,7 +72,7 @@ def list_quality(pairs: DataFrame, lengths: Sequence[int] = LIST_LENGTHS) -> Dat
     )
     ideal_gains = F.lit(list(accumulate(1 / math.log2(r + 2) for r in range(max(lengths)))))
 
-    def means(k: int):
+    def means(k: int) -> Column:
         hits, gain = F.col(f"hits_{k}"), F.coalesce(f"gain_{k}", F.lit(0.0))
         ideal = F.element_at(ideal_gains, F.least("positives", F.lit(k)).cast("int"))
         return F.struct(

@@ -1,6 +1,7 @@
 -- List measures at four lengths.
 -- uses: labelled_scores
-SELECT k, count(*) AS n_orders, avg(hits / k) AS precision_at_k, avg(hits / positives) AS recall_at_k,
+SELECT k, count(*) AS n_orders,
+       avg(hits / k) AS precision_at_k, avg(hits / positives) AS recall_at_k,
        avg((hits > 0)::INT) AS hit_rate, avg(gain / ideal) AS ndcg_at_k
 FROM (
     SELECT k, count(*) AS positives, count(*) FILTER (place <= k) AS hits,

@@ -21,16 +21,14 @@ SWEEP_THRESHOLDS = tuple(step / 100 for step in range(1, 100))
 _SEGMENT_DIMENSIONS = ["department_id", "order_hour_of_day", "user_total_orders"]
 
 
-def confusion_by_threshold(
-    pairs: DataFrame, thresholds: Sequence[float], score: str = "score"
-) -> DataFrame:
-    """``tp``, ``fp``, ``fn`` and ``tn`` at each threshold, against ``label``.
+def confusion_by_threshold(pairs: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """``tp``, ``fp``, ``fn`` and ``tn`` of ``score`` at each threshold, against ``label``.
 
     The pairs are counted once, by how many thresholds they pass; what follows works on one row
     per threshold.
     """
     grid = sorted({float(threshold) for threshold in thresholds})
-    levels = label_counts(pairs.withColumn("level", thresholds_passed(score, grid)), score="level")
+    levels = label_counts(pairs.withColumn("score", thresholds_passed("score", grid)))
     every_level = pairs.sparkSession.range(len(grid), numPartitions=1).toDF("score")
     ascending = Window.orderBy("score")
     above = ascending.rowsBetween(1, Window.unboundedFollowing)
@@ -94,7 +92,7 @@ def by_segment(
 def threshold_sweep(
     spark: SparkSession, source: Source, thresholds: Sequence[float] = SWEEP_THRESHOLDS
 ) -> DataFrame:
-    """Try a grid of confidence thresholds on the logged scores and mark the one with the best F1."""
+    """Try a grid of confidence thresholds on the logged scores and mark the best by F1."""
     return sweep(labelled_scores(Tables(spark, source)), thresholds)
 
 

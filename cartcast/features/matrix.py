@@ -83,7 +83,8 @@ def train_and_test_matrix(tables: Tables, features: Sequence[str] = FEATURES) ->
     ``label`` is null on the 'test' rows.
     """
     targets = tables.orders_in("train", "test")
-    rows = feature_matrix(Statistics.of(tables), targets, tables.train_lines, features, ["eval_set"])
+    statistics = Statistics.of(tables)
+    rows = feature_matrix(statistics, targets, tables.train_lines, features, carry=["eval_set"])
     return rows.withColumn("label", F.when(F.col("eval_set") == "train", F.col("label")))
 
 

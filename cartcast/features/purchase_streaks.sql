@@ -7,7 +7,8 @@ FROM (
     SELECT user_id, product_id, baskets, run, count(*) AS run_length,
            min(basket_no) AS run_start, max(basket_no) AS run_end
     FROM (
-        SELECT *, basket_no - rank() OVER (PARTITION BY user_id, product_id ORDER BY basket_no) AS run
+        SELECT *,
+               basket_no - rank() OVER (PARTITION BY user_id, product_id ORDER BY basket_no) AS run
         FROM basket_sequence
         JOIN (SELECT DISTINCT order_id, product_id FROM prior_lines) USING (order_id)
     )

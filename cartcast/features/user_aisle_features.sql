@@ -7,5 +7,6 @@ FROM (
     SELECT user_id, aisle_id, count(*) AS n_lines, count(DISTINCT order_id) AS n_orders,
            count(DISTINCT product_id) AS n_products, sum(reordered) / count(*) AS reorder_rate,
            max(order_number) AS last_number
-    FROM prior_lines JOIN basket_orders USING (order_id) JOIN products USING (product_id) GROUP BY ALL
+    FROM prior_lines JOIN basket_orders USING (order_id) JOIN products USING (product_id)
+    GROUP BY ALL
 ) JOIN (SELECT user_id, count(*) AS nb_orders FROM basket_orders GROUP BY user_id) USING (user_id)

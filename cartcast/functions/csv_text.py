@@ -19,7 +19,7 @@ _NO_NUMBER = ["", "NaN"]
 
 def non_empty_lines(text: Column) -> Column:
     """The LF or CRLF lines of a file, without empty ones and a leading byte-order mark."""
-    return F.array_remove(F.split(text, r"\r?\n|\A﻿"), "")
+    return F.array_remove(F.split(text, r"\r?\n|\A\ufeff"), "")
 
 
 def fields(line: Column) -> Column:

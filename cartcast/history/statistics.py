@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.operators.reshape import spread
+from cartcast.operators.partitioning import spread
 from cartcast.sources.keyed_table import KeyedTable
 from cartcast.sources.schemas import GAP, ORDER_PRODUCT, USER_PRODUCT
 from cartcast.sources.tables import Source, Tables

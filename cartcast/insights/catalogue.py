@@ -17,7 +17,7 @@ from cartcast.workspace import materialise
 _SHELF = ["department_id", "aisle_id"]
 _ORDER_DIMENSIONS = ["order_dow", "order_hour_of_day", "order_number", GAP]
 
-# A HyperLogLog sketch of 2^12 registers has a standard error of 1.6%.
+# A theta sketch of the 2^12 least hashes is exact up to that many users, then off by about 1.6%.
 _SKETCH_BITS = 12
 
 
@@ -38,8 +38,9 @@ def roll_up_categories(lines: DataFrame, orders: DataFrame, categories: DataFram
             F.count("*").alias("n_products"),
         )
     )
-    baskets = _count_visitors(shelved, "order_id", "n_baskets")
-    buyers = _count_visitors(shelved.join(orders, "order_id"), "user_id", "n_buyers")
+    baskets = shelved.rollup(*_SHELF).agg(F.count_distinct("order_id").alias("n_baskets"))
+    known = shelved.join(orders, "order_id")
+    buyers = known.rollup(*_SHELF).agg(F.count_distinct("user_id").alias("n_buyers"))
     counts = ["n_lines", "reorders", "n_products", "n_baskets", "n_buyers"]
     return add_up([sales, baskets, buyers], _SHELF, counts).selectExpr(
         "CASE WHEN aisle_id IS NOT NULL THEN 'aisle' "
@@ -51,19 +52,19 @@ def roll_up_categories(lines: DataFrame, orders: DataFrame, categories: DataFram
     )
 
 
-def _count_visitors(shelved: DataFrame, visitor: str, name: str) -> DataFrame:
-    return shelved.rollup(*_SHELF).agg(F.count_distinct(visitor).alias(name))
-
-
 def sketch_buyers(lines: DataFrame, orders: DataFrame, categories: DataFrame) -> DataFrame:
     """Lines and estimated distinct users per product, aisle and department.
 
-    The lines are sketched once, per product; the wider groups merge those sketches.
+    The lines are sketched once, per product; the wider groups merge those sketches. An estimate
+    depends on the set of users alone, not on repeats or on the order of the lines.
     """
     products = (
         lines.join(orders, "order_id")
         .groupBy("product_id")
-        .agg(F.count("*").alias("n_lines"), F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("users"))
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.theta_sketch_agg("user_id", _SKETCH_BITS).alias("users"),
+        )
         .join(categories, "product_id")
     )
     grains = [F.col(f"{grain}_id").alias(grain) for grain in ("product", "aisle", "department")]
@@ -72,7 +73,7 @@ def sketch_buyers(lines: DataFrame, orders: DataFrame, categories: DataFrame) ->
         .groupBy("grain", "group_id")
         .agg(
             F.sum("n_lines").alias("n_lines"),
-            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("buyers"),
+            F.theta_sketch_estimate(F.theta_union_agg("users", _SKETCH_BITS)).alias("buyers"),
         )
     )
 
@@ -81,7 +82,8 @@ def reorders_by_context(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Lines, baskets and reorder rate at each value of each order column and cart position."""
     counts = F.count("*").alias("lines"), F.sum("reordered").alias("flags")
     by_order = lines.groupBy("order_id").agg(*counts).join(orders, "order_id")
-    by_position = lines.groupBy("order_id", "add_to_cart_order").agg(*counts).join(orders, "order_id")
+    positions = lines.groupBy("order_id", "add_to_cart_order").agg(*counts)
+    by_position = positions.join(orders, "order_id")
 
     def long_form(rows: DataFrame, dimensions: list[str]) -> DataFrame:
         return rows.unpivot(["lines", "flags"], dimensions, "dimension", "context_value")

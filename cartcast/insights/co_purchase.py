@@ -79,7 +79,8 @@ def frequent_pairs(contents: DataFrame, min_together: int, min_overlap: float =
 
     return (
         count_partners(anchors, partners)
-        .selectExpr("least(item, partner) AS product_a", "greatest(item, partner) AS product_b", "n")
+        .withColumn("product_a", F.least("item", "partner"))
+        .withColumn("product_b", F.greatest("item", "partner"))
         .join(side("a"), "product_a")
         .join(side("b"), "product_b")
         .withColumn("together", F.expr("n + bit_count(large_a & large_b)"))

@@ -5,7 +5,9 @@ SELECT product_id, count(DISTINCT user_id) AS buyers,
        repeat_buyers / buyers AS repeat_share, count(wait) AS n_intervals, avg(wait) AS mean_days,
        median(wait) AS median_days
 FROM (
-    SELECT *, day_no - lag(day_no) OVER (PARTITION BY user_id, product_id ORDER BY order_seq) AS wait
-    FROM order_sequence JOIN (SELECT DISTINCT order_id, product_id FROM prior_lines) USING (order_id)
+    SELECT *,
+           day_no - lag(day_no) OVER (PARTITION BY user_id, product_id ORDER BY order_seq) AS wait
+    FROM order_sequence
+    JOIN (SELECT DISTINCT order_id, product_id FROM prior_lines) USING (order_id)
 )
 GROUP BY product_id

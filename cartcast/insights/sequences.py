@@ -63,8 +63,8 @@ def count_swaps(changes: DataFrame, categories: DataFrame) -> DataFrame:
         .where("array_contains(aisles, aisle_id)")
         .groupBy("order_id", "aisle_id")
         .agg(
-            F.expr("collect_list(if(is_dropped, product_id, NULL)) AS dropped"),
-            F.expr("collect_list(if(is_dropped, NULL, product_id)) AS added"),
+            F.expr("sort_array(collect_list(if(is_dropped, product_id, NULL))) AS dropped"),
+            F.expr("sort_array(collect_list(if(is_dropped, NULL, product_id))) AS added"),
         )
     )
     return count_partners(explode_spread(by_aisle.where("size(added) > 0"), "dropped"), "added")
@@ -88,7 +88,7 @@ def cart_flow_rank(spark: SparkSession, source: Source, damping: float = 0.85) -
 
 
 def product_substitutes(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
-    """The ``k`` products of the same aisle that most often appear when a product is not rebought."""
+    """The ``k`` products of its aisle that most often appear when a product is not rebought."""
     tables = Tables(spark, source)
     changes = materialise(basket_changes(tables.prior_lines, tables.orders, tables.categories))
     drops = changes.select(F.explode("dropped").alias("item")).groupBy("item").count()

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.features.holdout import SEED
-from cartcast.models.ensemble import collect_model_rows
+from cartcast.limits import collect_model_rows
 from cartcast.operators.joins import lookup_table
-from cartcast.operators.reshape import settle
+from cartcast.operators.partitioning import settle
 from cartcast.operators.set_similarity import nearest_sets
 from cartcast.sources.schemas import USER_PRODUCT
 from cartcast.sources.tables import Source, Tables
@@ -77,7 +77,8 @@ def user_segments(
     tables = Tables(spark, source)
     listed = collect_model_rows(tables.products.select("department_id").distinct())
     departments = sorted(row["department_id"] for row in listed)
-    shelved = tables.prior_lines.join(tables.categories, "product_id").join(tables.orders, "order_id")
+    lines = tables.prior_lines.join(tables.orders, "order_id")
+    shelved = lines.join(tables.categories, "product_id")
     users = assign_segments(materialise(department_profiles(shelved, departments)), segments, seed)
 
     shares = F.explode(F.map_from_arrays(F.lit(departments).cast("array<int>"), "profile"))
@@ -108,4 +109,5 @@ def similar_users(
     """Each user's ``k`` nearest neighbours by the Jaccard similarity of their regular products."""
     tables = Tables(spark, source)
     regulars = regular_products(tables.prior_lines, tables.orders).toDF("id", "token")
-    return nearest_sets(regulars, k, min_similarity, min_regulars).withColumnRenamed("id", "user_id")
+    nearest = nearest_sets(regulars, k, min_similarity, min_regulars)
+    return nearest.withColumnRenamed("id", "user_id")

@@ -6,7 +6,8 @@ SELECT file_id, file_kind, received_at, line_no, cell, len(cells) = len(header)
          WHEN c = 'days_since_prior_order'
              THEN regexp_full_match(cell[c], '|NaN| *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d\d?)? *')
          WHEN NOT regexp_full_match(cell[c], ' *[+-]?\d+ *') THEN false
-         WHEN c IN ('order_id', 'user_id', 'product_id') THEN try_cast(cell[c] AS BIGINT) IS NOT NULL
+         WHEN c IN ('order_id', 'user_id', 'product_id')
+             THEN try_cast(cell[c] AS BIGINT) IS NOT NULL
          ELSE try_cast(cell[c] AS INT) IS NOT NULL
     END FOR c IN needed
 ]) AS fits

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.csv_text import fields, may_be_null, non_empty_lines, typed_value
-from cartcast.operators.reshape import spread
+from cartcast.operators.partitioning import spread
 from cartcast.sources.schemas import SCHEMAS
 
 # The kinds of export file and the tables whose columns they hold.
@@ -25,9 +25,9 @@ _IS_REJECTED = "line_no > 0 AND reason IS NOT NULL"
 def judge_lines(files: DataFrame, table: str) -> DataFrame:
     """Read every line of ``files`` into the columns of ``table``, matched by each file's header.
 
-    A row has its file's ids and ``status``, a ``line_no`` (0 for the header, null for the one
-    row of an empty file), the typed columns and, if the line does not fit, its ``text`` and the
-    ``reason``: 'missing_column', 'field_count' or 'bad_<column>'.
+    A row has its file's ids and ``status``, its ``line_no`` among the non-empty lines (0 for the
+    header, null for the one row of an empty file), the typed columns and, if the line does not
+    fit, its ``text`` and the ``reason``: 'missing_column', 'field_count' or 'bad_<column>'.
     """
     schema = SCHEMAS[table]
     lines = _numbered_lines(files, list(schema)).withColumn("fields", fields(F.col("text")))

@@ -1,7 +1,8 @@
 -- The catalogue after the latest accepted record of each product.
 -- uses: export_records
 WITH latest AS (
-    SELECT cell['product_id']::BIGINT AS product_id, nullif(cell['product_name'], '') AS product_name,
+    SELECT cell['product_id']::BIGINT AS product_id,
+           nullif(cell['product_name'], '') AS product_name,
            cell['aisle_id']::INT AS aisle_id, cell['department_id']::INT AS department_id
     FROM export_records WHERE file_kind = 'products' AND fits
     QUALIFY rank() OVER (

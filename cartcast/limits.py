@@ -35,10 +35,10 @@ FAN_OUT_ROWS = Limit("spark.cartcast.fanOutRows", 64)
 MODEL_ROWS = Limit("spark.cartcast.modelRows", 2_000_000)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions.
-
-    Passing it to ``repartition`` stops adaptive execution from merging partitions that are small
-    only because their rows have not multiplied yet.
-    """
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def collect_model_rows(rows: DataFrame) -> list[dict]:
+    """Fetch the rows that make up a model, refusing more than a task can be sent."""
+    limit = MODEL_ROWS.of(rows)
+    fetched = rows.limit(limit + 1).toArrow()
+    if fetched.num_rows > limit:
+        raise ValueError(f"The model has over {limit} parts; see the setting {MODEL_ROWS.setting}")
+    return fetched.to_pylist()

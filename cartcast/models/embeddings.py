@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartcast.features.holdout import SEED
 from cartcast.limits import BROADCAST_ROWS
 from cartcast.models.factors import factorise
-from cartcast.operators.reshape import fit_partitions, settle
+from cartcast.operators.partitioning import fit_partitions, settle
 from cartcast.sources.schemas import ORDER_PRODUCT
 from cartcast.sources.tables import Source, Tables
 from cartcast.workspace import materialise

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartcast.features.holdout import Holdout
 from cartcast.features.matrix import ALL_FEATURES, CATEGORICAL_FEATURES, FEATURES
-from cartcast.limits import MODEL_ROWS
+from cartcast.limits import collect_model_rows
 from cartcast.operators.reshape import report
 from cartcast.sources.schemas import conform, ddl
 from cartcast.workspace import store_all
@@ -76,15 +76,6 @@ class TreeModel:
         return replace(self, best_iteration=None)
 
 
-def collect_model_rows(rows: DataFrame) -> list[dict]:
-    """Fetch the rows that make up a model, refusing more than a task can be sent."""
-    limit = MODEL_ROWS.of(rows)
-    fetched = rows.limit(limit + 1).toArrow()
-    if fetched.num_rows > limit:
-        raise ValueError(f"The model has over {limit} parts; raise {MODEL_ROWS.setting} to allow it")
-    return fetched.to_pylist()
-
-
 def read_nodes(spark: SparkSession, folder: str, name: str | None = None) -> dict[str, list[Node]]:
     """The nodes in ``folder`` by model name, of all models or only of ``name``."""
     rows = conform(spark.read.parquet(f"{folder}/saved_trees.parquet"), "saved_trees")

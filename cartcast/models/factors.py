@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartcast.features.holdout import SEED
 from cartcast.operators.joins import lookup_table
-from cartcast.operators.reshape import fit_partitions
+from cartcast.operators.partitioning import fit_partitions
 from cartcast.operators.scans import scan
 from cartcast.workspace import materialise
 
@@ -45,7 +45,8 @@ def factorise(
     """
     sets = lines.groupBy(holder).agg(F.sort_array(F.collect_set("product_id")).alias("products"))
     holders = scan(sets, [], [holder], sums={"number": F.lit(1)})
-    holders = materialise(holders.selectExpr(holder, "products", f"int(number % {_ID_RANGE}) AS id"))
+    holder_id = (F.col("number") % _ID_RANGE).cast("int")
+    holders = materialise(holders.select(holder, "products", holder_id.alias("id")))
     held = holders.selectExpr("id AS user", "explode(products) AS product_id")
     counts = held.groupBy("product_id").agg(F.count("*").alias("n_holders"))
     products = scan(
@@ -71,4 +72,6 @@ def factorise(
     def with_vectors(rows: DataFrame, vectors: DataFrame) -> DataFrame:
         return materialise(rows.join(vectors.toDF("id", "vector"), "id").drop("id"))
 
-    return Factors(with_vectors(holders, fitted.userFactors), with_vectors(products, fitted.itemFactors))
+    return Factors(
+        with_vectors(holders, fitted.userFactors), with_vectors(products, fitted.itemFactors)
+    )

@@ -59,13 +59,14 @@ def _loss_and_derivatives(
     """The mean log loss at ``weights``, its gradient and its Hessian."""
     terms = ["1", *PREDICTORS]
     upper = np.triu_indices(len(terms))
+    products = [f"{terms[i]} * {terms[j]}" for i, j in zip(*upper)]
     scored = rows.withColumn("margin", _margin(weights)).withColumns(
         {"p": probability("margin"), "loss": softplus(F.expr("margin * (1 - 2 * label)"))}
     )
     loss, gradient, curvature = scored.selectExpr(
         "avg(loss)",
         f"array({', '.join(f'avg((p - label) * {x})' for x in terms)})",
-        f"array({', '.join(f'avg(p * (1 - p) * {terms[i]} * {terms[j]})' for i, j in zip(*upper))})",
+        f"array({', '.join(f'avg(p * (1 - p) * {x})' for x in products)})",
     ).first()
     hessian = np.zeros((len(terms), len(terms)))
     hessian[upper] = hessian.T[upper] = curvature
@@ -80,7 +81,7 @@ def logistic_reorder_model(
     The intercept and weights are stored as ``weights``. Without both labels among the training
     rows there is no model and there are no scores.
     """
-    predictors = (f"coalesce({definition}, 0D) AS {name}" for name, definition in PREDICTORS.items())
+    predictors = (f"coalesce({formula}, 0D) AS {name}" for name, formula in PREDICTORS.items())
     matrix = train_and_test_matrix(Tables(spark, source))
     rows = materialise(matrix.selectExpr(*ORDER_PRODUCT, "label", *predictors))
     labelled, unlabelled = rows.where("label IS NOT NULL"), rows.where("label IS NULL")

@@ -29,9 +29,7 @@ _TOTALS = {
     "last_basket": "count_if(in_last_basket)",
     "repeats_in_last_basket": "count_if(in_last_basket AND nb_orders > 1)",
 }
-_CONTEXT = ["ln(user_total_orders)", "months"]
-_NO_REORDER_PREDICTORS = [*(f"log1p({name})" for name in _TOTALS), *_CONTEXT]
-_BASKET_SIZE_PREDICTORS = _NO_REORDER_PREDICTORS
+_PREDICTORS = [*(f"log1p({name})" for name in _TOTALS), "ln(user_total_orders)", "months"]
 
 
 def order_profiles(tables: Tables, holdout: Holdout) -> DataFrame:
@@ -55,9 +53,9 @@ def order_profiles(tables: Tables, holdout: Holdout) -> DataFrame:
     )
 
 
-def _with_prediction(rows: DataFrame, outcome: str, predictors: list[str], family: str) -> DataFrame:
+def _with_prediction(rows: DataFrame, outcome: str, family: str) -> DataFrame:
     """Add ``pred`` from a generalised linear model of the labelled rows that are not held out."""
-    columns = {f"x{i}": F.expr(predictor).cast("double") for i, predictor in enumerate(predictors)}
+    columns = {f"x{i}": F.expr(predictor) for i, predictor in enumerate(_PREDICTORS)}
     assembler = VectorAssembler(inputCols=list(columns), outputCol="features")
     rows = assembler.transform(materialise(rows.withColumns(columns)))
     fitting = rows.where(F.col(outcome).isNotNull() & ~F.col("held_out"))
@@ -76,7 +74,7 @@ def no_reorder_model(
     """The probability that an order repeats nothing, so that 'None' can be predicted on purpose."""
     orders = order_profiles(Tables(spark, source), Holdout(val_size, seed, ("order_id",)))
     orders = orders.withColumn("no_reorder", (F.col("reordered_items") == 0).cast("int"))
-    predicted = _with_prediction(orders, "no_reorder", _NO_REORDER_PREDICTORS, "binomial")
+    predicted = _with_prediction(orders, "no_reorder", "binomial")
     return predicted.select("order_id", "no_reorder", "held_out", "pred")
 
 
@@ -85,7 +83,7 @@ def basket_size_model(
 ) -> DataFrame:
     """The expected number of known products in an order, to size its predicted basket."""
     orders = order_profiles(Tables(spark, source), Holdout(val_size, seed, ("order_id",)))
-    predicted = _with_prediction(orders, "reordered_items", _BASKET_SIZE_PREDICTORS, "poisson")
+    predicted = _with_prediction(orders, "reordered_items", "poisson")
     return predicted.selectExpr(
         "order_id", "candidates", "reordered_items", "held_out", "least(pred, candidates) AS pred"
     )

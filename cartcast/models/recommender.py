@@ -77,7 +77,8 @@ def _search(users: pd.DataFrame, ids: pd.Index, vectors: np.ndarray, k: int) ->
         best = np.take_along_axis(pooled, picks, axis=1)
     filled = np.isfinite(best)
     user_ids = users["user_id"].to_numpy()[filled.nonzero()[0]]
-    return pd.DataFrame({"user_id": user_ids, "product_id": ids[places[filled]], "score": best[filled]})
+    product_ids = ids[places[filled]]
+    return pd.DataFrame({"user_id": user_ids, "product_id": product_ids, "score": best[filled]})
 
 
 def count_hits(lists: dict[str, DataFrame], bought: DataFrame) -> DataFrame:
@@ -85,7 +86,9 @@ def count_hits(lists: dict[str, DataFrame], bought: DataFrame) -> DataFrame:
     marked = bought.select(USER_PRODUCT).distinct().withColumn("hit", F.lit(1))
     return union_all(
         suggested.join(marked, USER_PRODUCT, "left").select(
-            F.lit(name).alias("method"), F.count("*").alias("suggested"), F.count("hit").alias("hits")
+            F.lit(name).alias("method"),
+            F.count("*").alias("suggested"),
+            F.count("hit").alias("hits"),
         )
         for name, suggested in lists.items()
     )

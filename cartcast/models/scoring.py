@@ -107,7 +107,8 @@ def _walk(tree: _Tree, batch: _Batch, size: int) -> Iterator[tuple[Node, Node |
             yield node, None, rows
             continue
         left = _goes_left(node, batch[node.feature].take(rows))
-        for number, part in (node.left_no, rows.compress(left)), (node.right_no, rows.compress(~left)):
+        for number, side in (node.left_no, left), (node.right_no, ~left):
+            part = rows.compress(side)
             if part.size:
                 child = tree.get(number)
                 yield node, child, part

@@ -5,20 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.limits import FAN_OUT_ROWS, shuffle_partitions
+from cartcast.limits import FAN_OUT_ROWS
+from cartcast.operators.partitioning import shuffle_partitions
 
 
 def explode_spread(groups: DataFrame, items: str) -> DataFrame:
     """Explode the array ``items`` to ``item`` and its 1-based ``place``, keeping all columns.
 
     For steps that go on to do work in proportion to the array for each item. A long array is cut
-    into runs that go to different tasks, so that no task is left with all of a huge group.
+    into runs that go to different tasks, so that no task is left with all of a huge group. Arrays
+    must be in a fixed order, so that a task that is run again cuts the same runs.
     """
-    run = FAN_OUT_ROWS.of(groups)
+    partitions = shuffle_partitions(groups)
+    run = F.expr(f"int(greatest({FAN_OUT_ROWS.of(groups)}, size({items}) div {8 * partitions}))")
     runs = (
         groups.where(F.size(items) > 0)
-        .withColumn("run_start", F.explode(F.sequence(F.lit(1), F.size(items), F.lit(run))))
-        .repartition(shuffle_partitions(groups))
+        .withColumn("run_start", F.explode(F.sequence(F.lit(1), F.size(items), run)))
+        .repartition(partitions)
     )
     exploded = F.posexplode(F.slice(items, F.col("run_start"), run)).alias("offset", "item")
     return runs.select("*", exploded).select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.limits import shuffle_partitions
+from cartcast.operators.partitioning import shuffle_partitions
 from cartcast.workspace import materialise, scratch_table
 
 _STEPS_PER_CHECKPOINT = 8
@@ -68,7 +68,9 @@ def page_rank(
     outgoing = materialise(
         itself.unionByName(edges)
         .groupBy(F.col("src").alias("node"))
-        .agg(F.collect_list(F.struct("dst", "weight")).alias("links"), F.sum("weight").alias("total"))
+        .agg(
+            F.collect_list(F.struct("dst", "weight")).alias("links"), F.sum("weight").alias("total")
+        )
     )
     size, dead_ends = outgoing.agg(F.count("*"), F.count_if(F.col("total") == 0)).first()
     ranks = outgoing.select("node", F.lit(1 / max(size, 1)).alias("rank"))

@@ -1,8 +1,7 @@
-"""Small helpers for giving tables the shape that a report or a heavy step needs."""
+"""Small helpers for putting reports together."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -11,11 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartcast.workspace import materialise
-
-_MIN_PARTITION_ROWS = 10_000
-_MAX_PARTITION_ROWS = 1_000_000
-
 
 def constants(spark: SparkSession, name: str, values: Iterable) -> DataFrame:
     """A column of parameter values. Left-joined to a report, it gives each of them a row."""
@@ -38,28 +32,3 @@ def add_up(parts: Iterable[DataFrame], keys: Sequence[str], counts: Sequence[str
     """The sums of the columns ``counts`` per key over all ``parts``; nulls count as 0."""
     sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts)
     return union_all(parts).groupBy(*keys).agg(*sums)
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal ``rows`` to all cores by ``keys`` if their files have too few splits to keep them busy.
-
-    For rows that come straight from a scan, before costly work. A large input is left as it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if 2 * rows.rdd.getNumPartitions() < cores else rows
-
-
-def fit_partitions(spark: SparkSession, size: int) -> int:
-    """Partitions for fitting a model to ``size`` rows: few if small, as a fit has many stages."""
-    wanted = min(spark.sparkContext.defaultParallelism, math.ceil(size / _MIN_PARTITION_ROWS))
-    return max(1, wanted, math.ceil(size / _MAX_PARTITION_ROWS))
-
-
-def settle(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """Checkpoint ``size`` rows in partitions and an order that follow from their unique ``keys``.
-
-    MLlib draws its samples by partition and position, so this makes a fit repeatable, also when
-    a lost task is run again.
-    """
-    partitions = fit_partitions(rows.sparkSession, size)
-    return materialise(rows.repartition(partitions, *keys).sortWithinPartitions(*keys))

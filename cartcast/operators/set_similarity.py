@@ -16,8 +16,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.limits import FAN_OUT_ROWS, shuffle_partitions
+from cartcast.limits import FAN_OUT_ROWS
 from cartcast.operators.joins import lookup_table, salted_join
+from cartcast.operators.partitioning import shuffle_partitions
 from cartcast.operators.ranking import top_k
 from cartcast.operators.reshape import union_all
 from cartcast.workspace import materialise
@@ -166,7 +167,7 @@ class _Search:
         renamed = (f"{name} AS other_{name}" for name in ["size", "left", *_SIGNATURE_WORDS])
         others = entries.selectExpr("bucket", "kind AS other", *renamed)
         differing = " + ".join(f"bit_count({word} ^ other_{word})" for word in _SIGNATURE_WORDS)
-        at_most = f"least(depth + left, depth + other_left, (size + other_size - ({differing})) / 2)"
+        at_most = f"least(depth + least(left, other_left), (size + other_size - ({differing})) / 2)"
         return (
             salted_join(entries, others, "bucket", "kind")
             .where(F.expr("kind != other") & self._reaches(F.expr(at_most), F.col("other_size")))

@@ -1,6 +1,7 @@
 -- The size and the columns of the input tables and of those built from them.
 -- uses: product_stats, user_stats, user_product_stats, enriched_prior_lines
-SELECT table_name, row_count, len(string_split(column_names, ','))::INT AS column_count, column_names
+SELECT table_name, row_count,
+       len(string_split(column_names, ','))::INT AS column_count, column_names
 FROM (VALUES
     ('basket_orders', (SELECT count(*) FROM basket_orders),
      'days_since_prior_order, eval_set, order_dow, order_hour_of_day, order_id, order_number, '

@@ -6,18 +6,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on these; they only balance the work.
+# No result depends on these. They split every skewed join and let like stages share their code.
 TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.session.timeZone": "UTC",
 }
 
+# Spark then deletes each checkpoint that it wrote as soon as no DataFrame needs it.
+_EXPIRE_CHECKPOINTS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or fetch a session. ``settings`` and ``spark-submit`` options win over ``TUNING``."""
-    builder = SparkSession.builder.appName("cartcast").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("cartcast")
+    builder = builder.config(map={**_EXPIRE_CHECKPOINTS, **(settings or {})})
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()

@@ -117,7 +117,8 @@ class KeyedTable:
 
     def _versions(self) -> list[_Version]:
         """The completely written folders, oldest first."""
-        matches = filter(None, map(_VERSION_NAME.fullmatch, complete_folders(self.spark, self.path)))
+        folders = complete_folders(self.spark, self.path)
+        matches = filter(None, map(_VERSION_NAME.fullmatch, folders))
         return sorted(_Version(int(m[1]), m[2] == "snapshot", m[3], m[0]) for m in matches)
 
 

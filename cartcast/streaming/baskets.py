@@ -25,14 +25,20 @@ _BASKET_SCHEMA = (
 )
 _SUGGESTION_SCHEMA = "user_id bigint, nb_orders bigint, products string"
 _LIST_SCHEMA = "order_id bigint, list_rank int, product_id bigint, pred double"
+_USER_ORDER_SCHEMA = "user_id bigint, order_id bigint"
 _USER_ORDER = ["user_id", "order_id"]
 
 
 def amend_baskets(baskets: DataFrame, events: DataFrame) -> DataFrame:
     """The stored ``baskets`` with new ``events`` worked in, and the baskets that these start."""
     header = ["order_id", "user_id", "placed_at"]
-    stored_lines = baskets.selectExpr("*", "posexplode_outer(products) AS (i, product_id)").selectExpr(
-        *header, "completed_at", "if(i > 0, 0, n_lines) AS n_lines", "product_id", "positions[i] AS at"
+    unpacked = baskets.selectExpr("*", "posexplode_outer(products) AS (i, product_id)")
+    stored_lines = unpacked.selectExpr(
+        *header,
+        "completed_at",
+        "if(i > 0, 0, n_lines) AS n_lines",
+        "product_id",
+        "positions[i] AS at",
     )
     new_lines = events.selectExpr(*header, "received_at", "1L", "product_id", "add_to_cart_order")
     summary = [
@@ -53,7 +59,9 @@ def amend_baskets(baskets: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def buy_again_baskets(user_products: DataFrame, user_orders: DataFrame, min_share: float) -> DataFrame:
+def buy_again_baskets(
+    user_products: DataFrame, user_orders: DataFrame, min_share: float
+) -> DataFrame:
     """Each user's order count, and the products with more than ``min_share`` lines per order."""
     order_counts = user_orders.groupBy("user_id").agg(F.count("*").alias("nb_orders"))
     is_habit = F.col("lines") / F.col("nb_orders") > min_share
@@ -97,7 +105,7 @@ def stream_next_baskets(
     tables = Tables(spark, source)
     folder = job_folder(spark, "stream_next_baskets", output_dir)
     bought = user_product_table(tables, folder)
-    orders = KeyedTable(spark, f"{folder}/user_orders", _USER_ORDER, "user_id bigint, order_id bigint")
+    orders = KeyedTable(spark, f"{folder}/user_orders", _USER_ORDER, _USER_ORDER_SCHEMA)
     orders.seed(tables.orders)
     baskets = KeyedTable(spark, f"{folder}/next_baskets", ["user_id"], _SUGGESTION_SCHEMA)
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.history.statistics import (
     merge_user_products,
+    prior_user_products,
     product_sales,
     product_stats,
-    prior_user_products,
 )
 from cartcast.operators.reshape import add_up
 from cartcast.sources.keyed_table import KeyedTable
@@ -50,7 +52,7 @@ def add_user_lines(stored: KeyedTable, events: DataFrame, batch_id: int) -> None
 def stream_user_product_upsert(
     spark: SparkSession, source: Source, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Merge arriving lines into the stored user-product history that features are built from.
+    """Merge arriving lines into a stored copy of the user-product statistics.
 
     A late line of an older order is counted but never moves the last order back.
     """
@@ -58,7 +60,7 @@ def stream_user_product_upsert(
     folder = job_folder(spark, "stream_user_product_upsert", output_dir)
     stored = user_product_table(tables, folder)
     events = line_events(tables, pace, *USER_PRODUCT)
-    run_stream(events, folder, pace, lambda batch, batch_id: add_user_lines(stored, batch, batch_id))
+    run_stream(events, folder, pace, partial(add_user_lines, stored))
     return stored.read()
 
 
@@ -73,9 +75,10 @@ def stream_product_stats(
 
     def update(events: DataFrame, batch_id: int) -> None:
         sales = product_sales(events).withColumn("feed_lines", F.col("orders"))
-        parts = [stored.rows_matching(events), sales.join(tables.products, "product_id", "left_semi")]
-        totals = add_up(parts, ["product_id"], ["feed_lines", "orders", "reorders"])
-        stored.upsert(batch_id, totals.withColumn("reorder_rate", F.try_divide("reorders", "orders")))
+        catalogued = sales.join(tables.products, "product_id", "left_semi")
+        counts = ["feed_lines", "orders", "reorders"]
+        totals = add_up([stored.rows_matching(events), catalogued], ["product_id"], counts)
+        stored.upsert(batch_id, totals.withColumn("reorder_rate", F.expr("reorders / orders")))
 
     run_stream(line_events(tables, pace, "product_id"), folder, pace, update)
     return stored.read()

@@ -3,6 +3,8 @@ SELECT to_timestamp(floor(epoch(placed_at) / 3600) * 3600) AS hour_start, depart
        count(*) FILTER (NOT late) AS n_lines,
        coalesce(sum(reordered) FILTER (NOT late), 0)::BIGINT AS reorders,
        count(*) FILTER (late) AS late_lines
-FROM (SELECT DISTINCT *, epoch_us(received_at) - epoch_us(placed_at) > 7200e6 AS late FROM line_feed)
+FROM (
+    SELECT DISTINCT *, epoch_us(received_at) - epoch_us(placed_at) > 7200e6 AS late FROM line_feed
+)
 JOIN products USING (product_id)
 WHERE placed_at IS NOT NULL GROUP BY ALL

@@ -2,7 +2,7 @@
 -- uses: stream_user_product_upsert
 WITH counted AS (FROM line_feed WHERE user_id IS NOT NULL AND product_id IS NOT NULL)
 SELECT user_id, o.nb_orders, coalesce(
-    string_agg(product_id, ' ' ORDER BY product_id) FILTER (p.nb_orders / o.nb_orders > 0.25e0), 'None'
+    string_agg(product_id, ' ' ORDER BY product_id) FILTER (4 * p.nb_orders > o.nb_orders), 'None'
 ) AS products
 FROM (
     SELECT user_id, count(*) AS nb_orders

@@ -1,5 +1,6 @@
 -- User-product statistics over past lines and the whole feed.
-SELECT user_id, product_id, count(*) AS nb_orders, sum(add_to_cart_order)::BIGINT AS sum_pos_in_cart,
+SELECT user_id, product_id, count(*) AS nb_orders,
+       sum(add_to_cart_order)::BIGINT AS sum_pos_in_cart,
        max(order_number) AS last_order_number,
        last(order_id ORDER BY order_number, order_id) AS last_order_id
 FROM (

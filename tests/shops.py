@@ -67,6 +67,7 @@ TINY_SHOP = {
 
 _PRODUCT_IDS = [-4, 0, *range(2, 26), 100_002, 2**40]
 _UNCATALOGUED = [77, 2**62]
+_TARGET_SETS = ["train"] * 8 + ["test"] * 5 + [None, "Train", "test "]
 _USER_IDS = [-1, 0, *range(1, 40), 21_475, 42_950, 2**61]
 
 
@@ -105,7 +106,7 @@ def _orders(draw: random.Random) -> list[tuple]:
         gaps = [0.0] if user == 2 else [None, NAN, -1.0, 0.0, 0.5, 3.0, 7.0, 7.0, 30.0]
         for number in range(1, length + 1):
             is_last = number == length or draw.random() < 0.15
-            kinds = ["train"] * 8 + ["test"] * 5 + [None, "Train", "test "] if is_last else ["prior"]
+            kinds = _TARGET_SETS if is_last else ["prior"]
             shown = max(1, number + draw.choice([0, 0, 0, 0, -1, 2]))
             moment = draw.randint(0, 7), draw.randint(0, 24), draw.choice(gaps)
             rows.append((next(ids), user, draw.choice(kinds), shown, *moment))
@@ -126,7 +127,8 @@ def _score(draw: random.Random) -> float | None:
 
 
 def _feed(draw: random.Random, orders: list[tuple]) -> list[tuple]:
-    headers = [(9000 + n, draw.choice([None, 555, *_USER_IDS]), draw.randint(1, 12)) for n in range(40)]
+    users = [None, 555, *_USER_IDS]
+    headers = [(9000 + n, draw.choice(users), draw.randint(1, 12)) for n in range(40)]
     headers += [(order[0], order[1], order[3]) for order in orders[:5]] + [(9100, 1, 200)] * 20
     rows = []
     for event in range(300):
@@ -149,7 +151,7 @@ def _exports(draw: random.Random) -> list[tuple]:
         "double": ["", "NaN", "7.5", ".5", "-1.", "nan", "Infinity", "1d", "?", '"3"'],
         "string": ["", '""', " prior ", '"a, ""b"""', "12\" pie", "抹茶", '"' + 'x""' * 4000 + '"'],
     }
-    files = [("orders", None), ("priors", ""), ("train", "﻿\r\n\n"), ("notes", "a,b\n1,2")]
+    files = [("orders", None), ("priors", ""), ("train", "\ufeff\r\n\n"), ("notes", "a,b\n1,2")]
     for kind, table in list(TABLE_OF_KIND.items()) * 6:
         columns = list(SCHEMAS[table].items()) + [("note", "string")] * draw.randint(0, 1)
         draw.shuffle(columns)
@@ -163,7 +165,7 @@ def _exports(draw: random.Random) -> list[tuple]:
             whole = ",".join(cells)
             lines.append(draw.choice([whole] * 12 + ["", " ", lines[0], f"{whole},", cells[0]]))
         end = draw.choice(["\n", "\r\n"])
-        files.append((kind, draw.choice(["", "﻿"]) + end.join(lines) + draw.choice(["", end])))
+        files.append((kind, draw.choice(["", "\ufeff"]) + end.join(lines) + draw.choice(["", end])))
     files += files[-4:]
     return [
         (number, kind, START + timedelta(days=draw.randint(0, 2)), text)

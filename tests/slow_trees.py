@@ -26,7 +26,9 @@ class SlowTrees:
         self.train = defined_result(folder, "train_features").to_pylist()
         self.test = defined_result(folder, "test_features").to_pylist()
         sides = {row[:2]: row[3] for row in rows_of(defined_result(folder, "train_val_split"))}
-        self.validation = [r for r in self.train if sides[r["order_id"], r["product_id"]] != "train"]
+        self.validation = [
+            row for row in self.train if sides[row["order_id"], row["product_id"]] == "validation"
+        ]
 
     def used(self, name: str, last: int | None = None) -> list[dict]:
         """The trees up to ``last``, by default up to the model's best iteration."""

@@ -89,7 +89,7 @@ def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None
     assert_rows(found, rows_of(wanted))
 
 
-def assert_nearest(found: DataFrame, sets: Mapping[int, set], k: int, min_similarity: float) -> None:
+def assert_nearest(found: DataFrame, sets: dict[int, set], k: int, min_similarity: float) -> None:
     """Every set has neighbours as similar as its best ``k``, each with its true overlap."""
     lists: dict[int, dict[int, float]] = {owner: {} for owner in sets}
     for owner, neighbour, shared, similarity in found.collect():
@@ -104,10 +104,10 @@ def assert_nearest(found: DataFrame, sets: Mapping[int, set], k: int, min_simila
         assert sorted(lists[owner].values()) == best, owner
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
+        rows.explain(mode)
     return text.getvalue()
 
 

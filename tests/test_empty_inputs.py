@@ -12,6 +12,7 @@ TRAINING = [name for name, job in JOBS.items() if job.__module__ == "cartcast.pl
 # Reports with a row per table, rule, feature, threshold or model.
 FIXED_ROWS = {
     "baseline_comparison": 3,
+    "basket_rule_comparison": 3,
     "best_saved_model": 1,
     "bootstrap_f1_interval": 3,
     "build_history": 8,
@@ -23,6 +24,7 @@ FIXED_ROWS = {
     "score_auc": 1,
     "score_contributions": 19,
     "threshold_sweep": 99,
+    "tune_saved_threshold": 99,
     "validate_history": 17,
 }
 

@@ -1,5 +1,6 @@
 """Baskets and quality measures, against hand-worked and brute-force answers."""
 
+import math
 from itertools import product
 
 import numpy as np
@@ -15,17 +16,10 @@ from cartcast.evaluation.baskets import (
 )
 from cartcast.evaluation.bootstrap import bootstrap_f1_interval
 from cartcast.evaluation.calibration import calibrate, isotonic_calibration, load_calibration
+from cartcast.evaluation.per_order import basket_rule_comparison
 from cartcast.evaluation.ranking import approx_auc_by_aisle, binned_auc, score_auc
 from cartcast.evaluation.thresholds import threshold_sweep
-from tests.support import (
-    assert_rows,
-    auc,
-    defined_result,
-    frame_of,
-    rows_of,
-    run_sql,
-    session_settings,
-)
+from tests.support import assert_rows, auc, defined_result, rows_of, run_sql, session_settings
 
 
 def expected_f1_by_convolution(chances, k):
@@ -44,6 +38,11 @@ def expected_f1_by_convolution(chances, k):
     return inside @ (2 * hits / (k + hits + np.arange(len(outside)))) @ outside
 
 
+def best_size(chances):
+    values = [expected_f1_by_convolution(chances, k) for k in range(len(chances) + 1)]
+    return next(k for k, value in enumerate(values) if value >= max(values) - 1e-9)
+
+
 def test_the_export_has_one_text_per_order(spark, tiny, tmp_path):
     result = confidence_baskets(spark, tiny, str(tmp_path), threshold=0.22, single_file=True)
     assert_rows(result, [(12, "2"), (23, "2 10"), (42, "None")])
@@ -101,13 +100,33 @@ def test_the_chosen_basket_has_the_best_expectation(spark, request, tables):
     for (order,) in rows_of(targets):
         ranked = sorted((-min(max(s, 0), 1), p) for o, p, s in scores if o == order)
         chances = [-chance for chance, _ in ranked]
-        values = [expected_f1_by_convolution(chances, k) for k in range(len(ranked) + 1)]
-        size = next(k for k, value in enumerate(values) if value >= max(values) - 1e-9)
+        size = best_size(chances)
         text = " ".join(map(str, sorted(p for _, p in ranked[:size]))) or "None"
-        expected.append((order, size, values[size], text))
+        expected.append((order, size, expected_f1_by_convolution(chances, size), text))
     assert_rows(expected_f1_baskets(spark, folder), expected)
 
 
+@pytest.mark.parametrize("tables", ["sample", "lopsided"])
+def test_basket_rules_are_graded_order_by_order(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    pairs = rows_of(defined_result(folder, "labelled_scores"))
+    targets = run_sql(folder, "SELECT order_id FROM basket_orders WHERE eval_set = 'train'")
+    counts = {"threshold": [], "expected_size": [], "expected_f1": []}
+    for (order,) in rows_of(targets):
+        ranked = sorted((-min(max(s, 0), 1), p, bought) for o, p, s, bought in pairs if o == order)
+        chances, bought = [-row[0] for row in ranked], [row[2] for row in ranked]
+        sizes = sum(c > 0.22 for c in chances), math.ceil(sum(chances) - 0.5), best_size(chances)
+        for rule, size in zip(counts, sizes):
+            counts[rule].append((sum(bought[:size]), size - sum(bought[:size]), sum(bought[size:])))
+
+    def f1(tp, fp, fn):
+        return 2 * tp / (2 * tp + fp + fn) if tp + fp + fn else 1
+
+    totals = {rule: np.sum(orders, axis=0) for rule, orders in counts.items()}
+    expected = [(r, *t, f1(*t), np.mean([f1(*o) for o in counts[r]])) for r, t in totals.items()]
+    assert_rows(basket_rule_comparison(spark, folder), expected)
+
+
 @pytest.mark.parametrize("tables", ["larger_sample", "lopsided"])
 def test_the_calibration_map_equals_pooling_by_hand(spark, request, as_if_large, tmp_path, tables):
     folder = request.getfixturevalue(tables)
@@ -131,7 +150,8 @@ def test_the_calibration_map_equals_pooling_by_hand(spark, request, as_if_large,
 def test_the_auc_of_every_aisle_is_close(spark, request, tables):
     folder = request.getfixturevalue(tables)
     pairs = defined_result(folder, "labelled_scores").to_pandas()
-    aisles = dict(list(pairs.merge(run_sql(folder, "FROM products").to_pandas()).groupby("aisle_id")))
+    catalogue = run_sql(folder, "FROM products").to_pandas()
+    aisles = dict(list(pairs.merge(catalogue).groupby("aisle_id")))
     rows = approx_auc_by_aisle(spark, folder).collect()
     assert sorted(row.aisle_id for row in rows) == sorted(aisles)
     for aisle_id, positives, negatives, estimate in rows:
@@ -145,7 +165,9 @@ def test_the_auc_of_every_aisle_is_close(spark, request, tables):
 
 def test_scores_that_crowd_into_one_bin_are_ranked_exactly(spark):
     pairs = spark.range(200).selectExpr(
-        "id % 2 AS shelf", "if(id % 2 = 0, 0.5 + id * 1e-12, 5D + id) AS score", "int(id > 99) AS label"
+        "id % 2 AS shelf",
+        "if(id % 2 = 0, 0.5 + id * 1e-12, 5D + id) AS score",
+        "int(id > 99) AS label",
     )
     assert_rows(binned_auc(pairs, "shelf", 0.005), [(0, 50, 50, 1.0), (1, 50, 50, 1.0)])
 

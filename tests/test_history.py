@@ -5,7 +5,12 @@ import pytest
 from cartcast.features import matrix
 from cartcast.history.incremental import roll_history_forward
 from cartcast.history.quality import validate_history
-from cartcast.history.statistics import product_stats, read_statistics, user_product_stats, user_stats
+from cartcast.history.statistics import (
+    product_stats,
+    read_statistics,
+    user_product_stats,
+    user_stats,
+)
 from cartcast.plans.history_build import build_history
 from cartcast.sources.keyed_table import KeyedTable
 from cartcast.sources.tables import Inputs
@@ -76,7 +81,8 @@ def test_rolling_forward_survives_a_stop_and_a_repeat(spark, lopsided, tmp_path,
         assert_same_table(result, defined_result(lopsided, "roll_history_forward"))
 
     later = shop["prior_lines"][:50]
-    roll_history_forward(spark, write_tables(tmp_path / "later", **shop | {"train_lines": later}), output)
+    next_batch = write_tables(tmp_path / "later", **shop | {"train_lines": later})
+    roll_history_forward(spark, next_batch, output)
     every_line = shop["prior_lines"] + shop["train_lines"] + later
     rebuilt = write_tables(tmp_path / "all", **shop | {"prior_lines": every_line})
     for name in ("product_stats", "user_stats", "user_product_stats"):

@@ -17,7 +17,8 @@ from tests.support import assert_nearest, assert_rows, assert_same_table, plan_o
 @pytest.fixture
 def skewed(spark):
     """900 rows, half of them under the key 0 and the rest five to a key."""
-    return spark.range(900).selectExpr("if(id % 2 = 0, 0, 1 + id div 10) AS key", "id", "id % 7 AS x")
+    key = "if(id % 2 = 0, 0, 1 + id div 10) AS key"
+    return spark.range(900).selectExpr(key, "id", "id % 7 AS x")
 
 
 @pytest.mark.parametrize("slicing", ["all", "none", "hot"])
@@ -43,7 +44,7 @@ def test_only_oversized_keys_are_hot(skewed, as_if_large):
 
 def test_salting_splits_and_copies_only_the_hot_key(spark, skewed):
     salting = Salting(skewed, "key", "id")
-    assert max(row["count"] for row in salting.dealt().groupBy(salting.keys).count().collect()) < 100
+    assert salting.dealt().groupBy(salting.keys).count().where("count >= 100").isEmpty()
     copies = salting.copied(spark.range(3).toDF("key")).groupBy("key").count()
     assert_rows(copies, [(0, 8), (1, 1), (2, 1)])
 
@@ -56,7 +57,7 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, as_if_large, how):
 
 @pytest.mark.parametrize("knows_size", [True, False])
 @pytest.mark.parametrize(("size", "is_broadcast"), [(7, True), (8, False)])
-def test_only_small_tables_are_broadcast(spark, skewed, as_if_large, size, is_broadcast, knows_size):
+def test_broadcast_needs_a_small_table(spark, skewed, as_if_large, size, is_broadcast, knows_size):
     small = lookup_table(spark.range(size).toDF("key"), size if knows_size else None)
     assert ("Broadcast" in plan_of(skewed.join(small, "key"))) == is_broadcast
 
@@ -87,7 +88,8 @@ def test_nearest_sets_among_copies_and_near_copies(spark, as_if_large, k, min_si
     sets = [set(range(6))] * 40 + [{*range(3, 12), 100 + i} for i in range(40)]
     sets += [{int(25 * draw.random() ** 2) for _ in range(draw.randint(1, 16))} for _ in range(150)]
     rows = [(i, token) for i, tokens in enumerate(sets) for token in tokens]
-    found = nearest_sets(spark.createDataFrame(rows, "id long, token long"), k, min_similarity, min_size)
+    members = spark.createDataFrame(rows, "id long, token long")
+    found = nearest_sets(members, k, min_similarity, min_size)
     large_enough = {i: tokens for i, tokens in enumerate(sets) if len(tokens) >= min_size}
     assert_nearest(found, large_enough, k, min_similarity)
 

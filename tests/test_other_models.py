@@ -9,7 +9,17 @@ from cartcast.models.logistic import logistic_reorder_model
 from cartcast.models.order_level import basket_size_model, no_reorder_model
 from cartcast.models.recommender import best_new_products, recommend_new_products
 from tests.shops import TINY_SHOP, lopsided_shop
-from tests.support import assert_rows, auc, defined_result, frame_of, rows_of, run_sql, session_settings, write_tables
+from tests.support import (
+    assert_rows,
+    auc,
+    defined_result,
+    frame_of,
+    rows_of,
+    run_sql,
+    sample_tables,
+    session_settings,
+    write_tables,
+)
 
 OWNED = """
     SELECT DISTINCT user_id, product_id
@@ -63,15 +73,17 @@ def test_there_is_no_logistic_model_without_both_labels(spark, tmp_path):
     assert_rows(logistic_reorder_model(spark, folder), [])
 
 
-def test_orders_without_reorders_are_told_apart(spark, larger_sample):
-    outcomes = order_outcomes(larger_sample)
-    rows = frame_of(no_reorder_model(spark, larger_sample, val_size=0.5)).merge(outcomes)
+def test_orders_without_reorders_are_told_apart(spark):
+    # One order in twenty repeats nothing; only the largest sample has enough for a steady AUC.
+    folder = sample_tables("sf0.1")
+    outcomes = order_outcomes(folder)
+    rows = frame_of(no_reorder_model(spark, folder)).merge(outcomes)
     labelled, held = rows[rows.eval_set == "train"], rows[rows.held_out]
     assert len(rows) == len(outcomes) and rows.pred.between(0, 1).all()
     assert (labelled.no_reorder == (labelled.repeated == 0)).all()
     assert rows.no_reorder.count() == len(labelled) and set(held.eval_set) == {"train"}
-    assert auc(held.no_reorder, held.pred) > auc(held.no_reorder, -held.user_average_basket) - 0.03
-    assert held.pred.mean() == pytest.approx(held.no_reorder.mean(), abs=0.04)
+    assert auc(held.no_reorder, held.pred) > auc(held.no_reorder, -held.user_average_basket)
+    assert held.pred.mean() == pytest.approx(held.no_reorder.mean(), abs=0.02)
 
 
 def test_basket_sizes_beat_the_mean(spark, larger_sample):

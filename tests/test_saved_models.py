@@ -18,6 +18,7 @@ from cartcast.plans.saved_models import (
     saved_model_scores,
     saved_model_submission,
     score_contributions,
+    tune_saved_threshold,
 )
 from tests.shops import START, TINY_SHOP
 from tests.slow_trees import SlowTrees, chance
@@ -40,7 +41,7 @@ def test_submission(spark, slow):
     for row, margin in slow.scored(slow.test):
         if chance(margin) > 0.22:
             baskets[row["order_id"]].append(row["product_id"])
-    expected = [(order, " ".join(map(str, sorted(ids))) or "None") for order, ids in baskets.items()]
+    expected = [(key, " ".join(map(str, sorted(ids))) or "None") for key, ids in baskets.items()]
     assert_rows(saved_model_submission(spark, slow.folder), expected)
 
 
@@ -58,6 +59,16 @@ def test_evaluation(spark, slow):
     assert_rows(evaluate_saved_model(spark, slow.folder), expected)
 
 
+def test_threshold_tuning(spark, slow):
+    scores = np.array([chance(margin) for _, margin in slow.scored(slow.validation)])
+    true = np.array([row["label"] == 1 for row in slow.validation])
+    picks = {step / 100: scores > step / 100 for step in range(1, 100)}
+    rows = [(t, sum(p & true), sum(p & ~true), sum(~p & true)) for t, p in picks.items()]
+    best = max(rows, key=lambda row: row[1] / (row[1] + sum(row[1:])))
+    result = tune_saved_threshold(spark, slow.folder).drop("precision", "recall", "f1")
+    assert_rows(result, [(*row, row is best) for row in rows])
+
+
 def test_stopping_curve(spark, slow):
     labels, expected = [row["label"] for row in slow.validation], []
     for name, trees in slow.trees.items():
@@ -114,14 +125,14 @@ def test_equal_models_are_ranked_by_age_then_name(spark, tmp_path):
 def test_stopping_keeps_the_earliest_best_and_ignores_what_follows(spark):
     points = [("m", i, value) for i, value in enumerate([0.6, 0.7, 0.7, 0.65, 0.9], 1)]
     curve = spark.createDataFrame(points, "model_name string, iteration int, auc double")
-    marks = [(1, True, False), (2, True, True), (2, True, False), (2, True, False), (5, False, False)]
+    marks = [(1, True, False), (2, True, True), *[(2, True, False)] * 2, (5, False, False)]
     assert_rows(with_stopping_point(curve, 2), [(*p, *mark) for p, mark in zip(points, marks)])
 
 
 def test_missing_oversized_and_broken_models_are_refused(spark, tiny):
     with pytest.raises(ValueError, match="no saved model 'other'"):
         load_model(spark, tiny, "other")
-    with session_settings(spark, {MODEL_ROWS.setting: 3}), pytest.raises(ValueError, match="over 3"):
+    with session_settings(spark, {MODEL_ROWS.setting: 3}), pytest.raises(ValueError, match=" 3 "):
         load_model(spark, tiny)
     row = spark.sql("SELECT 1 AS x")
     with pytest.raises(ValueError, match="unknown feature 'y'"):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from cartcast.cli import find_jobs
+from cartcast.intake.records import TABLE_OF_KIND
 from cartcast.sources.schemas import SCHEMAS
 from cartcast.streaming.baskets import stream_order_scoring
 from cartcast.streaming.csv_intake import stream_csv_intake
@@ -52,7 +53,8 @@ def run_until_crash(job, monkeypatch, *arguments):
 
         run_stream(rows, folder, pace, handle_then_crash)
 
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power cut"):
+    crash = pytest.raises(StreamingQueryException, match="power cut")
+    with monkeypatch.context() as patched, crash:
         patched.setattr(f"{job.__module__}.run_stream", crashing)
         job(*arguments)
 
@@ -101,7 +103,7 @@ def test_intake_fills_the_typed_tables_and_keeps_the_rejects(spark, lopsided, tm
     ledger = frame_of(stream_csv_intake(spark, lopsided, str(tmp_path)))
     orders = spark.read.parquet(f"{tmp_path}/basket_orders").drop("batch_id")
     assert_same_table(orders, defined_result(lopsided, "load_orders_csv"))
-    for kind, table in ("priors", "prior_lines"), ("train", "train_lines"), ("products", "products"):
+    for kind, table in TABLE_OF_KIND.items():
         stored = spark.read.parquet(f"{tmp_path}/{table}")
         assert stored.dtypes[1:-1] == list(SCHEMAS[table].items())
         assert stored.count() == ledger.accepted[ledger.file_kind == kind].sum()
