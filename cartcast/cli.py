@@ -109,7 +109,10 @@ def _conversion(hint: object) -> dict:
     if is_dataclass(hint):
 
         def settings(text: str) -> object:
-            return hint(**json.loads(text))
+            try:
+                return hint(**json.loads(text))
+            except (TypeError, ValueError) as error:
+                raise argparse.ArgumentTypeError(str(error)) from error
 
         keys = ", ".join(field.name for field in fields(hint))
         return {"type": settings, "metavar": "JSON", "help": f"an object with any of: {keys}"}

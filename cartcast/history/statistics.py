@@ -15,6 +15,7 @@ from cartcast.operators.partitioning import spread
 from cartcast.sources.keyed_table import KeyedTable
 from cartcast.sources.schemas import GAP, ORDER_PRODUCT, USER_PRODUCT
 from cartcast.sources.tables import Source, Tables
+from cartcast.workspace import concurrently, store_once
 
 USER_PRODUCT_COLUMNS = ["user_id", "product_id", "nb_orders", "last_order_id", "sum_pos_in_cart"]
 
@@ -179,6 +180,15 @@ class Statistics:
             size = tables.catalogue_size
         return cls(products, ordering_rhythm(tables.orders), prior_user_products(tables), size)
 
+    def stored_in(self, folder: str) -> Statistics:
+        """The statistics as first written under ``folder``, for building several matrices."""
+        parts = {name: getattr(self, name) for name in ("products", "rhythm", "user_products")}
+        spark = self.products.sparkSession
+        products, rhythm, user_products = concurrently(
+            spark, lambda name: store_once(parts[name], f"{folder}/{name}"), parts
+        )
+        return Statistics(products, rhythm, user_products, products.count())
+
 
 def product_stats(spark: SparkSession, source: Source) -> DataFrame:
     """How often each catalogue product was bought and rebought, and its reorder rate."""

@@ -1,6 +1,6 @@
 """Size limits that decide how work is split. They never change a result.
 
-Each can be overridden through the Spark setting of its name.
+Each ``Limit`` can be overridden through the Spark setting of its name.
 """
 
 from __future__ import annotations
@@ -31,6 +31,10 @@ GROUP_ROWS = Limit("spark.cartcast.groupRows", 20_000)
 # Rows of one key that a single task multiplies with the other side of a many-to-many step.
 FAN_OUT_ROWS = Limit("spark.cartcast.fanOutRows", 64)
 
+# Only this many of the largest keys are treated as hot. Any further one takes the plain path,
+# which is as exact, and holds less than a four-thousandth of the rows.
+MAX_HOT_KEYS = 4096
+
 # Parts of a fitted model, such as tree nodes, that may be fetched and sent to every task.
 MODEL_ROWS = Limit("spark.cartcast.modelRows", 2_000_000)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.limits import BROADCAST_ROWS, FAN_OUT_ROWS
+from cartcast.limits import BROADCAST_ROWS, FAN_OUT_ROWS, MAX_HOT_KEYS
 from cartcast.workspace import materialise
 
 SALT = "salt"
@@ -35,19 +35,17 @@ class Salting:
     """Splits the keys that have many rows in ``rows`` over several salts.
 
     Join :meth:`dealt` with :meth:`copied` tables on ``keys``. The number of salts follows each
-    key's row count, so an ordinary key has one salt and nothing of it is copied.
+    key's row count, so an ordinary key has one salt and nothing of it is copied. At most
+    ``MAX_HOT_KEYS`` keys are split, which bounds the broadcast of their salt counts.
     """
 
     def __init__(self, rows: DataFrame, key: str, deal_by: str):
         self.keys = [key, SALT]
         self._rows, self._key, self._deal_by = rows, key, deal_by
         salts = F.least(F.ceil(F.count("*") / FAN_OUT_ROWS.of(rows)), F.lit(_MAX_SALTS))
-        self._crowded = (
-            rows.where(F.col(key).isNotNull())
-            .groupBy(key)
-            .agg(salts.alias("salts"))
-            .where("salts > 1")
-        )
+        sizes = rows.where(F.col(key).isNotNull()).groupBy(key).agg(salts.alias("salts"))
+        largest = sizes.where("salts > 1").orderBy(F.desc("salts"), key).limit(MAX_HOT_KEYS)
+        self._crowded = F.broadcast(largest)
 
     def dealt(self) -> DataFrame:
         """The rows, each under one of its key's salts by the hash of ``deal_by``."""

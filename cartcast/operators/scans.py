@@ -13,23 +13,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cartcast.limits import GROUP_ROWS
+from cartcast.limits import GROUP_ROWS, MAX_HOT_KEYS
 from cartcast.workspace import materialise
 
 HotRows = Column | bool
 
 _SLICE = "scan_slice"
-_MAX_HOT_KEYS = 4096
 
 
 def hot_keys(rows: DataFrame, key: str) -> HotRows:
-    """A condition that holds for the keys with too many rows for one task, or False if none has.
-
-    It names the largest few thousand such keys. Any further one is left to a plain window, which
-    is as exact and gets less than a four-thousandth of the rows.
-    """
+    """A condition that holds for the largest keys with too many rows for one task, or False."""
     sizes = rows.groupBy(key).count().where(F.col("count") > GROUP_ROWS.of(rows))
-    largest = sizes.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()
+    largest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
     return F.col(key).isin([row[key] for row in largest]) if largest else False
 
 

@@ -26,7 +26,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    for name, value in TUNING.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    set_defaults(spark, TUNING)
+    if spark.sparkContext.master.startswith("local"):
+        cores = spark.sparkContext.defaultParallelism
+        set_defaults(spark, {"spark.sql.shuffle.partitions": str(cores)})
     return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those ``settings`` that the session leaves unset, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

@@ -9,9 +9,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cartcast.operators.joins import lookup_table
 from cartcast.operators.ranking import top_k
-from cartcast.operators.reshape import union_all
+from cartcast.operators.reshape import report, union_all
 from cartcast.workspace import complete_folders, write_new
 
 _SEED = "seed"
@@ -74,7 +76,7 @@ class KeyedTable:
             return
         versions = self._versions()
         compact = len(_since_snapshot(versions)) > self._max_changes
-        rows = rows.to(self._scan().schema)
+        rows = rows.to(StructType.fromDDL(self._schema))
         if compact:
             rows = self._overlay(self._content(versions), rows)
         number = versions[-1].number + 1 if versions else 0
@@ -92,29 +94,34 @@ class KeyedTable:
         return self._content(versions[:position]), self._content(versions[: position + 1])
 
     def rows_matching(self, other: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The current rows that agree with a row of ``other`` in ``on``, by default the key."""
-        on = list(on or self.keys)
-        return self.read().join(other.select(on).distinct(), on, "left_semi")
+        """The current rows that agree with a row of ``other`` in ``on``, the key or a part of it.
 
-    def _content(self, versions: list[_Version]) -> DataFrame:
+        The keys of a small batch are broadcast, so the table is scanned but not shuffled.
+        """
+        keys = lookup_table(other.select(*(on or self.keys)).distinct(), other.count())
+        return self._content(self._versions(), keys)
+
+    def _content(self, versions: list[_Version], only: DataFrame | None = None) -> DataFrame:
+        """The rows after ``versions``, all of them or ``only`` those of some keys."""
         if not versions:
-            return self._scan()
-        snapshot, *changes = _since_snapshot(versions)
-        if not changes:
-            return self._scan(snapshot)
-        latest = self._scan(changes[0])
-        if len(changes) > 1:
-            log = union_all(self._scan(c).withColumn("version", F.lit(c.number)) for c in changes)
-            latest = top_k(log, self.keys, [F.desc("version")], 1).drop("version", "rank")
-        return self._overlay(self._scan(snapshot), latest)
+            return report(self.spark, [], self._schema)
+
+        def rows_of(version: _Version) -> DataFrame:
+            rows = self.spark.read.schema(self._schema).parquet(f"{self.path}/{version.folder}")
+            return rows if only is None else rows.join(only, only.columns, "left_semi")
+
+        snapshot, *changes = map(rows_of, _since_snapshot(versions))
+        return self._overlay(snapshot, self._latest(changes)) if changes else snapshot
+
+    def _latest(self, changes: list[DataFrame]) -> DataFrame:
+        if len(changes) == 1:
+            return changes[0]
+        log = union_all(rows.withColumn("version", F.lit(i)) for i, rows in enumerate(changes))
+        return top_k(log, self.keys, [F.desc("version")], 1).drop("version", "rank")
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         return newer.unionByName(older.join(newer, self.keys, "left_anti"))
 
-    def _scan(self, *versions: _Version) -> DataFrame:
-        paths = [f"{self.path}/{version.folder}" for version in versions]
-        return self.spark.read.schema(self._schema).parquet(*paths)
-
     def _versions(self) -> list[_Version]:
         """The completely written folders, oldest first."""
         folders = complete_folders(self.spark, self.path)

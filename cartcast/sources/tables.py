@@ -26,7 +26,7 @@ class Inputs:
         csv: Table name to headed CSV file or folder; these take the place of the Parquet tables.
         statistics: The output folder of ``build_history`` or ``roll_history_forward``. If given,
             features are built from the statistics stored there instead of from all prior lines.
-        models: The folder of the saved models, such as a training job's output, if not ``folder``.
+        models: The folder of the saved models, if not ``folder``; a training job's ``model``.
     """
 
     folder: str | None = None

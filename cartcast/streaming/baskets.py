@@ -17,7 +17,7 @@ from cartcast.sources.schemas import ORDER_PRODUCT, USER_PRODUCT
 from cartcast.sources.tables import Source, Tables
 from cartcast.streaming.runner import Pace, append_batch, line_events, read_appended, run_stream
 from cartcast.streaming.statistics import add_user_lines, user_product_table
-from cartcast.workspace import job_folder, store_once
+from cartcast.workspace import job_folder
 
 _BASKET_SCHEMA = (
     "order_id bigint, user_id bigint, placed_at timestamp, completed_at timestamp, "
@@ -135,14 +135,7 @@ def stream_order_scoring(
     tables = Tables(spark, source)
     folder = job_folder(spark, "stream_order_scoring", output_dir)
     model = load_model(spark, tables.model_folder, model_name)
-    history = Statistics.of(tables)
-    products = store_once(history.products, f"{folder}/history/products")
-    history = Statistics(
-        products,
-        store_once(history.rhythm, f"{folder}/history/rhythm"),
-        store_once(history.user_products, f"{folder}/history/user_products"),
-        products.count(),
-    )
+    history = Statistics.of(tables).stored_in(f"{folder}/history")
 
     def answer(orders: DataFrame, batch_id: int) -> None:
         scored = score(feature_matrix(history, orders, features=model.features), model)

@@ -15,6 +15,8 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from cartcast.operators.reshape import report
+from cartcast.session import set_defaults
 from cartcast.sources.tables import Tables
 from cartcast.workspace import complete_folders, store
 
@@ -69,8 +71,9 @@ def append_batch(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
 
 def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All batches of a table filled by :func:`append_batch`, of which there may be none yet."""
-    paths = [table] if complete_folders(spark, table) else []
-    return spark.read.schema(schema).parquet(*paths).drop("batch_id")
+    if not complete_folders(spark, table):
+        return report(spark, [], schema)
+    return spark.read.schema(schema).parquet(table).drop("batch_id")
 
 
 def run_stream(
@@ -100,10 +103,8 @@ def run_stream(
 
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those ``settings`` that the session leaves unset, while a query copies them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Defaults that last just long enough for a starting query to copy them."""
+    unset = set_defaults(spark, settings)
     try:
         yield
     finally:

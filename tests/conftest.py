@@ -7,10 +7,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from cartcast.limits import BROADCAST_ROWS, FAN_OUT_ROWS, GROUP_ROWS
 from cartcast.session import build_session
 from tests.shops import TINY_SHOP, lopsided_shop
-from tests.support import sample_tables, session_settings, write_tables
+from tests.support import AS_IF_LARGE, sample_tables, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +17,10 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseTransparentHugePages",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # A zone with an odd offset shows up any result that depends on the session's zone.
@@ -30,15 +33,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Limits so low that small tables take the paths meant for huge ones."""
-    settings = {
-        BROADCAST_ROWS.setting: 7,
-        GROUP_ROWS.setting: 12,
-        FAN_OUT_ROWS.setting: 3,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    """Makes small tables take the paths meant for huge ones."""
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

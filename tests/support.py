@@ -6,6 +6,7 @@ import io
 import math
 import os
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -16,9 +17,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from cartcast.cli import find_jobs
+from cartcast.limits import BROADCAST_ROWS, FAN_OUT_ROWS, GROUP_ROWS
 from cartcast.sources.schemas import SCHEMAS
 from cartcast.sql_definitions import sql_definition
 
+# Limits so low that small tables take the paths meant for huge ones.
+AS_IF_LARGE = {
+    BROADCAST_ROWS.setting: 7,
+    GROUP_ROWS.setting: 12,
+    FAN_OUT_ROWS.setting: 3,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -62,10 +74,20 @@ def defined_result(folder: str, name: str) -> pa.Table:
     return run_sql(folder, sql_definition(name))
 
 
+def run_jobs(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, Future]:
+    """Each job's outcome as an Arrow table. On small inputs jobs mostly wait, so they overlap."""
+    jobs = find_jobs()
+
+    def run(name: str) -> pa.Table:
+        return jobs[name](spark, folder).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, sorted by their exact columns first and with nulls first."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return _sorted(list(zip(*(column.to_pylist() for column in table.columns))))
+    return _sorted(list(zip(*(column.to_pylist() for column in _as_arrow(result).columns))))
 
 
 def frame_of(result: DataFrame) -> pd.DataFrame:
@@ -81,10 +103,9 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Sequence[Sequence]) -> N
     assert len(found) == len(wanted)
 
 
-def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Column names, types and rows agree."""
-    found = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    found, wanted = _as_arrow(actual), _as_arrow(expected)
     assert _columns(found) == _columns(wanted), (_columns(found), _columns(wanted))
     assert_rows(found, rows_of(wanted))
 
@@ -134,6 +155,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(name, value)
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _sorted(rows: list[tuple]) -> list[tuple]:
     inexact = [any(isinstance(value, float) for value in column) for column in zip(*rows)]
     places = sorted(range(len(inexact)), key=inexact.__getitem__)

@@ -4,10 +4,11 @@ import pytest
 
 from cartcast.cli import find_jobs
 from tests.shops import TINY_SHOP
-from tests.support import write_tables
+from tests.support import run_jobs, write_tables
 
 JOBS = find_jobs()
 TRAINING = [name for name, job in JOBS.items() if job.__module__ == "cartcast.plans.training"]
+OTHERS = [name for name in JOBS if name not in TRAINING]
 
 # Reports with a row per table, rule, feature, threshold or model.
 FIXED_ROWS = {
@@ -35,13 +36,17 @@ def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **models)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in TRAINING])
-def test_reports_keep_their_shape(spark, empty, name):
-    result = JOBS[name](spark, empty)
-    rows = result.collect()
-    assert len(rows) == FIXED_ROWS.get(name, 0)
-    counts = [column for column, kind in result.dtypes if kind == "bigint" and column != "splits"]
-    assert all(row[column] == 0 for row in rows for column in counts)
+@pytest.fixture(scope="module")
+def results(spark, empty):
+    return run_jobs(spark, empty, OTHERS)
+
+
+@pytest.mark.parametrize("name", OTHERS)
+def test_reports_keep_their_shape(results, name):
+    result = results[name].result()
+    assert result.num_rows == FIXED_ROWS.get(name, 0)
+    counts = {field.name for field in result.schema if field.type == "int64"} - {"splits"}
+    assert all(row[column] == 0 for row in result.to_pylist() for column in counts)
 
 
 @pytest.mark.parametrize("name", TRAINING)

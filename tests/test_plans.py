@@ -7,6 +7,7 @@ import pytest
 from cartcast.cli import find_jobs
 from cartcast.features.matrix import train_features
 from cartcast.history.statistics import product_stats
+from cartcast.limits import MAX_HOT_KEYS
 from cartcast.plans.saved_models import evaluate_saved_model, saved_model_scores
 from tests.support import plan_of, session_settings
 
@@ -27,14 +28,20 @@ def test_filters_and_column_choices_reach_the_scans(spark, sample):
     assert "struct<product_id:bigint,reordered:int>" in plan_of(product_stats(spark, sample))
 
 
-def test_features_force_a_broadcast_of_the_counted_catalogue_only(spark, sample):
+def broadcasts_without_a_row_limit(plan):
+    """The top operator of each broadcast side, other than the limited list of hot keys."""
+    sides = re.findall(r"BroadcastExchange.*\n.*?\+- (.*)", plan)
+    return [s for s in sides if not s.startswith(f"TakeOrderedAndProject(limit={MAX_HOT_KEYS},")]
+
+
+def test_features_broadcast_only_the_counted_catalogue_and_the_hot_keys(spark, sample):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        plan = plan_of(train_features(spark, sample))
-    assert re.findall(r"BroadcastHashJoin \[(\w+)", plan) == ["product_id"]
+        (side,) = broadcasts_without_a_row_limit(plan_of(train_features(spark, sample)))
+    assert "aisle_id" in side and "user_id" not in side
 
 
 def test_an_oversized_catalogue_is_not_broadcast(spark, sample, as_if_large):
-    assert "Broadcast" not in plan_of(train_features(spark, sample))
+    assert not broadcasts_without_a_row_limit(plan_of(train_features(spark, sample)))
 
 
 def test_trees_are_walked_once_for_both_margin_and_probability(spark, sample):

@@ -4,19 +4,30 @@ import pytest
 
 from cartcast.cli import find_jobs
 from cartcast.sql_definitions import defined_names
-from tests.support import assert_same_table, defined_result
+from tests.support import AS_IF_LARGE, assert_same_table, defined_result, run_jobs, session_settings
 
 JOBS = find_jobs()
 DEFINED = [name for name in defined_names() if name in JOBS]
 
 
+@pytest.fixture(scope="module")
+def on_sample(spark, sample):
+    return run_jobs(spark, sample, DEFINED)
+
+
+@pytest.fixture(scope="module")
+def on_lopsided(spark, lopsided):
+    with session_settings(spark, AS_IF_LARGE):
+        return run_jobs(spark, lopsided, DEFINED)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_tables(spark, sample, name):
-    assert_same_table(JOBS[name](spark, sample), defined_result(sample, name))
+def test_on_the_sample_tables(on_sample, sample, name):
+    assert_same_table(on_sample[name].result(), defined_result(sample, name))
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_dominant_keys_and_odd_rows_with_all_work_split(spark, lopsided, as_if_large, name):
+def test_on_dominant_keys_and_odd_rows_with_all_work_split(on_lopsided, lopsided, name):
     expected = defined_result(lopsided, name)
     assert expected.num_rows
-    assert_same_table(JOBS[name](spark, lopsided), expected)
+    assert_same_table(on_lopsided[name].result(), expected)
