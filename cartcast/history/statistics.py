@@ -199,8 +199,8 @@ def product_stats(spark: SparkSession, source: Source) -> DataFrame:
 def user_stats(spark: SparkSession, source: Source) -> DataFrame:
     """How much each user with a history buys, which products, and how often they order."""
     tables = Tables(spark, source)
-    user_products = prior_user_products(tables)
-    return summarise_users(user_volumes(user_products), ordering_rhythm(tables.orders))
+    volumes = user_volumes(prior_user_products(tables))
+    return summarise_users(volumes, ordering_rhythm(tables.orders))
 
 
 def user_product_stats(spark: SparkSession, source: Source) -> DataFrame:

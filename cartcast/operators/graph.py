@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.operators.partitioning import shuffle_partitions
+from cartcast.limits import BROADCAST_ROWS
+from cartcast.operators.joins import lookup_table
+from cartcast.operators.partitioning import fit_partitions, shuffle_partitions
 from cartcast.workspace import materialise, scratch_table
 
-_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_CHECKPOINT = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -63,50 +65,52 @@ def page_rank(
     """
     if not 0 <= damping < 1:
         raise ValueError(f"The damping must be at least 0 and below 1, not {damping}")
-    # A node's list starts with a weightless link to itself, so that no step loses a node.
-    itself = nodes.selectExpr("node AS src", "node AS dst", "0L AS weight")
-    outgoing = materialise(
-        itself.unionByName(edges)
-        .groupBy(F.col("src").alias("node"))
-        .agg(
-            F.collect_list(F.struct("dst", "weight")).alias("links"), F.sum("weight").alias("total")
-        )
-    )
-    size, dead_ends = outgoing.agg(F.count("*"), F.count_if(F.col("total") == 0)).first()
-    ranks = outgoing.select("node", F.lit(1 / max(size, 1)).alias("rank"))
+    totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
+    nodes = materialise(nodes.toDF("src").join(totals, "src", "left"))
+    size, with_edges = nodes.agg(F.count("*"), F.count("total")).first()
+    ranks = nodes.select(F.col("src").alias("node"), F.lit(1 / max(size, 1)).alias("rank"))
     if not size:
         return ranks
 
-    # The cache keeps the links partitioned by node, so a step shuffles only summed rank.
-    outgoing = outgoing.repartition(shuffle_partitions(edges), "node").persist()
-    stranded, change = dead_ends / size, float("inf")
+    # Every node gets a weightless link to itself, so that no step loses a node.
+    loops = nodes.selectExpr("src", "src AS dst", "0D AS share", "total IS NULL AS dead_end")
+    moves = edges.join(lookup_table(nodes, size), "src")
+    links = loops.union(moves.selectExpr("src", "dst", "weight / total", "false"))
+    # The links stay where they are. Ranks that are small enough are broadcast to them, and then a
+    # step needs no shuffle; otherwise it shuffles only the summed ranks.
+    is_small = size <= BROADCAST_ROWS.of(nodes)
+    if is_small:
+        links = links.repartition(fit_partitions(edges.sparkSession, edges.count()), "dst")
+    else:
+        links = links.repartition(shuffle_partitions(edges), "src")
+    links.persist()
+    stranded, change = 1 - with_edges / size, float("inf")
     try:
         while change > tolerance:
             # Ranks are stepped in units of what a node gets from jumps, so all steps are alike.
-            unit = F.col("rank") * size / (1 - damping + damping * stranded)
-            state = ranks.select("node", unit.alias("rank"), unit.alias("before"))
+            units = F.col("rank") * size / (1 - damping + damping * stranded)
+            state = ranks.select("node", units.alias("rank"), units.alias("before"))
             for _ in range(_STEPS_PER_CHECKPOINT):
-                state = _follow_links(outgoing, state, damping)
+                state = _follow_links(links, F.broadcast(state) if is_small else state, damping)
             state = materialise(state)
             mass, stranded, change = state.selectExpr(
                 "sum(rank)", "sum(if(dead_end, rank, 0)) / sum(rank)", "max(abs(rank / before - 1))"
             ).first()
             ranks = state.select("node", (F.col("rank") / mass).alias("rank"))
     finally:
-        outgoing.unpersist()
+        links.unpersist()
     return ranks
 
 
-def _follow_links(outgoing: DataFrame, state: DataFrame, damping: float) -> DataFrame:
+def _follow_links(links: DataFrame, state: DataFrame, damping: float) -> DataFrame:
     """One step of the walk. A node's link to itself carries its other columns along."""
     return (
-        outgoing.join(state.hint("shuffle_hash"), "node")
-        .selectExpr("*", "inline(links)", "if(total = 0, 0, rank / total) AS share")
+        links.join(state.selectExpr("node AS src", "rank", "before"), "src")
         .groupBy("dst")
         .agg(
-            (1 + damping * F.sum(F.expr("weight * share"))).alias("rank"),
-            F.expr("max(if(dst = node, before, NULL)) AS before"),
-            F.expr("bool_or(total = 0) AS dead_end"),
+            F.expr(f"1 + {float(damping)!r}D * sum(share * rank) AS rank"),
+            F.expr("max(if(dst = src, before, NULL)) AS before"),
+            F.expr("bool_or(dead_end) AS dead_end"),
         )
         .withColumnRenamed("dst", "node")
     )
