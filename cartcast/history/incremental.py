@@ -19,6 +19,7 @@ from cartcast.history.statistics import (
     user_volumes,
     with_last_order_header,
 )
+from cartcast.operators.joins import key_filter
 from cartcast.operators.reshape import add_up
 from cartcast.sources.keyed_table import KeyedTable, fingerprint
 from cartcast.sources.tables import Source, Tables
@@ -48,6 +49,7 @@ def merge_lines(
     if all(table.has(batch) for table in stored.values()):
         return
     added = scratch_table(summarise_user_products(lines, orders))
+    orders = orders.transform(key_filter(added, "user_id"))
     old_products = stored["product_stats"].rows_matching(lines)
     old_pairs = with_last_order_header(stored["user_product_stats"].rows_matching(added), orders)
     old_users = stored["user_stats"].rows_matching(added)

@@ -6,11 +6,12 @@ or user with a third of all lines costs no more than any other.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartcast.operators.joins import key_filter
 from cartcast.operators.partitioning import spread
 from cartcast.sources.keyed_table import KeyedTable
 from cartcast.sources.schemas import GAP, ORDER_PRODUCT, USER_PRODUCT
@@ -180,6 +181,11 @@ class Statistics:
             size = tables.catalogue_size
         return cls(products, ordering_rhythm(tables.orders), prior_user_products(tables), size)
 
+    def of_users_in(self, orders: DataFrame) -> Statistics:
+        """Only what a few ``orders`` need, so that describing them shuffles no other history."""
+        narrow = key_filter(orders, "user_id")
+        return replace(self, rhythm=narrow(self.rhythm), user_products=narrow(self.user_products))
+
     def stored_in(self, folder: str) -> Statistics:
         """The statistics as first written under ``folder``, for building several matrices."""
         parts = {name: getattr(self, name) for name in ("products", "rhythm", "user_products")}

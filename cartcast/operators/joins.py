@@ -7,6 +7,8 @@ key, and a key whose inputs are small but whose output is not.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,15 @@ def lookup_table(rows: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= limit else rows
 
 
+def key_filter(batch: DataFrame, *keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts a table down to the ``keys`` that occur in a stored ``batch``.
+
+    The keys of a small batch are broadcast, so a large table is scanned but not shuffled.
+    """
+    wanted = lookup_table(batch.select(*keys).distinct(), batch.count())
+    return lambda rows: rows.join(wanted, list(keys), "left_semi").select(rows.columns)
+
+
 class Salting:
     """Splits the keys that have many rows in ``rows`` over several salts.
 

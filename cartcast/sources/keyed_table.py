@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartcast.operators.joins import lookup_table
+from cartcast.operators.joins import key_filter
 from cartcast.operators.ranking import top_k
 from cartcast.operators.reshape import report, union_all
 from cartcast.workspace import complete_folders, write_new
@@ -93,24 +93,19 @@ class KeyedTable:
         position = [version.batch for version in versions].index(str(batch))
         return self._content(versions[:position]), self._content(versions[: position + 1])
 
-    def rows_matching(self, other: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The current rows that agree with a row of ``other`` in ``on``, the key or a part of it.
+    def rows_matching(self, batch: DataFrame, *on: str) -> DataFrame:
+        """The current rows whose key, or the part ``on`` of it, occurs in ``batch``."""
+        return self._content(self._versions(), key_filter(batch, *(on or self.keys)))
 
-        The keys of a small batch are broadcast, so the table is scanned but not shuffled.
-        """
-        keys = lookup_table(other.select(*(on or self.keys)).distinct(), other.count())
-        return self._content(self._versions(), keys)
-
-    def _content(self, versions: list[_Version], only: DataFrame | None = None) -> DataFrame:
-        """The rows after ``versions``, all of them or ``only`` those of some keys."""
+    def _content(
+        self, versions: list[_Version], narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The rows after ``versions``; ``narrow`` may cut each folder down to some keys first."""
         if not versions:
             return report(self.spark, [], self._schema)
-
-        def rows_of(version: _Version) -> DataFrame:
-            rows = self.spark.read.schema(self._schema).parquet(f"{self.path}/{version.folder}")
-            return rows if only is None else rows.join(only, only.columns, "left_semi")
-
-        snapshot, *changes = map(rows_of, _since_snapshot(versions))
+        reader = self.spark.read.schema(self._schema)
+        parts = [reader.parquet(f"{self.path}/{v.folder}") for v in _since_snapshot(versions)]
+        snapshot, *changes = map(narrow, parts) if narrow else parts
         return self._overlay(snapshot, self._latest(changes)) if changes else snapshot
 
     def _latest(self, changes: list[DataFrame]) -> DataFrame:

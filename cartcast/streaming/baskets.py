@@ -112,7 +112,7 @@ def stream_next_baskets(
     def update(events: DataFrame, batch_id: int) -> None:
         add_user_lines(bought, events, batch_id)
         orders.upsert(batch_id, events.select(_USER_ORDER).distinct())
-        history = (table.rows_matching(events, ["user_id"]) for table in (bought, orders))
+        history = (table.rows_matching(events, "user_id") for table in (bought, orders))
         baskets.upsert(batch_id, buy_again_baskets(*history, min_share))
 
     run_stream(line_events(tables, pace, *USER_PRODUCT), folder, pace, update)
@@ -138,7 +138,8 @@ def stream_order_scoring(
     history = Statistics.of(tables).stored_in(f"{folder}/history")
 
     def answer(orders: DataFrame, batch_id: int) -> None:
-        scored = score(feature_matrix(history, orders, features=model.features), model)
+        matrix = feature_matrix(history.of_users_in(orders), orders, features=model.features)
+        scored = score(matrix, model)
         lists = top_k(scored, ["order_id"], [F.desc("margin"), "product_id"], k, "list_rank")
         lists = lists.select("order_id", "list_rank", "product_id", "pred")
         append_batch(lists, f"{folder}/reorder_lists", batch_id)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartcast.evaluation.scores import EXPORT_THRESHOLD
 from cartcast.functions.clock import utc_day, utc_hour
 from cartcast.functions.metrics import passes, precision_recall_f1
+from cartcast.operators.joins import key_filter
 from cartcast.operators.reshape import add_up
 from cartcast.sources.keyed_table import KeyedTable
 from cartcast.sources.schemas import USER_PRODUCT
@@ -102,14 +103,15 @@ def stream_prediction_hits(
     sizes = store_once(standing.groupBy("user_id").count(), f"{folder}/standing_sizes")
 
     def update(facts: DataFrame, batch_id: int) -> None:
+        of_visitors = key_filter(facts, "user_id")
         visits = (
             facts.where("product_id IS NULL")
-            .join(sizes, "user_id", "left")
+            .join(of_visitors(sizes), "user_id", "left")
             .selectExpr("order_day", "1 AS n_visits", "count AS fp")
         )
         purchases = (
             facts.where("product_id IS NOT NULL")
-            .join(standing.withColumn("hit", F.lit(1)), USER_PRODUCT, "left")
+            .join(of_visitors(standing).withColumn("hit", F.lit(1)), USER_PRODUCT, "left")
             .selectExpr("order_day", "hit AS tp", "-hit AS fp", "int(hit IS NULL) AS fn")
         )
         parts = [stored.rows_matching(facts), visits, purchases]

@@ -9,6 +9,7 @@ from cartcast.features.matrix import train_features
 from cartcast.history.statistics import product_stats
 from cartcast.limits import MAX_HOT_KEYS
 from cartcast.plans.saved_models import evaluate_saved_model, saved_model_scores
+from cartcast.sources.keyed_table import KeyedTable
 from tests.support import plan_of, session_settings
 
 JOBS = find_jobs()
@@ -44,6 +45,13 @@ def test_an_oversized_catalogue_is_not_broadcast(spark, sample, as_if_large):
     assert not broadcasts_without_a_row_limit(plan_of(train_features(spark, sample)))
 
 
+def test_a_small_batch_does_not_shuffle_the_stored_table(spark, as_if_large, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["stored_key"], "stored_key bigint")
+    table.seed(spark.range(1000).toDF("stored_key"))
+    plan = plan_of(table.rows_matching(spark.range(3).toDF("stored_key")))
+    assert "Exchange" not in plan[: plan.index("FileScan")]
+
+
 def test_trees_are_walked_once_for_both_margin_and_probability(spark, sample):
     assert plan_of(saved_model_scores(spark, sample)).count("ArrowEvalPython") == 1
 
