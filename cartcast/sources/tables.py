@@ -48,7 +48,9 @@ class Tables:
     def read(self, table: str) -> DataFrame:
         """The whole of ``table``."""
         if table in self.inputs.csv:
-            rows = self.spark.read.options(**_CSV_OPTIONS).csv(self.inputs.csv[table])
+            # Only product names may hold line breaks; allowing them stops a file from being split.
+            reader = self.spark.read.options(**_CSV_OPTIONS, multiLine=table == "products")
+            rows = reader.csv(self.inputs.csv[table])
         else:
             rows = self.spark.read.parquet(f"{self._folder(table)}/{table}.parquet")
         return conform(rows, table)

@@ -11,7 +11,7 @@ PRODUCT_HEADER = "product_id,product_name,aisle_id,department_id"
 
 
 def test_lines_go_to_their_tables_and_rejects_keep_text_and_reason(spark, tmp_path):
-    shuffled = '﻿reordered,note,"product_id",add_to_cart_order,order_id\r\n1,"a,b", +07 ,2,5'
+    shuffled = '\ufeffreordered,note,"product_id",add_to_cart_order,order_id\r\n1,"a,b", +07 ,2,5'
     files = [
         (1, "priors", START, f"{LINE_HEADER}\n1,2,3,0\n\n1,2,3\n1,2,3000000000,0\n{LINE_HEADER}\n"),
         (2, "train", START, shuffled),

@@ -39,6 +39,19 @@ def test_csv_columns_are_matched_by_name(spark, tiny, csv_files):
     assert_same_table(build_history(spark, inputs), build_history(spark, tiny))
 
 
+def test_a_product_name_may_span_lines(spark, csv_files):
+    Path(csv_files["products"]).write_text(",".join(SCHEMAS["products"]) + '\n1,"oat\nmilk",3,4\n')
+    assert_rows(Tables(spark, Inputs(csv=csv_files)).products, [(1, "oat\nmilk", 3, 4)])
+
+
+def test_files_of_one_table_with_different_headers_are_not_mixed_up(spark, tmp_path):
+    names = list(SCHEMAS["prior_lines"])
+    for file, header in ("a.csv", names), ("b.csv", names[::-1]):
+        (tmp_path / file).write_text(",".join(header) + "\n1,2,3,0\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        Tables(spark, Inputs(csv={"prior_lines": str(tmp_path)})).prior_lines.collect()
+
+
 def test_a_missing_column_fails_before_anything_is_written(spark, csv_files, tmp_path):
     Path(csv_files["train_lines"]).write_text("order_id,product_id\n1,2\n")
     with pytest.raises(ValueError, match="train_lines lacks .* add_to_cart_order, reordered"):
