@@ -1,7 +1,7 @@
 """The command line: ``python -m cartcast <job> --data <folder> [options]``.
 
-Every function of this package that starts with the parameters ``(spark, source)`` is a job, and
-its other parameters are the job's options.
+Every function of the packages below that starts with the parameters ``(spark, source)`` is a job,
+and its other parameters are the job's options.
 """
 
 from __future__ import annotations
@@ -25,6 +25,16 @@ from cartcast.sources.tables import Inputs
 
 Job = Callable[..., DataFrame]
 
+_JOB_PACKAGES = (
+    "plans",
+    "history",
+    "features",
+    "evaluation",
+    "models",
+    "insights",
+    "intake",
+    "streaming",
+)
 _CSV_OPTIONS = {
     "basket_orders": "--orders-csv",
     "products": "--products-csv",
@@ -37,11 +47,12 @@ _CSV_OPTIONS = {
 def find_jobs() -> dict[str, Job]:
     """All jobs by name, those of one module together."""
     jobs = {}
-    for found in pkgutil.walk_packages(cartcast.__path__, "cartcast."):
-        for name, member in vars(importlib.import_module(found.name)).items():
-            is_own = inspect.isfunction(member) and member.__module__ == found.name
-            if is_own and list(inspect.signature(member).parameters)[:2] == ["spark", "source"]:
-                jobs[name] = member
+    for package in (importlib.import_module(f"cartcast.{name}") for name in _JOB_PACKAGES):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, member in vars(importlib.import_module(found.name)).items():
+                is_own = inspect.isfunction(member) and member.__module__ == found.name
+                if is_own and list(inspect.signature(member).parameters)[:2] == ["spark", "source"]:
+                    jobs[name] = member
     return jobs
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.limits import BROADCAST_ROWS
-from cartcast.operators.joins import lookup_table
+from cartcast.operators.joins import key_summary, lookup_table
 from cartcast.operators.partitioning import fit_partitions, shuffle_partitions
 from cartcast.workspace import materialise, scratch_table
 
@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbour(links: DataFrame, node: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
+    least = key_summary(links, "high", F.min("low").alias("least"))
+    return least.withColumnRenamed("high", node)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

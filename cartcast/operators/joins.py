@@ -33,6 +33,15 @@ def lookup_table(rows: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= limit else rows
 
 
+def key_summary(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """``aggregates`` per ``key``, prepared for a join with rows in which a key may be hot.
+
+    A plain aggregate would enter the join without a shuffle of its own, and adaptive execution
+    cannot split such a join. Grouping by the key's hash as well makes it plan that shuffle.
+    """
+    return rows.groupBy(key, F.xxhash64(key).alias(SALT)).agg(*aggregates).drop(SALT)
+
+
 def key_filter(batch: DataFrame, *keys: str) -> Callable[[DataFrame], DataFrame]:
     """A function that cuts a table down to the ``keys`` that occur in a stored ``batch``.
 

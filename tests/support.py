@@ -44,6 +44,8 @@ _ARROW_TYPES = {
 
 def sample_tables(scale: str) -> str:
     """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
