@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.history.statistics import (
-    Statistics,
     merge_user_products,
     ordering_rhythm,
+    prior_product_ledger,
+    prior_user_products,
+    product_ledger,
     product_sales,
     statistics_tables,
-    summarise_products,
     summarise_user_products,
     summarise_users,
     user_volumes,
@@ -26,12 +28,12 @@ from cartcast.sources.tables import Source, Tables
 from cartcast.workspace import concurrently, job_folder, scratch_table
 
 
-def seed_statistics(stored: Mapping[str, KeyedTable], statistics: Statistics) -> None:
-    """Fill those of the stored tables that do not exist yet."""
-    stored["product_stats"].seed(statistics.products)
-    stored["user_product_stats"].seed(statistics.user_products)
+def seed_statistics(stored: Mapping[str, KeyedTable], tables: Tables) -> None:
+    """Fill those of the stored tables that do not exist yet, from the prior history."""
+    stored["product_stats"].seed(prior_product_ledger(tables))
+    stored["user_product_stats"].seed(prior_user_products(tables))
     volumes = user_volumes(stored["user_product_stats"].read())
-    stored["user_stats"].seed(summarise_users(volumes, statistics.rhythm))
+    stored["user_stats"].seed(summarise_users(volumes, ordering_rhythm(tables.orders)))
 
 
 def merge_lines(
@@ -48,7 +50,7 @@ def merge_lines(
     """
     if all(table.has(batch) for table in stored.values()):
         return
-    added = scratch_table(summarise_user_products(lines, orders))
+    added = scratch_table(summarise_user_products(lines.join(orders, "order_id")))
     orders = orders.transform(key_filter(added, "user_id"))
     old_products = stored["product_stats"].rows_matching(lines)
     old_pairs = with_last_order_header(stored["user_product_stats"].rows_matching(added), orders)
@@ -65,28 +67,46 @@ def merge_lines(
         .withColumn("all_products", F.sort_array(F.array_distinct("all_products")))
     )
     changes = {
-        "product_stats": summarise_products(products, sales).where("orders IS NOT NULL"),
+        "product_stats": product_ledger(products, sales).where("orders IS NOT NULL"),
         "user_stats": summarise_users(volumes, ordering_rhythm(orders)),
         "user_product_stats": merge_user_products(old_pairs, added),
     }
     concurrently(lines.sparkSession, lambda name: stored[name].upsert(batch, changes[name]), stored)
 
 
+def merge_orders_and_catalogue(
+    stored: Mapping[str, KeyedTable], orders: DataFrame, products: DataFrame
+) -> None:
+    """Upsert the rows that changed without a new line: by further orders or in the catalogue."""
+    ledger, users = stored["product_stats"].read(), stored["user_stats"]
+    current = product_ledger(products, ledger.select("product_id", "orders", "reorders"))
+    relisted = scratch_table(current.select(ledger.columns).subtract(ledger))
+    if not relisted.isEmpty():
+        stored["product_stats"].upsert(uuid.uuid4().hex, relisted)
+
+    rhythm = ordering_rhythm(orders)
+    rhythm = scratch_table(rhythm.subtract(users.read().select(rhythm.columns)))
+    if not rhythm.isEmpty():
+        volumes = users.rows_matching(rhythm).select("user_id", "total_items", "all_products")
+        users.upsert(uuid.uuid4().hex, summarise_users(volumes, rhythm))
+
+
 def roll_history_forward(
     spark: SparkSession, source: Source, output_dir: str | None = None, batch: str | None = None
 ) -> DataFrame:
     """Merge the newly labelled lines into the stored statistics and report each user's growth.
 
-    The first run stores the statistics of the prior lines; later runs on the same ``output_dir``
-    do not read those again. A batch is known by its content unless ``batch`` names it, and is
-    never applied twice.
+    ``output_dir`` may hold the tables of ``build_history`` or of an earlier run, and the prior
+    lines are read only if it does not. The orders and the catalogue are the current, whole tables.
+    A batch is known by its content unless ``batch`` names it, and is never applied twice.
     """
     tables = Tables(spark, source)
     stored = statistics_tables(spark, job_folder(spark, "roll_history_forward", output_dir))
     if not all(table.exists() for table in stored.values()):
-        seed_statistics(stored, Statistics.of(tables))
+        seed_statistics(stored, tables)
     batch = batch or fingerprint(tables.train_lines)
     merge_lines(stored, batch, tables.train_lines, tables.orders, tables.products)
+    merge_orders_and_catalogue(stored, tables.orders, tables.products)
 
     before, after = stored["user_stats"].read_around(batch)
     had = before.selectExpr("user_id", "total_items AS items", "total_distinct_items AS products")

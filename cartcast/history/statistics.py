@@ -6,17 +6,16 @@ or user with a third of all lines costs no more than any other.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.operators.joins import key_filter
 from cartcast.operators.partitioning import spread
 from cartcast.sources.keyed_table import KeyedTable
 from cartcast.sources.schemas import GAP, ORDER_PRODUCT, USER_PRODUCT
 from cartcast.sources.tables import Source, Tables
-from cartcast.workspace import concurrently, store_once
+from cartcast.workspace import concurrently, scratch_table
 
 USER_PRODUCT_COLUMNS = ["user_id", "product_id", "nb_orders", "last_order_id", "sum_pos_in_cart"]
 
@@ -27,7 +26,7 @@ _STORED = {
     "product_stats": (
         ["product_id"],
         "product_id bigint, aisle_id int, department_id int, orders bigint, reorders bigint, "
-        "reorder_rate double",
+        "reorder_rate double, catalogued boolean",
     ),
     "user_stats": (
         ["user_id"],
@@ -64,14 +63,38 @@ def summarise_products(products: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
-def summarise_user_products(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def product_ledger(products: DataFrame, sales: DataFrame) -> DataFrame:
+    """The product statistics as they are stored: also those of products not ``catalogued``.
+
+    A product that enters the catalogue later thereby has its earlier sales.
+    """
+    listed = products.selectExpr("product_id", "aisle_id", "department_id", "true AS catalogued")
+    ledger = listed.join(sales, "product_id", "full").fillna({"catalogued": False})
+    return ledger.withColumn("reorder_rate", F.try_divide("reorders", "orders"))
+
+
+def prior_product_ledger(tables: Tables) -> DataFrame:
+    """:func:`product_ledger` of the prior lines, from the stored table if one is named."""
+    if tables.inputs.statistics:
+        return _stored_rows(tables.spark, tables.inputs.statistics, "product_stats")
+    return product_ledger(tables.products, product_sales(tables.prior_lines))
+
+
+def prior_products(tables: Tables) -> DataFrame:
+    """:func:`summarise_products` of the prior lines, from the stored table if one is named."""
+    if tables.inputs.statistics:
+        return read_statistics(tables.spark, tables.inputs.statistics, "product_stats")
+    return summarise_products(tables.products, product_sales(tables.prior_lines))
+
+
+def summarise_user_products(lines: DataFrame) -> DataFrame:
     """Line count, summed cart position and last order of every user and product bought.
 
-    The last order has the greatest order number; among equals, the greatest id.
+    ``lines`` carry the columns of their orders. The last order has the greatest order number;
+    among equals, the greatest id.
     """
     return (
-        lines.join(orders, "order_id")
-        .groupBy(*USER_PRODUCT)
+        lines.groupBy(*USER_PRODUCT)
         .agg(
             F.count("*").alias("nb_orders"),
             F.sum("add_to_cart_order").alias("sum_pos_in_cart"),
@@ -87,7 +110,8 @@ def prior_user_products(tables: Tables) -> DataFrame:
     if tables.inputs.statistics:
         stored = read_statistics(tables.spark, tables.inputs.statistics, "user_product_stats")
         return with_last_order_header(stored, tables.orders)
-    return summarise_user_products(spread(tables.prior_lines, *ORDER_PRODUCT), tables.orders)
+    lines = spread(tables.prior_lines, *ORDER_PRODUCT)
+    return summarise_user_products(lines.join(tables.orders, "order_id"))
 
 
 def with_last_order_header(user_products: DataFrame, orders: DataFrame) -> DataFrame:
@@ -141,7 +165,7 @@ def summarise_users(volumes: DataFrame, rhythm: DataFrame) -> DataFrame:
 
 
 def statistics_tables(spark: SparkSession, folder: str) -> dict[str, KeyedTable]:
-    """The three statistics tables in ``folder``, in the form that takes upserts."""
+    """The three statistics tables in ``folder``."""
     return {
         name: KeyedTable(spark, f"{folder}/{name}", keys, schema)
         for name, (keys, schema) in _STORED.items()
@@ -150,8 +174,15 @@ def statistics_tables(spark: SparkSession, folder: str) -> dict[str, KeyedTable]
 
 def read_statistics(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A statistics table that ``build_history`` or ``roll_history_forward`` left in ``folder``."""
+    rows = _stored_rows(spark, folder, name)
+    return rows.where("catalogued").drop("catalogued") if name == "product_stats" else rows
+
+
+def _stored_rows(spark: SparkSession, folder: str, name: str) -> DataFrame:
     table = statistics_tables(spark, folder)[name]
-    return table.read() if table.exists() else spark.read.parquet(table.path)
+    if not table.exists():
+        raise ValueError(f"{folder} holds no stored {name}; run build_history first")
+    return table.read()
 
 
 @dataclass(frozen=True)
@@ -173,33 +204,41 @@ class Statistics:
     @classmethod
     def of(cls, tables: Tables) -> Statistics:
         """The stored statistics if the inputs name any, else lazy plans over the prior lines."""
-        if tables.inputs.statistics:
-            products = read_statistics(tables.spark, tables.inputs.statistics, "product_stats")
-            size = products.count()
-        else:
-            products = summarise_products(tables.products, product_sales(tables.prior_lines))
-            size = tables.catalogue_size
+        products = prior_products(tables)
+        size = products.count() if tables.inputs.statistics else tables.catalogue_size
         return cls(products, ordering_rhythm(tables.orders), prior_user_products(tables), size)
 
+    def computed(self) -> Statistics:
+        """The statistics worked out once, for building several matrices."""
+        parts = self.products, self.rhythm, self.user_products
+        stored = concurrently(self.products.sparkSession, scratch_table, parts)
+        return Statistics(*stored, self.catalogue_size)
+
+
+class ServingStatistics:
+    """Statistics as first written under a folder, in buckets, for a few orders at a time."""
+
+    def __init__(self, statistics: Statistics, folder: str):
+        keys = {"products": ["product_id"], "rhythm": ["user_id"], "user_products": USER_PRODUCT}
+
+        def seed(name: str) -> KeyedTable:
+            return KeyedTable.seeded(getattr(statistics, name), f"{folder}/{name}", keys[name])
+
+        spark = statistics.products.sparkSession
+        products, self._rhythm, self._user_products = concurrently(spark, seed, keys)
+        self._products = products.read()
+        self._catalogue_size = self._products.count()
+
     def of_users_in(self, orders: DataFrame) -> Statistics:
-        """Only what a few ``orders`` need, so that describing them shuffles no other history."""
-        narrow = key_filter(orders, "user_id")
-        return replace(self, rhythm=narrow(self.rhythm), user_products=narrow(self.user_products))
-
-    def stored_in(self, folder: str) -> Statistics:
-        """The statistics as first written under ``folder``, for building several matrices."""
-        parts = {name: getattr(self, name) for name in ("products", "rhythm", "user_products")}
-        spark = self.products.sparkSession
-        products, rhythm, user_products = concurrently(
-            spark, lambda name: store_once(parts[name], f"{folder}/{name}"), parts
-        )
-        return Statistics(products, rhythm, user_products, products.count())
+        """The catalogue and the history of these orders' users; no other history is read."""
+        rhythm = self._rhythm.rows_matching(orders)
+        user_products = self._user_products.rows_matching(orders, "user_id")
+        return Statistics(self._products, rhythm, user_products, self._catalogue_size)
 
 
 def product_stats(spark: SparkSession, source: Source) -> DataFrame:
     """How often each catalogue product was bought and rebought, and its reorder rate."""
-    tables = Tables(spark, source)
-    return summarise_products(tables.products, product_sales(tables.prior_lines))
+    return prior_products(Tables(spark, source))
 
 
 def user_stats(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,23 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.history.statistics import (
-    enriched_prior_lines,
     ordering_rhythm,
-    product_stats,
+    product_ledger,
+    product_sales,
+    read_statistics,
+    statistics_tables,
+    summarise_user_products,
     summarise_users,
-    user_product_stats,
     user_volumes,
+    with_order_header,
 )
+from cartcast.operators.partitioning import spread
 from cartcast.operators.reshape import union_all
+from cartcast.sources.schemas import ORDER_PRODUCT
 from cartcast.sources.tables import Source, Tables
 from cartcast.workspace import concurrently, job_folder, store
 
 _INPUTS = ("basket_orders", "products", "prior_lines", "train_lines")
-_BUILT_FROM_LINES = {
-    "product_stats": product_stats,
-    "user_product_stats": user_product_stats,
-    "enriched_prior_lines": enriched_prior_lines,
-}
 
 
 def summarise_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -43,18 +43,26 @@ def summarise_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 def build_history(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Store the product, user and user-product statistics and the enriched lines.
 
-    Each is a Parquet table under its name in ``output_dir``, replaced by a rerun. The result
-    gives the size of these four tables and of the four inputs.
+    Each is stored under its name in ``output_dir`` and replaced by a rerun. The statistics are the
+    keyed tables that ``roll_history_forward`` updates, and always come from the prior lines. The
+    result gives the size of these four tables and of the four inputs.
     """
     tables = Tables(spark, source)
     inputs = {name: tables.read(name) for name in _INPUTS}
     folder = job_folder(spark, "build_history", output_dir)
+    stored = statistics_tables(spark, folder)
+    lines = with_order_header(spread(tables.prior_lines, *ORDER_PRODUCT), tables.orders)
+    lines = store(lines, folder, "enriched_prior_lines")
 
-    def build(name: str) -> tuple[str, DataFrame]:
-        return name, store(_BUILT_FROM_LINES[name](spark, source), folder, name)
+    def build_products() -> None:
+        stored["product_stats"].replace(product_ledger(tables.products, product_sales(lines)))
 
-    built = dict(concurrently(spark, build, _BUILT_FROM_LINES))
-    volumes = user_volumes(built["user_product_stats"])
-    users = summarise_users(volumes, ordering_rhythm(inputs["basket_orders"]))
-    built["user_stats"] = store(users, folder, "user_stats")
-    return summarise_tables(inputs | built)
+    def build_users() -> None:
+        pairs = stored["user_product_stats"]
+        pairs.replace(summarise_user_products(lines.where("user_id IS NOT NULL")))
+        users = summarise_users(user_volumes(pairs.read()), ordering_rhythm(tables.orders))
+        stored["user_stats"].replace(users)
+
+    concurrently(spark, lambda build: build(), [build_products, build_users])
+    built = {name: read_statistics(spark, folder, name) for name in stored}
+    return summarise_tables(inputs | built | {"enriched_prior_lines": lines})

@@ -4,27 +4,31 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from cartcast.operators.joins import key_filter
+from cartcast.operators.joins import lookup_table
+from cartcast.operators.partitioning import shuffle_partitions
 from cartcast.operators.ranking import top_k
-from cartcast.operators.reshape import report, union_all
-from cartcast.workspace import complete_folders, write_new
+from cartcast.operators.reshape import report
+from cartcast.workspace import complete_folders, matching_paths, scratch_table, write_new
 
-_SEED = "seed"
+_SNAPSHOT = "snapshot"
 _BATCH_NAME = r"[A-Za-z0-9_.-]+"
-_VERSION_NAME = re.compile(rf"(\d+)-(snapshot|changes)-({_BATCH_NAME})-[0-9a-f]{{8}}")
+_VERSION_NAME = re.compile(rf"(\d+)-(?:{_SNAPSHOT}-(\d+)|changes-({_BATCH_NAME}))-[0-9a-f]{{8}}")
 
 
 class _Version(NamedTuple):
+    """A snapshot, which records the number of ``buckets``, or the changes of a ``batch``."""
+
     number: int
-    is_snapshot: bool
-    batch: str
+    buckets: int
+    batch: str | None
     folder: str
 
 
@@ -39,9 +43,13 @@ class KeyedTable:
     """A table with one row per key, kept as a snapshot and the rows that later batches changed.
 
     Each batch writes one new Parquet folder, which counts once Spark has marked it complete. So a
-    batch writes only what it changes, a stopped write leaves the table as it was, and a batch
-    that is already in is skipped. After ``max_changes`` batches the next writes a new snapshot.
-    Older folders are left to the storage's retention rules. One writer at a time is assumed.
+    stopped write leaves the table as it was, and a batch that is already in is skipped.
+
+    Rows lie sorted in buckets by the hash of the first key, as many as the session that wrote the
+    snapshot had shuffle partitions. A batch reads and writes only the buckets of its own keys, and
+    rewrites one whole once that has ``max_changes`` folders of changes. Older folders are left to
+    the storage's retention rules. One writer at a time is assumed, and an instance sees the table
+    as it first found it, plus its own writes.
     """
 
     def __init__(
@@ -49,24 +57,38 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         keys: Sequence[str],
-        schema: str,
+        schema: str | StructType,
         max_changes: int = 32,
     ):
         self.spark, self.path, self.keys = spark, path, list(keys)
-        self._schema, self._max_changes = schema, max_changes
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._max_changes = max_changes
+        self._parts_by_folder: dict[str, list[str]] = {}
+
+    @classmethod
+    def seeded(cls, rows: DataFrame, path: str, keys: Sequence[str]) -> KeyedTable:
+        """The table at ``path``, made from ``rows`` by the first run to get this far."""
+        table = cls(rows.sparkSession, path, keys, rows.schema.toNullable())
+        table.seed(rows)
+        return table
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return bool(self._versions())
+        return bool(self._versions)
 
     def has(self, batch: str | int) -> bool:
-        """Whether ``batch`` has been applied."""
-        return any(version.batch == str(batch) for version in self._versions())
+        """Whether ``batch`` has been applied since the snapshot."""
+        return any(version.batch == str(batch) for version in self._versions)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content, and forget which batches were applied."""
+        buckets = shuffle_partitions(rows)
+        self._versions[:] = [self._write(rows, F.lit(True), buckets, None)]
 
     def seed(self, rows: DataFrame) -> None:
         """Make ``rows`` the first content, unless the table exists."""
         if not self.exists():
-            self.upsert(_SEED, rows)
+            self.replace(rows)
 
     def upsert(self, batch: str | int, rows: DataFrame) -> None:
         """Insert or replace ``rows``, one per key, unless ``batch`` has been applied."""
@@ -74,57 +96,115 @@ class KeyedTable:
             raise ValueError(f"A batch name takes letters, digits, '_', '.' and '-', not {batch!r}")
         if self.has(batch):
             return
-        versions = self._versions()
-        compact = len(_since_snapshot(versions)) > self._max_changes
-        rows = rows.to(StructType.fromDDL(self._schema))
-        if compact:
-            rows = self._overlay(self._content(versions), rows)
-        number = versions[-1].number + 1 if versions else 0
-        kind = "snapshot" if compact or not versions else "changes"
-        write_new(rows, f"{self.path}/{number:08d}-{kind}-{batch}-{uuid.uuid4().hex[:8]}")
+        self.seed(self._scan([]))
+        live = self._live_parts(self._versions)
+        due = [n for n, parts in live.items() if len(_changes(parts)) >= self._max_changes]
+        if due:
+            rows = scratch_table(rows.to(self._schema))
+            due = [n for (n,) in rows.select(self._bucket()).distinct().collect() if n in due]
+            rows = self._overlay(self._content(self._versions, due), rows)
+        whole = self._bucket().isin(due)
+        self._versions.append(self._write(rows, whole, self._versions[0].buckets, str(batch)))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._content(self._versions())
+        return self._content(self._versions)
 
     def read_around(self, batch: str | int) -> tuple[DataFrame, DataFrame]:
         """The rows just before and just after an applied batch."""
-        versions = self._versions()
-        position = [version.batch for version in versions].index(str(batch))
-        return self._content(versions[:position]), self._content(versions[: position + 1])
+        place = [version.batch for version in self._versions].index(str(batch))
+        return self._content(self._versions[:place]), self._content(self._versions[: place + 1])
 
     def rows_matching(self, batch: DataFrame, *on: str) -> DataFrame:
-        """The current rows whose key, or the part ``on`` of it, occurs in ``batch``."""
-        return self._content(self._versions(), key_filter(batch, *(on or self.keys)))
+        """The current rows whose key, or the leading part ``on`` of it, occurs in ``batch``.
+
+        Only the batch's buckets are opened, and its range of ids is pushed into their scan. The
+        keys of a small batch are broadcast, so that the stored rows are not shuffled.
+        """
+        if not self.exists():
+            return self._scan([])
+        on, first = list(on or self.keys), self.keys[0]
+        spans = batch.dropna(subset=first).groupBy(self._bucket())
+        spans = spans.agg(F.count("*"), F.min(first), F.max(first)).collect()
+        if not spans:
+            return self._scan([])
+        buckets, sizes, lows, highs = zip(*spans)
+        wanted = lookup_table(batch.select(on).distinct(), sum(sizes))
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            if isinstance(self._schema[first].dataType, IntegralType):
+                rows = rows.where(F.col(first).between(min(lows), max(highs)))
+            return rows.join(wanted, on, "left_semi").select(rows.columns)
+
+        return self._content(self._versions, buckets, narrow)
+
+    def _bucket(self, buckets: int | None = None) -> Column:
+        first = F.col(self.keys[0]).cast(self._schema[self.keys[0]].dataType)
+        return F.pmod(F.xxhash64(first), F.lit(buckets or self._versions[0].buckets))
+
+    def _write(self, rows: DataFrame, whole: Column, buckets: int, batch: str | None) -> _Version:
+        """The next folder. ``whole`` marks the buckets that it holds completely."""
+        number = self._versions[-1].number + 1 if self._versions else 0
+        kind = f"{_SNAPSHOT}-{buckets}" if batch is None else f"changes-{batch}"
+        folder = f"{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
+        rows = rows.to(self._schema).withColumns({"bucket": self._bucket(buckets), "whole": whole})
+        rows = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", "whole", *self.keys)
+        write_new(rows, f"{self.path}/{folder}", "bucket", "whole")
+        return _Version(number, buckets, batch, folder)
 
     def _content(
-        self, versions: list[_Version], narrow: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        versions: list[_Version],
+        buckets: Collection[int] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
-        """The rows after ``versions``; ``narrow`` may cut each folder down to some keys first."""
-        if not versions:
-            return report(self.spark, [], self._schema)
-        reader = self.spark.read.schema(self._schema)
-        parts = [reader.parquet(f"{self.path}/{v.folder}") for v in _since_snapshot(versions)]
-        snapshot, *changes = map(narrow, parts) if narrow else parts
-        return self._overlay(snapshot, self._latest(changes)) if changes else snapshot
-
-    def _latest(self, changes: list[DataFrame]) -> DataFrame:
-        if len(changes) == 1:
-            return changes[0]
-        log = union_all(rows.withColumn("version", F.lit(i)) for i, rows in enumerate(changes))
-        return top_k(log, self.keys, [F.desc("version")], 1).drop("version", "rank")
+        """The rows of some buckets after ``versions``; ``narrow`` may cut each scan down first."""
+        live = self._live_parts(versions)
+        parts = [part for n in (live if buckets is None else buckets) for part in live.get(n, [])]
+        changes = _changes(parts)
+        rows = narrow(self._scan(sorted(set(parts) - set(changes))))
+        if not changes:
+            return rows
+        newer = narrow(self._scan(changes).withColumn("file", F.col("_metadata.file_path")))
+        if any(len(_changes(parts)) > 1 for parts in live.values()):
+            newer = top_k(newer, self.keys, [F.desc("file")], 1)
+        return self._overlay(rows, newer.select(rows.columns))
+
+    def _scan(self, parts: list[str]) -> DataFrame:
+        if not parts:
+            return report(self.spark, [], self._schema.toDDL())
+        return self.spark.read.schema(self._schema).parquet(*parts)
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         return newer.unionByName(older.join(newer, self.keys, "left_anti"))
 
+    def _live_parts(self, versions: list[_Version]) -> dict[int, list[str]]:
+        """By bucket, its folders from the newest back to the last that holds it whole."""
+        live: dict[int, list[str]] = {}
+        complete: set[int] = set()
+        for version in reversed(versions):
+            if len(complete) == versions[0].buckets:
+                break
+            if version.folder not in self._parts_by_folder:
+                pattern = f"{self.path}/{version.folder}/bucket=*/whole=*"
+                self._parts_by_folder[version.folder] = matching_paths(self.spark, pattern)
+            for part in self._parts_by_folder[version.folder]:
+                bucket = int(part.split("/")[-2].removeprefix("bucket="))
+                if bucket not in complete:
+                    live.setdefault(bucket, []).append(part)
+                if not _changes([part]):
+                    complete.add(bucket)
+        return live
+
+    @cached_property
     def _versions(self) -> list[_Version]:
-        """The completely written folders, oldest first."""
+        """The last completely written snapshot, and the batches after it."""
         folders = complete_folders(self.spark, self.path)
         matches = filter(None, map(_VERSION_NAME.fullmatch, folders))
-        return sorted(_Version(int(m[1]), m[2] == "snapshot", m[3], m[0]) for m in matches)
+        versions = [_Version(int(m[1]), int(m[2] or 0), m[3], m[0]) for m in matches]
+        start = max((i for i, version in enumerate(versions) if version.batch is None), default=0)
+        return versions[start:]
 
 
-def _since_snapshot(versions: list[_Version]) -> list[_Version]:
-    """The last snapshot and the changes after it."""
-    start = max((i for i, version in enumerate(versions) if version.is_snapshot), default=0)
-    return versions[start:]
+def _changes(parts: list[str]) -> list[str]:
+    return [part for part in parts if part.endswith("whole=false")]

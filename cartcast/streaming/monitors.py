@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from cartcast.evaluation.scores import EXPORT_THRESHOLD
 from cartcast.functions.clock import utc_day, utc_hour
 from cartcast.functions.metrics import passes, precision_recall_f1
-from cartcast.operators.joins import key_filter
 from cartcast.operators.reshape import add_up
 from cartcast.sources.keyed_table import KeyedTable
 from cartcast.sources.schemas import USER_PRODUCT
 from cartcast.sources.tables import Source, Tables
 from cartcast.streaming.runner import Pace, append_batch, first_deliveries, line_events, run_stream
-from cartcast.workspace import job_folder, store_once
+from cartcast.workspace import job_folder
 
 _HOURLY_SCHEMA = (
     "hour_start timestamp, department_id int, n_lines bigint, reorders bigint, late_lines bigint"
@@ -99,19 +98,19 @@ def stream_prediction_hits(
     folder = job_folder(spark, "stream_prediction_hits", output_dir)
     stored = KeyedTable(spark, f"{folder}/daily_hits", ["order_day"], _DAILY_SCHEMA)
     standing = standing_baskets(tables.score_log, tables.orders, threshold)
-    standing = store_once(standing, f"{folder}/standing_baskets")
-    sizes = store_once(standing.groupBy("user_id").count(), f"{folder}/standing_sizes")
+    standing = KeyedTable.seeded(standing, f"{folder}/standing_baskets", USER_PRODUCT)
+    sizes = standing.read().groupBy("user_id").count()
+    sizes = KeyedTable.seeded(sizes, f"{folder}/standing_sizes", ["user_id"])
 
     def update(facts: DataFrame, batch_id: int) -> None:
-        of_visitors = key_filter(facts, "user_id")
         visits = (
             facts.where("product_id IS NULL")
-            .join(of_visitors(sizes), "user_id", "left")
+            .join(sizes.rows_matching(facts), "user_id", "left")
             .selectExpr("order_day", "1 AS n_visits", "count AS fp")
         )
         purchases = (
             facts.where("product_id IS NOT NULL")
-            .join(of_visitors(standing).withColumn("hit", F.lit(1)), USER_PRODUCT, "left")
+            .join(standing.rows_matching(facts).withColumn("hit", F.lit(1)), USER_PRODUCT, "left")
             .selectExpr("order_day", "hit AS tp", "-hit AS fp", "int(hit IS NULL) AS fn")
         )
         parts = [stored.rows_matching(facts), visits, purchases]

@@ -48,9 +48,11 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like :func:`materialise`, but as Parquet: readers prune columns and see the true size."""
-    return store(rows, job_folder(rows.sparkSession, "scratch"), "rows")
+    path = job_folder(rows.sparkSession, "scratch")
+    write_new(rows, path, *partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -63,24 +65,21 @@ def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_new(rows: DataFrame, path: str) -> None:
+def write_new(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write a Parquet folder that must not exist yet, marking it once it is complete."""
-    rows.write.options(**_MARK_COMPLETE).parquet(path)
+    rows.write.options(**_MARK_COMPLETE).partitionBy(*partition_by).parquet(path)
 
 
-def complete_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The sorted names of the folders in ``parent`` that were written to the end."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{parent}/*/_SUCCESS")
-    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
-    return sorted(marker.getPath().getParent().getName() for marker in found or [])
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob, in any file system that Spark can read."""
+    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
+    return sorted(status.getPath().toString() for status in found or [])
 
 
-def store_once(rows: DataFrame, path: str) -> DataFrame:
-    """The copy of ``rows`` that the first run to get this far wrote under ``path``."""
-    spark = rows.sparkSession
-    if not complete_folders(spark, path):
-        write_new(rows, f"{path}/{uuid.uuid4().hex}")
-    return spark.read.schema(rows.schema).parquet(f"{path}/{complete_folders(spark, path)[0]}")
+def complete_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The sorted names of the folders in ``parent`` that were written to the end."""
+    return [marker.split("/")[-2] for marker in matching_paths(spark, f"{parent}/*/_SUCCESS")]
 
 
 def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

@@ -14,10 +14,17 @@ from cartcast.history.statistics import (
 from cartcast.plans.history_build import build_history
 from cartcast.sources.keyed_table import KeyedTable
 from cartcast.sources.tables import Inputs
+from cartcast.streaming.statistics import stream_product_stats
 from tests.shops import TINY_SHOP, lopsided_shop
 from tests.support import assert_rows, assert_same_table, defined_result, write_tables
 
 
+def assert_statistics(spark, stored, inputs):
+    """The tables in the folder ``stored`` are those that the folder ``inputs`` defines."""
+    for name in ("product_stats", "user_stats", "user_product_stats"):
+        assert_same_table(read_statistics(spark, stored, name), defined_result(inputs, name))
+
+
 def test_product_statistics_by_hand(spark, tiny):
     expected = [
         (2, 1, 1, 4, 2, 0.5),
@@ -53,8 +60,9 @@ def test_a_rebuild_replaces_the_tables_and_features_can_use_them(spark, tiny, lo
     (tmp_path / "notes.txt").write_text("kept")
     build_history(spark, tiny, str(tmp_path))
     build_history(spark, lopsided, str(tmp_path))
-    for name in ("product_stats", "user_stats", "user_product_stats", "enriched_prior_lines"):
-        assert_same_table(spark.read.parquet(f"{tmp_path}/{name}"), defined_result(lopsided, name))
+    assert_statistics(spark, str(tmp_path), lopsided)
+    enriched = spark.read.parquet(f"{tmp_path}/enriched_prior_lines")
+    assert_same_table(enriched, defined_result(lopsided, "enriched_prior_lines"))
     assert (tmp_path / "notes.txt").exists()
 
     without_lines = write_tables(tmp_path / "inputs", **lopsided_shop() | {"prior_lines": []})
@@ -85,8 +93,29 @@ def test_rolling_forward_survives_a_stop_and_a_repeat(spark, lopsided, tmp_path,
     roll_history_forward(spark, next_batch, output)
     every_line = shop["prior_lines"] + shop["train_lines"] + later
     rebuilt = write_tables(tmp_path / "all", **shop | {"prior_lines": every_line})
-    for name in ("product_stats", "user_stats", "user_product_stats"):
-        assert_same_table(read_statistics(spark, output, name), defined_result(rebuilt, name))
+    assert_statistics(spark, output, rebuilt)
+
+
+def test_building_then_rolling_twice_equals_a_rebuild(spark, tmp_path):
+    # Product 20 is sold before it enters the catalogue, 21 is never sold, and 7 leaves it.
+    first = TINY_SHOP | {"prior_lines": [*TINY_SHOP["prior_lines"], (13, 20, 4, 0)]}
+    new_orders = [(43, 4, "test", 3, 0, 9, 2.0), (51, 5, "train", 1, 0, 9, None)]
+    second = {
+        "basket_orders": first["basket_orders"] + new_orders,
+        "products": [(p, None, 9, 9) for p in (2, 3, 10, 15, 20, 21)],
+        "train_lines": [(51, 2, 1, 0)],
+    }
+    output, lines = str(tmp_path / "statistics"), first["prior_lines"]
+    build_history(spark, write_tables(tmp_path / "start", **first), output)
+    for number, shop in enumerate([first, second]):
+        batch = write_tables(tmp_path / f"batch{number}", **shop | {"prior_lines": []})
+        roll_history_forward(spark, batch, output)
+        lines = lines + shop["train_lines"]
+        rebuilt = write_tables(tmp_path / f"all{number}", **shop | {"prior_lines": lines})
+        assert_statistics(spark, output, rebuilt)
+    for job in product_stats, stream_product_stats, matrix.test_features:
+        from_stored = job(spark, Inputs(batch, statistics=output))
+        assert_same_table(from_stored, defined_result(rebuilt, job.__name__))
 
 
 def test_the_quarantine_lists_every_rule_that_a_row_breaks(spark, tmp_path):
