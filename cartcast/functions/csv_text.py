@@ -6,6 +6,8 @@ bring their own header.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf",({_QUOTED}(?=,|\z)|[^,]*)"
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
-_DECIMAL = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]{1,2})? *\z"
+_DECIMAL = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 _NO_NUMBER = ["", "NaN"]
 
 
@@ -37,7 +39,10 @@ def typed_value(field: Column, kind: str) -> Column:
     """A field as a 'string', 'double', 'int' or 'bigint'; null if it is empty or does not fit."""
     if kind == "string":
         return F.when(field != "", field)
-    return F.when(field.rlike(_DECIMAL if kind == "double" else _INTEGER), field.try_cast(kind))
+    value = field.try_cast(kind)
+    if kind == "double":
+        return F.when(field.rlike(_DECIMAL) & (F.abs(value) < math.inf), value)
+    return F.when(field.rlike(_INTEGER), value)
 
 
 def may_be_null(field: Column, kind: str) -> Column:

@@ -4,7 +4,8 @@ SELECT file_id, file_kind, received_at, line_no, cell, len(cells) = len(header)
     CASE WHEN cell[c] IS NULL THEN false
          WHEN c IN ('eval_set', 'product_name') THEN true
          WHEN c = 'days_since_prior_order'
-             THEN regexp_full_match(cell[c], '|NaN| *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d\d?)? *')
+             THEN regexp_full_match(cell[c], '|NaN| *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+                 AND NOT coalesce(isinf(try_cast(cell[c] AS DOUBLE)), cell[c] != '')
          WHEN NOT regexp_full_match(cell[c], ' *[+-]?\d+ *') THEN false
          WHEN c IN ('order_id', 'user_id', 'product_id')
              THEN try_cast(cell[c] AS BIGINT) IS NOT NULL
