@@ -96,9 +96,7 @@ def mean_order_f1(
     """
     tables = Tables(spark, source)
     targets = tables.orders_in("train")
-    known = materialise(
-        prior_user_products(tables).select(USER_PRODUCT)
-    )
+    known = materialise(prior_user_products(tables).select(USER_PRODUCT))
     truth = purchases_against_history(targets, tables.train_lines, known).where("is_repeat")
     scores = best_scores(tables.score_log.where(passes("pred", min(thresholds))), targets)
     return order_f1_by_threshold(targets, scores, truth, thresholds)

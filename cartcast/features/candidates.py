@@ -53,12 +53,15 @@ def labelled_candidates(tables: Tables) -> DataFrame:
 def purchases_against_history(
     targets: DataFrame, bought_lines: DataFrame, user_products: DataFrame
 ) -> DataFrame:
-    """The distinct products bought in the target orders; ``is_repeat`` marks the known ones."""
+    """The distinct products bought in the target orders; ``is_repeat`` marks the known ones.
+
+    Repeated lines go before the join, so that no order brings it more rows than there are products.
+    """
     known = user_products.select(*USER_PRODUCT, F.lit(True).alias("is_repeat"))
     return (
-        bought_lines.join(targets, "order_id")
-        .select("user_id", *ORDER_PRODUCT)
+        bought_lines.select(ORDER_PRODUCT)
         .distinct()
+        .join(targets.select("order_id", "user_id"), "order_id")
         .join(known, USER_PRODUCT, "left")
         .fillna({"is_repeat": False})
     )
@@ -71,9 +74,7 @@ def candidate_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = Tables(spark, source)
     targets = tables.orders_in("train").select("order_id", "user_id")
-    known = materialise(
-        prior_user_products(tables).select(USER_PRODUCT)
-    )
+    known = materialise(prior_user_products(tables).select(USER_PRODUCT))
     offered = known.groupBy("user_id").agg(F.count("*").alias("candidates"))
     bought = (
         purchases_against_history(targets, tables.train_lines, known)
