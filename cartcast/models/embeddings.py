@@ -2,64 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.features.holdout import SEED
-from cartcast.limits import BROADCAST_ROWS
-from cartcast.models.factors import factorise
-from cartcast.operators.partitioning import fit_partitions, settle
+from cartcast.models.factors import factorise, numbered
+from cartcast.operators.joins import lookup_table
 from cartcast.sources.schemas import ORDER_PRODUCT
 from cartcast.sources.tables import Source, Tables
 from cartcast.workspace import materialise
 
+_CONFIDENCE = 40.0
 
-def skip_gram_vectors(
-    contents: DataFrame, size: int, dimensions: int, passes: int, seed: int
-) -> DataFrame:
-    """Word2Vec with carts as sentences: a ``vector`` that predicts a product's neighbours.
 
-    ``contents`` has ``size`` rows, one per order and product, with its ``position`` in the cart.
+def cart_neighbours(contents: DataFrame, window: int) -> DataFrame:
+    """The ``count`` of carts in which ``item`` lies within ``window`` products of ``user``.
+
+    ``contents`` has each order's distinct product numbers ``id`` with their ``position``. A product
+    is its own neighbour, and the pairs grow in proportion to a cart, however large that is.
     """
-    in_cart_order = F.sort_array(F.collect_list(F.struct("position", "product_id")))["product_id"]
-    carts = contents.groupBy("order_id").agg(in_cart_order.cast("array<string>").alias("cart"))
-    learner = Word2Vec(
-        inputCol="cart",
-        vectorSize=dimensions,
-        minCount=1,
-        stepSize=0.05,
-        maxIter=passes,
-        numPartitions=fit_partitions(contents.sparkSession, size),
-        seed=seed,
-    )
-    vectors = learner.fit(settle(carts, ["order_id"], size)).getVectors()
-    return vectors.select(
-        F.col("word").cast("bigint").alias("product_id"), vector_to_array("vector").alias("vector")
+    in_cart_order = F.sort_array(F.collect_list(F.struct("position", "id")))["id"]
+    start = f"greatest(place - {window}, 0)"
+    near = f"slice(cart, {start} + 1, place + {window} + 1 - {start})"
+    return (
+        contents.groupBy("order_id")
+        .agg(in_cart_order.alias("cart"))
+        .selectExpr(f"inline(transform(cart, (id, place) -> struct(id, {near} AS near)))")
+        .select(F.col("id").alias("user"), F.explode("near").alias("item"))
+        .groupBy("user", "item")
+        .count()
     )
 
 
 def product_embeddings(
-    spark: SparkSession, source: Source, dimensions: int = 32, passes: int = 3, seed: int = SEED
+    spark: SparkSession,
+    source: Source,
+    dimensions: int = 32,
+    passes: int = 6,
+    window: int = 5,
+    seed: int = SEED,
 ) -> DataFrame:
     """A unit-length ``embedding`` for every product sold, learnt from the baskets that hold it.
 
-    Products that fit the same baskets get a high dot product, and ``n_baskets`` tells how much
-    evidence is behind a vector. Word2Vec sends all vectors to every task, so an assortment too
-    large to broadcast is factorised instead, which keeps the vectors partitioned.
+    The counts of products that lie near each other in a cart are factorised, so products that fit
+    the same baskets get a high dot product. ``n_baskets`` tells how much evidence is behind one.
     """
     lines = Tables(spark, source).prior_lines
     position = F.min("add_to_cart_order").alias("position")
     contents = materialise(lines.groupBy(*ORDER_PRODUCT).agg(position))
-    products = contents.groupBy("product_id").agg(F.count("*").alias("n_baskets"))
-    n_products, size = products.agg(F.count("*"), F.sum("n_baskets")).first()
-    if 1 < n_products <= BROADCAST_ROWS.of(products):
-        vectors = skip_gram_vectors(contents, size, dimensions, passes, seed)
-    else:
-        vectors = factorise(contents, "order_id", dimensions, confidence=40.0, seed=seed).products
+    sold = contents.groupBy("product_id").agg(F.count("*").alias("n_baskets"))
+    products = numbered(sold, ["product_id"], "products")
+    contents = contents.join(lookup_table(products, products.count()), "product_id")
+    ratings = cart_neighbours(contents, window).withColumn("rating", F.log1p("count"))
+    _, vectors = factorise(ratings, dimensions, _CONFIDENCE, passes, seed)
     length = F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))")
-    return products.join(vectors.withColumn("length", length), "product_id").selectExpr(
+    return products.join(vectors.withColumn("length", length), "id").selectExpr(
         "product_id",
         "n_baskets",
         "transform(vector, x -> coalesce(try_divide(x, length), 0D)) AS embedding",

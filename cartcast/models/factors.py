@@ -1,77 +1,47 @@
-"""Dense vectors for products and for the users or baskets that hold them."""
+"""Dense vectors for products and for their users, by implicit-feedback ALS (Hu et al., 2008)."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.features.holdout import SEED
-from cartcast.operators.joins import lookup_table
-from cartcast.operators.partitioning import fit_partitions
+from cartcast.operators.partitioning import fit_partitions, settle
+from cartcast.operators.reshape import report
 from cartcast.operators.scans import scan
-from cartcast.workspace import materialise
+from cartcast.workspace import materialise, scratch_table
 
-# MLlib's ids have 32 bits. Beyond that many holders, some share an id and thus a vector.
-_ID_RANGE = 2**31
+# MLlib's ids have 32 bits.
+MAX_IDS = 2**31 - 1
 
 
-class Factors(NamedTuple):
-    """The two sides of a factorisation; the dot product of their ``vector`` columns is a score.
-
-    Attributes:
-        holders: The holder's id, its distinct ``products`` and its ``vector``.
-        products: ``product_id``, ``n_holders``, ``vector`` and ``popularity``, which numbers the
-            products from the least held to the most, the smaller id counting as more popular.
-    """
-
-    holders: DataFrame
-    products: DataFrame
+def numbered(rows: DataFrame, order: Sequence[str], what: str) -> DataFrame:
+    """``rows``, stored, with an ``id`` that counts from 1 along the unique columns ``order``."""
+    counted = scratch_table(scan(rows, [], order, sums={"id": F.lit(1)}).drop("id_total"))
+    if counted.count() > MAX_IDS:
+        raise ValueError(f"MLlib cannot factorise more than {MAX_IDS} {what}")
+    return counted.withColumn("id", F.col("id").cast("int"))
 
 
 def factorise(
-    lines: DataFrame,
-    holder: str,
-    dimensions: int,
-    confidence: float,
-    iterations: int = 8,
-    seed: int = SEED,
-) -> Factors:
-    """Factorise which ``holder`` has which product by implicit-feedback ALS (Hu et al., 2008).
+    ratings: DataFrame, dimensions: int, confidence: float, iterations: int = 8, seed: int = SEED
+) -> tuple[DataFrame, DataFrame]:
+    """``id`` and ``vector`` for both sides of the distinct pairs ``(user, item)`` in ``ratings``.
 
-    A product that is held weighs ``1 + confidence`` times as much as one that is not.
+    The dot product of two vectors is a score. A pair weighs ``1 + confidence * rating`` times as
+    much as one that is absent.
     """
-    sets = lines.groupBy(holder).agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-    holders = scan(sets, [], [holder], sums={"number": F.lit(1)})
-    holder_id = (F.col("number") % _ID_RANGE).cast("int")
-    holders = materialise(holders.select(holder, "products", holder_id.alias("id")))
-    held = holders.selectExpr("id AS user", "explode(products) AS product_id")
-    counts = held.groupBy("product_id").agg(F.count("*").alias("n_holders"))
-    products = scan(
-        counts.withColumn("tie_break", F.bitwise_not("product_id")),
-        [],
-        ["n_holders", "tie_break"],
-        sums={"popularity": F.lit(1)},
-    )
-    products = materialise(
-        products.selectExpr("product_id", "n_holders", "popularity", "int(popularity) AS id")
-    )
-    n_products, n_held = products.agg(F.count("*"), F.sum("n_holders")).first()
-    if not n_products:
-        no_vector = F.lit(None).cast("array<float>")
-        return Factors(*(rows.withColumn("vector", no_vector) for rows in (holders, products)))
-
-    numbers = lookup_table(products.selectExpr("product_id", "id AS item"), n_products)
+    ratings = scratch_table(ratings.select("user", "item", "rating"))
+    size = ratings.count()
+    if not size:
+        nothing = report(ratings.sparkSession, [], "id int, vector array<float>")
+        return nothing, nothing
     learner = ALS(
         rank=dimensions, maxIter=iterations, implicitPrefs=True, alpha=confidence, seed=seed
-    ).setNumBlocks(fit_partitions(lines.sparkSession, n_held))
-    fitted = learner.fit(held.join(numbers, "product_id").withColumn("rating", F.lit(1.0)))
-
-    def with_vectors(rows: DataFrame, vectors: DataFrame) -> DataFrame:
-        return materialise(rows.join(vectors.toDF("id", "vector"), "id").drop("id"))
-
-    return Factors(
-        with_vectors(holders, fitted.userFactors), with_vectors(products, fitted.itemFactors)
-    )
+    ).setNumBlocks(fit_partitions(size))
+    fitted = learner.fit(settle(ratings, ["user", "item"], size))
+    users, items = (side.toDF("id", "vector") for side in (fitted.userFactors, fitted.itemFactors))
+    return materialise(users), materialise(items)

@@ -3,57 +3,93 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.features.holdout import SEED
-from cartcast.limits import BROADCAST_ROWS
-from cartcast.models.factors import factorise
+from cartcast.functions.metrics import thresholds_passed
+from cartcast.limits import GROUP_ROWS, collect_model_rows
+from cartcast.models.factors import factorise, numbered
+from cartcast.operators.joins import lookup_table
+from cartcast.operators.partitioning import shuffle_partitions
 from cartcast.operators.ranking import top_k
 from cartcast.operators.reshape import union_all
 from cartcast.sources.schemas import USER_PRODUCT
 from cartcast.sources.tables import Source, Tables
-from cartcast.workspace import job_folder, store
+from cartcast.workspace import job_folder, scratch_table, store
 
 # Users and products in one matrix product.
 _USERS_AT_ONCE = 256
 _PRODUCTS_AT_ONCE = 1024
 
+_LENGTH = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
+_ROUNDING_MARGIN = 1e-9
+
 
 def best_new_products(users: DataFrame, products: DataFrame, k: int) -> DataFrame:
     """Each user's ``k`` products with the highest dot product, other than their own ``products``.
 
-    The users stay where they are and the product vectors are broadcast to them, in as many
-    shards as the broadcast limit demands.
+    The products lie in blocks by the length of their vectors. Every user meets the longest block,
+    which gives a score to beat, and then only the blocks that are long enough to beat it.
     """
-    shards = max(1, math.ceil(products.count() / BROADCAST_ROWS.of(products)))
-    found = union_all(
-        _best_in_shard(users, products.where(F.col("popularity") % shards == shard), k)
-        for shard in range(shards)
+    ranked = products.select("product_id", "vector", F.expr(f"-{_LENGTH} AS shortness"))
+    ranked = numbered(ranked, ["shortness", "product_id"], "products")
+    blocks = ranked.withColumn("block", F.expr(f"int((id - 1) div {GROUP_ROWS.of(products)})"))
+    longest = collect_model_rows(blocks.groupBy("block").agg(F.expr("-min(shortness) AS length")))
+    first = scratch_table(_search_blocks(users.withColumn("block", F.lit(0)), blocks, k))
+
+    to_beat = first.groupBy("user_id").agg(F.expr(f"if(count(*) = {k}, min(score), NULL) AS bar"))
+    needed = F.expr(f"coalesce(try_divide(bar, {_LENGTH}) * (1 - {_ROUNDING_MARGIN}D), -1D)")
+    useful = len(longest) - thresholds_passed("needed", sorted(row["length"] for row in longest))
+    further = (
+        users.join(to_beat, "user_id", "left")
+        .withColumn("needed", needed)
+        .where(useful > 1)
+        .withColumn("block", F.explode(F.sequence(F.lit(1), useful - 1)))
     )
-    ranked = top_k(found, ["user_id"], [F.desc("score"), "product_id"], k, "list_rank")
+    return _best(first.union(_search_blocks(further, blocks, k)), k)
+
+
+def most_popular_new_products(users: DataFrame, products: DataFrame, k: int) -> DataFrame:
+    """Each user's first ``k`` of the ``products`` ranked by ``id``, other than their own."""
+    ranks = users.selectExpr("user_id", f"explode(sequence(1, size(products) + {k})) AS id")
+    owned = users.selectExpr("user_id", "explode(products) AS product_id")
+    offered = ranks.join(lookup_table(products, products.count()), "id")
+    new = offered.join(owned, USER_PRODUCT, "left_anti")
+    return _best(new.withColumn("score", -F.col("id")), k)
+
+
+def _best(scored: DataFrame, k: int) -> DataFrame:
+    ranked = top_k(scored, ["user_id"], [F.desc("score"), "product_id"], k, "list_rank")
     return ranked.select("user_id", "list_rank", "product_id", "score")
 
 
-def _best_in_shard(users: DataFrame, shard: DataFrame, k: int) -> DataFrame:
-    fetched = shard.select("product_id", "vector").toArrow().to_pandas()
-    fetched["length"] = [np.linalg.norm(vector) for vector in fetched["vector"]]
-    longest_first = fetched.sort_values(["length", "product_id"], ascending=[False, True])
-    shared = users.sparkSession.sparkContext.broadcast(
-        (longest_first["product_id"].to_numpy(), np.array(list(longest_first["vector"]), float))
-    )
+def _search_blocks(users: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` of each user's ``block``; a task takes one block and one party of users."""
+    users = scratch_table(users.select("user_id", "products", "vector", "block"))
+    parties = users.groupBy("block").agg(F.ceil(F.count("*") / GROUP_ROWS.of(users)).alias("n"))
+    parties = lookup_table(parties, math.ceil(blocks.count() / GROUP_ROWS.of(blocks)))
+
+    def tiles(rows: DataFrame, party: str) -> GroupedData:
+        dealt = rows.join(parties, "block").withColumn("party", F.expr(party)).drop("n")
+        return dealt.repartition(shuffle_partitions(rows), *tile).groupBy(*tile)
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, vectors = pd.Index(shared.value[0]), shared.value[1]
-        for batch in batches:
-            for start in range(0, len(batch), _USERS_AT_ONCE):
-                yield _search(batch.iloc[start : start + _USERS_AT_ONCE], ids, vectors, k)
+    def search(party: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        if block.empty:
+            return pd.DataFrame()
+        block = block.sort_values("id")
+        ids, vectors = pd.Index(block["product_id"]), np.stack(block["vector"]).astype(float)
+        starts = range(0, len(party), _USERS_AT_ONCE)
+        return pd.concat(_search(party[i : i + _USERS_AT_ONCE], ids, vectors, k) for i in starts)
 
-    return users.mapInPandas(search, "user_id bigint, product_id bigint, score double")
+    tile = ["block", "party"]
+    meetings = tiles(users, "pmod(xxhash64(user_id), n)").cogroup(
+        tiles(blocks, "explode(sequence(0, n - 1))")
+    )
+    return meetings.applyInPandas(search, "user_id bigint, product_id bigint, score double")
 
 
 def _search(users: pd.DataFrame, ids: pd.Index, vectors: np.ndarray, k: int) -> pd.DataFrame:
@@ -110,13 +146,18 @@ def recommend_new_products(
     tables = Tables(spark, source)
     folder = job_folder(spark, "recommend_new_products", output_dir)
     lines = tables.prior_lines.join(tables.categories, "product_id").join(tables.orders, "order_id")
-    users, products = factorise(lines, "user_id", dimensions, confidence=3.0, seed=seed)
-    suggestions = store(best_new_products(users, products, k), folder, "suggestions")
-    popular = best_new_products(
-        users.withColumn("vector", F.array(F.lit(1.0))),
-        products.withColumn("vector", F.array("popularity")),
-        k,
-    )
+    owned = F.sort_array(F.collect_set("product_id")).alias("products")
+    users = numbered(lines.groupBy("user_id").agg(owned), ["user_id"], "users")
+    held = users.select(F.col("id").alias("user"), F.explode("products").alias("product_id"))
+    rarity = held.groupBy("product_id").agg((-F.count("*")).alias("rarity"))
+    products = numbered(rarity, ["rarity", "product_id"], "products")
+
+    items = lookup_table(products.withColumnRenamed("id", "item"), products.count())
+    ratings = held.join(items, "product_id").withColumn("rating", F.lit(1.0))
+    tastes, traits = factorise(ratings, dimensions, confidence=3.0, seed=seed)
+    suggestions = best_new_products(users.join(tastes, "id"), products.join(traits, "id"), k)
+    suggestions = store(suggestions, folder, "suggestions")
+    popular = most_popular_new_products(users, products, k)
     bought = tables.train_lines.join(tables.orders_in("train"), "order_id")
     store(count_hits({"tastes": suggestions, "most_buyers": popular}, bought), folder, "hit_report")
     return suggestions

@@ -81,7 +81,7 @@ def page_rank(
     # step needs no shuffle; otherwise it shuffles only the summed ranks.
     is_small = size <= BROADCAST_ROWS.of(nodes)
     if is_small:
-        links = links.repartition(fit_partitions(edges.sparkSession, edges.count()), "dst")
+        links = links.repartition(fit_partitions(edges.count()), "dst")
     else:
         links = links.repartition(shuffle_partitions(edges), "src")
     links.persist()

@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from cartcast.workspace import materialise
 
 _MIN_PARTITION_ROWS = 10_000
 _MAX_PARTITION_ROWS = 1_000_000
+_SMALL_FIT_PARTITIONS = 8
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -31,9 +32,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if 2 * rows.rdd.getNumPartitions() < cores else rows
 
 
-def fit_partitions(spark: SparkSession, size: int) -> int:
-    """Partitions for fitting a model to ``size`` rows: few if small, as a fit has many stages."""
-    wanted = min(spark.sparkContext.defaultParallelism, math.ceil(size / _MIN_PARTITION_ROWS))
+def fit_partitions(size: int) -> int:
+    """Partitions for fitting a model to ``size`` rows: few if small, as a fit has many stages.
+
+    MLlib draws by partition, so their number follows from the rows alone, never from the cluster.
+    """
+    wanted = min(_SMALL_FIT_PARTITIONS, math.ceil(size / _MIN_PARTITION_ROWS))
     return max(1, wanted, math.ceil(size / _MAX_PARTITION_ROWS))
 
 
@@ -43,5 +47,5 @@ def settle(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     MLlib draws its samples by partition and position, so this makes a fit repeatable, also when
     a lost task is run again.
     """
-    partitions = fit_partitions(rows.sparkSession, size)
+    partitions = fit_partitions(size)
     return materialise(rows.repartition(partitions, *keys).sortWithinPartitions(*keys))

@@ -20,6 +20,16 @@ def top_k(
     return rows.withColumn(rank, position).where(F.col(rank) <= k)
 
 
+def hash_sample(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
+    """The ``max_rows`` rows with the lowest hash of their ``keys``: a repeatable, bounded sample.
+
+    Rows far above the expected cut go first, or every task would send that many to one place.
+    """
+    draw = F.xxhash64(*keys) / 2.0**64 + 0.5
+    likely = rows.where(draw <= (2 * max_rows + 100) / max(rows.count(), 1))
+    return likely.orderBy(draw, *rows.columns).limit(max_rows)
+
+
 def mark_best(report: DataFrame, metric: str, *tie_break: str) -> DataFrame:
     """Add ``is_best``, true on the one row with the highest ``metric`` if that is above 0.
 

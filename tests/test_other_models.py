@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cartcast.limits import BROADCAST_ROWS
+from cartcast.limits import BROADCAST_ROWS, GROUP_ROWS
 from cartcast.models.embeddings import product_embeddings
 from cartcast.models.logistic import logistic_reorder_model
 from cartcast.models.order_level import basket_size_model, no_reorder_model
@@ -113,7 +113,8 @@ def test_order_models_cope_with_a_handful_of_orders(spark, tiny, job):
     assert len(rows) == 4 and (rows.pred >= 0).all()
 
 
-def test_the_pruned_search_equals_scoring_every_product(spark):
+@pytest.mark.parametrize("block", [GROUP_ROWS.default, 400])
+def test_the_pruned_search_equals_scoring_every_product(spark, block):
     draw = np.random.default_rng(0)
     vectors = draw.normal(size=(3000, 4)) * draw.random((3000, 1)) ** 3
     longest = np.argsort(-np.linalg.norm(vectors, axis=1))
@@ -126,13 +127,16 @@ def test_the_pruned_search_equals_scoring_every_product(spark):
         for user, owned, taste in users
         for rank, p in enumerate(np.setdiff1d(np.argsort(-vectors @ taste), owned, True)[:5], 1)
     ]
-    products = [(p, p, vector.tolist()) for p, vector in enumerate(vectors)]
-    found = best_new_products(
-        spark.createDataFrame(users, "user_id long, products array<long>, vector array<double>"),
-        spark.createDataFrame(products, "product_id long, popularity long, vector array<double>"),
-        k=5,
-    )
-    assert_rows(found, expected)
+    products = spark.createDataFrame(enumerate(vectors.tolist()), ["product_id", "vector"])
+    users = spark.createDataFrame(users, "user_id long, products array<long>, vector array<double>")
+    with session_settings(spark, {GROUP_ROWS.setting: block}):
+        assert_rows(best_new_products(users, products, k=5), expected)
+
+
+def test_more_users_than_ids_are_refused(spark, tiny, monkeypatch):
+    monkeypatch.setattr("cartcast.models.factors.MAX_IDS", 3)
+    with pytest.raises(ValueError, match="more than 3 users"):
+        recommend_new_products(spark, tiny)
 
 
 def test_suggestions_beat_popularity(spark, larger_sample, tmp_path):
@@ -165,8 +169,7 @@ def test_every_user_gets_all_the_new_products_there_are_room_for(spark, lopsided
         assert rows.score.is_monotonic_decreasing and np.isfinite(rows.score).all()
 
 
-@pytest.mark.parametrize("broadcast_rows", [BROADCAST_ROWS.default, 50])
-def test_embeddings_find_planted_groups_of_products(spark, tmp_path, broadcast_rows):
+def test_embeddings_find_planted_groups_whatever_may_be_broadcast(spark, tmp_path):
     draw = np.random.default_rng(0)
     lines = [
         (2**40 + order, 2**35 * (order % 4) + int(product), 1, 0)
@@ -174,8 +177,10 @@ def test_embeddings_find_planted_groups_of_products(spark, tmp_path, broadcast_r
         for product in draw.integers(30, size=5)
     ]
     folder = write_tables(tmp_path, prior_lines=[*lines, (1, -1, 1, 0)])
-    with session_settings(spark, {BROADCAST_ROWS.setting: broadcast_rows}):
-        rows = frame_of(product_embeddings(spark, folder)).sort_values("product_id")
+    result = product_embeddings(spark, folder)
+    with session_settings(spark, {BROADCAST_ROWS.setting: 50}):
+        assert_rows(product_embeddings(spark, folder), rows_of(result))
+    rows = frame_of(result).sort_values("product_id")
     assert len(rows) == 121 and rows.n_baskets.sum() == len({line[:2] for line in lines}) + 1
     vectors, groups = np.stack(rows.embedding)[1:], rows.product_id.to_numpy()[1:] // 2**35
     np.testing.assert_allclose(np.linalg.norm(vectors, axis=1), 1, rtol=1e-6)
