@@ -2,12 +2,18 @@
 
 A model is a row of ``saved_models`` and a row of ``saved_trees`` for every node. Models trained
 here and models trained elsewhere share that layout, so every job works with both.
+
+Saving only ever appends: first the nodes under a new ``version``, then the header that names this
+version. The last header of a name counts, so a stop at any point leaves every model whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+import time
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import astuple, dataclass, field, replace
+from datetime import datetime, timezone
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +24,14 @@ from cartcast.features.matrix import ALL_FEATURES, CATEGORICAL_FEATURES, FEATURE
 from cartcast.limits import collect_model_rows
 from cartcast.operators.reshape import report
 from cartcast.sources.schemas import conform, ddl
-from cartcast.workspace import store_all
 
 CURRENT_MODEL = "current"
 
+_HEADER_SCHEMA = (
+    f"{ddl('saved_models')}, features array<string>, categorical array<string>, val_size double, "
+    "split_seed bigint, split_keys array<string>, version string"
+)
+
 
 class Node(NamedTuple):
     """One node of a tree; node 0 is the root.
@@ -52,6 +62,7 @@ class TreeModel:
         best_iteration: The last tree to score with; None means all.
         features: The columns that it was trained on.
         holdout: The rows kept out of its training, where that is known.
+        saved_at: When it was first saved, if it has been.
     """
 
     nodes: Sequence[Node]
@@ -59,6 +70,7 @@ class TreeModel:
     best_iteration: int | None = None
     features: Sequence[str] = FEATURES
     holdout: Holdout | None = None
+    saved_at: datetime | None = field(default=None, compare=False)
 
     @property
     def tree_numbers(self) -> list[int]:
@@ -76,21 +88,15 @@ class TreeModel:
         return replace(self, best_iteration=None)
 
 
-def read_nodes(spark: SparkSession, folder: str, name: str | None = None) -> dict[str, list[Node]]:
-    """The nodes in ``folder`` by model name, of all models or only of ``name``."""
-    rows = conform(spark.read.parquet(f"{folder}/saved_trees.parquet"), "saved_trees")
-    nodes: dict[str, list[Node]] = {}
-    for row in collect_model_rows(_named(rows, name)):
-        nodes.setdefault(row.pop("model_name"), []).append(Node(**row))
-    return nodes
+def read_nodes(spark: SparkSession, folder: str) -> dict[str, list[Node]]:
+    """The nodes in ``folder`` by model name, including trees brought in without a header."""
+    return _nodes(spark, folder, _headers(spark, folder))
 
 
 def load_models(spark: SparkSession, folder: str, name: str | None = None) -> dict[str, TreeModel]:
     """The models in ``folder``, or only ``name``, in the order in which they were saved."""
-    listed = _named(spark.read.parquet(f"{folder}/saved_models.parquet"), name)
-    headers = collect_model_rows(listed)
-    headers.sort(key=lambda header: (header["saved_at"], header["model_name"]))
-    nodes = read_nodes(spark, folder, name)
+    headers = _headers(spark, folder, name)
+    nodes = _nodes(spark, folder, headers, name)
     return {h["model_name"]: _assemble(h, nodes.get(h["model_name"], [])) for h in headers}
 
 
@@ -105,21 +111,19 @@ def load_model(spark: SparkSession, folder: str, name: str = CURRENT_MODEL) -> T
 def save_model(
     spark: SparkSession, model: TreeModel, folder: str, name: str = CURRENT_MODEL
 ) -> None:
-    """Make ``model`` the one model in ``folder``, with its features and holdout settings."""
-    holdout = model.holdout
-    header = spark.range(1, numPartitions=1).select(
-        F.lit(name).alias("model_name"),
-        F.lit(model.num_leaves).cast("int").alias("num_leaves"),
-        F.lit(model.best_iteration).cast("int").alias("best_iteration"),
-        F.current_timestamp().alias("saved_at"),
-        F.lit(list(model.features)).alias("features"),
-        F.array_intersect("features", F.lit(list(CATEGORICAL_FEATURES))).alias("categorical"),
-        F.lit(holdout and holdout.val_size).cast("double").alias("val_size"),
-        F.lit(holdout and holdout.seed).cast("bigint").alias("split_seed"),
-        F.lit(holdout and list(holdout.keys)).cast("array<string>").alias("split_keys"),
-    )
-    trees = report(spark, [(name, *node) for node in model.nodes], ddl("saved_trees"))
-    store_all({"saved_trees.parquet": trees, "saved_models.parquet": header}, folder)
+    """Add ``model`` to ``folder``, with its features and holdout, in place of any of that name."""
+    save_models(spark, {name: model}, folder)
+
+
+def save_models(spark: SparkSession, models: Mapping[str, TreeModel], folder: str) -> None:
+    """:func:`save_model` for several named models, which all take effect at the same moment."""
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    nodes = [(name, *node, version) for name, model in models.items() for node in model.nodes]
+    headers = [(name, *_header(model), version) for name, model in models.items()]
+    trees = report(spark, nodes, f"{ddl('saved_trees')}, version string")
+    trees.write.parquet(f"{folder}/saved_trees.parquet", mode="append")
+    listed = report(spark, headers, _HEADER_SCHEMA)
+    listed.write.parquet(f"{folder}/saved_models.parquet", mode="append")
 
 
 def features_of(nodes: Sequence[Node]) -> tuple[str, ...]:
@@ -132,10 +136,38 @@ def _named(rows: DataFrame, name: str | None) -> DataFrame:
     return rows if name is None else rows.where(F.col("model_name") == name)
 
 
+def _headers(spark: SparkSession, folder: str, name: str | None = None) -> list[dict]:
+    """The last header of each name, oldest model first."""
+    rows = collect_model_rows(_named(spark.read.parquet(f"{folder}/saved_models.parquet"), name))
+    latest = {row["model_name"]: row for row in sorted(rows, key=lambda r: r.get("version", ""))}
+    return sorted(latest.values(), key=lambda header: (header["saved_at"], header["model_name"]))
+
+
+def _nodes(
+    spark: SparkSession, folder: str, headers: list[dict], name: str | None = None
+) -> dict[str, list[Node]]:
+    rows = _named(spark.read.parquet(f"{folder}/saved_trees.parquet"), name)
+    if "version" in rows.columns:
+        current = [header["version"] + header["model_name"] for header in headers]
+        rows = rows.where(F.concat("version", "model_name").isin(current))
+    nodes: dict[str, list[Node]] = {}
+    for row in collect_model_rows(conform(rows, "saved_trees")):
+        nodes.setdefault(row.pop("model_name"), []).append(Node(**row))
+    return nodes
+
+
+def _header(model: TreeModel) -> tuple:
+    categorical = [name for name in model.features if name in CATEGORICAL_FEATURES]
+    saved_at = model.saved_at or datetime.now(timezone.utc)
+    split = astuple(model.holdout) if model.holdout else (None, None, None)
+    return model.num_leaves, model.best_iteration, saved_at, model.features, categorical, *split
+
+
 def _assemble(header: dict, nodes: list[Node]) -> TreeModel:
     """A model from its stored rows. One trained elsewhere records neither features nor holdout."""
     holdout = None
     if header.get("val_size") is not None:
         holdout = Holdout(header["val_size"], header["split_seed"], tuple(header["split_keys"]))
     features = tuple(header.get("features") or features_of(nodes))
-    return TreeModel(nodes, header["num_leaves"], header["best_iteration"], features, holdout)
+    size, best = header["num_leaves"], header["best_iteration"]
+    return TreeModel(nodes, size, best, features, holdout, header["saved_at"])

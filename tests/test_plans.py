@@ -5,10 +5,15 @@ import re
 import pytest
 
 from cartcast.cli import find_jobs
+from cartcast.features.candidates import purchases_against_history
 from cartcast.features.matrix import train_features
 from cartcast.history.statistics import product_stats
 from cartcast.limits import MAX_HOT_KEYS
-from cartcast.plans.saved_models import evaluate_saved_model, saved_model_scores
+from cartcast.plans.saved_models import (
+    early_stopping_curve,
+    evaluate_saved_model,
+    saved_model_scores,
+)
 from cartcast.sources.keyed_table import KeyedTable
 from tests.support import plan_of, session_settings
 
@@ -60,3 +65,22 @@ def test_only_the_holdout_is_scored(spark, sample):
     plan = plan_of(evaluate_saved_model(spark, sample))
     assert plan.count("ArrowEvalPython") == 1
     assert plan.index("ArrowEvalPython") < plan.index("md5")
+
+
+def test_no_task_sorts_all_margins_of_a_tree(spark, sample):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        plan = plan_of(early_stopping_curve(spark, sample))
+    over_margins = re.findall(r"windowspecdefinition\(([^()]*)score#\d+ ASC", plan)
+    assert over_margins and all("scan_slice" in keys for keys in over_margins)
+
+
+def test_an_order_with_a_third_of_the_lines_reaches_the_join_as_its_products(spark):
+    lines = spark.range(90_000).selectExpr(
+        "if(id % 3 = 0, 0, id div 6) AS order_id", "id % 50 AS product_id"
+    )
+    targets = spark.range(15_000).selectExpr("id AS order_id", "id AS user_id")
+    known = spark.sql("SELECT 0L AS user_id, 0L AS product_id")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(purchases_against_history(targets, lines, known))
+    lines_side = plan[re.search(r"Exchange hashpartitioning\(order_id#\d+L, \d", plan).end() :]
+    assert "HashAggregate(keys=[order_id" in lines_side.splitlines()[1]
