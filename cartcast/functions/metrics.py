@@ -40,7 +40,7 @@ def softplus(value: Column) -> Column:
     return F.greatest(value, F.lit(0.0)) + F.log1p(F.exp(-F.abs(value)))
 
 
-def passes(score: str, threshold: float) -> Column:
+def passes(score: str, threshold: float | Column) -> Column:
     """Whether a score is strictly above ``threshold``. NaN, which Spark sorts highest, is not."""
     return (F.col(score) > threshold) & ~F.isnan(score)
 

@@ -5,27 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.intake.records import TABLE_OF_KIND, accepted_records, judge_lines, rejected_records
-from cartcast.operators.ranking import top_k
+from cartcast.intake.records import (
+    accepted_records,
+    judge_exports,
+    latest_records,
+    rejected_records,
+)
 from cartcast.sources.keyed_table import KeyedTable, fingerprint
-from cartcast.sources.schemas import SCHEMAS, ddl
+from cartcast.sources.schemas import ddl
 from cartcast.sources.tables import Source, Tables
-from cartcast.workspace import job_folder, materialise, store, store_all
+from cartcast.workspace import job_folder, store, store_all
 
 _ORIGIN = "struct<received_at: timestamp, file_id: bigint, line_no: int>"
 
 
-def _judged(tables: Tables, *kinds: str) -> DataFrame:
-    """The lines of all files of ``kinds``, which share a layout, parsed once."""
-    files = tables.read("csv_drops").where(F.col("file_kind").isin(*kinds))
-    return materialise(judge_lines(files, TABLE_OF_KIND[kinds[0]]))
-
-
 def load_orders_csv(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Load the order exports into the typed table ``basket_orders``."""
-    judged = _judged(Tables(spark, source), "orders")
+    judged = judge_exports(Tables(spark, source), "orders")
     outputs = {
         "basket_orders": accepted_records(judged, "basket_orders"),
         "rejected_orders": rejected_records(judged),
@@ -37,7 +35,7 @@ def load_order_lines_csv(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Load the line exports into the typed tables ``prior_lines`` and ``train_lines``."""
-    judged = _judged(Tables(spark, source), "priors", "train")
+    judged = judge_exports(Tables(spark, source), "priors", "train")
     lines = accepted_records(judged, "prior_lines", "file_kind")
     outputs = {
         "prior_lines": lines.where("file_kind = 'priors'"),
@@ -56,13 +54,10 @@ def catalogue_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def merge_product_records(catalogue: KeyedTable, judged: DataFrame) -> None:
     """Let each product's latest record replace its stored row, unless that has a later origin."""
-    records = accepted_records(judged, "products", "received_at", "line_no").select(
-        *SCHEMAS["products"], F.struct("received_at", "file_id", "line_no").alias("origin")
-    )
+    records = latest_records(judged, "products", "product_id")
     stored = catalogue.read().selectExpr("product_id", "action AS was", "origin AS stored_origin")
     changes = (
-        top_k(records, ["product_id"], [F.desc("origin")], 1)
-        .join(stored, "product_id", "left")
+        records.join(stored, "product_id", "left")
         .where("stored_origin IS NULL OR stored_origin < origin")
         .withColumn("action", F.expr("if(was IN ('kept', 'replaced'), 'replaced', 'inserted')"))
     )
@@ -82,7 +77,7 @@ def upsert_catalogue_csv(
     catalogue = catalogue_table(spark, folder)
     untouched = {"action": F.lit("kept"), "origin": F.lit(None).cast(_ORIGIN)}
     catalogue.seed(tables.products.withColumns(untouched))
-    judged = _judged(tables, "products")
+    judged = judge_exports(tables, "products")
     store(rejected_records(judged), folder, "rejected_products")
     merge_product_records(catalogue, judged)
     return catalogue.read().drop("origin")

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.csv_text import fields, may_be_null, non_empty_lines, typed_value
 from cartcast.operators.partitioning import spread
+from cartcast.operators.ranking import top_k
 from cartcast.sources.schemas import SCHEMAS
+from cartcast.sources.tables import Tables
+from cartcast.workspace import materialise
 
 # The kinds of export file and the tables whose columns they hold.
 TABLE_OF_KIND = {
@@ -22,6 +25,12 @@ _IS_ACCEPTED = "line_no > 0 AND reason IS NULL"
 _IS_REJECTED = "line_no > 0 AND reason IS NOT NULL"
 
 
+def judge_exports(tables: Tables, *kinds: str) -> DataFrame:
+    """:func:`judge_lines` of all files of ``kinds``, which share a layout, parsed once."""
+    files = tables.read("csv_drops").where(F.col("file_kind").isin(*kinds))
+    return materialise(judge_lines(files, TABLE_OF_KIND[kinds[0]]))
+
+
 def judge_lines(files: DataFrame, table: str) -> DataFrame:
     """Read every line of ``files`` into the columns of ``table``, matched by each file's header.
 
@@ -67,6 +76,14 @@ def accepted_records(judged: DataFrame, table: str, *keep: str) -> DataFrame:
     return judged.where(_IS_ACCEPTED).select("file_id", *keep, *SCHEMAS[table])
 
 
+def latest_records(judged: DataFrame, table: str, key: str) -> DataFrame:
+    """The last accepted record of each ``key``, with its ``origin``: arrival, file and line."""
+    records = accepted_records(judged, table, "received_at", "line_no").select(
+        *SCHEMAS[table], F.struct("received_at", "file_id", "line_no").alias("origin")
+    )
+    return top_k(records, [key], [F.desc("origin")], 1).drop("rank")
+
+
 def rejected_records(judged: DataFrame) -> DataFrame:
     """The records that do not fit, as written, with their place and the reason."""
     return judged.where(_IS_REJECTED).select("file_id", "file_kind", "line_no", "text", "reason")

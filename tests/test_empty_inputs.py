@@ -12,6 +12,7 @@ OTHERS = [name for name in JOBS if name not in TRAINING]
 
 # Reports with a row per table, rule, feature, threshold or model.
 FIXED_ROWS = {
+    "backtest_saved_model": 3,
     "baseline_comparison": 3,
     "basket_rule_comparison": 3,
     "best_saved_model": 1,

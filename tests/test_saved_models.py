@@ -1,20 +1,22 @@
 """Jobs on saved models, against a walk through the trees one row at a time."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cartcast.features.matrix import FEATURES
 from cartcast.limits import MODEL_ROWS
-from cartcast.models.ensemble import Node, TreeModel, load_model
+from cartcast.models.ensemble import Node, TreeModel, load_model, save_model
 from cartcast.models.scoring import score
 from cartcast.models.stopping import with_stopping_point
 from cartcast.plans.saved_models import (
     best_saved_model,
     early_stopping_curve,
     evaluate_saved_model,
+    saved_model_holdout_baskets,
     saved_model_scores,
     saved_model_submission,
     score_contributions,
@@ -59,6 +61,37 @@ def test_evaluation(spark, slow):
     assert_rows(evaluate_saved_model(spark, slow.folder), expected)
 
 
+def test_holdout_baskets(spark, slow):
+    orders, expected = defaultdict(dict), []
+    for row, margin in slow.scored(slow.validation):
+        orders[row["order_id"]][row["product_id"]] = row["label"], chance(margin)
+    for order, products in orders.items():
+        for threshold in (0.01, 0.22):
+            true = {product for product, (label, _) in products.items() if label}
+            picked = {product for product, (_, pred) in products.items() if pred > threshold}
+            lists = products, true, picked, true & picked, picked - true, true - picked
+            expected.append((order, threshold, *map(sorted, lists)))
+    assert_rows(saved_model_holdout_baskets(spark, slow.folder), expected)
+
+
+def test_a_stop_while_saving_leaves_the_old_model_whole(spark, tmp_path, monkeypatch):
+    old, new = (TreeModel([Node(n, 0, node_value=1.0)], 2, n) for n in (1, 2))
+    save_model(spark, old, str(tmp_path))
+    write = DataFrameWriter.parquet
+
+    def stop_at_the_header(writer, path, **options):
+        if "saved_models" in path:
+            raise InterruptedError
+        write(writer, path, **options)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(DataFrameWriter, "parquet", stop_at_the_header)
+        save_model(spark, new, str(tmp_path))
+    assert load_model(spark, str(tmp_path)) == old
+    save_model(spark, new, str(tmp_path))
+    assert load_model(spark, str(tmp_path)) == new
+
+
 def test_threshold_tuning(spark, slow):
     scores = np.array([chance(margin) for _, margin in slow.scored(slow.validation)])
     true = np.array([row["label"] == 1 for row in slow.validation])
