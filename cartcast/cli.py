@@ -15,7 +15,7 @@ import pkgutil
 import typing
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, is_dataclass
-from types import UnionType
+from types import ModuleType, UnionType
 
 from pyspark.sql import DataFrame
 
@@ -56,15 +56,20 @@ def find_jobs() -> dict[str, Job]:
     return jobs
 
 
-def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser("cartcast", description=cartcast.__doc__)
+def build_parser(
+    jobs: Mapping[str, Job],
+    package: ModuleType = cartcast,
+    add_locations: Callable[[argparse.ArgumentParser], None] | None = None,
+) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job. The locations are by default those of a shop."""
+    parser = argparse.ArgumentParser(package.__name__, description=package.__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        _add_locations(command)
+        (add_locations or _add_locations)(command)
+        command.add_argument("--result", metavar="DIR", help="new Parquet folder for the rows")
         hints = typing.get_type_hints(job)
         for option in _options(job):
             command.add_argument(
@@ -76,15 +81,18 @@ def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, then write its result or show the first rows."""
+    """Run the job that the arguments name."""
     jobs = find_jobs()
     given = vars(build_parser(jobs).parse_args(arguments))
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("cartcast").setLevel(logging.INFO)
-
-    job = jobs[given["job"]]
     csv = {table: given[table] for table in _CSV_OPTIONS if given[table]}
     inputs = Inputs(given["data"], csv, given["statistics"], given["models"])
+    run_job(jobs[given["job"]], inputs, given)
+
+
+def run_job(job: Job, inputs: object, given: Mapping[str, object]) -> None:
+    """Run ``job`` with its parsed options, then write its result or show the first rows."""
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("cartcast").setLevel(logging.INFO)
     result = job(build_session(), inputs, **{o.name: given[o.name] for o in _options(job)})
     if given["result"]:
         result.write.parquet(given["result"])
@@ -103,7 +111,6 @@ def _add_locations(command: argparse.ArgumentParser) -> None:
         group.add_argument(flag, dest=table, metavar="PATH", help=f"{table} as headed CSV")
     group.add_argument("--statistics", metavar="DIR", help="stored history to build features from")
     group.add_argument("--models", metavar="DIR", help="folder of saved models, if not --data")
-    group.add_argument("--result", metavar="DIR", help="new Parquet folder for the returned rows")
 
 
 def _conversion(hint: object) -> dict:
