@@ -16,6 +16,9 @@ from cartcast.llm.logistic import sigmoid
 
 _PASSES = 50
 _PSEUDO_ROWS = 1.0
+# A dependency must explain this share of a voter's entropy within the classes. Weaker ones cannot
+# be told from the effect of the class itself, and would absorb it.
+_MIN_EXPLAINED = 0.15
 
 
 @dataclass(frozen=True)
@@ -82,7 +85,8 @@ class LabelModel:
         single = np.einsum("caiai->cai", joint)
         lift = joint / np.einsum("cai,cbj->caibj", single, single)
         gain = np.einsum("c,caibj->ij", sizes, joint * np.log(np.where(joint > 0, lift, 1)))
-        parents = _strongest_forest(gain - np.log(sizes.sum() + 2))
+        explained = gain / np.minimum.outer(gain.diagonal(), gain.diagonal()).clip(1e-12)
+        parents = _strongest_forest((gain - np.log(sizes.sum() + 2)) * (explained > _MIN_EXPLAINED))
         return cls((sizes[1] + 0.5) / (sizes.sum() + 1), parents, joint)
 
 

@@ -104,13 +104,14 @@ def fit_quality_rules(
     rows = sample.toArrow()
     columns = {name: rows[name].to_numpy() for name in rows.column_names}
     good, size = columns["label"].sum(), len(rows)
-    if good in (0, size):
-        return RuleEnsemble(float(np.log((good + 0.5) / (size - good + 0.5))), {})
-
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, maxBins=128, featureSubsetStrategy="0.5", seed=seed
     )
-    rules = set(_tree_paths(forest, settle(sample, sample.columns, size)))
+    rules = set()
+    if 0 < good < size:
+        rules = set(_tree_paths(forest, settle(sample, sample.columns, size)))
+    if not rules:
+        return RuleEnsemble(float(np.log((good + 0.5) / (size - good + 0.5))), {})
     return _select_rules(sorted(rules, key=lambda rule: (len(rule), rule)), columns, penalty)
 
 

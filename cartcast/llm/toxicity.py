@@ -146,7 +146,7 @@ def _fit_label_model(ballots: DataFrame, n_voters: int) -> LabelModel:
     patterns.sort(key=lambda row: (row["votes"], str(row["label"])))
     votes = _unpack(pa.array([row["votes"] for row in patterns], pa.binary()), n_voters)
     counts, known = (np.array([row[key] for row in patterns], float) for key in ("count", "label"))
-    return LabelModel.fit(votes, counts, known, guess=np.clip(votes.sum(axis=1) / 3, 0, 1) ** 2)
+    return LabelModel.fit(votes, counts, known, guess=np.minimum(votes.sum(axis=1) / 2, 1))
 
 
 def _posteriors(ballots: DataFrame, model: LabelModel) -> DataFrame:
