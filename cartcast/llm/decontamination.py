@@ -20,12 +20,10 @@ from pyspark.sql import functions as F
 
 from cartcast.llm.batches import pieces, with_fields, with_matches
 from cartcast.llm.ragged import Ragged, odd_multipliers
+from cartcast.llm.sieve import Sieve, without_ids
 from cartcast.llm.words import Words, valid_text
 from cartcast.workspace import scratch_table
 
-# The sieve has about 64 bits per benchmark seed, and never more than 32 MB.
-_SIEVE_BITS_PER_SEED = 64
-_SIEVE_SIZES = range(20, 29)
 _SEEDS_AT_ONCE = 1 << 16
 
 
@@ -99,8 +97,8 @@ def find_overlaps(
         ours, theirs = (Ragged.of_bytes(side, np.uint32).values for side in (context, item_context))
         return _overlap_around((ours == theirs).reshape(len(needed), -1), needed.to_numpy(), rule)
 
-    named = docs.where(F.col("doc_id").isNotNull())
-    hits = _seeds(named, "doc_id", rule, outside=0, sieve=_Sieve.of(items)).join(items, "seed")
+    named, sieve = docs.where(F.col("doc_id").isNotNull()), Sieve.of(items, F.col("seed"))
+    hits = _seeds(named, "doc_id", rule, outside=0, sieve=sieve).join(items, "seed")
     check = F.arrow_udf(verify, "verified boolean, first bigint, last bigint").asNondeterministic()
     return (
         with_fields(hits, check("context", "item_context", "needed"))
@@ -132,38 +130,11 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that overlap with no benchmark item."""
-    leaks = scratch_table(find_overlaps(docs, benchmark, rule).select("doc_id").distinct())
-    return docs.join(leaks, docs["doc_id"] == leaks["doc_id"], "left_anti")
-
-
-@dataclass(frozen=True)
-class _Sieve:
-    """A bit for each value of a seed's leading bits; it is set if the benchmark has such a seed."""
-
-    bits: np.ndarray
-    shift: int
-
-    @classmethod
-    def of(cls, seeds: DataFrame) -> _Sieve:
-        wanted = (seeds.count() * _SIEVE_BITS_PER_SEED).bit_length()
-        size = min(max(wanted, _SIEVE_SIZES[0]), _SIEVE_SIZES[-1])
-        # Two bits of one 64-bit cell per seed: as selective as two probes, at the cost of one.
-        shift = 64 - (size - 6)
-        marks = F.expr("bit_or(shiftleft(1L, int(seed & 63)) | shiftleft(1L, int(seed >> 6 & 63)))")
-        cells = seeds.groupBy(F.shiftrightunsigned("seed", shift)).agg(marks).toArrow()
-        bits = np.zeros(1 << size - 6, np.int64)
-        bits[cells[0].to_numpy()] = cells[1].to_numpy()
-        return cls(bits.view(np.uint64), shift)
-
-    def passing(self, seeds: np.ndarray) -> np.ndarray:
-        """The places of the ``seeds`` that may be in the benchmark."""
-        cells = self.bits[(seeds >> self.shift).view(np.int64)]
-        places = np.flatnonzero(cells >> (seeds & 63) & 1)
-        return places[cells[places] >> (seeds[places] >> 6 & 63) & 1 == 1]
+    return without_ids(docs, find_overlaps(docs, benchmark, rule))
 
 
 def _seeds(
-    rows: DataFrame, id_column: str, rule: OverlapRule, outside: int, sieve: _Sieve | None = None
+    rows: DataFrame, id_column: str, rule: OverlapRule, outside: int, sieve: Sieve | None = None
 ) -> DataFrame:
     """Each ``seed`` with its text's ``id`` and ``n_words``, its ``place`` and its ``context``.
 
@@ -183,7 +154,7 @@ def _seeds(
 
 
 def _masked_hashes(
-    words: Ragged, rule: OverlapRule, sieve: _Sieve | None
+    words: Ragged, rule: OverlapRule, sieve: Sieve | None
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Portions of the hashes under each mask, with the number of the word at which each starts."""
     multipliers = odd_multipliers(len(rule.masks) * rule.length).reshape(-1, rule.length)
