@@ -5,6 +5,7 @@ from operator import mul
 import numpy as np
 import pytest
 
+from cartcast.llm.__main__ import main
 from cartcast.llm.jobs import nearest_vectors
 from cartcast.llm.vector_search import VerticalBlock, quantise, top_k_inner_products
 from cartcast.operators.reshape import report
@@ -58,3 +59,8 @@ def test_quantising_floors_and_rejects_what_is_not_finite(spark):
 
 def test_the_job_on_the_sample_embeddings(spark, sample):
     assert_same_table(nearest_vectors(spark, sample), defined_result(sample, "nearest_vectors"))
+
+
+def test_the_command_line_passes_options_to_a_job(spark, sample, tmp_path):
+    main(["nearest_vectors", "--data", sample, "--k", "2", "--result", f"{tmp_path}/found"])
+    assert_same_table(spark.read.parquet(f"{tmp_path}/found"), nearest_vectors(spark, sample, k=2))
