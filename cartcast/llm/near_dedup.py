@@ -6,8 +6,10 @@ radius, and such a pair is linked once its full sets confirm the similarity.
 
 No pair ever becomes a row. Documents that share index keys gather in *families* around an anchor,
 large families are cut into *blocks* of bounded size, and a task compares one block with itself or
-with one other and returns a spanning forest. The members that match their anchor need no further
-comparison with each other, so a tight group of any size costs work in proportion to its size.
+with one other and returns a spanning forest. Two exact shortcuts keep crowds cheap. A document
+with too many shingles of its own can match nothing, which removes those that only share
+boilerplate. And the members that match their anchor need no further comparison with each other, so
+a tight group of any size costs work in proportion to its size.
 """
 
 from __future__ import annotations
@@ -26,9 +28,12 @@ from pyspark.sql import functions as F
 from cartcast.llm.batches import Columns, piecewise, text_bytes, with_fields
 from cartcast.llm.hamming_index import HammingIndex
 from cartcast.llm.ragged import Ragged, run_starts
-from cartcast.llm.words import Words, shingle_sets
+from cartcast.llm.repeats import find_repeats
+from cartcast.llm.sieve import may_occur_in, without_ids
+from cartcast.llm.words import TYPICAL_WORD_BYTES, Words, shingle_sets
 from cartcast.operators.graph import connected_components
 from cartcast.operators.joins import key_summary
+from cartcast.operators.partitioning import shuffle_partitions
 from cartcast.workspace import scratch_table
 
 SIMILARITY = 0.8
@@ -79,7 +84,8 @@ def near_duplicate_groups(
     copies = copies.selectExpr("doc_id AS src", "dst")
 
     entries = scratch_table(index.shared_keys(firsts, firsts.count()))
-    links = _Families(matcher, texts, entries, block_bytes).links()
+    members = matcher.able_to_match(_texts_of(entries, texts))
+    links = _Families(matcher, members, entries, block_bytes).links()
 
     components = connected_components(copies.union(links)).toDF("doc_id", "component_id")
     return sketches.join(components, "doc_id", "left").selectExpr(
@@ -92,8 +98,14 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The rows of ``docs``, unchanged, that have the least id of their group."""
-    dropped = near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return without_ids(docs, near_duplicate_groups(docs, similarity).where("NOT kept"))
+
+
+def _texts_of(entries: DataFrame, texts: DataFrame) -> DataFrame:
+    """The distinct rows of ``texts`` that have an index entry, stored."""
+    ids = scratch_table(entries.select("doc_id").distinct())
+    likely = texts.where(may_occur_in(ids, "doc_id", F.col("doc_id")))
+    return scratch_table(likely.join(ids, "doc_id").distinct())
 
 
 class _Families:
@@ -106,9 +118,10 @@ class _Families:
 
     def __init__(self, matcher: _Matcher, texts: DataFrame, entries: DataFrame, block_bytes: int):
         self._matcher, self._entries = matcher, entries
+        entries = entries.join(texts, "doc_id", "left_semi")
         pivots = key_summary(entries, "key", F.min(F.xxhash64("doc_id")).alias("pivot"))
         anchors = entries.join(pivots, "key").groupBy("doc_id").agg(F.min("pivot").alias("family"))
-        self._members = scratch_table(matcher.sign(texts.join(anchors, "doc_id").distinct()))
+        self._members = texts.join(scratch_table(anchors), "doc_id")
 
         weight = F.sum(F.octet_length("text") + _DOCUMENT_BYTES).alias("weight")
         sizes = self._members.groupBy("family").agg(weight)
@@ -120,8 +133,8 @@ class _Families:
     def links(self) -> DataFrame:
         """Edges ``(src, dst)`` that connect the same documents as all confirmed pairs would."""
         inside = scratch_table(self._within_blocks())
-        edges = ("doc_id AS src", "leader AS dst")
-        return inside.selectExpr(*edges).union(self._across_blocks(inside).selectExpr(*edges))
+        across = scratch_table(self._across_blocks(inside).where("doc_id != leader").distinct())
+        return inside.select("doc_id", "leader").union(across).toDF("src", "dst")
 
     def _within_blocks(self) -> DataFrame:
         """Compare each slice of a family, together with the family's anchor, with itself.
@@ -152,11 +165,15 @@ class _Families:
         bit = F.expr("shiftleft(1L, int(pmod(xxhash64(doc_id, block), 64)))")
         placed = inside.groupBy("doc_id").agg(F.min("place").alias("at")).select("doc_id", "at.*")
         present = self._entries.join(placed, "doc_id").groupBy("key", "block", "camp", "slice")
-        present = present.agg(F.bit_or(bit).alias("bits"))
+        present = scratch_table(present.agg(F.bit_or(bit).alias("bits")))
         others = present.toDF("key", "other", "other_camp", "other_slice", "other_bits")
+        # One camp per key, most likely its largest, only waits to be met by the others.
+        hosts = key_summary(present, "key", F.min_by("camp", "block").alias("host"))
+        visitors = scratch_table(present.join(hosts, "key").where("camp != host"))
         meetings = scratch_table(
-            present.join(others, "key")
-            .where("block < other AND camp != other_camp AND slice != other_slice")
+            visitors.join(others, "key")
+            .where("camp != other_camp AND slice != other_slice")
+            .where("block < other OR other_camp = host")
             .groupBy("block", "other")
             .agg(F.bit_or("bits").alias("bits"), F.bit_or("other_bits").alias("other_bits"))
         )
@@ -190,13 +207,27 @@ class _Matcher:
         schema = "n_shingles bigint, digest binary, signature binary"
         return with_fields(texts, piecewise(describe, schema, F.col("text"))).drop("text")
 
-    def sign(self, texts: DataFrame) -> DataFrame:
-        """``texts`` with their ``signature``."""
+    def able_to_match(self, texts: DataFrame) -> DataFrame:
+        """Those ``texts``, with a ``signature``, that share enough with all others together."""
 
-        def describe(piece: pa.Array) -> Columns:
-            return {"signature": self.index.sign(self._sets(piece))}
+        def fingerprint(piece: pa.Array) -> tuple[Ragged, np.ndarray]:
+            sets = self._sets(piece)
+            return sets, sets.values
 
-        return with_fields(texts, piecewise(describe, "signature binary", F.col("text")))
+        def measure(piece: pa.Array) -> Columns:
+            sets = self._sets(piece)
+            return {"size": sets.lengths, "signature": self.index.sign(sets)}
+
+        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        repeats = find_repeats(texts.toDF("name", "value"), fingerprint, size // TYPICAL_WORD_BYTES)
+        shared = repeats.groupBy(F.col("name").alias("doc_id")).agg(
+            F.max(F.size("places")).cast("bigint").alias("shared")
+        )
+        measured = piecewise(measure, "size bigint, signature binary", F.col("text"))
+        signed = with_fields(texts.join(shared, "doc_id"), measured)
+        needed = F.col("size") * self.similarity.numerator
+        able = signed.where(F.col("shared") * self.similarity.denominator >= needed)
+        return scratch_table(able.select("doc_id", "text", "signature"))
 
     def compare(self, tiles: DataFrame, loads: int, keep: list[str] | None = None) -> DataFrame:
         """Each row's ``doc_id``, the columns ``keep`` and the ``leader`` of its group in its tile.
@@ -214,9 +245,10 @@ class _Matcher:
             return rows.select(keep).append_column("leader", leaders)
 
         needed = dict.fromkeys([*keep, "tile", "side", "leads", "text", "signature"])
-        loaded = tiles.select(F.pmod("tile", F.lit(loads)).alias("load"), *needed)
+        loaded = tiles.select(F.pmod("tile", F.lit(loads)).cast("int").alias("load"), *needed)
         schema = ", ".join(f"{name} bigint" for name in [*keep, "leader"])
-        return loaded.repartition(loads, "load").groupBy("load").applyInArrow(compare_load, schema)
+        dealt = loaded.repartitionById(min(loads, shuffle_partitions(tiles)), "load")
+        return dealt.groupBy("load").applyInArrow(compare_load, schema)
 
     def _sets(self, texts: pa.Array) -> Ragged:
         return shingle_sets(Words.between_spaces(texts, lower=True).hashes(), self.shingle_words)

@@ -31,7 +31,6 @@ Fingerprinter = Callable[[pa.Array], tuple[Ragged, np.ndarray]]
 
 _CHUNK_SIZE = 4 << 20
 _BUCKET_FINGERPRINTS = 2_000_000
-_BUCKETS_PER_PARTITION = 4
 
 
 def find_repeats(
@@ -50,10 +49,8 @@ def find_repeats(
     """
     name_type = rows.schema["name"].dataType.simpleString()
     roster = f"names array<{name_type}>, counts array<bigint>"
-    buckets = max(
-        _BUCKETS_PER_PARTITION * shuffle_partitions(rows),
-        math.ceil(expected / _BUCKET_FINGERPRINTS),
-    )
+    tasks = shuffle_partitions(rows)
+    buckets = tasks * math.ceil(max(expected, 1) / _BUCKET_FINGERPRINTS / tasks)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,8 +60,9 @@ def find_repeats(
     # The order makes a task that is run again cut the same chunks.
     packs = rows.select("name", "value").sortWithinPartitions("name", "value")
     places = "chunk binary, low binary, high binary"
-    packs = packs.mapInArrow(deal, f"bucket bigint, prints binary, {places}, {roster}")
-    reports = packs.groupBy("bucket").applyInArrow(_count_bucket, f"{places}, {roster}")
+    packs = packs.mapInArrow(deal, f"bucket int, prints binary, {places}, {roster}")
+    dealt = packs.repartitionById(tasks, "bucket").groupBy("bucket")
+    reports = dealt.applyInArrow(_count_bucket, f"{places}, {roster}")
     return reports.groupBy("chunk").applyInArrow(_locate, f"name {name_type}, places array<int>")
 
 
@@ -85,7 +83,7 @@ def _deal_chunk(
     inside = np.flatnonzero(repeated)
     yield pa.record_batch(
         {
-            "bucket": [int.from_bytes(chunk, "big") % buckets],
+            "bucket": np.array([int.from_bytes(chunk, "big") % buckets], np.int32),
             "prints": pa.nulls(1, pa.binary()),
             **_pack_places([chunk], Ragged.of_lengths(inside, [len(inside)])),
             **roster,
@@ -99,7 +97,7 @@ def _deal_chunk(
     if len(places):
         yield pa.record_batch(
             {
-                "bucket": bucket[sent[heads]].astype(np.int64),
+                "bucket": bucket[sent[heads]].astype(np.int32),
                 "prints": places.holding(prints.values[sent]).to_binary(),
                 **_pack_places(pa.repeat(chunk, len(places)), places),
                 **{name: pa.nulls(len(places), column.type) for name, column in roster.items()},

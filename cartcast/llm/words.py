@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from cartcast.llm.ragged import GOLDEN, Ragged, mix, odd_multipliers, ranges
 
+# With its space; for estimates that only size the work.
+TYPICAL_WORD_BYTES = 5
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _BASES = odd_multipliers(2)
 

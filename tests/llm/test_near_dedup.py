@@ -72,7 +72,7 @@ def test_crowds_chains_and_odd_rows(spark, as_if_large, block_bytes):
     assert_rows(found, by_brute_force(rows, 85))
 
 
-def test_a_tight_group_is_compared_in_proportion_to_its_size(spark, monkeypatch):
+def test_a_tight_group_and_shared_boilerplate_cost_no_quadratic_work(spark, monkeypatch):
     draw, sent, compare = random.Random(1), [], near_dedup._Matcher.compare
 
     def counting(matcher, tiles, *arguments, **options):
@@ -81,9 +81,11 @@ def test_a_tight_group_is_compared_in_proportion_to_its_size(spark, monkeypatch)
 
     base = words(draw, 300)
     rows = [(doc_id, " ".join(edited(draw, base, 1))) for doc_id in range(1500)]
+    boilerplate = prose(draw, 150)
+    pages = [(doc_id, f"{boilerplate} {prose(draw, 50)}") for doc_id in range(2000, 3500)]
     monkeypatch.setattr(near_dedup._Matcher, "compare", counting)
-    found = near_duplicate_groups(documents(spark, rows), block_bytes=100_000)
-    assert_rows(found.groupBy("component_id").count(), [(0, 1500)])
+    found = near_duplicate_groups(documents(spark, rows + pages), block_bytes=100_000)
+    assert_rows(found.groupBy("component_id").count().where("count > 1"), [(0, 1500)])
     assert sum(sent) < 1.1 * len(rows)
 
 
