@@ -17,15 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.llm.batches import pieces, text_bytes, unused_name, with_fields, with_matches
+from cartcast.llm.batches import pieces, text_bytes, with_fields, with_matches
 from cartcast.llm.ragged import Ragged, ranges, run_starts
 from cartcast.llm.repeats import find_repeats
-from cartcast.llm.words import Words, window_hashes
-from cartcast.operators.joins import key_summary
+from cartcast.llm.sieve import may_occur_in
+from cartcast.llm.words import TYPICAL_WORD_BYTES, Words, window_hashes
+from cartcast.workspace import scratch_table
 
 WINDOW = 50
 
-_TYPICAL_WORD_BYTES = 5
+_INTERVALS = "array<struct<start: int, stop: int>>"
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -41,13 +42,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     shorter than a window loses none. Texts of any length are read whole. Repeated rows are repeats
     of each other like any two documents; ids may be null or shared. No rows give no rows.
     """
-    if window < 1:
-        raise ValueError(f"A window needs at least one word, not {window}")
-    found = with_matches(docs, _row_name(), _removal_intervals(docs, window), "name")
-    found = found.withColumn("removed", F.coalesce("removed", F.array()))
-    cut = F.arrow_udf(_cut, "n_words bigint, n_removed bigint, kept_text binary")
-    found = with_fields(found, cut.asNondeterministic()(text_bytes(), "removed"))
-    return found.withColumn("kept_text", F.col("kept_text").cast("string"))
+    suspect, untouched = _sort_out(docs, window)
+    return _cut_out(suspect.unionByName(untouched))
 
 
 def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -55,18 +51,34 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFram
 
     A text that loses nothing stays exactly as it is, and a row that loses every word goes.
     """
-    original = unused_name()
-    cut = remove_repeated_passages(
-        docs.select("doc_id", "text", F.struct("*").alias(original)), window
-    )
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    suspect, untouched = _sort_out(rows, window)
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept_text"))
-    left = cut.where("n_removed = 0 OR n_removed < n_words")
-    return left.select(F.col(original).withField("text", text).alias("row")).select("row.*")
+    left = _cut_out(suspect).where("n_removed = 0 OR n_removed < n_words")
+    left = left.select(F.col("row").withField("text", text).alias("row"))
+    return untouched.select("row.*").union(left.select("row.*"))
+
+
+def _sort_out(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with ``removed``: those that had to be joined for it, and those with none."""
+    if window < 1:
+        raise ValueError(f"A window needs at least one word, not {window}")
+    intervals = scratch_table(_removal_intervals(docs, window))
+    is_suspect, nothing = may_occur_in(intervals, "name", _row_name()), F.array().cast(_INTERVALS)
+    suspect = with_matches(docs.where(is_suspect), _row_name(), intervals, "name")
+    suspect = suspect.withColumn("removed", F.coalesce("removed", nothing))
+    return suspect, docs.where(~is_suspect).withColumn("removed", nothing)
+
+
+def _cut_out(docs: DataFrame) -> DataFrame:
+    cut = F.arrow_udf(_cut, "n_words bigint, n_removed bigint, kept_text binary")
+    docs = with_fields(docs, cut.asNondeterministic()(text_bytes(), "removed"))
+    return docs.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
 def _row_name() -> Column:
-    """Equal for rows that must lose the same words, and spread evenly for copies of one text."""
-    return F.unhex(F.md5(F.concat(F.hex(F.xxhash64("doc_id")), F.lit(":"), F.md5(text_bytes()))))
+    """128 bits that tell different texts apart, and that spread the copies of one text."""
+    return F.concat_ws(":", F.xxhash64(text_bytes()), F.xxhash64(F.lit(1), "doc_id", text_bytes()))
 
 
 def _removal_intervals(docs: DataFrame, window: int) -> DataFrame:
@@ -83,9 +95,8 @@ def _removal_intervals(docs: DataFrame, window: int) -> DataFrame:
 
     texts = docs.select(_row_name().alias("name"), text_bytes().alias("value"))
     size = texts.agg(F.sum(F.octet_length("value"))).first()[0] or 0
-    repeats = find_repeats(texts, fingerprint, size // _TYPICAL_WORD_BYTES)
-    intervals = repeats.mapInArrow(merge, "name binary, removed array<struct<start:int,stop:int>>")
-    return key_summary(intervals, "name", F.first("removed").alias("removed"))
+    repeats = find_repeats(texts, fingerprint, size // TYPICAL_WORD_BYTES)
+    return repeats.mapInArrow(merge, f"name string, removed {_INTERVALS}").dropDuplicates(["name"])
 
 
 def _merge_windows(starts: Ragged, window: int) -> pa.Array:

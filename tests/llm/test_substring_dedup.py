@@ -75,5 +75,5 @@ def test_repeats_are_found_across_many_small_chunks(spark):
 
 def test_the_job_on_the_sample_corpus(spark, sample):
     found = repeated_passages(spark, sample)
-    assert plan_of(found).count("ArrowEvalPython") == 1
+    assert plan_of(found).count("ArrowEvalPython [_cut(") == 1
     assert_same_table(found, defined_result(sample, "repeated_passages"))
