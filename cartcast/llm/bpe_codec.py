@@ -44,6 +44,11 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null array gives an empty text, null and unknown ids are skipped, and bytes that are no valid
     UTF-8 become U+FFFD. All columns are kept, except an earlier ``decoded``.
     """
+    return rows.withColumn("decoded", decoded_text(F.col("token_ids"), vocabulary))
+
+
+def decoded_text(token_ids: Column, vocabulary: Vocabulary) -> Column:
+    """What :func:`decode` adds, as a column expression."""
     _require_plain_bytes(vocabulary)
     spellings = vocabulary.spellings
 
@@ -52,7 +57,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         texts = _expand(ids.where((ids.values >= 0) & (ids.values < len(spellings))), spellings)
         return {"decoded": pa.array([str(text, "utf-8", "replace") for text in texts])}
 
-    return with_fields(rows, piecewise(spell, "decoded string", F.col("token_ids"), _PIECE_TOKENS))
+    return piecewise(spell, "decoded string", token_ids, _PIECE_TOKENS)["decoded"]
 
 
 class SpeculativeEncoder:

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.llm.batches import Columns, piecewise, text_bytes, with_fields
-from cartcast.llm.bpe_codec import decode, encode
+from cartcast.llm.batches import Columns, piecewise, text_bytes
+from cartcast.llm.bpe_codec import decoded_text, encode
 from cartcast.llm.corpus import in_fold, read_labels, read_table
 from cartcast.llm.decontamination import OverlapRule, flag_contaminated
 from cartcast.llm.near_dedup import near_duplicate_groups
@@ -56,15 +56,15 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = Non
 
     def digest(lists: pa.Array) -> Columns:
         rows = (ids.astype("<u4") for ids in Ragged.of_lists(lists))
-        return {"ids_sha256": pa.array([hashlib.sha256(ids).hexdigest() for ids in rows])}
+        return {"hex": pa.array([hashlib.sha256(ids).hexdigest() for ids in rows])}
 
     vocabulary = Vocabulary.load(tokenizer or tokenizer_file(BYTE_TOKENIZER))
-    coded = decode(encode(_texts(spark, folder), vocabulary).drop("text"), vocabulary)
-    return with_fields(coded, piecewise(digest, "ids_sha256 string", F.col("token_ids"))).select(
+    ids = F.col("token_ids")
+    return encode(_texts(spark, folder), vocabulary).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        "ids_sha256",
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size(ids).cast("bigint").alias("n_tokens"),
+        piecewise(digest, "hex string", ids)["hex"].alias("ids_sha256"),
+        F.sha2(decoded_text(ids, vocabulary), 256).alias("decoded_sha256"),
     )
 
 

@@ -65,7 +65,8 @@ class PreTokenizer:
             return [word for word, _ in self._library.pre_tokenizer.pre_tokenize_str(text)]
         for step in self._steps:
             text = step(text)
-        return self._pattern.findall(text)
+        # Handing back the interpreter lock at every match would take a third of the time.
+        return self._pattern.findall(text, concurrent=False)
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -93,7 +94,8 @@ def _normalising_step(step: Mapping) -> Callable[[str], str]:
         return lambda text: text.replace("Σ", "σ").lower()
     if step["type"] == "Replace":
         pattern = step["pattern"].get("Regex") or regex.escape(step["pattern"]["String"])
-        return partial(regex.compile(pattern).sub, step["content"].replace("\\", r"\\"))
+        content = step["content"].replace("\\", r"\\")
+        return partial(regex.compile(pattern).sub, content, concurrent=False)
     raise ValueError(f"The normaliser {step['type']} is not supported")
 
 
