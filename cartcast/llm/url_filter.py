@@ -3,7 +3,7 @@
 The URLs that the rules allow and those that they block each train a variable-order Markov model.
 A URL's score is the difference of its two log-likelihoods per character, which a logistic curve
 fitted on held-out URLs turns into the probability that it should be blocked. The models are tables
-of counts over all URLs; they are joined with the URLs and never leave the cluster.
+of the complete counts; they are joined with the URLs and never leave the cluster.
 """
 
 from __future__ import annotations
