@@ -131,7 +131,8 @@ def benchmark_contamination(
 ) -> DataFrame:
     """Whether each document holds a benchmark passage, also one with some words replaced."""
     benchmark = read_table(spark, folder, "benchmark")
-    return flag_contaminated(_texts(spark, folder), benchmark, rule).drop("text")
+    flagged = flag_contaminated(_texts(spark, folder), benchmark, rule)
+    return flagged.select("doc_id", "contaminated", "n_items", "longest_overlap")
 
 
 def nearest_vectors(
