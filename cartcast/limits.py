@@ -25,7 +25,7 @@ class Limit:
 # Rows of a narrow lookup table that may be broadcast.
 BROADCAST_ROWS = Limit("spark.cartcast.broadcastRows", 1_000_000)
 
-# Rows of one group that a single task may sort; a larger group is cut into slices.
+# Rows of one group that a single task may sort or search; a larger group is cut into slices.
 GROUP_ROWS = Limit("spark.cartcast.groupRows", 20_000)
 
 # Rows of one key that a single task multiplies with the other side of a many-to-many step.
@@ -35,7 +35,7 @@ FAN_OUT_ROWS = Limit("spark.cartcast.fanOutRows", 64)
 # which is as exact, and holds less than a four-thousandth of the rows.
 MAX_HOT_KEYS = 4096
 
-# Parts of a fitted model, such as tree nodes, that may be fetched and sent to every task.
+# Parts of a fitted model, such as tree nodes or categories, that may be sent to every task.
 MODEL_ROWS = Limit("spark.cartcast.modelRows", 2_000_000)
 
 
