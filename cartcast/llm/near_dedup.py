@@ -117,18 +117,12 @@ class _Families:
     """
 
     def __init__(self, matcher: _Matcher, texts: DataFrame, entries: DataFrame, block_bytes: int):
-        self._matcher, self._entries = matcher, entries
+        self._matcher, self._entries, self._block_bytes = matcher, entries, block_bytes
         entries = entries.join(texts, "doc_id", "left_semi")
         pivots = key_summary(entries, "key", F.min(F.xxhash64("doc_id")).alias("pivot"))
         anchors = entries.join(pivots, "key").groupBy("doc_id").agg(F.min("pivot").alias("family"))
-        self._members = texts.join(scratch_table(anchors), "doc_id")
-
-        weight = F.sum(F.octet_length("text") + _DOCUMENT_BYTES).alias("weight")
-        sizes = self._members.groupBy("family").agg(weight)
-        self._sizes = scratch_table(
-            sizes.withColumn("slices", F.ceil(F.col("weight") / block_bytes))
-        )
-        self._loads = math.ceil((self._sizes.agg(F.sum("weight")).first()[0] or 1) / block_bytes)
+        weight = F.octet_length("text").cast("bigint") + _DOCUMENT_BYTES
+        self._members = scratch_table(texts.join(anchors, "doc_id").withColumn("weight", weight))
 
     def links(self) -> DataFrame:
         """Edges ``(src, dst)`` that connect the same documents as all confirmed pairs would."""
@@ -145,16 +139,18 @@ class _Families:
         is_anchor = F.xxhash64("doc_id") == F.col("family")
         own = F.pmod(F.xxhash64("doc_id", "family"), F.col("slices"))
         slices = F.when(is_anchor, F.expr("sequence(0, slices - 1)")).otherwise(F.array(own))
-        dealt = self._members.join(self._sizes, "family").withColumn("slice", F.explode(slices))
+        needed = F.ceil(F.sum("weight") / self._block_bytes).alias("slices")
+        sizes = key_summary(self._members, "family", needed)
+        dealt = self._members.join(sizes, "family").withColumn("slice", F.explode(slices))
         tiles = dealt.withColumns(
             {"tile": F.xxhash64("family", "slice"), "side": F.lit(0), "leads": is_anchor}
         )
-        led = self._matcher.compare(tiles, self._loads, keep=["family", "tile"])
+        led = self._matcher.compare(tiles, self._loads(self._members), ["family", "tile", "weight"])
         settled = F.xxhash64("leader") == F.col("family")
         block = F.xxhash64("tile", settled)
         camp = F.when(settled, F.col("family")).otherwise(block)
         place = F.struct(block.alias("block"), camp.alias("camp"), F.col("tile").alias("slice"))
-        return led.select("doc_id", "leader", place.alias("place"))
+        return led.select("doc_id", "leader", "weight", place.alias("place"))
 
     def _across_blocks(self, inside: DataFrame) -> DataFrame:
         """Compare the blocks of different slices and camps that share a key.
@@ -163,15 +159,20 @@ class _Families:
         whose bit occurs under a shared key. A large block thus meets a small one at little cost.
         """
         bit = F.expr("shiftleft(1L, int(pmod(xxhash64(doc_id, block), 64)))")
-        placed = inside.groupBy("doc_id").agg(F.min("place").alias("at")).select("doc_id", "at.*")
+        placed = (
+            inside.groupBy("doc_id")
+            .agg(F.min("place").alias("place"), F.sum("weight").alias("weight"))
+            .select("doc_id", "weight", "place.*")
+        )
         present = self._entries.join(placed, "doc_id").groupBy("key", "block", "camp", "slice")
         present = scratch_table(present.agg(F.bit_or(bit).alias("bits")))
         others = present.toDF("key", "other", "other_camp", "other_slice", "other_bits")
         # One camp per key, most likely its largest, only waits to be met by the others.
         hosts = key_summary(present, "key", F.min_by("camp", "block").alias("host"))
-        visitors = scratch_table(present.join(hosts, "key").where("camp != host"))
-        meetings = scratch_table(
-            visitors.join(others, "key")
+        meetings = (
+            present.join(hosts, "key")
+            .where("camp != host")
+            .join(others, "key")
             .where("camp != other_camp AND slice != other_slice")
             .where("block < other OR other_camp = host")
             .groupBy("block", "other")
@@ -182,9 +183,13 @@ class _Families:
             "stack(2, 0, block, bits, 1, other, other_bits) AS (side, block, bits)",
         )
         sent = placed.join(calls, "block").where(F.col("bits").bitwiseAND(bit) != 0)
+        sent = scratch_table(sent.select("doc_id", "tile", "side", "weight"))
         tiles = self._members.join(sent, "doc_id").withColumn("leads", F.lit(False))
-        shares = meetings.selectExpr("sum(bit_count(bits) + bit_count(other_bits)) / 64").first()[0]
-        return self._matcher.compare(tiles, math.ceil(shares or 1))
+        return self._matcher.compare(tiles, self._loads(sent))
+
+    def _loads(self, rows: DataFrame) -> int:
+        """How many blocks the stored ``rows`` would fill."""
+        return math.ceil((rows.agg(F.sum("weight")).first()[0] or 1) / self._block_bytes)
 
 
 @dataclass(frozen=True)
