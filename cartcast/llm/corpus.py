@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartcast.operators.ranking import hash_sample
 from cartcast.session import set_defaults
 
 # Spark's default batch of ten thousand documents would hold tens of megabytes in every worker.
@@ -40,5 +41,5 @@ def sample_texts(docs: DataFrame, candidates: DataFrame, max_rows: int) -> DataF
     The choice is by the hash of the id, so it is repeatable. Only the chosen rows are broadcast,
     and the documents are not shuffled.
     """
-    chosen = candidates.orderBy(F.xxhash64("doc_id"), *candidates.columns).limit(max_rows)
+    chosen = hash_sample(candidates, ["doc_id"], max_rows)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
