@@ -6,15 +6,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# By default Spark leaves a hot key whole if the next step could reuse the join's partitioning.
+SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 # No result depends on these. They split every skewed join and let like stages share their code.
 TUNING = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SPLIT_HOT_KEYS,
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.session.timeZone": "UTC",
 }
 
-# Spark then deletes each checkpoint that it wrote as soon as no DataFrame needs it.
-_EXPIRE_CHECKPOINTS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+# Spark then deletes each checkpoint that it wrote as soon as no DataFrame needs it, and serves no
+# web page.
+_AT_START = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+}
 
 
 def build_session(
@@ -22,7 +29,7 @@ def build_session(
 ) -> SparkSession:
     """Start or fetch a session. ``settings`` and ``spark-submit`` options win over ``TUNING``."""
     builder = SparkSession.builder.appName("cartcast")
-    builder = builder.config(map={**_EXPIRE_CHECKPOINTS, **(settings or {})})
+    builder = builder.config(map={**_AT_START, **(settings or {})})
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()

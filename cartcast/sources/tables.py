@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.operators.joins import lookup_table
+from cartcast.session import SPLIT_HOT_KEYS, set_defaults
 from cartcast.sources.schemas import conform, ddl
 
 # RFC 4180 quoting. Without enforceSchema=false, a file whose columns stand in another order than
@@ -39,9 +40,14 @@ Source = str | Inputs
 
 
 class Tables:
-    """The input tables of one job, each opened on first use and conformed to its schema."""
+    """The input tables of one job, each opened on first use and conformed to its schema.
+
+    Any of their keys may be hot, so a session that has no setting of its own for it is told to
+    split every skewed join.
+    """
 
     def __init__(self, spark: SparkSession, source: Source):
+        set_defaults(spark, SPLIT_HOT_KEYS)
         self.spark = spark
         self.inputs = source if isinstance(source, Inputs) else Inputs(str(source))
 

@@ -3,17 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartcast.cli import find_jobs
 from cartcast.features.candidates import purchases_against_history
 from cartcast.features.matrix import train_features
-from cartcast.history.statistics import product_stats
+from cartcast.history.statistics import enriched_prior_lines, product_stats
 from cartcast.limits import MAX_HOT_KEYS
 from cartcast.plans.saved_models import (
     early_stopping_curve,
     evaluate_saved_model,
     saved_model_scores,
 )
+from cartcast.session import SPLIT_HOT_KEYS
 from cartcast.sources.keyed_table import KeyedTable
 from tests.support import plan_of, session_settings
 
@@ -84,3 +86,47 @@ def test_an_order_with_a_third_of_the_lines_reaches_the_join_as_its_products(spa
         plan = plan_of(purchases_against_history(targets, lines, known))
     lines_side = plan[re.search(r"Exchange hashpartitioning\(order_id#\d+L, \d", plan).end() :]
     assert "HashAggregate(keys=[order_id" in lines_side.splitlines()[1]
+
+
+@pytest.fixture(scope="module")
+def giant_order(spark, tmp_path_factory):
+    """A shop in which one order holds a third of the lines of each of sixteen files."""
+    folder = tmp_path_factory.mktemp("giant_order")
+    spark.range(0, 240_000, 1, 16).selectExpr(
+        "if(id % 3 = 0, 0, id div 6) AS order_id",
+        "xxhash64(id) AS product_id",
+        "1 AS add_to_cart_order",
+        "0 AS reordered",
+    ).write.parquet(f"{folder}/prior_lines.parquet")
+    spark.range(40_000).selectExpr(
+        "id AS order_id",
+        "id AS user_id",
+        "'prior' AS eval_set",
+        "1 AS order_number",
+        "0 AS order_dow",
+        "0 AS order_hour_of_day",
+        "1D AS days_since_prior_order",
+    ).write.parquet(f"{folder}/basket_orders.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("refused", [False, True])
+def test_a_plain_session_splits_a_giant_order_unless_it_refuses(spark, giant_order, refused):
+    scaled_down = {
+        "spark.sql.shuffle.partitions": 32,
+        "spark.sql.files.minPartitionNum": 16,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        **(dict.fromkeys(SPLIT_HOT_KEYS, "false") if refused else {}),
+    }
+    plain = spark.newSession()
+    with session_settings(plain, scaled_down):
+        lines = enriched_prior_lines(plain, giant_order).withColumn("task", F.spark_partition_id())
+        # Grouping by the join's key is what keeps Spark from splitting it unasked.
+        counts = lines.groupBy("order_id", "task").agg(F.expr("count(user_id, product_id) AS n"))
+        counts = counts.toPandas()
+    largest_share = counts.groupby("task")["n"].sum().max() / counts["n"].sum()
+    least, most = (1 / 3, 1) if refused else (0, 0.1)
+    assert least < largest_share < most
