@@ -11,7 +11,7 @@ from cartcast.operators.auc import label_counts
 from cartcast.operators.scans import scan
 from cartcast.sources.schemas import ORDER_PRODUCT
 from cartcast.sources.tables import Source, Tables
-from cartcast.workspace import job_folder, materialise
+from cartcast.workspace import job_folder, materialise, publish
 
 _MAP_NAME = "calibration_map"
 _FINITE_SCORE = "greatest(-1e300D, least(score, 1e300D))"
@@ -86,5 +86,5 @@ def isotonic_calibration(
         return counts.withColumn("calibrated", F.lit(None).cast("double"))
     calibration = fit_calibration(counts)
     folder = job_folder(spark, "isotonic_calibration", output_dir)
-    calibration.write().overwrite().save(f"{folder}/{_MAP_NAME}")
+    publish(spark, folder, _MAP_NAME, calibration.save)
     return calibrate(counts, calibration)

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,13 +59,32 @@ def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
 def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``rows`` as the Parquet table ``name`` in ``folder`` and read it back.
 
-    A table of that name from an earlier run is replaced; the rest of ``folder`` is left alone.
+    It takes the place of any table of that name, as described for :func:`publish`.
     """
-    path = f"{folder}/{name}"
-    rows.write.options(**_MARK_COMPLETE).parquet(path, mode="overwrite")
+    path = publish(rows.sparkSession, folder, name, lambda target: write_new(rows, target))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def publish(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> str:
+    """Make what ``write`` puts at a new path the output ``name`` in ``folder``; give its path.
+
+    Nothing is deleted. An earlier output of that name stays in place until the new one is complete,
+    so a failed run leaves it whole, and is then kept under ``_replaced``. Spark's readers skip
+    folders that start with an underscore.
+    """
+    path = f"{folder}/{name}"
+    files, target = _locate(spark, path)
+    if not files.exists(target):
+        write(path)
+        return path
+    version = f"{name}-{uuid.uuid4().hex}"
+    write(f"{folder}/_staged/{version}")
+    _move(spark, path, f"{folder}/_replaced/{version}")
+    _move(spark, f"{folder}/_staged/{version}", path)
+    spark.catalog.refreshByPath(path)
+    return path
+
+
 def write_new(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write a Parquet folder that must not exist yet, marking it once it is complete."""
     rows.write.options(**_MARK_COMPLETE).partitionBy(*partition_by).parquet(path)
@@ -72,9 +92,8 @@ def write_new(rows: DataFrame, path: str, *partition_by: str) -> None:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob, in any file system that Spark can read."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
-    return sorted(status.getPath().toString() for status in found or [])
+    files, glob = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in files.globStatus(glob) or [])
 
 
 def complete_folders(spark: SparkSession, parent: str) -> list[str]:
@@ -94,3 +113,15 @@ def concurrently(spark: SparkSession, step: Callable[[T], R], items: Iterable[T]
     with ThreadPoolExecutor(_CONCURRENT_STEPS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
         return [future.result() for future in running]
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    (files, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if not (files.mkdirs(new.getParent()) and files.rename(old, new)):
+        raise OSError(f"Could not move {source} to {target}")
