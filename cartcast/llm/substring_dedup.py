@@ -49,12 +49,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
 def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` with the same columns, and repeated passages cut out of ``text``.
 
-    A text that loses nothing stays exactly as it is, and a row that loses every word goes.
+    A text that loses nothing stays exactly as it is, and a row that loses every word goes. The
+    others keep their lines and indentation: a passage takes along the white space before it if that
+    is one space and else the white space after it, or both at either end of the text.
     """
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     suspect, untouched = _sort_out(rows, window)
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept_text"))
-    left = _cut_out(suspect).where("n_removed = 0 OR n_removed < n_words")
+    rest = F.arrow_udf(_excise, "binary").asNondeterministic()(text_bytes(), "removed")
+    intact = F.size("removed") == 0
+    left = suspect.withColumn("rest", rest).where(intact | (F.octet_length("rest") > 0))
+    text = F.when(intact, F.col("text")).otherwise(F.col("rest").cast("string"))
     left = left.select(F.col("row").withField("text", text).alias("row"))
     return untouched.select("row.*").union(left.select("row.*"))
 
@@ -122,3 +126,27 @@ def _cut_piece(texts: pa.Array, removed: pa.Array) -> pa.Array:
     keep[ranges(first_word + start, stop - start)] = False
     columns = [words.counts, words.by_text(~keep).sums(), words.joined(keep)]
     return pa.StructArray.from_arrays(columns, ["n_words", "n_removed", "kept_text"])
+
+
+def _excise(texts: pa.Array, removed: pa.Array) -> pa.Array:
+    """The bytes of each text outside its intervals and the white space that goes with them."""
+    return pa.concat_arrays([_excise_piece(texts[part], removed[part]) for part in pieces(texts)])
+
+
+def _excise_piece(texts: pa.Array, removed: pa.Array) -> pa.Array:
+    content, words = Ragged.of_bytes(texts), Words.between_spaces(texts)
+    text = np.repeat(np.arange(len(texts)), pc.list_value_length(removed).to_numpy())
+    start, stop = (words.offsets[text] + bound.to_numpy() for bound in removed.flatten().flatten())
+    at_head, at_tail = start == words.offsets[text], stop == words.offsets[text + 1]
+
+    ends = words.starts + words.lengths
+    low, high = words.starts[start], ends[stop - 1]
+    before = np.where(at_head, content.offsets[text], ends[start - 1])
+    after = np.where(at_tail, content.offsets[text + 1], words.starts.take(stop, mode="clip"))
+    one_space = (low - before == 1) & (content.values[before] == ord(" "))
+    low = np.where(at_head | at_tail | one_space, before, low)
+    high = np.where(at_head | at_tail | ~one_space, after, high)
+
+    keep = np.ones(len(content.values), bool)
+    keep[ranges(low, high - low)] = False
+    return content.where(keep).to_binary()

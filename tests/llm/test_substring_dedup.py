@@ -57,6 +57,29 @@ def test_untouched_texts_keep_their_spacing_and_emptied_rows_go(spark):
     assert_rows(without_repeated_passages(documents(spark, [])), [])
 
 
+def test_what_is_left_of_a_text_keeps_its_lines_and_indentation(spark):
+    left_of = {
+        "Title\n\n  x y z\n\n  one\n\ttwo\n": "Title\n\n  one\n\ttwo\n",
+        "caf\u00e9 x y\nz\n\nthree  four": "caf\u00e9\n\nthree  four",
+        "\n x y z\n five\nsix x y z seven\n\nx y z\n": "five\nsix seven",
+        " x y z ": None,
+    }
+    left = without_repeated_passages(documents(spark, list(enumerate(left_of))), 3)
+    assert_rows(left, [row for row in enumerate(left_of.values()) if row[1]])
+
+
+@pytest.mark.parametrize("window", [1, 4])
+def test_cutting_in_place_leaves_the_same_words(spark, window):
+    draw = random.Random(window)
+    parts = ["a", "b", "\u00fc", " ", " ", "\n", "\t"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 90))) for _ in range(200)]
+    rows = list(enumerate([*texts, *ODD_TEXTS, f"{prose(draw, 200_000)}\n{texts[0]}", *texts[:9]]))
+    left = without_repeated_passages(documents(spark, rows), window).collect()
+    found = {doc_id: " ".join(re.findall(r"[^ \t-\r]+", text or "")) for doc_id, text in left}
+    expected = by_brute_force(rows, window)
+    assert found == {doc_id: kept for doc_id, _, lost, kept in expected if kept or not lost}
+
+
 def test_repeats_are_found_across_many_small_chunks(spark):
     draw = np.random.default_rng(0)
     lists = [draw.integers(4000, size=draw.integers(30)).astype(np.uint64) for _ in range(200)]
