@@ -19,7 +19,7 @@ from cartcast.llm.near_dedup import drop_near_duplicates
 from cartcast.llm.substring_dedup import without_repeated_passages
 from cartcast.llm.toxicity import fit_toxicity
 from cartcast.llm.vocabulary import Vocabulary, tokenizer_file
-from cartcast.workspace import job_folder, store
+from cartcast.workspace import complete_folders, job_folder, store
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,14 +59,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, after: str | None = None
+) -> DataFrame:
     """Apply ``STAGES`` to the table ``documents`` and return what the last one gives.
 
     Every stage is written as a Parquet table of its name, in ``output_dir`` or else in the shared
-    folder, and read back for the next.
+    folder, and read back for the next. A run that was stopped carries on in the same
+    ``output_dir`` if ``after`` names the last stage that it completed.
     """
     folder = job_folder(spark, "corpus_pipeline", output_dir)
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    docs, stages = read_table(spark, sf_dir, "documents"), STAGES
+    if after:
+        names = [name for name, _ in STAGES]
+        if after not in names or after not in complete_folders(spark, folder):
+            raise ValueError(f"{folder} holds no completed stage {after!r}; the stages are {names}")
+        docs, stages = spark.read.parquet(f"{folder}/{after}"), STAGES[names.index(after) + 1 :]
+    for name, stage in stages:
         docs = store(stage(spark, docs, sf_dir), folder, name)
     return docs
