@@ -17,19 +17,20 @@ from cartcast.operators.combinations import after_place, count_partners, explode
 from cartcast.operators.graph import connected_components
 from cartcast.operators.joins import lookup_table
 from cartcast.operators.reshape import union_all
-from cartcast.sources.schemas import ORDER_PRODUCT
 from cartcast.sources.tables import Source, Tables
-from cartcast.workspace import materialise
+from cartcast.workspace import materialise, scratch_table
 
 _MAX_SET_ASIDE = 32
 
 
 def _baskets(lines: DataFrame) -> DataFrame:
-    return materialise(lines.select(ORDER_PRODUCT).distinct())
+    """Each ``order_id`` with its distinct ``products``, stored."""
+    distinct = F.collect_set("product_id").alias("products")
+    return scratch_table(lines.groupBy("order_id").agg(distinct))
 
 
-def _count_baskets(contents: DataFrame) -> int:
-    return contents.select("order_id").distinct().count()
+def _contents(baskets: DataFrame) -> DataFrame:
+    return baskets.select("order_id", F.explode("products").alias("product_id"))
 
 
 def _rarest_first(contents: DataFrame, products: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def _rarest_first(contents: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def frequent_pairs(contents: DataFrame, min_together: int, min_overlap: float = 0.0) -> DataFrame:
+def frequent_pairs(baskets: DataFrame, min_together: int, min_overlap: float = 0.0) -> DataFrame:
     """The pairs in ``min_together`` baskets and in ``min_overlap`` of the baskets with either.
 
     Three exact shortcuts spare most combinations. Products with too few baskets go first. A
@@ -52,12 +53,13 @@ def frequent_pairs(contents: DataFrame, min_together: int, min_overlap: float =
     looked up for the pairs that the other baskets bring.
 
     Args:
-        contents: Distinct rows ``(order_id, product_id)``, read several times.
+        baskets: Each ``order_id`` with its distinct ``products``, read several times.
 
     Returns:
         ``product_a`` below ``product_b``, ``together``, ``baskets_a`` and ``baskets_b``.
     """
-    sizes = contents.groupBy("order_id").count().orderBy(F.desc("count"), "order_id")
+    contents = _contents(baskets)
+    sizes = baskets.selectExpr("order_id", "size(products) AS n").orderBy(F.desc("n"), "order_id")
     largest = [row.order_id for row in sizes.take(min(min_together - 1, _MAX_SET_ASIDE))]
     is_large = F.col("order_id").isin(largest)
     products = lookup_table(
@@ -141,13 +143,13 @@ def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
 
 def product_pair_lift(spark: SparkSession, source: Source, min_together: int = 5) -> DataFrame:
     """The products that are bought together, with confidence both ways and lift over chance."""
-    contents = _baskets(Tables(spark, source).prior_lines)
+    baskets = _baskets(Tables(spark, source).prior_lines)
     together, a, b = (F.col(name).cast("double") for name in ("together", "baskets_a", "baskets_b"))
-    return frequent_pairs(contents, min_together).withColumns(
+    return frequent_pairs(baskets, min_together).withColumns(
         {
             "confidence_a_to_b": together / a,
             "confidence_b_to_a": together / b,
-            "lift": together * _count_baskets(contents) / (a * b),
+            "lift": together * baskets.count() / (a * b),
         }
     )
 
@@ -156,10 +158,10 @@ def frequent_itemsets(
     spark: SparkSession, source: Source, min_baskets: int = 20, min_support: float = 0.001
 ) -> DataFrame:
     """All sets of products held by at least ``min_baskets`` and ``min_support`` of the baskets."""
-    contents = _baskets(Tables(spark, source).prior_lines)
-    all_baskets = _count_baskets(contents)
+    baskets = _baskets(Tables(spark, source).prior_lines)
+    all_baskets = baskets.count()
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * all_baskets))
-    return frequent_sets(contents, needed).select(
+    return frequent_sets(_contents(baskets), needed).select(
         basket_text(F.col("itemset")).alias("itemset"),
         F.size("itemset").alias("n_items"),
         "n_baskets",
