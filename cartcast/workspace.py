@@ -77,10 +77,10 @@ def publish(spark: SparkSession, folder: str, name: str, write: Callable[[str],
     if not files.exists(target):
         write(path)
         return path
-    version = f"{name}-{uuid.uuid4().hex}"
-    write(f"{folder}/_staged/{version}")
-    _move(spark, path, f"{folder}/_replaced/{version}")
-    _move(spark, f"{folder}/_staged/{version}", path)
+    aside = f"{folder}/_replaced/{name}-{uuid.uuid4().hex}"
+    write(f"{aside}-next")
+    _move(spark, path, aside)
+    _move(spark, f"{aside}-next", path)
     spark.catalog.refreshByPath(path)
     return path
 

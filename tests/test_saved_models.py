@@ -142,7 +142,10 @@ def test_the_export_is_named_after_its_trees_and_replaced(spark, tiny, tmp_path)
     first = rows_of(saved_model_submission(spark, tiny, str(tmp_path), threshold=0.01))
     assert first == [(23, "2 10"), (42, "7")]
     assert_rows(saved_model_submission(spark, tiny, str(tmp_path)), [(23, "2"), (42, "None")])
-    assert [path.name for path in tmp_path.iterdir()] == ["submission_best_iter_1"]
+    assert {path.name for path in tmp_path.iterdir()} == {"submission_best_iter_1", "_replaced"}
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    schema = "order_id bigint, products string"
+    assert_rows(spark.read.csv(str(earlier), schema, header=True), first)
 
 
 def test_equal_models_are_ranked_by_age_then_name(spark, tmp_path):
