@@ -5,6 +5,10 @@ token, which has to lie early in both (prefix filtering). A crowded bucket is no
 split by the next common token, again and again. Sets with no further token in common would be
 lost in such a split; but then the smaller partner is always the more similar one, so it is
 enough to offer every member the bucket's smallest few sets. Equal sets are searched for once.
+
+Splitting cannot thin out near-copies, which differ in their rare tokens and agree in the rest. But
+of a bucket's sets with the same remaining tokens, again only the smallest few can be anyone's best
+partners. Only those are offered, so such a crowd costs work in proportion to its size.
 """
 
 from __future__ import annotations
@@ -43,16 +47,10 @@ def nearest_sets(members: DataFrame, k: int, min_similarity: float, min_size: in
     if not 0 < min_similarity <= 1:
         raise ValueError(f"The least similarity must be above 0 and at most 1: {min_similarity}")
     sets = materialise(_rarest_first(members).where(F.size("tokens") >= min_size))
-    # Of any number of equal sets, k + 1 are enough to fill everyone's list.
-    kinds = materialise(
-        top_k(sets, ["tokens"], ["id"], k + 1)
-        .groupBy("tokens")
-        .agg(F.min("id").alias("kind"), F.collect_list("id").alias("ids"))
-        .withColumns({"size": F.size("tokens"), **_signature()})
-    )
-    found = _Search(kinds, k, min_similarity, min_size).candidates()
+    search = PrefixSearch.of(sets, k, min_similarity, min_size)
+    kinds = search.kinds
     verified = (
-        union_all([kinds.selectExpr("kind", "kind AS other"), *found])
+        union_all([kinds.selectExpr("kind", "kind AS other"), *search.candidates()])
         .distinct()
         .join(kinds.selectExpr("kind AS other", "tokens AS other_tokens", "ids"), "other")
         .join(kinds.select("kind", "tokens"), "kind")
@@ -81,14 +79,30 @@ def _signature() -> dict[str, Column]:
 
 
 @dataclass(frozen=True)
-class _Search:
-    """Works on entries: a ``bucket``, a set's ``kind`` and how many tokens it has ``left``."""
+class PrefixSearch:
+    """Proposes the pairs of sets that are worth an exact comparison.
+
+    It works on entries: a ``bucket``, a set's ``kind``, how many tokens it has ``left`` and their
+    hash, the ``tail``.
+    """
 
     kinds: DataFrame
     k: int
     min_similarity: float
     min_size: int
 
+    @classmethod
+    def of(cls, sets: DataFrame, k: int, min_similarity: float, min_size: int) -> PrefixSearch:
+        """The search among ``sets``, each an ``id`` with its ``tokens`` rarest first."""
+        # Of any number of equal sets, k + 1 are enough to fill everyone's list.
+        kinds = (
+            top_k(sets, ["tokens"], ["id"], k + 1)
+            .groupBy("tokens")
+            .agg(F.min("id").alias("kind"), F.collect_list("id").alias("ids"))
+            .withColumns({"size": F.size("tokens"), **_signature()})
+        )
+        return cls(materialise(kinds), k, min_similarity, min_size)
+
     def candidates(self) -> Iterator[DataFrame]:
         """Pairs ``(kind, other)`` that include every set's nearest neighbours."""
         limit = FAN_OUT_ROWS.of(self.kinds)
@@ -133,16 +147,21 @@ class _Search:
     def _split(self, entries: DataFrame, depth: int) -> DataFrame:
         """File each entry under every next token that leaves it enough tokens to match on."""
         at_most = depth + F.col("left")
+        # Hashing every tail of a huge set would be quadratic, so a long one counts as unique.
+        rest = "slice(tokens, size - left + 1, left)"
+        tail = f"if(left <= {_MAX_SPLIT_SIZE}, xxhash64({rest}), kind)"
         return (
             entries.select("bucket", "kind", "left", "crowd")
             .repartition(shuffle_partitions(entries), "kind")
             .join(self.kinds, "kind")
             .selectExpr("*", "posexplode(slice(tokens, size - left + 1, left)) AS (skipped, token)")
+            .withColumn("left", F.expr("left - skipped - 1"))
             .selectExpr(
                 "xxhash64(bucket, token) AS bucket",
                 "kind",
                 "size",
-                "left - skipped - 1 AS left",
+                "left",
+                f"{tail} AS tail",
                 "crowd AS parent_crowd",
                 *_SIGNATURE_WORDS,
             )
@@ -165,7 +184,8 @@ class _Search:
     def _compare(self, entries: DataFrame) -> DataFrame:
         """The bucket mates that neither their remaining tokens nor their signatures rule out."""
         renamed = (f"{name} AS other_{name}" for name in ["size", "left", *_SIGNATURE_WORDS])
-        others = entries.selectExpr("bucket", "kind AS other", *renamed)
+        offered = top_k(entries, ["bucket", "left", "tail"], ["size", "kind"], self.k + 1)
+        others = offered.selectExpr("bucket", "kind AS other", *renamed)
         differing = " + ".join(f"bit_count({word} ^ other_{word})" for word in _SIGNATURE_WORDS)
         at_most = f"least(depth + least(left, other_left), (size + other_size - ({differing})) / 2)"
         return (

@@ -10,7 +10,7 @@ from cartcast.operators.graph import connected_components
 from cartcast.operators.joins import Salting, lookup_table, salted_join
 from cartcast.operators.ranking import top_k
 from cartcast.operators.scans import hot_keys, scan
-from cartcast.operators.set_similarity import nearest_sets
+from cartcast.operators.set_similarity import PrefixSearch, nearest_sets
 from tests.support import assert_nearest, assert_rows, assert_same_table, plan_of, rows_of
 
 
@@ -94,6 +94,28 @@ def test_nearest_sets_among_copies_and_near_copies(spark, as_if_large, k, min_si
     assert_nearest(found, large_enough, k, min_similarity)
 
 
+def near_copies(count):
+    """Sets with a few tokens of their own, and all but one of eight common tokens after those."""
+    own = ([-(3 * i + n + 1) for n in range(1 + i % 3)] for i in range(count))
+    return [[*rare, *(t for t in range(8) if t != i % 8)] for i, rare in enumerate(own)]
+
+
+def test_the_pairs_in_a_crowd_of_near_copies_grow_like_its_size(spark):
+    def pairs(count):
+        rows = list(enumerate(near_copies(count)))
+        sets = spark.createDataFrame(rows, "id long, tokens array<long>")
+        return sum(found.count() for found in PrefixSearch.of(sets, 5, 0.3, 5).candidates())
+
+    assert pairs(20_000) < 11 * pairs(2_000)
+
+
+def test_a_thinned_crowd_of_near_copies_keeps_the_best_neighbours(spark):
+    sets = dict(enumerate(map(set, [*near_copies(300), range(8), range(2, 7), [-1, -4, 0, 1, 2]])))
+    rows = [(i, token) for i, tokens in sets.items() for token in tokens]
+    found = nearest_sets(spark.createDataFrame(rows, "id long, token long"), 5, 0.3, 5)
+    assert_nearest(found, sets, 5, 0.3)
+
+
 def test_nearest_sets_of_very_different_sizes(spark):
     draw = random.Random(0)
     sets = [set(draw.sample(range(2 * size), size)) for size in [6, 60, 150, 250, 300, 30_000] * 4]
