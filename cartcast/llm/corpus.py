@@ -6,15 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.operators.ranking import hash_sample
-from cartcast.session import set_defaults
+from cartcast.session import SPLIT_HOT_KEYS, set_defaults
 
 # Spark's default batch of ten thousand documents would hold tens of megabytes in every worker.
 _TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The Parquet file or folder ``<table>.parquet``, read with settings that suit long texts."""
-    set_defaults(spark, _TEXT_SETTINGS)
+    """The Parquet file or folder ``<table>.parquet``.
+
+    Unless the session says otherwise, it is set up for long texts and to split hot join keys.
+    """
+    set_defaults(spark, _TEXT_SETTINGS | SPLIT_HOT_KEYS)
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{table}.parquet")
 
 
