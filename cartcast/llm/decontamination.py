@@ -15,10 +15,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.llm.batches import pieces, with_fields, with_matches
+from cartcast.llm.batches import pieces, unused_name, with_fields, with_matches
 from cartcast.llm.ragged import Ragged, odd_multipliers
 from cartcast.llm.sieve import Sieve, without_ids
 from cartcast.llm.words import Words, valid_text
@@ -114,23 +114,36 @@ def flag_contaminated(
 ) -> DataFrame:
     """``docs`` with ``contaminated``, the ``n_items`` overlapped and the ``longest_overlap``.
 
-    These replace any columns of the same names. Rows that share an id share their findings.
+    These replace any columns of the same names. Every row is judged by its own text, also if its
+    id is null or shared; the other odd cases are as for :func:`find_overlaps`.
     """
-    found = find_overlaps(docs, benchmark, rule).groupBy("doc_id")
+    rows = _named_by_content(docs)
+    found = find_overlaps(rows, benchmark, rule).groupBy("doc_id")
     found = found.agg(
         F.count_distinct(F.struct("item_id")).alias("n_items"),
         F.expr("max(stop - start) AS longest_overlap"),
     )
-    flagged = with_matches(docs, F.col("doc_id"), found, "doc_id")
+    name = unused_name()
+    flagged = with_matches(docs.withColumn(name, _content_id()), F.col(name), found, "doc_id")
     counts = {name: F.coalesce(name, F.lit(0)) for name in ("n_items", "longest_overlap")}
-    return flagged.withColumns({"contaminated": F.col("n_items").isNotNull(), **counts})
+    return flagged.withColumns({"contaminated": F.col("n_items").isNotNull(), **counts}).drop(name)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that overlap with no benchmark item."""
-    return without_ids(docs, find_overlaps(docs, benchmark, rule))
+    """The rows of ``docs``, unchanged, that :func:`flag_contaminated` finds clean."""
+    rows = _named_by_content(docs)
+    return without_ids(rows, find_overlaps(rows, benchmark, rule)).select("row.*")
+
+
+def _content_id() -> Column:
+    """A number that tells the texts of one id apart, and that spreads the copies of one text."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _named_by_content(docs: DataFrame) -> DataFrame:
+    return docs.select(_content_id().alias("doc_id"), "text", F.struct("*").alias("row"))
 
 
 def _seeds(
