@@ -29,11 +29,12 @@ from cartcast.llm.batches import Columns, piecewise, text_bytes, with_fields
 from cartcast.llm.hamming_index import HammingIndex
 from cartcast.llm.ragged import Ragged, run_starts
 from cartcast.llm.repeats import find_repeats
-from cartcast.llm.sieve import may_occur_in, without_ids
+from cartcast.llm.sieve import may_occur_in
 from cartcast.llm.words import TYPICAL_WORD_BYTES, Words, shingle_sets
 from cartcast.operators.graph import connected_components
 from cartcast.operators.joins import key_summary
 from cartcast.operators.partitioning import shuffle_partitions
+from cartcast.operators.ranking import top_k
 from cartcast.workspace import scratch_table
 
 SIMILARITY = 0.8
@@ -97,8 +98,20 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The rows of ``docs``, unchanged, that have the least id of their group."""
-    return without_ids(docs, near_duplicate_groups(docs, similarity).where("NOT kept"))
+    """The rows of ``docs``, unchanged, that have the least id of their group.
+
+    Of rows that repeat both an id and a text one stays, the same in every run. Rows without an id
+    all stay. Only the texts that may have to go are shuffled.
+    """
+    groups = near_duplicate_groups(docs, similarity).where("doc_id IS NOT NULL")
+    surplus = groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1")
+    surplus = scratch_table(surplus.drop("count"))
+    suspect = F.col("doc_id").isNotNull() & may_occur_in(surplus, "doc_id", F.col("doc_id"))
+    rows = docs.where(suspect).select("doc_id", F.struct("*").alias("row"))
+    firsts = rows.join(surplus.where("NOT kept"), "doc_id", "left_anti")
+    firsts = firsts.withColumn("copy", F.struct("doc_id", F.sha1("row.text")))
+    once = top_k(firsts, ["copy"], [F.xxhash64(F.col("row").cast("string"))], 1)
+    return docs.where(~suspect).union(once.select("row.*"))
 
 
 def _texts_of(entries: DataFrame, texts: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,8 +12,11 @@ from cartcast.llm.hamming_index import HammingIndex
 from cartcast.llm.jobs import near_duplicates
 from cartcast.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from cartcast.llm.ragged import Ragged, mix
+from cartcast.operators.reshape import report
 from tests.llm.texts import ODD_TEXTS, defined_result, documents, edited, prose, with_extras, words
-from tests.support import assert_rows, assert_same_table
+from tests.support import assert_rows, assert_same_table, rows_of
+
+NUMBERED = "doc_id bigint, text string, copy int"
 
 
 def shingles(text):
@@ -97,6 +101,16 @@ def test_one_row_of_each_group_stays_as_it_was(spark):
     assert_rows(drop_near_duplicates(documents(spark, [])), [])
 
 
+def test_a_repeated_row_stays_once_whatever_the_partitions(spark):
+    first, second, third = (prose(random.Random(seed), 100) for seed in range(3))
+    once, without_id = [(1, first), (1, second), (2, None)], [(None, third)] * 2
+    rows = [*once * 50, *[(3, first)] * 2, *without_id]
+    numbered = report(spark, [(*row, n) for n, row in enumerate(rows)], NUMBERED)
+    left = [rows_of(drop_near_duplicates(numbered.repartition(count))) for count in (1, 5)]
+    assert left[0] == left[1]
+    assert Counter(row[:2] for row in left[0]) == Counter([*once, *without_id])
+
+
 def test_the_job_on_the_sample_corpus(spark, larger_sample):
     expected = defined_result(larger_sample, "near_duplicates")
     assert_same_table(near_duplicates(spark, larger_sample), expected)
