@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
 ``sf_dir`` is the folder with the tables ``documents``, ``labels`` and ``benchmark``. All but the
 last return the columns that they were given. A null or empty text passes every filter and encodes
-to no tokens, rows with a null id are never taken for duplicates or leaks, and no rows give no rows.
+to no tokens, a row that repeats an id and its text goes on once, rows with a null id are never
+taken for near duplicates, and no rows give no rows.
 """
 
 from __future__ import annotations
