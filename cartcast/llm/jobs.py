@@ -8,29 +8,36 @@ compared without keeping both outputs.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartcast.llm.batches import Columns, piecewise, text_bytes
 from cartcast.llm.bpe_codec import decoded_text, encode
 from cartcast.llm.corpus import in_fold, read_labels, read_table
 from cartcast.llm.decontamination import OverlapRule, flag_contaminated
+from cartcast.llm.divergence import GROUP, MIN_DOCUMENTS, SourceProfiles
 from cartcast.llm.near_dedup import near_duplicate_groups
+from cartcast.llm.packing import cut_into_pieces, pack_pieces
 from cartcast.llm.quality import fit_quality_rules
 from cartcast.llm.ragged import Ragged
 from cartcast.llm.sharding import assign_shards, number_slots
+from cartcast.llm.spelling import Speller
 from cartcast.llm.substring_dedup import remove_repeated_passages
+from cartcast.llm.token_alignment import align_tokens, groups_text, link_counts, with_link_support
 from cartcast.llm.token_counts import count_tokens
 from cartcast.llm.toxicity import fit_toxicity
 from cartcast.llm.url_filter import ALLOW, BLOCK, filter_urls
 from cartcast.llm.vector_search import quantise, top_k_inner_products
 from cartcast.llm.vocabulary import Vocabulary, tokenizer_file
+from cartcast.workspace import scratch_table
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 DECISION_THRESHOLD = 0.7
 
 URL_RULES = {
@@ -151,6 +158,66 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _decisions(model.score(docs), held_out)
 
 
+def tokenizer_alignment(
+    spark: SparkSession, folder: str, tokenizer_a: str | None = None, tokenizer_b: str | None = None
+) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual its links are.
+
+    ``n_best`` counts the links that give their B token its commonest partner in the corpus.
+    """
+    a = Speller.load(tokenizer_a or tokenizer_file(BYTE_TOKENIZER))
+    b = Speller.load(tokenizer_b or tokenizer_file(PIECE_TOKENIZER))
+    aligned = scratch_table(align_tokens(_texts(spark, folder), a, b))
+    digest = F.when(F.col("n_groups") > 0, F.sha2(groups_text(), 256)).otherwise("")
+    return with_link_support(aligned, scratch_table(link_counts(aligned))).select(
+        "doc_id",
+        F.size("a_ids").cast("bigint").alias("n_a"),
+        F.size("b_ids").cast("bigint").alias("n_b"),
+        "n_groups",
+        F.octet_length("moves").cast("bigint").alias("n_links"),
+        "n_best",
+        "count_sum",
+        digest.alias("groups_sha256"),
+    )
+
+
+def source_divergence(
+    spark: SparkSession, folder: str, min_documents: int = MIN_DOCUMENTS, top_terms: int = 200
+) -> DataFrame:
+    """Audit each source against its language: its distance from the others, and what it overuses.
+
+    The part 'pair' ranks the other sources from the most distant, and the part 'term' the terms.
+    """
+    profiles = SourceProfiles(read_table(spark, folder, "documents"), min_documents)
+    farthest = Window.partitionBy(GROUP).orderBy(F.desc("distance"), "other")
+    pairs = profiles.distances().withColumn("rank", F.row_number().over(farthest))
+
+    def part(name: str, rows: DataFrame, item: str) -> DataFrame:
+        return rows.select(*GROUP, F.lit(name), item, "distance", "rank")
+
+    terms = profiles.telling_terms(top_terms)
+    both = part("pair", pairs, "other").union(part("term", terms, "term"))
+    return both.toDF(*GROUP, "part", "item", "value", "rank")
+
+
+def sequence_packing(
+    spark: SparkSession,
+    folder: str,
+    tokenizer: str | None = None,
+    context_length: int = 1024,
+    end_id: int = 2,
+) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, and its ids' CRC-32."""
+
+    def checksum(lists: pa.Array) -> Columns:
+        return {"crc": pa.array([zlib.crc32(ids.astype("<u4")) for ids in Ragged.of_lists(lists)])}
+
+    vocabulary = Vocabulary.load(tokenizer or tokenizer_file(BYTE_TOKENIZER))
+    cut = cut_into_pieces(encode(_texts(spark, folder), vocabulary), context_length, end_id)
+    crc = piecewise(checksum, "crc bigint", F.col("token_ids"))["crc"].alias("ids_crc32")
+    return pack_pieces(cut.select("doc_id", "piece", "start", "length", crc), context_length)
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 

@@ -58,6 +58,15 @@ class Words:
             texts = texts.holding(data | ((data - ord("A") < 26).view(np.uint8) << 5))
         return cls._runs(texts, (data != ord(" ")) & (data - ord("\t") > 4))
 
+    @classmethod
+    def of_letters(cls, texts: pa.Array) -> Words:
+        """The runs of ASCII letters and non-ASCII characters, with A-Z lower-cased."""
+        texts = Ragged.of_bytes(texts)
+        data = texts.values
+        is_letter = (data | 32) - ord("a") < 26
+        lowered = texts.holding(data | (is_letter.view(np.uint8) << 5))
+        return cls._runs(lowered, is_letter | (data >= 0x80))
+
     @classmethod
     def normalised(cls, texts: pa.Array) -> Words:
         """The words of :func:`valid_text` in lower case, with punctuation counting as space."""
@@ -93,6 +102,11 @@ class Words:
         """A 64-bit hash of every word, as a row per text."""
         return self.by_text(hash_spans(self.data, self.starts, self.lengths))
 
+    def spelled(self) -> pa.Array:
+        """The bytes of every word."""
+        data = self.data[ranges(self.starts, self.lengths)]
+        return Ragged.of_lengths(data, self.lengths).to_binary()
+
     def joined(self, keep: np.ndarray) -> pa.Array:
         """The bytes of each text's words marked in ``keep``, joined by one space."""
         kept = self.by_text(self.lengths + 1).where(keep)
