@@ -83,6 +83,15 @@ class TreeModel:
         last = self.best_iteration
         return [node for node in self.nodes if last is None or node.tree_no <= last]
 
+    def trees(self) -> list[dict[int, Node]]:
+        """The nodes by number of each tree that scores, in order."""
+        by_number: dict[int, dict[int, Node]] = {number: {} for number in self.tree_numbers}
+        for node in self.used_nodes:
+            if node.feature is not None and node.feature not in self.features:
+                raise ValueError(f"Tree {node.tree_no} tests the unknown feature {node.feature!r}")
+            by_number[node.tree_no][node.node_no] = node
+        return list(by_number.values())
+
     def with_all_trees(self) -> TreeModel:
         """The same model, scoring with every tree."""
         return replace(self, best_iteration=None)

@@ -1,7 +1,7 @@
 """Applying a tree model to a feature matrix, without a shuffle.
 
-Thousands of nested conditions are too large for Spark's code generation, so each Arrow batch is
-sent down the trees with NumPy instead, splitting its row numbers at every node.
+Each Arrow batch is sent down the trees with NumPy, splitting its row numbers at every node. A
+session can ask :func:`score` for the compiled form of the trees instead.
 """
 
 from __future__ import annotations
@@ -14,8 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.metrics import probability
+from cartcast.models.compiled import with_compiled_margin
 from cartcast.models.ensemble import Node, TreeModel
 
+COMPILE_TREES = "spark.cartcast.compileTrees"
+
 _Tree = Mapping[int, Node]
 _Batch = Mapping[str, np.ndarray]
 
@@ -29,14 +32,18 @@ def margin(model: TreeModel) -> Column:
     return _over_batches(model, total, "double")
 
 
-def margin_after_each_tree(model: TreeModel) -> Column:
-    """An array of a row's log-odds so far, with an entry for each of ``model.tree_numbers``."""
+def margin_after_each_tree(model: TreeModel, start: Column | None = None) -> Column:
+    """An array of a row's log-odds so far, with an entry for each of ``model.tree_numbers``.
+
+    They count on from ``start``, the log-odds of any earlier trees.
+    """
 
     def running(trees: list[_Tree], batch: _Batch, size: int) -> np.ndarray:
-        values = [_tree_values(tree, batch, size) for tree in trees]
-        return np.reshape(values, (len(trees), size)).cumsum(axis=0)
+        values = [batch["start"], *(_tree_values(tree, batch, size) for tree in trees)]
+        return np.cumsum(values, axis=0)[1:]
 
-    return _over_batches(model, running, "array<double>")
+    start = F.lit(0.0) if start is None else start
+    return _over_batches(model, running, "array<double>", start=start)
 
 
 def contributions(model: TreeModel) -> Column:
@@ -55,30 +62,33 @@ def contributions(model: TreeModel) -> Column:
 
 def score(matrix: DataFrame, model: TreeModel) -> DataFrame:
     """Add each row's ``margin`` (log-odds) and ``pred`` (purchase probability)."""
-    return matrix.withColumn("margin", margin(model)).withColumn("pred", probability("margin"))
+    if matrix.sparkSession.conf.get(COMPILE_TREES, "false").lower() == "true":
+        scored = with_compiled_margin(matrix, model)
+    else:
+        scored = matrix.withColumn("margin", margin(model))
+    return scored.withColumn("pred", probability("margin"))
 
 
 def _over_batches(
-    model: TreeModel, compute: Callable[[list[_Tree], _Batch, int], np.ndarray], kind: str
+    model: TreeModel,
+    compute: Callable[[list[_Tree], _Batch, int], np.ndarray],
+    kind: str,
+    **further: Column,
 ) -> Column:
     """``compute`` as a column. A 2-D result, with a column per input row, gives arrays."""
-    features = list(model.features)
-    by_number: dict[int, dict[int, Node]] = {number: {} for number in model.tree_numbers}
-    for node in model.used_nodes:
-        if node.feature is not None and node.feature not in features:
-            raise ValueError(f"Tree {node.tree_no} tests the unknown feature {node.feature!r}")
-        by_number[node.tree_no][node.node_no] = _searchable(node)
-    trees = list(by_number.values())
+    inputs = {name: F.expr(f"double(`{name}`)") for name in model.features} | further
+    names = list(inputs)
+    trees = [{n: _searchable(node) for n, node in tree.items()} for tree in model.trees()]
 
     def apply(*columns: pa.Array) -> pa.Array:
         values = (column.to_numpy(zero_copy_only=False) for column in columns)
         size = len(columns[0])
-        result = compute(trees, dict(zip(features, values)), size)
+        result = compute(trees, dict(zip(names, values)), size)
         if result.ndim == 1:
             return pa.array(result)
         return pa.ListArray.from_arrays(np.arange(size + 1) * len(result), result.T.ravel())
 
-    return F.arrow_udf(apply, kind)(*(F.expr(f"double(`{name}`)") for name in features))
+    return F.arrow_udf(apply, kind)(*inputs.values())
 
 
 def _searchable(node: Node) -> Node:

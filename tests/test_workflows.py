@@ -6,8 +6,8 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from cartcast.models.boosting import TreeParams
 from cartcast.models.ensemble import load_models
+from cartcast.models.params import TreeParams
 from cartcast.plans.backtest import backtest_saved_model
 from cartcast.plans.exports import predict_from_exports
 from cartcast.plans.saved_models import saved_model_submission
