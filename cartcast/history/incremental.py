@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.history.statistics import (
+    history_size_bound,
     merge_user_products,
     ordering_rhythm,
-    prior_product_ledger,
-    prior_user_products,
-    product_ledger,
+    prior_pairs,
+    prior_sales,
     product_sales,
     statistics_tables,
+    summarise_products,
     summarise_user_products,
     summarise_users,
     user_volumes,
@@ -23,98 +24,103 @@ from cartcast.history.statistics import (
 )
 from cartcast.operators.joins import key_filter
 from cartcast.operators.reshape import add_up
-from cartcast.sources.keyed_table import KeyedTable, fingerprint
+from cartcast.sources.keyed_table import KeyedTable, fingerprint, require_batch_name
 from cartcast.sources.tables import Source, Tables
-from cartcast.workspace import concurrently, job_folder, scratch_table
+from cartcast.workspace import concurrently, finish_publishing, job_folder, scratch_table, store
 
 
 def seed_statistics(stored: Mapping[str, KeyedTable], tables: Tables) -> None:
     """Fill those of the stored tables that do not exist yet, from the prior history."""
-    stored["product_stats"].seed(prior_product_ledger(tables))
-    stored["user_product_stats"].seed(prior_user_products(tables))
+    history = history_size_bound(tables)
+    stored["product_sales"].seed(prior_sales(tables), like=tables.products)
+    stored["user_product_stats"].seed(prior_pairs(tables), like=history)
     volumes = user_volumes(stored["user_product_stats"].read())
-    stored["user_stats"].seed(summarise_users(volumes, ordering_rhythm(tables.orders)))
+    users = summarise_users(volumes, ordering_rhythm(tables.orders))
+    stored["user_stats"].seed(users, like=history)
 
 
-def merge_lines(
-    stored: Mapping[str, KeyedTable],
-    batch: str,
-    lines: DataFrame,
-    orders: DataFrame,
-    products: DataFrame,
-) -> None:
-    """Upsert the rows of the stored statistics that a batch of new ``lines`` touches.
+def changed_rows(
+    stored: Mapping[str, KeyedTable], lines: DataFrame, orders: DataFrame
+) -> dict[str, DataFrame]:
+    """By table, the rows of the stored statistics that a batch of new ``lines`` touches, updated.
 
-    Each table's new rows follow from its own old rows and the batch, and each table remembers the
-    batches it took. A rerun thus updates exactly the tables that a stopped run did not reach.
+    Each table's new rows follow from its own old rows and the batch. Those of the users also have
+    their ``added_items`` and ``added_products``.
     """
-    if all(table.has(batch) for table in stored.values()):
-        return
     added = scratch_table(summarise_user_products(lines.join(orders, "order_id")))
     orders = orders.transform(key_filter(added, "user_id"))
-    old_products = stored["product_stats"].rows_matching(lines)
+    old_sales = stored["product_sales"].rows_matching(lines)
     old_pairs = with_last_order_header(stored["user_product_stats"].rows_matching(added), orders)
-    old_users = stored["user_stats"].rows_matching(added)
-    sales = add_up([old_products, product_sales(lines)], ["product_id"], ["orders", "reorders"])
-    volumes = (
-        old_users.select("user_id", "total_items", "all_products")
-        .unionByName(user_volumes(added))
-        .groupBy("user_id")
-        .agg(
-            F.sum("total_items").alias("total_items"),
-            F.flatten(F.collect_list("all_products")).alias("all_products"),
-        )
-        .withColumn("all_products", F.sort_array(F.array_distinct("all_products")))
+    had = stored["user_stats"].rows_matching(added)
+    had = had.selectExpr("user_id", "total_items AS items", "all_products AS products")
+    known = "coalesce(products, array())"
+    volumes = user_volumes(added).join(had, "user_id", "left")
+    volumes = volumes.selectExpr(
+        "user_id",
+        "total_items AS added_items",
+        f"bigint(size(array_except(all_products, {known}))) AS added_products",
+        "total_items + coalesce(items, 0) AS total_items",
+        f"sort_array(array_union(all_products, {known})) AS all_products",
     )
-    changes = {
-        "product_stats": product_ledger(products, sales).where("orders IS NOT NULL"),
-        "user_stats": summarise_users(volumes, ordering_rhythm(orders)),
+    return {
+        "product_sales": add_up(
+            [old_sales, product_sales(lines)], ["product_id"], ["orders", "reorders"]
+        ),
+        "user_stats": scratch_table(summarise_users(volumes, ordering_rhythm(orders))),
         "user_product_stats": merge_user_products(old_pairs, added),
     }
-    concurrently(lines.sparkSession, lambda name: stored[name].upsert(batch, changes[name]), stored)
-
 
-def merge_orders_and_catalogue(
-    stored: Mapping[str, KeyedTable], orders: DataFrame, products: DataFrame
-) -> None:
-    """Upsert the rows that changed without a new line: by further orders or in the catalogue."""
-    ledger, users = stored["product_stats"].read(), stored["user_stats"]
-    current = product_ledger(products, ledger.select("product_id", "orders", "reorders"))
-    relisted = scratch_table(current.select(ledger.columns).subtract(ledger))
-    if not relisted.isEmpty():
-        stored["product_stats"].upsert(uuid.uuid4().hex, relisted)
 
+def merge_orders(users: KeyedTable, orders: DataFrame) -> None:
+    """Upsert the users whose orders changed without a new line."""
     rhythm = ordering_rhythm(orders)
-    rhythm = scratch_table(rhythm.subtract(users.read().select(rhythm.columns)))
+    old, new = (F.struct(*rhythm.columns[1:]).alias(name) for name in ("old", "new"))
+    both = users.read().select("user_id", old).join(rhythm.select("user_id", new), "user_id")
+    rhythm = scratch_table(both.where("old != new").select("user_id", "new.*"))
     if not rhythm.isEmpty():
         volumes = users.rows_matching(rhythm).select("user_id", "total_items", "all_products")
         users.upsert(uuid.uuid4().hex, summarise_users(volumes, rhythm))
 
 
 def roll_history_forward(
-    spark: SparkSession, source: Source, output_dir: str | None = None, batch: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    batch: str | None = None,
+    defer_rewrite: bool = False,
 ) -> DataFrame:
     """Merge the newly labelled lines into the stored statistics and report each user's growth.
 
     ``output_dir`` may hold the tables of ``build_history`` or of an earlier run, and the prior
     lines are read only if it does not. The orders and the catalogue are the current, whole tables.
-    A batch is known by its content unless ``batch`` names it, and is never applied twice.
+    A batch is known by its content unless ``batch`` names it. Each table remembers the batches that
+    it took, so a rerun updates exactly those that a stopped run did not reach.
+
+    The merge reads and writes only the rows that the batch touches. The tables are then rewritten
+    bucket by bucket, so that plain Parquet readers see it too. With ``defer_rewrite`` that waits
+    for a later run, which suits frequent small batches; this library's jobs see them at once.
     """
-    tables = Tables(spark, source)
-    stored = statistics_tables(spark, job_folder(spark, "roll_history_forward", output_dir))
+    tables, folder = Tables(spark, source), job_folder(spark, "roll_history_forward", output_dir)
+    batch = require_batch_name(batch or fingerprint(tables.train_lines))
+    stored = statistics_tables(spark, folder)
+    for name in stored:
+        finish_publishing(spark, folder, name)
     if not all(table.exists() for table in stored.values()):
         seed_statistics(stored, tables)
-    batch = batch or fingerprint(tables.train_lines)
-    merge_lines(stored, batch, tables.train_lines, tables.orders, tables.products)
-    merge_orders_and_catalogue(stored, tables.orders, tables.products)
 
-    before, after = stored["user_stats"].read_around(batch)
-    had = before.selectExpr("user_id", "total_items AS items", "total_distinct_items AS products")
-    return after.join(had, "user_id", "left").selectExpr(
-        "user_id",
-        "total_items",
-        "total_distinct_items",
-        "total_items - coalesce(items, 0) AS added_items",
-        "total_distinct_items - coalesce(products, 0) AS added_products",
-        "average_basket",
-    )
+    growth = ["added_items", "added_products"]
+    if not all(table.has(batch) for table in stored.values()):
+        changes = changed_rows(stored, tables.train_lines, tables.orders)
+        if not stored["user_stats"].has(batch):
+            added = changes["user_stats"].select("user_id", *growth)
+            store(added, f"{folder}/user_growth", f"batch={batch}")
+        concurrently(spark, lambda name: stored[name].upsert(batch, changes[name]), stored)
+    merge_orders(stored["user_stats"], tables.orders)
+    if not defer_rewrite:
+        concurrently(spark, lambda table: table.publish(), stored.values())
+    products = summarise_products(tables.products, stored["product_sales"].read())
+    store(products, folder, "product_stats")
+
+    added = spark.read.parquet(f"{folder}/user_growth/batch={batch}")
+    users = stored["user_stats"].read().join(added, "user_id", "left").fillna(0, growth)
+    return users.select("user_id", "total_items", "total_distinct_items", *growth, "average_basket")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.operators.partitioning import spread
-from cartcast.sources.keyed_table import KeyedTable
+from cartcast.sources.keyed_table import KeyedTable, PublishedTable
 from cartcast.sources.schemas import GAP, ORDER_PRODUCT, USER_PRODUCT
 from cartcast.sources.tables import Source, Tables
 from cartcast.workspace import concurrently, scratch_table
@@ -23,11 +23,7 @@ USER_PRODUCT_COLUMNS = ["user_id", "product_id", "nb_orders", "last_order_id", "
 _LAST_ORDER = ["order_number", "order_id", "order_hour_of_day", "order_dow"]
 
 _STORED = {
-    "product_stats": (
-        ["product_id"],
-        "product_id bigint, aisle_id int, department_id int, orders bigint, reorders bigint, "
-        "reorder_rate double, catalogued boolean",
-    ),
+    "product_sales": (["product_id"], "product_id bigint, orders bigint, reorders bigint"),
     "user_stats": (
         ["user_id"],
         "user_id bigint, total_items bigint, all_products array<bigint>, "
@@ -63,21 +59,11 @@ def summarise_products(products: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
-def product_ledger(products: DataFrame, sales: DataFrame) -> DataFrame:
-    """The product statistics as they are stored: also those of products not ``catalogued``.
-
-    A product that enters the catalogue later thereby has its earlier sales.
-    """
-    listed = products.selectExpr("product_id", "aisle_id", "department_id", "true AS catalogued")
-    ledger = listed.join(sales, "product_id", "full").fillna({"catalogued": False})
-    return ledger.withColumn("reorder_rate", F.try_divide("reorders", "orders"))
-
-
-def prior_product_ledger(tables: Tables) -> DataFrame:
-    """:func:`product_ledger` of the prior lines, from the stored table if one is named."""
+def prior_sales(tables: Tables) -> DataFrame:
+    """:func:`product_sales` of the prior lines, from the stored table if one is named."""
     if tables.inputs.statistics:
-        return _stored_rows(tables.spark, tables.inputs.statistics, "product_stats")
-    return product_ledger(tables.products, product_sales(tables.prior_lines))
+        return read_statistics(tables.spark, tables.inputs.statistics, "product_sales")
+    return product_sales(tables.prior_lines)
 
 
 def prior_products(tables: Tables) -> DataFrame:
@@ -105,11 +91,22 @@ def summarise_user_products(lines: DataFrame) -> DataFrame:
     )
 
 
+def history_size_bound(tables: Tables) -> DataFrame:
+    """A table that is cheap to count and has a row or more for every user and product bought."""
+    return prior_pairs(tables) if tables.inputs.statistics else tables.prior_lines
+
+
+def prior_pairs(tables: Tables) -> DataFrame:
+    """The ``USER_PRODUCT_COLUMNS`` of the prior lines; if stored, still in their buckets."""
+    if tables.inputs.statistics:
+        return read_statistics(tables.spark, tables.inputs.statistics, "user_product_stats")
+    return prior_user_products(tables).select(USER_PRODUCT_COLUMNS)
+
+
 def prior_user_products(tables: Tables) -> DataFrame:
     """:func:`summarise_user_products` of the prior lines, from the stored table if one is named."""
     if tables.inputs.statistics:
-        stored = read_statistics(tables.spark, tables.inputs.statistics, "user_product_stats")
-        return with_last_order_header(stored, tables.orders)
+        return with_last_order_header(prior_pairs(tables), tables.orders)
     lines = spread(tables.prior_lines, *ORDER_PRODUCT)
     return summarise_user_products(lines.join(tables.orders, "order_id"))
 
@@ -154,9 +151,7 @@ def user_volumes(user_products: DataFrame) -> DataFrame:
 def summarise_users(volumes: DataFrame, rhythm: DataFrame) -> DataFrame:
     """Purchase volume, product set and ordering rhythm of every user in ``volumes``."""
     return volumes.join(rhythm, "user_id").select(
-        "user_id",
-        "total_items",
-        "all_products",
+        *volumes.columns,
         F.size("all_products").cast("bigint").alias("total_distinct_items"),
         "average_days_between_orders",
         "nb_orders",
@@ -164,25 +159,23 @@ def summarise_users(volumes: DataFrame, rhythm: DataFrame) -> DataFrame:
     )
 
 
-def statistics_tables(spark: SparkSession, folder: str) -> dict[str, KeyedTable]:
-    """The three statistics tables in ``folder``."""
+def statistics_tables(spark: SparkSession, folder: str) -> dict[str, PublishedTable]:
+    """The tables in ``folder`` that take upserts; ``product_stats`` follows from the sales."""
     return {
-        name: KeyedTable(spark, f"{folder}/{name}", keys, schema)
+        name: PublishedTable(spark, f"{folder}/{name}", keys, schema)
         for name, (keys, schema) in _STORED.items()
     }
 
 
 def read_statistics(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A statistics table that ``build_history`` or ``roll_history_forward`` left in ``folder``."""
-    rows = _stored_rows(spark, folder, name)
-    return rows.where("catalogued").drop("catalogued") if name == "product_stats" else rows
-
+    """A statistics table that ``build_history`` or ``roll_history_forward`` left in ``folder``.
 
-def _stored_rows(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    table = statistics_tables(spark, folder)[name]
+    Unlike a plain read, this knows the table's buckets and includes any deferred batches.
+    """
+    table = statistics_tables(spark, folder)["product_sales" if name == "product_stats" else name]
     if not table.exists():
         raise ValueError(f"{folder} holds no stored {name}; run build_history first")
-    return table.read()
+    return table.read() if name in _STORED else spark.read.parquet(f"{folder}/{name}")
 
 
 @dataclass(frozen=True)
@@ -218,14 +211,18 @@ class Statistics:
 class ServingStatistics:
     """Statistics as first written under a folder, in buckets, for a few orders at a time."""
 
-    def __init__(self, statistics: Statistics, folder: str):
-        keys = {"products": ["product_id"], "rhythm": ["user_id"], "user_products": USER_PRODUCT}
+    def __init__(self, tables: Tables, folder: str):
+        statistics = Statistics.of(tables)
+        layouts = {
+            "products": (["product_id"], tables.products),
+            "rhythm": (["user_id"], tables.orders),
+            "user_products": (USER_PRODUCT, history_size_bound(tables)),
+        }
 
         def seed(name: str) -> KeyedTable:
-            return KeyedTable.seeded(getattr(statistics, name), f"{folder}/{name}", keys[name])
+            return KeyedTable.seeded(getattr(statistics, name), f"{folder}/{name}", *layouts[name])
 
-        spark = statistics.products.sparkSession
-        products, self._rhythm, self._user_products = concurrently(spark, seed, keys)
+        products, self._rhythm, self._user_products = concurrently(tables.spark, seed, layouts)
         self._products = products.read()
         self._catalogue_size = self._products.count()
 
@@ -244,14 +241,13 @@ def product_stats(spark: SparkSession, source: Source) -> DataFrame:
 def user_stats(spark: SparkSession, source: Source) -> DataFrame:
     """How much each user with a history buys, which products, and how often they order."""
     tables = Tables(spark, source)
-    volumes = user_volumes(prior_user_products(tables))
+    volumes = user_volumes(prior_pairs(tables))
     return summarise_users(volumes, ordering_rhythm(tables.orders))
 
 
 def user_product_stats(spark: SparkSession, source: Source) -> DataFrame:
     """How often each user bought each product, in which order last, and how early in the cart."""
-    tables = Tables(spark, source)
-    return prior_user_products(tables).select(USER_PRODUCT_COLUMNS)
+    return prior_pairs(Tables(spark, source))
 
 
 def enriched_prior_lines(spark: SparkSession, source: Source) -> DataFrame:

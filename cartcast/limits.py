@@ -31,6 +31,13 @@ GROUP_ROWS = Limit("spark.cartcast.groupRows", 20_000)
 # Rows of one key that a single task multiplies with the other side of a many-to-many step.
 FAN_OUT_ROWS = Limit("spark.cartcast.fanOutRows", 64)
 
+# Rows of a stored table in one bucket, and in one row group, the least that a lookup reads.
+BUCKET_ROWS = Limit("spark.cartcast.bucketRows", 10_000_000)
+ROW_GROUP_ROWS = Limit("spark.cartcast.rowGroupRows", 4096)
+
+# Keys of a batch that are pushed into the scan of a stored table; more are only joined with it.
+PUSHED_KEYS = Limit("spark.cartcast.pushedKeys", 100_000)
+
 # Only this many of the largest keys are treated as hot. Any further one takes the plain path,
 # which is as exact, and holds less than a four-thousandth of the rows.
 MAX_HOT_KEYS = 4096

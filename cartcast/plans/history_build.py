@@ -2,67 +2,94 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.history.statistics import (
     ordering_rhythm,
-    product_ledger,
     product_sales,
-    read_statistics,
     statistics_tables,
+    summarise_products,
     summarise_user_products,
     summarise_users,
     user_volumes,
     with_order_header,
 )
 from cartcast.operators.partitioning import spread
-from cartcast.operators.reshape import union_all
+from cartcast.operators.reshape import report
+from cartcast.sources.bucketed import buckets_for
 from cartcast.sources.schemas import ORDER_PRODUCT
 from cartcast.sources.tables import Source, Tables
 from cartcast.workspace import concurrently, job_folder, store
 
 _INPUTS = ("basket_orders", "products", "prior_lines", "train_lines")
+_SUMMARY_SCHEMA = "table_name string, row_count bigint, column_count int, column_names string"
 
 
-def summarise_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The row count, column count and sorted column names of each named table."""
-    return union_all(
-        rows.select(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.lit(len(rows.columns)).alias("column_count"),
-            F.lit(", ".join(sorted(rows.columns))).alias("column_names"),
-        )
-        for name, rows in tables.items()
-    )
+class TableSummary:
+    """The row count and the columns of each table that a job reads or writes."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._tables: dict[str, tuple[int | Observation, list[str]]] = {}
+
+    def count(self, name: str, rows: DataFrame) -> int:
+        """Enter a table by counting its rows now."""
+        size = rows.count()
+        self._tables[name] = size, rows.columns
+        return size
+
+    def watch(self, name: str, rows: DataFrame) -> DataFrame:
+        """Enter a table that is about to be written; the returned rows are counted on their way."""
+        observation = Observation()
+        self._tables[name] = observation, rows.columns
+        return rows.observe(observation, F.count("*").alias("rows"))
+
+    def report(self) -> DataFrame:
+        """A row per table, once all that are watched have been written."""
+        rows = []
+        for name, (size, columns) in sorted(self._tables.items()):
+            size = size.get["rows"] if isinstance(size, Observation) else size
+            rows.append((name, size, len(columns), ", ".join(sorted(columns))))
+        return report(self._spark, rows, _SUMMARY_SCHEMA)
 
 
 def build_history(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Store the product, user and user-product statistics and the enriched lines.
 
-    Each is stored under its name in ``output_dir`` and replaced by a rerun. The statistics are the
-    keyed tables that ``roll_history_forward`` updates, and always come from the prior lines. The
-    result gives the size of these four tables and of the four inputs.
+    Each is a plain Parquet table under its name in ``output_dir``, always comes from the prior
+    lines, and is replaced by a rerun. The two user tables share their buckets by ``user_id``; the
+    lines have none, as one user may hold a third of them. ``product_sales`` also keeps the counts
+    of products that are not in the catalogue yet. The result gives the size of the four inputs,
+    and of the four tables as they were written.
     """
-    tables = Tables(spark, source)
-    inputs = {name: tables.read(name) for name in _INPUTS}
+    tables, summary = Tables(spark, source), TableSummary(spark)
+    sizes = concurrently(spark, lambda name: summary.count(name, tables.read(name)), _INPUTS)
+    sizes = dict(zip(_INPUTS, sizes))
     folder = job_folder(spark, "build_history", output_dir)
-    stored = statistics_tables(spark, folder)
+    keyed = statistics_tables(spark, folder)
+
+    def store_plain(name: str, rows: DataFrame) -> DataFrame:
+        return store(summary.watch(name, rows), folder, name)
+
+    def store_by_user(name: str, rows: DataFrame) -> None:
+        buckets = buckets_for(rows, sizes["prior_lines"])
+        keyed[name].replace(rows, buckets, partial(summary.watch, name))
+
     lines = with_order_header(spread(tables.prior_lines, *ORDER_PRODUCT), tables.orders)
-    lines = store(lines, folder, "enriched_prior_lines")
+    lines = store_plain("enriched_prior_lines", lines)
 
     def build_products() -> None:
-        stored["product_stats"].replace(product_ledger(tables.products, product_sales(lines)))
+        sales = keyed["product_sales"]
+        sales.replace(product_sales(lines), buckets_for(lines, sizes["products"]))
+        store_plain("product_stats", summarise_products(tables.products, sales.read()))
 
     def build_users() -> None:
-        pairs = stored["user_product_stats"]
-        pairs.replace(summarise_user_products(lines.where("user_id IS NOT NULL")))
-        users = summarise_users(user_volumes(pairs.read()), ordering_rhythm(tables.orders))
-        stored["user_stats"].replace(users)
+        store_by_user("user_product_stats", summarise_user_products(lines.dropna(subset="user_id")))
+        volumes = user_volumes(keyed["user_product_stats"].read())
+        store_by_user("user_stats", summarise_users(volumes, ordering_rhythm(tables.orders)))
 
     concurrently(spark, lambda build: build(), [build_products, build_users])
-    built = {name: read_statistics(spark, folder, name) for name in stored}
-    return summarise_tables(inputs | built | {"enriched_prior_lines": lines})
+    return summary.report()

@@ -4,32 +4,33 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from cartcast.operators.joins import lookup_table
-from cartcast.operators.partitioning import shuffle_partitions
+from cartcast.operators.joins import key_filter
 from cartcast.operators.ranking import top_k
 from cartcast.operators.reshape import report
-from cartcast.workspace import complete_folders, matching_paths, scratch_table, write_new
+from cartcast.sources import bucketed
+from cartcast.sources.bucketed import Step, unchanged
+from cartcast.workspace import complete_folders, matching_paths, publish, stored_bytes, write_new
 
-_SNAPSHOT = "snapshot"
+# What a folder holds: all rows, all that changed since the snapshot, or those of one batch.
+_SNAPSHOT, _MERGED, _CHANGES = "snapshot", "merged", "changes"
 _BATCH_NAME = r"[A-Za-z0-9_.-]+"
-_VERSION_NAME = re.compile(rf"(\d+)-(?:{_SNAPSHOT}-(\d+)|changes-({_BATCH_NAME}))-[0-9a-f]{{8}}")
+_VERSION_NAME = re.compile(rf"\d+-({_SNAPSHOT}|{_MERGED}|{_CHANGES})-({_BATCH_NAME})?-[0-9a-f]+")
+# Changes go into a new snapshot once they amount to this share of the old one.
+_REWRITE_SHARE = 0.1
 
 
 class _Version(NamedTuple):
-    """A snapshot, which records the number of ``buckets``, or the changes of a ``batch``."""
-
-    number: int
-    buckets: int
+    kind: str
     batch: str | None
-    folder: str
+    path: str
 
 
 def fingerprint(rows: DataFrame) -> str:
@@ -39,17 +40,23 @@ def fingerprint(rows: DataFrame) -> str:
     return f"{size}x{int(total or 0) % 2**64:016x}"
 
 
+def require_batch_name(batch: str | int) -> str:
+    """``batch`` as text, which must be fit for the name of a folder."""
+    if not re.fullmatch(_BATCH_NAME, str(batch)):
+        raise ValueError(f"A batch name takes letters, digits, '_', '.' and '-', not {batch!r}")
+    return str(batch)
+
+
 class KeyedTable:
     """A table with one row per key, kept as a snapshot and the rows that later batches changed.
 
     Each batch writes one new Parquet folder, which counts once Spark has marked it complete. So a
     stopped write leaves the table as it was, and a batch that is already in is skipped.
 
-    Rows lie sorted in buckets by the hash of the first key, as many as the session that wrote the
-    snapshot had shuffle partitions. A batch reads and writes only the buckets of its own keys, and
-    rewrites one whole once that has ``max_changes`` folders of changes. Older folders are left to
-    the storage's retention rules. One writer at a time is assumed, and an instance sees the table
-    as it first found it, plus its own writes.
+    The snapshot is bucketed by the first key. A batch that finds ``max_changes`` folders of changes
+    merges them into its own, and the snapshot too once they are a tenth of its size. Older folders
+    are left to the storage's retention rules. One writer at a time is assumed, and an instance sees
+    the table as it first found it, plus its own writes.
     """
 
     def __init__(
@@ -63,13 +70,15 @@ class KeyedTable:
         self.spark, self.path, self.keys = spark, path, list(keys)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._max_changes = max_changes
-        self._parts_by_folder: dict[str, list[str]] = {}
+        self._opened: dict[str, DataFrame] = {}
 
     @classmethod
-    def seeded(cls, rows: DataFrame, path: str, keys: Sequence[str]) -> KeyedTable:
+    def seeded(
+        cls, rows: DataFrame, path: str, keys: Sequence[str], like: DataFrame | None = None
+    ) -> KeyedTable:
         """The table at ``path``, made from ``rows`` by the first run to get this far."""
         table = cls(rows.sparkSession, path, keys, rows.schema.toNullable())
-        table.seed(rows)
+        table.seed(rows, like)
         return table
 
     def exists(self) -> bool:
@@ -77,134 +86,165 @@ class KeyedTable:
         return bool(self._versions)
 
     def has(self, batch: str | int) -> bool:
-        """Whether ``batch`` has been applied since the snapshot."""
+        """Whether ``batch`` has been applied."""
         return any(version.batch == str(batch) for version in self._versions)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content, and forget which batches were applied."""
-        buckets = shuffle_partitions(rows)
-        self._versions[:] = [self._write(rows, F.lit(True), buckets, None)]
+    def seed(self, rows: DataFrame, like: DataFrame | None = None) -> None:
+        """Make ``rows`` the first content, unless the table exists.
 
-    def seed(self, rows: DataFrame) -> None:
-        """Make ``rows`` the first content, unless the table exists."""
+        The buckets are sized by their count, or by that of ``like``, a table cheaper to count.
+        """
         if not self.exists():
-            self.replace(rows)
+            size = (rows if like is None else like).count()
+            self._start(rows.to(self._schema), bucketed.buckets_for(rows, size))
 
     def upsert(self, batch: str | int, rows: DataFrame) -> None:
         """Insert or replace ``rows``, one per key, unless ``batch`` has been applied."""
-        if not re.fullmatch(_BATCH_NAME, str(batch)):
-            raise ValueError(f"A batch name takes letters, digits, '_', '.' and '-', not {batch!r}")
-        if self.has(batch):
+        if self.has(require_batch_name(batch)):
             return
-        self.seed(self._scan([]))
-        live = self._live_parts(self._versions)
-        due = [n for n, parts in live.items() if len(_changes(parts)) >= self._max_changes]
-        if due:
-            rows = scratch_table(rows.to(self._schema))
-            due = [n for (n,) in rows.select(self._bucket()).distinct().collect() if n in due]
-            rows = self._overlay(self._content(self._versions, due), rows)
-        whole = self._bucket().isin(due)
-        self._versions.append(self._write(rows, whole, self._versions[0].buckets, str(batch)))
+        kind, rows, buckets = _CHANGES, rows.to(self._schema), None
+        if len(self._change_paths()) >= self._max_changes:
+            settled, changed = self._snapshot().count(), self._changes().count()
+            kind, older = _MERGED, self._latest(self._changes())
+            if changed > _REWRITE_SHARE * settled:
+                kind, older = _SNAPSHOT, self.read()
+                buckets = bucketed.buckets_for(rows, settled + changed)
+            rows = rows.unionByName(older.join(rows, self.keys, "left_anti"))
+        self._write(kind, str(batch), rows, buckets)
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._content(self._versions)
-
-    def read_around(self, batch: str | int) -> tuple[DataFrame, DataFrame]:
-        """The rows just before and just after an applied batch."""
-        place = [version.batch for version in self._versions].index(str(batch))
-        return self._content(self._versions[:place]), self._content(self._versions[: place + 1])
+        """The current rows. The changes are dealt to the snapshot's buckets, which do not move."""
+        snapshot, first = self._snapshot(), self.keys[0]
+        buckets = bucketed.buckets_of(snapshot, first)
+        deal = (lambda rows: rows.repartition(buckets, first)) if buckets else unchanged
+        return self._with_changes(snapshot, deal)
 
     def rows_matching(self, batch: DataFrame, *on: str) -> DataFrame:
         """The current rows whose key, or the leading part ``on`` of it, occurs in ``batch``.
 
-        Only the batch's buckets are opened, and its range of ids is pushed into their scan. The
-        keys of a small batch are broadcast, so that the stored rows are not shuffled.
+        The batch's ids are pushed into the scans, which skip every bucket and row group without
+        one. The keys of a small batch are broadcast, so that the stored rows are not shuffled.
         """
+        first, path = self._schema[self.keys[0]], self._snapshot_path()
         if not self.exists():
-            return self._scan([])
-        on, first = list(on or self.keys), self.keys[0]
-        spans = batch.dropna(subset=first).groupBy(self._bucket())
-        spans = spans.agg(F.count("*"), F.min(first), F.max(first)).collect()
-        if not spans:
-            return self._scan([])
-        buckets, sizes, lows, highs = zip(*spans)
-        wanted = lookup_table(batch.select(on).distinct(), sum(sizes))
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            if isinstance(self._schema[first].dataType, IntegralType):
-                rows = rows.where(F.col(first).between(min(lows), max(highs)))
-            return rows.join(wanted, on, "left_semi").select(rows.columns)
-
-        return self._content(self._versions, buckets, narrow)
-
-    def _bucket(self, buckets: int | None = None) -> Column:
-        first = F.col(self.keys[0]).cast(self._schema[self.keys[0]].dataType)
-        return F.pmod(F.xxhash64(first), F.lit(buckets or self._versions[0].buckets))
-
-    def _write(self, rows: DataFrame, whole: Column, buckets: int, batch: str | None) -> _Version:
-        """The next folder. ``whole`` marks the buckets that it holds completely."""
-        number = self._versions[-1].number + 1 if self._versions else 0
-        kind = f"{_SNAPSHOT}-{buckets}" if batch is None else f"changes-{batch}"
-        folder = f"{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
-        rows = rows.to(self._schema).withColumns({"bucket": self._bucket(buckets), "whole": whole})
-        rows = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", "whole", *self.keys)
-        write_new(rows, f"{self.path}/{folder}", "bucket", "whole")
-        return _Version(number, buckets, batch, folder)
-
-    def _content(
-        self,
-        versions: list[_Version],
-        buckets: Collection[int] | None = None,
-        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
-        """The rows of some buckets after ``versions``; ``narrow`` may cut each scan down first."""
-        live = self._live_parts(versions)
-        parts = [part for n in (live if buckets is None else buckets) for part in live.get(n, [])]
-        changes = _changes(parts)
-        rows = narrow(self._scan(sorted(set(parts) - set(changes))))
-        if not changes:
-            return rows
-        newer = narrow(self._scan(changes).withColumn("file", F.col("_metadata.file_path")))
-        if any(len(_changes(parts)) > 1 for parts in live.values()):
-            newer = top_k(newer, self.keys, [F.desc("file")], 1)
-        return self._overlay(rows, newer.select(rows.columns))
-
-    def _scan(self, parts: list[str]) -> DataFrame:
-        if not parts:
+            return self._snapshot()
+        match = key_filter(batch, *(on or self.keys))
+        if not isinstance(first.dataType, IntegralType):
+            return self._with_changes(match(self._snapshot()), match)
+        size = sum(stored_bytes(self.spark, part) for part in [path, *self._change_paths()] if part)
+        buckets = bucketed.buckets_of(self._snapshot(), first.name)
+        ids = batch.select(F.col(first.name).cast(first.dataType))
+        lookup, settled = bucketed.KeyLookup(ids, first.name, buckets, size), self._snapshot()
+        if path:
+            settled = lookup.narrow(self._scan(path), in_buckets=True)
+        return self._with_changes(match(settled), lambda rows: match(lookup.narrow(rows)))
+
+    def _with_changes(self, settled: DataFrame, prepare: Step) -> DataFrame:
+        if not self._change_paths():
+            return settled
+        return self._latest(settled.withColumn("file", F.lit("")).union(prepare(self._changes())))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return top_k(rows, self.keys, [F.desc("file")], 1).select(self._schema.names)
+
+    def _snapshot(self) -> DataFrame:
+        path = self._snapshot_path()
+        if not path:
             return report(self.spark, [], self._schema.toDDL())
-        return self.spark.read.schema(self._schema).parquet(*parts)
+        if path not in self._opened:
+            self._opened = {path: bucketed.read_bucketed(self.spark, path)}
+        return self._opened[path]
+
+    def _changes(self) -> DataFrame:
+        """The rows changed since the snapshot, each with its ``file``; later files sort higher."""
+        return self._scan(*self._change_paths()).withColumn("file", F.col("_metadata.file_path"))
+
+    def _scan(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(*paths)
+
+    def _snapshot_path(self) -> str | None:
+        return next((v.path for v in reversed(self._versions) if v.kind == _SNAPSHOT), None)
+
+    def _change_paths(self) -> list[str]:
+        paths = []
+        for version in reversed(self._versions):
+            if version.kind != _SNAPSHOT:
+                paths.append(version.path)
+            if version.kind != _CHANGES:
+                break
+        return paths
 
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return newer.unionByName(older.join(newer, self.keys, "left_anti"))
+    def _start(self, rows: DataFrame, buckets: int) -> None:
+        self._write(_SNAPSHOT, None, rows, buckets)
 
-    def _live_parts(self, versions: list[_Version]) -> dict[int, list[str]]:
-        """By bucket, its folders from the newest back to the last that holds it whole."""
-        live: dict[int, list[str]] = {}
-        complete: set[int] = set()
-        for version in reversed(versions):
-            if len(complete) == versions[0].buckets:
-                break
-            if version.folder not in self._parts_by_folder:
-                pattern = f"{self.path}/{version.folder}/bucket=*/whole=*"
-                self._parts_by_folder[version.folder] = matching_paths(self.spark, pattern)
-            for part in self._parts_by_folder[version.folder]:
-                bucket = int(part.split("/")[-2].removeprefix("bucket="))
-                if bucket not in complete:
-                    live.setdefault(bucket, []).append(part)
-                if not _changes([part]):
-                    complete.add(bucket)
-        return live
+    def _write(self, kind: str, batch: str | None, rows: DataFrame, buckets: int | None) -> None:
+        name = f"{len(self._versions):08d}-{kind}-{batch or ''}-{uuid.uuid4().hex[:8]}"
+        version = _Version(kind, batch, f"{self._home}/{name}")
+        if buckets:
+            bucketed.write_bucketed(rows, version.path, self.keys, buckets)
+        else:
+            bucketed.write_sorted(rows, version.path, self.keys)
+        self._versions.append(version)
+
+    @property
+    def _home(self) -> str:
+        return self.path
 
     @cached_property
     def _versions(self) -> list[_Version]:
-        """The last completely written snapshot, and the batches after it."""
-        folders = complete_folders(self.spark, self.path)
+        return self._find_versions(complete_folders(self.spark, self._home))
+
+    def _find_versions(self, folders: list[str]) -> list[_Version]:
         matches = filter(None, map(_VERSION_NAME.fullmatch, folders))
-        versions = [_Version(int(m[1]), int(m[2] or 0), m[3], m[0]) for m in matches]
-        start = max((i for i, version in enumerate(versions) if version.batch is None), default=0)
-        return versions[start:]
+        return [_Version(match[1], match[2], f"{self._home}/{match[0]}") for match in matches]
+
 
+class PublishedTable(KeyedTable):
+    """A keyed table whose path is also a plain Parquet table, as of its last :meth:`publish`."""
 
-def _changes(parts: list[str]) -> list[str]:
-    return [part for part in parts if part.endswith("whole=false")]
+    def replace(self, rows: DataFrame, buckets: int, watch: Step = unchanged) -> None:
+        """Make ``rows`` the whole content, and forget which batches were applied."""
+        self._swap_in(rows.to(self._schema), buckets, [], watch)
+
+    def publish(self) -> None:
+        """Rewrite the plain table with the batches that it does not show yet, if there are any."""
+        if self._versions[-1].path == self.path:
+            return
+        snapshot = self._snapshot()
+        size = snapshot.count() + (self._changes().count() if self._change_paths() else 0)
+        has = bucketed.buckets_of(snapshot, self.keys[0])
+        needs = bucketed.buckets_for(snapshot, size)
+        # Keeping the buckets spares the stored rows a shuffle.
+        buckets = has if has and needs <= 2 * has else needs
+        batches = [version.batch for version in self._versions if version.batch]
+        self._swap_in(self.read(), buckets, batches)
+
+    def _start(self, rows: DataFrame, buckets: int) -> None:
+        self.replace(rows, buckets)
+
+    def _swap_in(
+        self, rows: DataFrame, buckets: int, batches: list[str], watch: Step = unchanged
+    ) -> None:
+        def write(target: str) -> None:
+            bucketed.write_bucketed(rows, target, self.keys, buckets, watch)
+            if batches:
+                names = report(self.spark, list(zip(batches)), "batch string")
+                write_new(names, f"{target}/_versions/applied")
+
+        publish(self.spark, *self.path.rsplit("/", 1), write)
+        self._versions, self._opened = self._plain_versions(batches), {}
+
+    @property
+    def _home(self) -> str:
+        return f"{self.path}/_versions"
+
+    def _find_versions(self, folders: list[str]) -> list[_Version]:
+        if not matching_paths(self.spark, f"{self.path}/_SUCCESS"):
+            return []
+        applied = []
+        if "applied" in folders:
+            applied = self.spark.read.parquet(f"{self._home}/applied").toArrow()[0].to_pylist()
+        return self._plain_versions(applied) + super()._find_versions(folders)
+
+    def _plain_versions(self, batches: list[str]) -> list[_Version]:
+        return [_Version(_SNAPSHOT, batch, self.path) for batch in [None, *batches]]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartcast.evaluation.scores import DEFAULT_THRESHOLD
 from cartcast.features.matrix import feature_matrix
 from cartcast.functions.baskets import basket_text, products_where
-from cartcast.history.statistics import ServingStatistics, Statistics
+from cartcast.history.statistics import ServingStatistics
 from cartcast.models.ensemble import CURRENT_MODEL, load_model
 from cartcast.models.scoring import score
 from cartcast.operators.ranking import top_k
@@ -135,7 +135,7 @@ def stream_order_scoring(
     tables = Tables(spark, source)
     folder = job_folder(spark, "stream_order_scoring", output_dir)
     model = load_model(spark, tables.model_folder, model_name)
-    history = ServingStatistics(Statistics.of(tables), f"{folder}/history")
+    history = ServingStatistics(tables, f"{folder}/history")
 
     def answer(orders: DataFrame, batch_id: int) -> None:
         matrix = feature_matrix(history.of_users_in(orders), orders, features=model.features)

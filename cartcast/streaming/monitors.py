@@ -98,9 +98,10 @@ def stream_prediction_hits(
     folder = job_folder(spark, "stream_prediction_hits", output_dir)
     stored = KeyedTable(spark, f"{folder}/daily_hits", ["order_day"], _DAILY_SCHEMA)
     standing = standing_baskets(tables.score_log, tables.orders, threshold)
-    standing = KeyedTable.seeded(standing, f"{folder}/standing_baskets", USER_PRODUCT)
+    path = f"{folder}/standing_baskets"
+    standing = KeyedTable.seeded(standing, path, USER_PRODUCT, like=tables.score_log)
     sizes = standing.read().groupBy("user_id").count()
-    sizes = KeyedTable.seeded(sizes, f"{folder}/standing_sizes", ["user_id"])
+    sizes = KeyedTable.seeded(sizes, f"{folder}/standing_sizes", ["user_id"], like=standing.read())
 
     def update(facts: DataFrame, batch_id: int) -> None:
         visits = (

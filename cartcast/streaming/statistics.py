@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.history.statistics import (
+    history_size_bound,
     merge_user_products,
     prior_user_products,
     product_sales,
@@ -33,7 +34,7 @@ def user_product_table(tables: Tables, folder: str) -> KeyedTable:
     """The stored user-product history, which starts from the prior lines."""
     path = f"{folder}/user_product_stats"
     stored = KeyedTable(tables.spark, path, USER_PRODUCT, _USER_PRODUCT_SCHEMA)
-    stored.seed(prior_user_products(tables))
+    stored.seed(prior_user_products(tables), like=history_size_bound(tables))
     return stored
 
 
@@ -71,7 +72,8 @@ def stream_product_stats(
     tables = Tables(spark, source)
     folder = job_folder(spark, "stream_product_stats", output_dir)
     stored = KeyedTable(spark, f"{folder}/product_stats", ["product_id"], _PRODUCT_SCHEMA)
-    stored.seed(product_stats(spark, source).withColumn("feed_lines", F.expr("0L")))
+    before_feed = product_stats(spark, source).withColumn("feed_lines", F.expr("0L"))
+    stored.seed(before_feed, like=tables.products)
 
     def update(events: DataFrame, batch_id: int) -> None:
         sales = product_sales(events).withColumn("feed_lines", F.col("orders"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _CONCURRENT_STEPS = 8
-_MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -72,6 +72,7 @@ def publish(spark: SparkSession, folder: str, name: str, write: Callable[[str],
     so a failed run leaves it whole, and is then kept under ``_replaced``. Spark's readers skip
     folders that start with an underscore.
     """
+    finish_publishing(spark, folder, name)
     path = f"{folder}/{name}"
     files, target = _locate(spark, path)
     if not files.exists(target):
@@ -85,9 +86,30 @@ def publish(spark: SparkSession, folder: str, name: str, write: Callable[[str],
     return path
 
 
+def finish_publishing(spark: SparkSession, folder: str, name: str) -> None:
+    """Put the output ``name`` in place if a :func:`publish` was stopped between its two moves."""
+    files, target = _locate(spark, f"{folder}/{name}")
+    if not files.exists(target):
+        aside = matching_paths(spark, f"{folder}/_replaced/{name}-{'?' * 32}{{,-next}}")
+        for waiting in {f"{path}-next" for path in aside}.intersection(aside):
+            _move(spark, waiting, f"{folder}/{name}")
+
+
 def write_new(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write a Parquet folder that must not exist yet, marking it once it is complete."""
-    rows.write.options(**_MARK_COMPLETE).partitionBy(*partition_by).parquet(path)
+    rows.write.options(**MARK_COMPLETE).partitionBy(*partition_by).parquet(path)
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, and absolute."""
+    files, located = _locate(spark, path)
+    return files.makeQualified(located).toString()
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under ``path``."""
+    files, located = _locate(spark, path)
+    return files.getContentSummary(located).getLength()
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

@@ -134,6 +134,15 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a plan that was made without adaptive execution, and count what its file scans read."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(place) for place in range(leaves.size()))
+    files = (scan for scan in scans if scan.getClass().getSimpleName() == "FileSourceScanExec")
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in files)
+
+
 def auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     """The ROC AUC from mid-ranks."""
     positive = np.asarray(labels) == 1

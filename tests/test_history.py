@@ -2,6 +2,7 @@
 
 import pytest
 
+from cartcast import workspace
 from cartcast.features import matrix
 from cartcast.history.incremental import roll_history_forward
 from cartcast.history.quality import validate_history
@@ -10,19 +11,22 @@ from cartcast.history.statistics import (
     read_statistics,
     user_product_stats,
     user_stats,
+    user_volumes,
 )
 from cartcast.plans.history_build import build_history
 from cartcast.sources.keyed_table import KeyedTable
 from cartcast.sources.tables import Inputs
 from cartcast.streaming.statistics import stream_product_stats
 from tests.shops import TINY_SHOP, lopsided_shop
-from tests.support import assert_rows, assert_same_table, defined_result, write_tables
+from tests.support import assert_rows, assert_same_table, defined_result, plan_of, write_tables
 
 
 def assert_statistics(spark, stored, inputs):
-    """The tables in the folder ``stored`` are those that the folder ``inputs`` defines."""
+    """The tables in the folder ``stored`` are those that ``inputs`` defines, to any reader."""
     for name in ("product_stats", "user_stats", "user_product_stats"):
-        assert_same_table(read_statistics(spark, stored, name), defined_result(inputs, name))
+        defined = defined_result(inputs, name)
+        assert_same_table(read_statistics(spark, stored, name), defined)
+        assert_same_table(spark.read.parquet(f"{stored}/{name}"), defined)
 
 
 def test_product_statistics_by_hand(spark, tiny):
@@ -59,7 +63,9 @@ def test_counts_do_not_wrap_for_a_large_account(spark, tmp_path):
 def test_a_rebuild_replaces_the_tables_and_features_can_use_them(spark, tiny, lopsided, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     build_history(spark, tiny, str(tmp_path))
-    build_history(spark, lopsided, str(tmp_path))
+    summary = build_history(spark, lopsided, str(tmp_path))
+    assert_same_table(summary, defined_result(lopsided, "build_history"))
+    assert not summary.inputFiles()
     assert_statistics(spark, str(tmp_path), lopsided)
     enriched = spark.read.parquet(f"{tmp_path}/enriched_prior_lines")
     assert_same_table(enriched, defined_result(lopsided, "enriched_prior_lines"))
@@ -109,7 +115,9 @@ def test_building_then_rolling_twice_equals_a_rebuild(spark, tmp_path):
     build_history(spark, write_tables(tmp_path / "start", **first), output)
     for number, shop in enumerate([first, second]):
         batch = write_tables(tmp_path / f"batch{number}", **shop | {"prior_lines": []})
-        roll_history_forward(spark, batch, output)
+        whole = write_tables(tmp_path / f"whole{number}", **shop | {"prior_lines": lines})
+        growth = roll_history_forward(spark, batch, output)
+        assert_same_table(growth, defined_result(whole, "roll_history_forward"))
         lines = lines + shop["train_lines"]
         rebuilt = write_tables(tmp_path / f"all{number}", **shop | {"prior_lines": lines})
         assert_statistics(spark, output, rebuilt)
@@ -118,6 +126,40 @@ def test_building_then_rolling_twice_equals_a_rebuild(spark, tmp_path):
         assert_same_table(from_stored, defined_result(rebuilt, job.__name__))
 
 
+def test_a_deferred_batch_shows_at_once_and_survives_a_stopped_rewrite(
+    spark, larger_sample, tmp_path, monkeypatch
+):
+    output, move = str(tmp_path), workspace._move
+
+    def volumes():
+        return user_volumes(read_statistics(spark, output, "user_product_stats"))
+
+    def total(rows):
+        return rows.agg({"total_items": "sum"}).first()[0]
+
+    def stop_before_the_second_move(session, source, target):
+        if target.endswith("/user_stats"):
+            raise InterruptedError
+        move(session, source, target)
+
+    build_history(spark, larger_sample, output)
+    assert "Exchange" not in plan_of(volumes())
+    before, expected = total(volumes()), defined_result(larger_sample, "roll_history_forward")
+    growth = roll_history_forward(spark, larger_sample, output, defer_rewrite=True)
+    assert_same_table(growth, expected)
+    after = total(growth)
+    assert plan_of(volumes()).count("Exchange") == 1 and total(volumes()) == after
+    assert total(spark.read.parquet(f"{output}/user_stats")) == before < after
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(workspace, "_move", stop_before_the_second_move)
+        roll_history_forward(spark, larger_sample, output)
+    assert not (tmp_path / "user_stats").exists()
+    assert_same_table(roll_history_forward(spark, larger_sample, output), expected)
+    assert total(spark.read.parquet(f"{output}/user_stats")) == total(volumes()) == after
+    assert "Exchange" not in plan_of(volumes()) and not spark.catalog.listTables()
+
+
 def test_the_quarantine_lists_every_rule_that_a_row_breaks(spark, tmp_path):
     shop = TINY_SHOP | {
         "basket_orders": [*TINY_SHOP["basket_orders"], (50, 5, None, 2, 7, 3, None)],

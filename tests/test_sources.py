@@ -1,7 +1,6 @@
-"""Reading inputs, keyed storage, the shared folder and the command line."""
+"""Reading inputs, the shared folder and the command line."""
 
 import csv
-import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,15 +8,14 @@ import pytest
 
 from cartcast.cli import build_parser, find_jobs, main
 from cartcast.features.matrix import train_features
-from cartcast.models.boosting import TreeParams
+from cartcast.models.params import TreeParams
 from cartcast.plans.history_build import build_history
 from cartcast.plans.saved_models import evaluate_saved_model
-from cartcast.sources.keyed_table import KeyedTable, fingerprint
 from cartcast.sources.schemas import SCHEMAS
 from cartcast.sources.tables import Inputs, Tables
 from cartcast.workspace import SHARED_FOLDER_SETTING, shared_folder
 from tests.shops import TINY_SHOP
-from tests.support import assert_rows, assert_same_table, plan_of, session_settings
+from tests.support import assert_rows, assert_same_table, session_settings
 
 HISTORY = ["basket_orders", "products", "prior_lines", "train_lines"]
 
@@ -68,59 +66,6 @@ def test_an_unfit_value_fails_even_without_ansi_mode(spark, csv_files):
             Tables(spark, Inputs(csv=csv_files)).prior_lines.collect()
 
 
-def test_a_keyed_table_applies_each_batch_once_across_compactions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "t"), ["k"], "k bigint, v int", max_changes=2)
-    assert_rows(table.read(), [])
-    with session_settings(spark, {"spark.sql.shuffle.partitions": 1}):
-        table.seed(table.read())
-    expected = {}
-    for batch in range(6):
-        table.upsert(batch, spark.range(batch, batch + 3).selectExpr(f"{batch} AS v", "id AS k"))
-        table.upsert(0, spark.sql("SELECT 0L AS k, -1 AS v"))
-        expected |= dict.fromkeys(range(batch, batch + 3), batch)
-        assert_rows(table.read(), list(expected.items()))
-    assert len(list((tmp_path / "t").glob("*changes*/*/whole=true"))) == 2
-    before, after = table.read_around(3)
-    assert_rows(after.exceptAll(before), [(3, 3), (4, 3), (5, 3)])
-
-
-def test_a_one_key_batch_opens_and_compacts_one_bucket(spark, tmp_path):
-    def opened():
-        return KeyedTable(spark, str(tmp_path), ["k"], "k bigint, v int", max_changes=2)
-
-    def buckets(paths):
-        return {re.search(r"bucket=\d+", str(path))[0] for path in paths}
-
-    opened().seed(spark.range(1000).selectExpr("id AS k", "0 AS v"))
-    with session_settings(spark, {"spark.sql.shuffle.partitions": 3}):
-        for batch in range(1, 6):
-            row = spark.sql(f"SELECT 7 AS k, {batch} AS v")
-            opened().upsert(batch, row)
-            assert_rows(opened().rows_matching(row), [(7, batch)])
-    files = opened().rows_matching(row).inputFiles()
-    assert len(files) == 3 and buckets(files) == buckets(tmp_path.glob("*changes*/bucket*"))
-    assert len(buckets(files)) == 1 and len(buckets(opened().read().inputFiles())) == 8
-    assert "EqualTo(k,7)" in plan_of(opened().rows_matching(row), "formatted")
-    assert_rows(opened().read(), [(k, 5 * (k == 7)) for k in range(1000)])
-
-
-def test_a_half_written_batch_is_invisible_and_can_be_redone(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["k"], "k int, v int")
-    table.seed(spark.sql("SELECT 1 AS k, 1 AS v"))
-    unmarked = spark.sql("SELECT 1 AS k, 9 AS v").write
-    unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(f"{tmp_path}/00000001-changes-monday-0123abcd")
-    table = KeyedTable(spark, str(tmp_path), ["k"], "k int, v int")
-    assert_rows(table.read(), [(1, 1)])
-    table.upsert("monday", spark.sql("SELECT 1 AS k, 2 AS v"))
-    assert_rows(table.read(), [(1, 2)])
-
-
-def test_a_fingerprint_follows_content_not_order(spark):
-    rows = spark.range(50)
-    assert fingerprint(rows) == fingerprint(rows.repartition(3)) != fingerprint(spark.range(1, 51))
-
-
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=str)
     with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
