@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartcast.operators.joins import lookup_table
 from cartcast.session import SPLIT_HOT_KEYS, set_defaults
 from cartcast.sources.schemas import conform, ddl
+from cartcast.workspace import matching_paths
 
 # RFC 4180 quoting. Without enforceSchema=false, a file whose columns stand in another order than
 # those of the first file in its folder would be read by position.
@@ -51,6 +52,12 @@ class Tables:
         self.spark = spark
         self.inputs = source if isinstance(source, Inputs) else Inputs(str(source))
 
+    def has(self, table: str) -> bool:
+        """Whether the inputs include ``table``."""
+        if table in self.inputs.csv:
+            return True
+        return bool(matching_paths(self.spark, f"{self._folder(table)}/{table}.parquet"))
+
     def read(self, table: str) -> DataFrame:
         """The whole of ``table``."""
         if table in self.inputs.csv:

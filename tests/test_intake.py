@@ -1,10 +1,15 @@
-"""Loading raw exports. The broken records here are made up for the tests."""
+"""Loading raw exports and logs. The broken records here are made up for the tests."""
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
+
+from cartcast.features.matrix import train_features
 from cartcast.intake.loaders import load_order_lines_csv, upsert_catalogue_csv
+from cartcast.intake.purchase_log import history_from_feed
+from cartcast.sources.tables import Tables
 from tests.shops import START, TINY_SHOP
-from tests.support import assert_rows, write_tables
+from tests.support import arrow_table, assert_rows, write_tables
 
 LINE_HEADER = "order_id,product_id,add_to_cart_order,reordered"
 PRODUCT_HEADER = "product_id,product_name,aisle_id,department_id"
@@ -43,3 +48,30 @@ def test_repeated_and_outdated_files_leave_the_catalogue_as_it_is(spark, tmp_pat
     stored_files = apply(newer)
     assert apply(newer) == stored_files
     apply(older)
+
+
+def test_a_purchase_log_alone_becomes_a_data_folder(spark, tmp_path):
+    def event(number, order, user, product, position, hours):
+        placed = None if hours is None else START + timedelta(hours=hours)
+        return number, order, user, 99, product, position, 1, placed, START
+
+    # The log starts on a Saturday. Order 7 is the user's second, and its later event names another.
+    events = [
+        *(event(1, 9, 1, 20, 5, 23), event(2, 9, 1, 10, 5, 23), event(3, 9, 1, 20, 8, 23)),
+        *(event(4, 7, 1, 20, 3, 25), event(5, 7, 2, 30, 1, 26), event(6, 8, 1, 30, 4, 2400)),
+        *(event(7, 5, 3, 10, 1, 0), event(8, 6, None, None, 1, 0), event(9, 6, 3, 10, 1, None)),
+    ]
+    pq.write_table(arrow_table("line_feed", events[::-1] + events), tmp_path / "line_feed.parquet")
+    for _ in range(2):
+        history_from_feed(spark, str(tmp_path), f"{tmp_path}/out")
+    written = Tables(spark, f"{tmp_path}/out")
+    orders = [(9, 1, "prior", 1, 6, 23, None), (7, 1, "prior", 2, 0, 1, 1.0)]
+    orders += [(8, 1, "train", 3, 1, 0, 30.0), (5, 3, "prior", 1, 6, 0, None)]
+    assert_rows(written.orders, orders)
+    lines = [(9, 10, 1, 0), (9, 20, 2, 0), (7, 30, 1, 0), (7, 20, 2, 1), (5, 10, 1, 0)]
+    assert_rows(written.prior_lines, lines)
+    assert_rows(written.train_lines, [(8, 30, 1, 1)])
+    rejected = [(8, "missing_user_id"), (9, "missing_placed_at")]
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/rejected_events"), rejected)
+    labelled = train_features(spark, f"{tmp_path}/out").select("product_id", "UP_orders", "label")
+    assert_rows(labelled, [(10, 1, 0), (20, 2, 0), (30, 1, 1)])
