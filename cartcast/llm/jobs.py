@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cartcast.llm.batches import Columns, piecewise, text_bytes
 from cartcast.llm.bpe_codec import decoded_text, encode
+from cartcast.llm.bulk_encoder import BulkEncoder
 from cartcast.llm.corpus import in_fold, read_labels, read_table
 from cartcast.llm.decontamination import OverlapRule, flag_contaminated
 from cartcast.llm.divergence import GROUP, MIN_DOCUMENTS, SourceProfiles
@@ -212,8 +213,8 @@ def sequence_packing(
     def checksum(lists: pa.Array) -> Columns:
         return {"crc": pa.array([zlib.crc32(ids.astype("<u4")) for ids in Ragged.of_lists(lists)])}
 
-    vocabulary = Vocabulary.load(tokenizer or tokenizer_file(BYTE_TOKENIZER))
-    cut = cut_into_pieces(encode(_texts(spark, folder), vocabulary), context_length, end_id)
+    encoder = BulkEncoder.load(tokenizer or tokenizer_file(BYTE_TOKENIZER))
+    cut = cut_into_pieces(encoder.encode(_texts(spark, folder)), context_length, end_id)
     crc = piecewise(checksum, "crc bigint", F.col("token_ids"))["crc"].alias("ids_crc32")
     return pack_pieces(cut.select("doc_id", "piece", "start", "length", crc), context_length)
 

@@ -37,7 +37,7 @@ class PreTokenizer:
         self._special = re.compile(f"({'|'.join(map(re.escape, self.specials)) or '(?!)'})")
         self._normalizer = spec["normalizer"]
         self._steps = [_normalising_step(s) for s in _flatten(spec["normalizer"], "normalizers")]
-        self._pattern = regex.compile(_split_pattern(spec["pre_tokenizer"]))
+        self._pattern = regex.compile(split_pattern(spec["pre_tokenizer"]))
 
     def split(self, texts: pa.Array) -> tuple[Ragged, Ragged]:
         """Each text as word numbers, and the bytes of the distinct words.
@@ -58,8 +58,7 @@ class PreTokenizer:
         return numbers, Ragged.of_bytes(coded.dictionary[len(marked) :])
 
     def _words(self, text: str) -> list[str]:
-        unusual = () if text.isascii() else set(_BEYOND_LATIN.findall(text))
-        if any(unicodedata.ucd_3_2_0.category(character) == "Cn" for character in unusual):
+        if has_recent_characters(text):
             if self._library.normalizer:
                 text = self._library.normalizer.normalize_str(text)
             return [word for word, _ in self._library.pre_tokenizer.pre_tokenize_str(text)]
@@ -78,6 +77,12 @@ class PreTokenizer:
         return Tokenizer.from_str(json.dumps(spec))
 
 
+def has_recent_characters(text: str) -> bool:
+    """Whether a text holds a character that Unicode 3.2 did not have."""
+    unusual = () if text.isascii() else set(_BEYOND_LATIN.findall(text))
+    return any(unicodedata.ucd_3_2_0.category(character) == "Cn" for character in unusual)
+
+
 def _flatten(step: Mapping | None, parts: str) -> list[Mapping]:
     if not step:
         return []
@@ -99,7 +104,7 @@ def _normalising_step(step: Mapping) -> Callable[[str], str]:
     raise ValueError(f"The normaliser {step['type']} is not supported")
 
 
-def _split_pattern(pre_tokenizer: Mapping | None) -> str:
+def split_pattern(pre_tokenizer: Mapping | None) -> str:
     """The pattern whose matches are the words."""
     match _flatten(pre_tokenizer, "pretokenizers"):
         case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
