@@ -172,8 +172,8 @@ def tokenizer_alignment(
     digest = F.when(F.col("n_groups") > 0, F.sha2(groups_text(), 256)).otherwise("")
     return with_link_support(aligned, scratch_table(link_counts(aligned))).select(
         "doc_id",
-        F.size("a_ids").cast("bigint").alias("n_a"),
-        F.size("b_ids").cast("bigint").alias("n_b"),
+        "n_a",
+        "n_b",
         "n_groups",
         F.octet_length("moves").cast("bigint").alias("n_links"),
         "n_best",

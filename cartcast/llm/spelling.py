@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
@@ -12,9 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from cartcast.llm.bpe_codec import SpeculativeEncoder
+from cartcast.llm.bulk_encoder import BulkEncoder
 from cartcast.llm.ragged import Ragged
-from cartcast.llm.vocabulary import Vocabulary
 
 # How SentencePiece writes a space.
 _SPACE_MARK = "▁"
@@ -35,14 +33,10 @@ class Speller:
     @classmethod
     def load(cls, path: str) -> Speller:
         """Read a byte-level ``.json`` or a SentencePiece ``.model`` where the job starts."""
-        content = Path(path).read_bytes()
-        return cls._of_pieces(content) if path.endswith(".model") else cls._of_bytes(content)
-
-    @classmethod
-    def _of_bytes(cls, content: bytes) -> Speller:
-        vocabulary = Vocabulary(json.loads(content) | {"added_tokens": []})
-        encoder = SpeculativeEncoder(vocabulary)
-        return cls(lambda texts: encoder.encode_texts(_after_space(texts)), vocabulary.spellings)
+        if path.endswith(".model"):
+            return cls._of_pieces(Path(path).read_bytes())
+        encoder = BulkEncoder.load(path, special_tokens=False)
+        return cls(lambda texts: encoder.encode_texts(_after_space(texts)), encoder.spellings)
 
     @classmethod
     def _of_pieces(cls, content: bytes) -> Speller:

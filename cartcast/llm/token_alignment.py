@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Literal
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cartcast.limits import BROADCAST_ROWS
 from cartcast.llm.batches import Columns, pieces, piecewise, unused_name, with_fields, with_matches
+from cartcast.llm.memo import Memo
 from cartcast.llm.ragged import Ragged, offsets_of
 from cartcast.llm.spelling import Speller
 from cartcast.llm.words import valid_text
@@ -30,24 +32,34 @@ from cartcast.llm.words import valid_text
 A_ENDS, B_ENDS, GROUP_ENDS = 1, 2, 3
 
 _PARTS = ("a_ids", "b_ids", "moves")
-_SCHEMA = "a_ids array<int>, b_ids array<int>, moves binary, n_groups bigint"
-# A task remembers this many windows, each with at most this many bytes of ids.
-_MEMO_WINDOWS, _MEMO_KEY_BYTES = 150_000, 128
+_SCHEMA = "a_ids binary, b_ids binary, moves binary, n_a bigint, n_b bigint, n_groups bigint"
 # The id -1, which parts the two tuples of a window's key.
 _KEY_SEPARATOR = b"\xff" * 4
-_LINKS_AT_ONCE = 1 << 17
+_LINKS_AT_ONCE = 1 << 16
 
 
 def align_tokens(docs: DataFrame, a: Speller, b: Speller) -> DataFrame:
-    """``docs`` with the ``a_ids``, ``b_ids``, ``moves`` and ``n_groups`` of each whole ``text``.
+    """``docs`` with the alignment of each whole ``text``, made without a shuffle.
 
+    ``a_ids``, ``b_ids`` and ``moves`` hold it packed, to be read with :func:`token_ids`,
+    :func:`token_links` and :func:`groups_text`; ``n_a``, ``n_b`` and ``n_groups`` are its sizes.
     These replace any columns of the same names. A text that is null or empty, or that either
     tokenizer cannot spell back exactly, has no tokens. Rows are independent, so repeated rows get
-    equal alignments and no rows give no rows. There is no shuffle.
+    equal alignments and no rows give no rows.
     """
     return with_fields(docs, piecewise(WindowAligner(a, b).align, _SCHEMA, valid_text()))
 
 
+def token_ids(side: Literal["a", "b"]) -> Column:
+    """An aligned row's ids under one of the two tokenizers."""
+
+    def listed(alignments: _Alignments) -> pa.Array:
+        ids, kind = (alignments.a, A_ENDS) if side == "a" else (alignments.b, B_ENDS)
+        return alignments.moves.where(alignments.ends(kind)).holding(ids).to_lists()
+
+    return _per_row(listed, "array<int>")
+
+
 def token_links() -> Column:
     """An aligned row's links, each with the places from 0 of its tokens and of its ``group``."""
 
@@ -123,7 +135,7 @@ class WindowAligner:
 
     def __init__(self, a: Speller, b: Speller):
         self._a, self._b = a, b
-        self._memo: dict[bytes, bytes] = {}
+        self._memo = Memo(np.uint8)
 
     def align(self, texts: pa.Array) -> Columns:
         """The columns of :func:`align_tokens`."""
@@ -135,9 +147,11 @@ class WindowAligner:
         found = self._remembered_moves(a_windows, b_windows)
         moves = Ragged(found.values, found.offsets[a_windows.offsets.searchsorted(a.offsets)])
         return {
-            "a_ids": a.to_lists(),
-            "b_ids": b.to_lists(),
+            "a_ids": _packed(a, self._a),
+            "b_ids": _packed(b, self._b),
             "moves": moves.to_binary(),
+            "n_a": a.lengths,
+            "n_b": b.lengths,
             "n_groups": moves.where(moves.values == GROUP_ENDS).lengths,
         }
 
@@ -167,18 +181,13 @@ class WindowAligner:
         """:meth:`moves`, worked out only for the distinct windows that the memo lacks."""
         coded = pc.binary_join_element_wise(a.to_binary(), b.to_binary(), _KEY_SEPARATOR)
         coded = coded.dictionary_encode()
-        numbers, keys = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-        example = np.empty(len(keys), np.int64)
+        numbers, example = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
         example[numbers] = np.arange(len(numbers))
 
-        found = list(map(self._memo.get, keys))
-        new = [number for number, moves in enumerate(found) if moves is None]
-        worked_out = self.moves(a.take(example[new]), b.take(example[new]))
-        for number, moves in zip(new, worked_out.to_binary().to_pylist()):
-            found[number] = moves
-            if len(self._memo) < _MEMO_WINDOWS and len(keys[number]) <= _MEMO_KEY_BYTES:
-                self._memo[keys[number]] = moves
-        return Ragged.of_bytes(pa.array(found, pa.binary())).take(numbers)
+        def work_out(new: np.ndarray) -> Ragged:
+            return self.moves(a.take(example[new]), b.take(example[new]))
+
+        return self._memo.rows(coded.dictionary, work_out).take(numbers)
 
     def _bounds(self, a: Ragged, b: Ragged) -> list[np.ndarray]:
         """For each side, the byte at which each token starts, and the one after the last."""
@@ -197,8 +206,10 @@ class _Alignments:
     @classmethod
     def in_pieces(cls, a_ids: pa.Array, b_ids: pa.Array, moves: pa.Array) -> Iterator[_Alignments]:
         for piece in pieces(moves, _LINKS_AT_ONCE):
-            a, b = (Ragged.of_lists(ids[piece]).values for ids in (a_ids, b_ids))
-            yield cls(a, b, Ragged.of_bytes(moves[piece]))
+            steps = Ragged.of_bytes(moves[piece])
+            a = _unpacked(a_ids[piece], np.count_nonzero(steps.values & A_ENDS))
+            b = _unpacked(b_ids[piece], np.count_nonzero(steps.values & B_ENDS))
+            yield cls(a, b, steps)
 
     def ends(self, kind: int) -> np.ndarray:
         """Whether an A token, a B token or a group ends with each link."""
@@ -249,6 +260,17 @@ def _joined_support(rest: DataFrame, counts: DataFrame) -> DataFrame:
     return links.groupBy("name").agg(F.array(F.count_if("is_best"), F.sum("count")))
 
 
+def _packed(ids: Ragged, speller: Speller) -> pa.Array:
+    """Each row's ids as little-endian numbers of as few bytes as the vocabulary allows."""
+    width = np.min_scalar_type(len(speller.spellings)).itemsize
+    return ids.holding(ids.values.astype(f"<u{width}")).to_binary()
+
+
+def _unpacked(packed: pa.Array, count: int) -> np.ndarray:
+    data = Ragged.of_bytes(packed).values
+    return data.view(f"<u{len(data) // count if count else 1}").astype(np.int32)
+
+
 def _pair(a_ids: np.ndarray, b_ids: np.ndarray) -> np.ndarray:
     return a_ids.astype(np.int64) << 32 | b_ids
 

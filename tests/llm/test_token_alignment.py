@@ -19,6 +19,7 @@ from cartcast.llm.token_alignment import (
     align_tokens,
     groups_text,
     link_counts,
+    token_ids,
     token_links,
     with_link_support,
 )
@@ -103,6 +104,8 @@ def test_links_groups_and_clashing_columns_by_hand(spark, spellers):
     found = rows.orderBy("doc_id").select(token_links(), groups_text(), "n_best", "name").collect()
     links = [(0, 0, 0), (1, 1, 1), (1, 2, 1), (1, 3, 1)]
     assert found == [(links, "262|272;5433|28705,28781,28750", 4, "name"), ([], "", 0, "name")]
+    ids = [([262, 5433], [272, 28705, 28781, 28750]), ([], [])]
+    assert_rows(aligned.select(token_ids("a"), token_ids("b")).toDF("a", "b"), ids)
     assert_rows(with_link_support(aligned.limit(0), link_counts(aligned.limit(0))), [])
 
 
@@ -124,4 +127,4 @@ def test_each_distinct_window_is_aligned_once(spellers, monkeypatch):
     monkeypatch.setattr(aligner, "moves", counting)
     for texts in ["to be or not to be", "not to"], ["be not afraid"], ["or to be"]:
         aligner.align(pa.array(texts))
-    assert worked_out == [4, 1, 0]
+    assert worked_out == [4, 1]
