@@ -96,7 +96,8 @@ def fit_quality_rules(
         penalty: The lasso's price of a unit of weight, in nats of the summed log loss.
         seed: Fixes the forest.
 
-    With labels of one kind there are no rules, and without any every score is 0.5.
+    Rows with equal statistics and label, such as repeated ones, count once. With labels of one kind
+    there are no rules, and without any every score is 0.5.
     """
     sample = sample_texts(docs, known_labels(labels), max_rows)
     sample = with_fields(sample, text_statistics()).select("label", *STATISTICS).distinct()
@@ -109,7 +110,7 @@ def fit_quality_rules(
     )
     rules = set()
     if 0 < good < size:
-        rules = set(_tree_paths(forest, settle(sample, sample.columns, size)))
+        rules = set(tree_paths(forest, settle(sample, sample.columns, size)))
     if not rules:
         return RuleEnsemble(float(np.log((good + 0.5) / (size - good + 0.5))), {})
     return _select_rules(sorted(rules, key=lambda rule: (len(rule), rule)), columns, penalty)
@@ -119,7 +120,7 @@ def _holds(rule: Rule, statistics: Column | Mapping[str, np.ndarray]) -> Column
     return reduce(operator.and_, (condition.holds(statistics) for condition in rule))
 
 
-def _tree_paths(forest: RandomForestClassifier, sample: DataFrame) -> Iterator[Rule]:
+def tree_paths(forest: RandomForestClassifier, sample: DataFrame) -> Iterator[Rule]:
     """The conditions on the way to each node of the fitted forest, other than the roots."""
     spark = sample.sparkSession
     vectors = sample.select("label", array_to_vector(F.array(*STATISTICS)).alias("features"))

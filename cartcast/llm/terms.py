@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.limits import collect_model_rows
 from cartcast.llm.batches import pieces
 from cartcast.llm.ragged import Ragged
 from cartcast.llm.words import Words, hash_spans, valid_text
@@ -76,11 +77,11 @@ class Lexicon:
         return cls(pd.Index(terms), np.full(len(terms), strength))
 
     @classmethod
-    def mine(cls, texts: DataFrame, max_terms: int) -> Lexicon:
-        """Up to ``max_terms`` terms that are clearly commoner in the marked class.
+    def mine(cls, texts: DataFrame) -> Lexicon:
+        """All terms that are clearly commoner in the marked class.
 
         Each ``text`` belongs to that class with its ``chance``. A word counts once per text, so
-        that one repetitive page proves nothing. Terms are ranked by the G-test (Dunning, 1993).
+        that one repetitive page proves nothing. Terms must pass a G-test (Dunning, 1993).
         """
         shares = F.round(F.col("chance") * _UNITS).cast("bigint").alias("share")
         tallies = texts.select(valid_text().alias("text"), shares).mapInArrow(
@@ -91,12 +92,12 @@ class Lexicon:
         )
         tallies.persist()
         try:
-            return cls._select(tallies, max_terms)
+            return cls._select(tallies)
         finally:
             tallies.unpersist()
 
     @classmethod
-    def _select(cls, tallies: DataFrame, max_terms: int) -> Lexicon:
+    def _select(cls, tallies: DataFrame) -> Lexicon:
         totals = tallies.where("term IS NULL").collect()
         if not (totals and totals[0].marked and totals[0].other):
             return cls.of_words([])
@@ -109,9 +110,9 @@ class Lexicon:
         lift = (marked / share + 1) / (other / (1 - share) + 1)
         g_statistic = 2 * (surprise(marked, share) + surprise(other, 1 - share))
         telling = (lift >= min(_MIN_LIFT, 2 / share)) & (g_statistic >= _MIN_G_STATISTIC)
-        best = tallies.where(telling).orderBy(g_statistic.desc(), "term").limit(max_terms)
-        terms, strengths = best.select("term", F.log(lift)).toArrow().columns
-        return cls(pd.Index(terms.to_numpy()), strengths.to_numpy())
+        found = collect_model_rows(tallies.where(telling).select("term", F.log(lift).alias("lift")))
+        strengths = dict(sorted((row["term"], row["lift"]) for row in found))
+        return cls(pd.Index(list(strengths), np.int64), np.array(list(strengths.values())))
 
     def extended(self, other: Lexicon) -> Lexicon:
         """This lexicon, followed by the terms that only ``other`` has."""

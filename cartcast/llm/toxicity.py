@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cartcast.limits import collect_model_rows
 from cartcast.llm.batches import Columns, piecewise, with_fields
 from cartcast.llm.corpus import known_labels, sample_texts
+from cartcast.llm.hamming_index import HammingIndex
 from cartcast.llm.label_model import LabelModel
 from cartcast.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from cartcast.llm.ragged import Ragged
@@ -29,7 +30,6 @@ from cartcast.operators.ranking import top_k
 from cartcast.workspace import scratch_table
 
 MAX_TRAINING_ROWS = 30_000
-MAX_TERMS = 4096
 
 # A density is per this many words, and a text counts as this much longer than it is, so that one
 # stray word in a short text weighs little.
@@ -37,6 +37,8 @@ _DENSITY_WORDS = 100
 _LISTED_STRENGTH = 2.0
 # Ridge penalties: the weight that all terms share is almost free, a term's own is not.
 _SHARED_RIDGE, _OWN_RIDGE = 0.01, 1.0
+# Near copies agree in this share of their MinHash symbols; the first few pairs of these find them.
+_SIGNATURES, _COPY_AGREEMENT, _COPY_KEYS = HammingIndex(32, 2), 0.8, 4
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,6 @@ def fit_toxicity(
     labels: DataFrame,
     voters: Voters | None = None,
     max_rows: int = MAX_TRAINING_ROWS,
-    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Train on ``docs`` (``doc_id``, ``text``) and any ``labels`` (``doc_id``, ``label``).
 
@@ -94,35 +95,50 @@ def fit_toxicity(
         voters: The word lists and patterns, if not the built-in English ones.
         max_rows: The bound on the labelled sample that lexicons are mined from, and on the sample
             that the classifier is fitted to. Both are chosen by the hash of the id, and copies
-            and near copies count once in them.
-        max_terms: The bound on the terms of the mined lexicon and of the classifier.
+            and near copies of one class count once in them. Every telling term is kept.
 
     Rows without an id only vote. Without any documents every score is 0.5.
     """
     labels = known_labels(labels)
-    taught = _varied_sample(docs, labels.withColumnRenamed("label", "chance"), max_rows)
-    voters = replace(voters or Voters(), mined=Lexicon.mine(taught, max_terms))
+    taught = varied_sample(docs, labels.withColumnRenamed("label", "chance"), max_rows)
+    voters = replace(voters or Voters(), mined=Lexicon.mine(taught))
 
     ballots = scratch_table(_ballots(docs, voters).join(labels, "doc_id", "left"))
     label_model = _fit_label_model(ballots, len(voters.names))
 
-    sample = scratch_table(_varied_sample(docs, _posteriors(ballots, label_model), max_rows))
+    sample = varied_sample(docs, _posteriors(ballots, label_model), max_rows)
     listed = Lexicon.of_words(list(voters.word_lists.values()), _LISTED_STRENGTH)
-    lexicon = Lexicon.mine(sample, max_terms).extended(listed)
+    lexicon = Lexicon.mine(sample).extended(listed)
     return ToxicityModel(voters, label_model, lexicon, *_fit_classifier(sample, lexicon))
 
 
-def _varied_sample(docs: DataFrame, chances: DataFrame, max_rows: int) -> DataFrame:
-    """A ``text`` and ``chance`` for up to ``max_rows`` ids, one per least shingle hash."""
+def varied_sample(docs: DataFrame, chances: DataFrame, max_rows: int) -> DataFrame:
+    """A stored ``text`` and ``chance`` for up to ``max_rows`` ids, without their near copies.
 
-    def least_shingle(texts: pa.Array) -> Columns:
-        sets = shingle_sets(Words.normalised(texts).hashes(), 5)
-        return {"least": sets.reduce(np.minimum).view(np.int64)}
+    Each text is compared with the least id of its class under each of its keys, and is left out
+    only if the two whole signatures agree. Texts that merely share a passage therefore all stay.
+    Everything broadcast here is bounded by ``max_rows``.
+    """
+
+    def sign(texts: pa.Array) -> Columns:
+        symbols = _SIGNATURES.sign(shingle_sets(Words.normalised(texts).hashes(), 5))
+        return {"signature": Ragged.of_bytes(symbols, np.int16).to_lists()}
 
     sample = sample_texts(docs, chances.where("doc_id IS NOT NULL"), max_rows)
     sample = top_k(sample, ["doc_id"], ["text", "chance"], 1)
-    sample = with_fields(sample, piecewise(least_shingle, "least bigint", valid_text()))
-    return top_k(sample, ["least"], ["doc_id"], 1).select("doc_id", "text", "chance")
+    signature = piecewise(sign, "signature array<smallint>", valid_text())
+    sample = scratch_table(with_fields(sample, signature))
+
+    key = "xxhash64(n, chance >= 0.5, slice(signature, 2 * n - 1, 2))"
+    keys = f"explode(transform(sequence(1, {_COPY_KEYS}), n -> {key})) AS key"
+    entries = sample.selectExpr("doc_id", "signature", keys)
+    firsts = entries.groupBy("key").agg(F.expr("min((doc_id, signature)) AS first"), F.count("*"))
+    firsts = firsts.toDF("key", "first", "size").where("size > 1")
+    agreeing = "size(array_remove(zip_with(signature, first.signature, (a, b) -> a = b), false))"
+    copies = entries.join(F.broadcast(firsts), "key").where("doc_id != first.doc_id")
+    copies = copies.where(F.expr(agreeing) >= _COPY_AGREEMENT * _SIGNATURES.symbols)
+    varied = sample.join(F.broadcast(scratch_table(copies.select("doc_id"))), "doc_id", "left_anti")
+    return varied.select("doc_id", "text", "chance")
 
 
 def _ballots(docs: DataFrame, voters: Voters) -> DataFrame:
