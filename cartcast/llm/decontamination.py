@@ -4,12 +4,15 @@ A spaced seed is a mask such as ``##-###``: it hashes the words under ``#`` and
 ``-``, so a replaced word does not always break it (Ma, Tromp and Li, 2002). The seeds of documents
 and benchmark items are joined, each with the words around it, and a hit counts once that context
 shows a long enough overlap. Case and punctuation are ignored.
+
+Benchmarks share phrases such as "which of the following is true". Such a seed is joined together
+with one more word of its context, one that few items have there and that an overlap must include.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,14 +21,20 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.limits import FAN_OUT_ROWS
 from cartcast.llm.batches import pieces, unused_name, with_fields, with_matches
-from cartcast.llm.ragged import Ragged, odd_multipliers
-from cartcast.llm.sieve import Sieve, without_ids
-from cartcast.llm.words import Words, valid_text
+from cartcast.llm.ragged import Ragged, mix, odd_multipliers
+from cartcast.llm.sieve import Sieve, may_occur_in, without_ids
+from cartcast.llm.words import Words, valid_text, window_hashes
+from cartcast.operators.joins import Salting, lookup_table, salted_join
+from cartcast.operators.partitioning import shuffle_partitions
 from cartcast.workspace import scratch_table
 
 _SEEDS_AT_ONCE = 1 << 16
 
+# Portions of seeds, each with the number of the word at which it starts.
+_Seeds = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 def _looked_at(mask: str) -> list[int]:
     return [place for place, sign in enumerate(mask) if sign == "#"]
@@ -38,8 +47,8 @@ class OverlapRule:
     Attributes:
         length: The number of consecutive aligned positions that are looked at.
         substitutions: How many of them may differ, or lie beyond the end of either text.
-        min_words: An item too short for that must occur whole. One with fewer words than this is
-            too likely to occur by chance, and never counts.
+        min_words: An item too short for that must occur whole. One with fewer words than this
+            could be there by chance: unless it is the whole document, it is only *incidental*.
         masks: The seeds. They are refused unless every overlap must contain a hit.
     """
 
@@ -51,8 +60,6 @@ class OverlapRule:
     def __post_init__(self) -> None:
         if any(mask[:1] + mask[-1:] != "##" or len(mask) > self.length for mask in self.masks):
             raise ValueError(f"A mask starts and ends with # and spans up to {self.length} words")
-        if min(map(len, self.masks)) > self.min_words:
-            raise ValueError(f"No mask fits into an item of {self.min_words} words")
         placements = [
             {shift + place for place in _looked_at(mask)}
             for mask in self.masks
@@ -62,6 +69,11 @@ class OverlapRule:
             if not any(placement.isdisjoint(replaced) for placement in placements):
                 raise ValueError(f"The masks miss an overlap with the words {replaced} replaced")
 
+    @property
+    def needed(self) -> int:
+        """The words that agree in an overlap."""
+        return self.length - self.substitutions
+
     @property
     def context(self) -> np.ndarray:
         """The positions, from a seed's start, of all stretches that can contain the seed."""
@@ -74,39 +86,19 @@ def find_overlaps(
     """Where ``docs`` (``doc_id``, ``text``) overlap with ``benchmark`` (``item_id``, ``text``).
 
     Returns a row per document, item and alignment: ``doc_id``, ``item_id``, the words
-    ``[start, stop)`` of the document from the first to the last that agrees in an overlap, and
-    ``item_start``, the item's word at ``start``. A passage that several items share, repeated items
-    included, is credited to the least ``item_id``. Null and empty texts overlap with nothing, rows
-    of ``docs`` without an id are skipped, other columns are ignored, and an empty side gives no
-    rows. Texts of any length are read whole.
-
-    Neither table is broadcast and no text is shuffled: a bit sieve of bounded size lets only the
-    document seeds through that may have a partner.
+    ``[start, stop)`` of the document from the first to the last that agrees in an overlap,
+    ``item_start``, the item's word at ``start``, and whether the match is ``incidental``. Of an
+    item that must occur whole, only the first occurrence is given. Every item that shares a passage
+    gets its row, and a repeated item row counts once. Null and empty texts overlap with nothing,
+    rows of ``docs`` without an id are skipped, other columns are ignored, and an empty side gives
+    no rows. Texts of any length are read whole.
+
+    Neither table is broadcast and no document is shuffled: a bit sieve of bounded size lets only
+    the seeds through that may have a partner.
     """
-    origin = F.min(F.struct(F.col("id").alias("item_id"), F.col("place").alias("item_place")))
-    items = scratch_table(
-        _seeds(benchmark, "item_id", rule, outside=1)
-        .where(F.col("n_words") >= rule.min_words)
-        .withColumn("needed", F.least("n_words", F.lit(rule.length - rule.substitutions)))
-        .groupBy("seed", F.col("context").alias("item_context"), "needed")
-        .agg(origin.alias("origin"))
-        .select("seed", "item_context", "needed", "origin.*")
-    )
-
-    def verify(context: pa.Array, item_context: pa.Array, needed: pa.Array) -> pa.Array:
-        ours, theirs = (Ragged.of_bytes(side, np.uint32).values for side in (context, item_context))
-        return _overlap_around((ours == theirs).reshape(len(needed), -1), needed.to_numpy(), rule)
-
-    named, sieve = docs.where(F.col("doc_id").isNotNull()), Sieve.of(items, F.col("seed"))
-    hits = _seeds(named, "doc_id", rule, outside=0, sieve=sieve).join(items, "seed")
-    check = F.arrow_udf(verify, "verified boolean, first bigint, last bigint").asNondeterministic()
-    return (
-        with_fields(hits, check("context", "item_context", "needed"))
-        .where("verified")
-        .groupBy(F.col("id").alias("doc_id"), "item_id", F.expr("item_place - place AS shift"))
-        .agg(F.expr("min(place + first) AS start"), F.expr("max(place + last) + 1 AS stop"))
-        .selectExpr("doc_id", "item_id", "start", "stop", "start + shift AS item_start")
-    )
+    members = scratch_table(benchmark.select("item_id", _wording().alias("wording")).distinct())
+    found = salted_join(members, _overlaps(docs, benchmark, rule), "wording", "item_id")
+    return found.select("doc_id", "item_id", "start", "stop", "item_start", "incidental")
 
 
 def flag_contaminated(
@@ -114,19 +106,21 @@ def flag_contaminated(
 ) -> DataFrame:
     """``docs`` with ``contaminated``, the ``n_items`` overlapped and the ``longest_overlap``.
 
-    These replace any columns of the same names. Every row is judged by its own text, also if its
-    id is null or shared; the other odd cases are as for :func:`find_overlaps`.
+    Incidental matches count only in ``n_short_items``. These four replace any columns of the same
+    names. Every row is judged by its own text, also if its id is null or shared; the other odd
+    cases are as for :func:`find_overlaps`.
     """
-    rows = _named_by_content(docs)
-    found = find_overlaps(rows, benchmark, rule).groupBy("doc_id")
+    found = find_overlaps(_named_by_content(docs), benchmark, rule).groupBy("doc_id", "item_id")
+    found = found.agg(F.expr("max(if(incidental, NULL, stop - start)) AS words")).groupBy("doc_id")
     found = found.agg(
-        F.count_distinct(F.struct("item_id")).alias("n_items"),
-        F.expr("max(stop - start) AS longest_overlap"),
+        F.count("words").alias("n_items"),
+        F.max("words").alias("longest_overlap"),
+        F.count_if(F.col("words").isNull()).alias("n_short_items"),
     )
     name = unused_name()
     flagged = with_matches(docs.withColumn(name, _content_id()), F.col(name), found, "doc_id")
-    counts = {name: F.coalesce(name, F.lit(0)) for name in ("n_items", "longest_overlap")}
-    return flagged.withColumns({"contaminated": F.col("n_items").isNotNull(), **counts}).drop(name)
+    counts = {name: F.coalesce(name, F.lit(0)) for name in found.columns[1:]}
+    return flagged.withColumns({"contaminated": counts["n_items"] > 0, **counts}).drop(name)
 
 
 def drop_contaminated(
@@ -134,7 +128,97 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that :func:`flag_contaminated` finds clean."""
     rows = _named_by_content(docs)
-    return without_ids(rows, find_overlaps(rows, benchmark, rule)).select("row.*")
+    leaks = _overlaps(rows, benchmark, rule).where("NOT incidental")
+    return without_ids(rows, leaks).select("row.*")
+
+
+def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """:func:`find_overlaps` with each distinct ``wording`` in place of the items that have it."""
+
+    def item_seeds(words: Ragged) -> _Seeds:
+        sizes = np.repeat(words.lengths, words.lengths)
+        for size, seeds, starts in _all_seeds(words, rule, range(1, rule.needed)):
+            fits = sizes[starts] == size if size else sizes[starts] >= rule.needed
+            yield seeds[fits], starts[fits]
+
+    wordings = benchmark.select(_wording().alias("id"), "text").dropDuplicates(["id"])
+    items = _seeds(wordings, item_seeds, rule, outside=1)
+    items = items.toDF("seed", "wording", "item_words", "item_place", "item_context")
+    items = scratch_table(items.withColumn("needed", F.least("item_words", F.lit(rule.needed))))
+    short = items.where(F.col("needed") < rule.needed).agg(F.collect_set("needed")).first()[0]
+    sieve = Sieve.of(items, F.col("seed"))
+
+    def document_seeds(words: Ragged) -> _Seeds:
+        return (found[1:] for found in _all_seeds(words, rule, short, sieve))
+
+    def verify(context: pa.Array, item_context: pa.Array, needed: pa.Array) -> pa.Array:
+        ours, theirs = (Ragged.of_bytes(side, np.uint32).values for side in (context, item_context))
+        return _overlap_around((ours == theirs).reshape(len(needed), -1), needed.to_numpy(), rule)
+
+    named = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").dropna(subset="id")
+    hits = _hits(_seeds(named, document_seeds, rule, outside=0), items, rule)
+    check = F.arrow_udf(verify, "verified boolean, first bigint, last bigint").asNondeterministic()
+    incidental = F.expr(f"item_words < least({rule.min_words}, n_words) AS incidental")
+    return (
+        with_fields(hits, check("context", "item_context", "needed"))
+        .where("verified")
+        .groupBy("id", "wording", incidental, F.expr("item_place - place AS shift"))
+        .agg(F.expr("min(place + first) AS start"), F.expr("max(place + last) + 1 AS stop"))
+        .withColumns({"doc_id": F.col("id"), "item_start": F.expr("start + shift")})
+    )
+
+
+def _hits(seeds: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The documents' ``seeds`` joined with the equal ones of ``items`` that they may overlap.
+
+    A seed that many items have is joined on narrower keys. What is still crowded then is a passage
+    that these items really share, and its documents are dealt to many tasks.
+    """
+    sizes = items.groupBy("seed").count()
+    crowded = scratch_table(sizes.where(F.col("count") > FAN_OUT_ROWS.of(items)).select("seed"))
+    if crowded.isEmpty():
+        return seeds.join(items, "seed")
+    seeds, crowded = scratch_table(seeds), lookup_table(crowded, crowded.count())
+    keyed = scratch_table(_narrowed(items.join(crowded, "seed"), rule))
+    keys = F.explode(F.array_append(_context_keys("context", rule), F.col("seed")))
+    asking = seeds.join(crowded, "seed").withColumn("key", keys)
+    asking = scratch_table(asking.where(may_occur_in(keyed, "key", F.col("key"))))
+    salting = Salting(asking.withColumn("spot", F.struct("id", "place")), "key", "spot")
+    ours, theirs = (
+        side.repartition(shuffle_partitions(side), *salting.keys)
+        for side in (salting.dealt(), salting.copied(keyed.drop("seed")))
+    )
+    plain = seeds.join(crowded, "seed", "left_anti").join(items, "seed")
+    return plain.union(ours.join(theirs, salting.keys).select(plain.columns))
+
+
+def _narrowed(items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each item seed under every ``key`` that a document overlapping it there might have.
+
+    If the words of its context that many items share cannot make up an overlap alone, any overlap
+    includes one of the others, so these give the keys. Otherwise the key is the seed itself.
+    """
+    words = items.select("*", F.posexplode(_context_keys("item_context", rule)).alias("at", "key"))
+    words = words.where(f"item_place + at + {rule.context[0]} BETWEEN 0 AND item_words - 1")
+    is_shared = F.col("count") > FAN_OUT_ROWS.of(items)
+    contexts = words.join(words.groupBy("key").count(), "key").groupBy(items.columns)
+    contexts = contexts.agg(
+        F.collect_list(F.when(is_shared, F.col("at"))).alias("shared"),
+        F.collect_list(F.when(~is_shared, F.col("key"))).alias("own"),
+    )
+    within = f"filter(shared, other -> other BETWEEN at AND at + {rule.length - 1})"
+    keys = f"if(exists(shared, at -> size({within}) >= needed), array(seed), own)"
+    return contexts.selectExpr(*items.columns, f"explode({keys}) AS key")
+
+
+def _context_keys(context: str, rule: OverlapRule) -> Column:
+    """The seed hashed with each position of its context and the word there."""
+    words = (F.substring(context, 4 * at + 1, 4) for at in range(len(rule.context)))
+    return F.array(*(F.xxhash64("seed", F.lit(at), word) for at, word in enumerate(words)))
+
+
+def _wording() -> Column:
+    return F.xxhash64(valid_text())
 
 
 def _content_id() -> Column:
@@ -147,9 +231,9 @@ def _named_by_content(docs: DataFrame) -> DataFrame:
 
 
 def _seeds(
-    rows: DataFrame, id_column: str, rule: OverlapRule, outside: int, sieve: Sieve | None = None
+    rows: DataFrame, choose: Callable[[Ragged], _Seeds], rule: OverlapRule, outside: int
 ) -> DataFrame:
-    """Each ``seed`` with its text's ``id`` and ``n_words``, its ``place`` and its ``context``.
+    """Each chosen ``seed`` with its text's ``id`` and ``n_words``, its ``place`` and ``context``.
 
     The context is a 32-bit hash per word, with ``outside`` beyond the ends of the text.
     """
@@ -157,19 +241,23 @@ def _seeds(
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch["text"]):
-                words = Words.normalised(batch["text"][piece]).hashes()
-                for seeds, starts in _masked_hashes(words, rule, sieve):
-                    yield _describe(batch["id"][piece], words, seeds, starts, rule, outside)
+                ids, words = batch["id"][piece], Words.normalised(batch["text"][piece]).hashes()
+                for seeds, starts in choose(words):
+                    for first in range(0, len(starts), _SEEDS_AT_ONCE):
+                        portion = slice(first, first + _SEEDS_AT_ONCE)
+                        yield _describe(ids, words, seeds[portion], starts[portion], rule, outside)
 
-    texts = rows.select(F.col(id_column).cast("bigint").alias("id"), valid_text().alias("text"))
     schema = "seed bigint, id bigint, n_words bigint, place bigint, context binary"
-    return texts.mapInArrow(spell_out, schema)
+    return rows.select("id", valid_text().alias("text")).mapInArrow(spell_out, schema)
+
 
+def _all_seeds(
+    words: Ragged, rule: OverlapRule, sizes: Sequence[int], sieve: Sieve | None = None
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The seeds and their starts under each mask, as size 0, and of whole runs of each size.
 
-def _masked_hashes(
-    words: Ragged, rule: OverlapRule, sieve: Sieve | None
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Portions of the hashes under each mask, with the number of the word at which each starts."""
+    A run that a text repeats is given once, so that an item of one common word stays cheap.
+    """
     multipliers = odd_multipliers(len(rule.masks) * rule.length).reshape(-1, rule.length)
     for mask, factors in zip(rule.masks, multipliers):
         count = max(len(words.values) - len(mask) + 1, 0)
@@ -177,9 +265,14 @@ def _masked_hashes(
         starts = sieve.passing(seeds) if sieve else np.arange(count)
         text_ends = words.offsets[words.offsets.searchsorted(starts, "right")]
         starts = starts[starts + len(mask) <= text_ends]
-        for first in range(0, len(starts), _SEEDS_AT_ONCE):
-            portion = starts[first : first + _SEEDS_AT_ONCE]
-            yield seeds[portion], portion
+        yield 0, seeds[starts], starts
+    for size in sizes:
+        runs = window_hashes(words, size)
+        seeds = mix(runs.values)
+        places = sieve.passing(seeds) if sieve else np.arange(len(seeds))
+        text = runs.offsets.searchsorted(places, "right") - 1
+        _, first = np.unique(seeds[places] + text.astype(np.uint64), return_index=True)
+        yield size, seeds[places[first]], (places + (words.offsets - runs.offsets)[text])[first]
 
 
 def _describe(

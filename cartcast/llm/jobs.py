@@ -101,7 +101,8 @@ def shard_layout(spark: SparkSession, folder: str, shards: int = 16) -> DataFram
 
     A document's size includes one separator byte. The dimensions are its length, its bytes per
     character, which follows its script, and its checksum; all follow from the text, so copies stay
-    together. A layout by bytes cannot grow by one shard in place, so ``grown_shard`` is null.
+    together unless that would unbalance the shards, in which case they are marked as ``divided``.
+    A layout by bytes cannot grow by one shard in place, so ``grown_shard`` is null.
     """
     described = _texts(spark, folder).select(
         "doc_id",
@@ -119,6 +120,7 @@ def shard_layout(spark: SparkSession, folder: str, shards: int = 16) -> DataFram
         "shard",
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
+        "divided",
     )
 
 
@@ -140,7 +142,7 @@ def benchmark_contamination(
     """Whether each document holds a benchmark passage, also one with some words replaced."""
     benchmark = read_table(spark, folder, "benchmark")
     flagged = flag_contaminated(_texts(spark, folder), benchmark, rule)
-    return flagged.select("doc_id", "contaminated", "n_items", "longest_overlap")
+    return flagged.select("doc_id", "contaminated", "n_items", "longest_overlap", "n_short_items")
 
 
 def nearest_vectors(

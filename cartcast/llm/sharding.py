@@ -18,8 +18,9 @@ from cartcast.operators.joins import lookup_table
 from cartcast.operators.scans import scan
 from cartcast.workspace import scratch_table
 
-# A group stays together while it holds no more than this share of a shard.
-_GROUP_SHARE = 0.02
+TOLERANCE = 0.05
+
+_PLACE = ("node", "leaves", "divided")
 
 
 def assign_shards(
@@ -29,8 +30,9 @@ def assign_shards(
     shards: int | None = None,
     target_bytes: int | None = None,
     group: Column | str = "doc_id",
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
-    """``docs`` with a ``shard`` from 0, in place of any column of that name.
+    """``docs`` with a ``shard`` from 0 and the flag ``divided``, in place of any such columns.
 
     Args:
         docs: Any rows with a ``doc_id``. The tree is fitted on a narrow copy, and the rows
@@ -41,17 +43,18 @@ def assign_shards(
         size: A row's bytes. A null or a size below 1 counts as 1.
         shards: The number of shards. It need not be a power of two.
         target_bytes: Instead of ``shards``: as many as keep their mean size within this.
-        group: Rows that agree in this and in the dimensions share a shard, unless together they
-            outweigh both the largest row and 2% of a shard. Such a group is divided by ``doc_id``,
-            so that it cannot unbalance the shards. Repeated rows always stay together.
+        group: Rows that agree in this and in the dimensions share a shard. Only a group that lies
+            across a median, and that neither side can take whole within the tolerance, is
+            ``divided`` by ``doc_id``. Repeated rows always stay together.
+        tolerance: How far a shard may be from the mean for the sake of whole groups, as a share of
+            that mean. It is never less than the largest row.
 
-    A shard then differs from the mean by less than the largest row or undivided group, so some are
-    empty only if there are very few rows. No rows give no rows.
+    Some shards are empty only if there are very few rows. No rows give no rows.
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1:
         raise ValueError("Give either a positive number of shards or positive target_bytes")
-    if not dimensions:
-        raise ValueError("A k-d tree needs at least one dimension")
+    if not dimensions or tolerance <= 0:
+        raise ValueError("A k-d tree needs at least one dimension and a positive tolerance")
     rows = docs.select(
         F.struct("*").alias("row"),
         F.array(*(_coordinate(docs, dimension) for dimension in dimensions)).alias("point"),
@@ -62,9 +65,9 @@ def assign_shards(
     narrow = scratch_table(rows.drop("row"))
     total, largest = (value or 1 for value in narrow.agg(F.sum("weight"), F.max("weight")).first())
     shards = shards or math.ceil(total / target_bytes)
-    tree = _KdTree(narrow, len(dimensions), shards, max(largest, _GROUP_SHARE * total / shards))
-    placed = tree.route(rows).select(F.col("row").withField("shard", F.col("node")).alias("row"))
-    return placed.select("row.*")
+    tree = _KdTree(narrow, len(dimensions), shards, max(largest, tolerance * total / shards))
+    row = F.col("row").withField("shard", F.col("node")).withField("divided", F.col("divided"))
+    return tree.route(rows).select(row.alias("row")).select("row.*")
 
 
 def number_slots(sharded: DataFrame) -> DataFrame:
@@ -86,24 +89,28 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 class _KdTree:
-    """The cuts of each level as a table. A node is its first leaf and its number of ``leaves``."""
+    """The cuts of each level as a table. A node is its first leaf and its number of ``leaves``.
+
+    A cut may miss its median by half the ``slack``. That error is shared by the leaves below, so
+    the errors of all levels add up to less than the slack in any leaf.
+    """
 
-    def __init__(self, rows: DataFrame, n_dimensions: int, shards: int, group_limit: float):
-        groups = rows.groupBy("point", "group").agg(F.sum("weight").alias("weight"))
-        heavy = groups.where(F.col("weight") > group_limit)
-        heavy = scratch_table(heavy.select("group", F.lit(True).alias("heavy")).distinct())
-        self._heavy = lookup_table(heavy, math.ceil(shards / _GROUP_SHARE))
+    def __init__(self, rows: DataFrame, n_dimensions: int, shards: int, slack: float):
+        groups = rows.groupBy("point", "group")
+        groups = groups.agg(F.sum("weight").alias("weight"), F.min("member").alias("first_member"))
+        heavy = scratch_table(groups.where(F.col("weight") > slack).drop("weight"))
+        self._heavy = lookup_table(heavy, heavy.count())
         self._shards = shards
         self._cuts: list[DataFrame] = []
 
         self._widths = [F.expr(f"max(point[{d}]) - min(point[{d}])") for d in range(n_dimensions)]
         self._ranges = [width or 1.0 for width in rows.agg(*self._widths).first()]
-        cells = self._at_root(rows).groupBy("point", "group", "member", "node", "leaves")
+        cells = self._at_root(rows).groupBy("point", "group", "member", "opens", *_PLACE)
         cells = scratch_table(cells.agg(F.sum("weight").alias("weight")))
         for level in range((shards - 1).bit_length()):
             keyed = self._along_widest(cells.where("leaves > 1"), 2**level)
             ordered = scan(keyed, ["node"], ["key"], sums={"below": "weight"})
-            self._cuts.append(lookup_table(scratch_table(_medians(ordered)), 2**level))
+            self._cuts.append(lookup_table(scratch_table(_medians(ordered, slack)), 2**level))
             cells = _descend(cells, self._cuts[-1])
 
     def route(self, rows: DataFrame) -> DataFrame:
@@ -115,9 +122,11 @@ class _KdTree:
 
     def _at_root(self, rows: DataFrame) -> DataFrame:
         """The rows in the root. Only those of heavy groups can still be told apart."""
-        return rows.join(self._heavy, "group", "left").withColumns(
+        return rows.join(self._heavy, ["group", "point"], "left").withColumns(
             {
-                "member": F.when(F.col("heavy"), F.col("member")).otherwise(0),
+                "member": F.expr("if(first_member IS NULL, 0, member)"),
+                "opens": F.expr("coalesce(member = first_member, true)"),
+                "divided": F.lit(False),
                 "node": F.lit(0),
                 "leaves": F.lit(self._shards),
             }
@@ -129,7 +138,7 @@ class _KdTree:
         axis = (F.array_position(shares, F.array_max(shares)) - 1).cast("int")
         axes = lookup_table(cells.groupBy("node").agg(axis.alias("axis")), n_nodes)
         keyed = cells.join(axes, "node").withColumn("key", _key())
-        return keyed.select("node", "leaves", "axis", "key", "weight")
+        return keyed.select("node", "leaves", "axis", "key", "opens", "weight")
 
 
 def _coordinate(docs: DataFrame, dimension: Column | str) -> Column:
@@ -145,11 +154,22 @@ def _key() -> Column:
     return F.struct(F.get("point", "axis").alias("at"), "group", "member")
 
 
-def _medians(ordered: DataFrame) -> DataFrame:
-    """Each node's ``cut``: the first key with most of its weight beyond the left leaves' share."""
-    share = F.expr("(leaves div 2) / leaves")
-    right = ordered.where(F.col("below") - F.col("weight") / 2 > share * F.col("below_total"))
-    return right.groupBy("node", "axis").agg(F.min("key").alias("cut"))
+def _medians(ordered: DataFrame, slack: float) -> DataFrame:
+    """Each node's ``cut``, the first key that goes right, and the ``cut_group`` that it divides.
+
+    The nearest place between two groups is taken if it is near enough, else the nearest at all.
+    """
+    past = F.expr("below - weight - (leaves div 2) / leaves * below_total")
+    nearest = F.min(F.when(past + F.col("weight") / 2 > 0, F.struct("key", "opens")))
+    between = F.when(F.col("opens") & (F.abs(past) <= slack / 2), F.struct(F.abs(past), "key"))
+    options = nearest.alias("nearest"), F.min(between)["key"].alias("whole")
+    nodes = ordered.groupBy("node", "axis").agg(*options).where("nearest IS NOT NULL")
+    return nodes.selectExpr(
+        "node",
+        "axis",
+        "if(nearest.opens, nearest.key, coalesce(whole, nearest.key)) AS cut",
+        "if(nearest.opens OR whole IS NOT NULL, NULL, nearest.key.group) AS cut_group",
+    )
 
 
 def _descend(rows: DataFrame, cuts: DataFrame) -> DataFrame:
@@ -157,6 +177,7 @@ def _descend(rows: DataFrame, cuts: DataFrame) -> DataFrame:
     half, goes_right = F.expr("int(leaves div 2)"), _key() >= F.col("cut")
     children = {
         "node": F.col("node") + F.when(goes_right, half).otherwise(0),
+        "divided": F.col("divided") | F.col("group").eqNullSafe(F.col("cut_group")),
         "leaves": F.when(goes_right, F.col("leaves") - half).otherwise(F.greatest(half, F.lit(1))),
     }
-    return rows.join(cuts, "node", "left").withColumns(children).drop("axis", "cut")
+    return rows.join(cuts, "node", "left").withColumns(children).drop("axis", "cut", "cut_group")

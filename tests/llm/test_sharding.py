@@ -1,6 +1,7 @@
 """K-d tree shards, against a recursive split in memory."""
 
 import random
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ import pytest
 from cartcast.llm.jobs import shard_layout
 from cartcast.llm.sharding import assign_shards, number_slots, write_shards
 from cartcast.operators.reshape import report
-from tests.llm.texts import stored_table, with_extras
+from tests.llm.texts import documents, prose, stored_table, with_extras
 from tests.support import assert_rows, frame_of
 
 
@@ -50,13 +51,32 @@ def test_small_groups_stay_whole_and_a_dominant_one_is_divided(spark, as_if_larg
     sizes, homes = layout.groupby("shard")["size"].sum(), layout.groupby("copy_of").shard.nunique()
     assert list(sizes) == pytest.approx([layout["size"].sum() / 4] * 4, rel=0.02)
     assert list(homes.index[homes > 1]) == [0] and len(layout) == 3000
+    assert list(layout.divided) == list(layout.copy_of == 0)
     assert_gapless(layout)
 
 
+def test_groups_of_copies_stay_whole_wherever_the_balance_allows(spark, tmp_path):
+    draw = random.Random(2)
+    texts = [None, "", *(prose(draw, draw.randint(100, 200)) for _ in range(498))] * 8
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    layout = frame_of(shard_layout(spark, str(tmp_path))).sort_values("doc_id")
+    assert list(layout.text_crc32) == [zlib.crc32((text or "").encode()) for text in texts]
+    assert set(layout.law) == {"bytes"} and layout.grown_shard.isna().all()
+    assert layout.groupby("text_crc32").shard.nunique().max() == 1 and not layout.divided.any()
+    sizes = layout.groupby("shard")["size"].sum()
+    assert list(sizes) == pytest.approx([sizes.sum() / 16] * 16, rel=0.05)
+
+
+def test_a_heavy_group_just_across_the_median_stays_whole(spark):
+    docs = spark.range(1000).selectExpr("id AS doc_id", "greatest(id, 509) AS x", "1 AS size")
+    layout = assign_shards(docs, ["x"], "size", 2, group="x")
+    assert_rows(layout.groupBy("shard", "divided").count(), [(0, False, 510), (1, False, 490)])
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None, None), (1, None, None), (None, float("nan"), -3), (2, float("inf"), 10**12)]
     docs = report(spark, [*rows, (3, 1.0, 0)], "doc_id bigint, x double, size bigint")
-    docs = with_extras(docs, "shard", "slot", "row", "node", "weight")
+    docs = with_extras(docs, "shard", "slot", "divided", "row", "node", "weight")
     layout = frame_of(number_slots(assign_shards(docs, ["x", "node"], "size", 3)))
     assert list(layout) == docs.columns and len(layout) == 5 and set(layout.row) == {"row"}
     assert layout.shard.between(0, 2).all() and layout.shard[layout.doc_id == 1].nunique() == 1
