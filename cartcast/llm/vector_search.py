@@ -1,19 +1,21 @@
 """Exact top-k inner-product search by columnar branch and bound (after de Vries et al., 2002).
 
-Queries and candidates are hashed into blocks, and a task searches one block of candidates for one
-block of queries. It lays the candidates out with a row per dimension and adds up the scores a few
-dimensions at a time. What the other dimensions can still add is at most the product of the two
-vectors' remaining lengths, so after each step the candidates that cannot reach the best k are
-dropped, and only the survivors' columns are read further.
+Queries and candidates are hashed into blocks, each packed into one row, and a task takes one tile
+of a few blocks of either side after another. It lays a block of candidates out with a row per
+dimension and adds up the scores a few dimensions at a time. What the other dimensions can still add
+is at most the product of the two vectors' remaining lengths, so after each step the candidates that
+cannot reach the best k are dropped, and only the survivors' columns are read further.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cartcast.llm.ragged import Ragged
@@ -23,6 +25,10 @@ from cartcast.workspace import scratch_table
 
 # The components of all vectors in one block.
 BLOCK_COMPONENTS = 1 << 20
+# The most blocks of one side in a tile. Wider tiles mean fewer copies of every block.
+_TILE_BLOCKS = 4
+# Two vectors below this length have an inner product that doubles compute exactly.
+_MODERATE_LENGTH = 2**26
 
 # The shares of the dimensions after which candidates are dropped; early bounds are too loose.
 _CHECKPOINTS = (0.5, 0.75, 0.875, 1.0)
@@ -48,28 +54,33 @@ def top_k_inner_products(
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id, and
     a query is never matched with its own id. Rows with a null id, vector or component take no
     part, of rows that share an id the greatest vector counts, a short vector is padded with zeros,
-    and an empty side gives no rows. Scores that could exceed 64 bits fail the job.
+    and an empty side gives no rows. Only a returned score beyond 64 bits fails the job.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    queries, query_blocks = _in_blocks(queries, "query_block", block_components)
-    candidates, blocks = _in_blocks(candidates, "block", block_components)
-    tasks = max(shuffle_partitions(queries), query_blocks * blocks)
-
-    def meeting_each(rows: DataFrame, name: str, count: int) -> DataFrame:
-        copies = rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        return copies.repartition(tasks, "query_block", "block").groupBy("query_block", "block")
+    queries, query_blocks = _in_blocks(queries, block_components)
+    candidates, blocks = _in_blocks(candidates, block_components)
+    tasks = shuffle_partitions(queries)
+    width = max(1, min(_TILE_BLOCKS, math.isqrt(query_blocks * blocks // tasks)))
+    grid = {"row": math.ceil(query_blocks / width), "column": math.ceil(blocks / width)}
+
+    def in_tiles(packed: DataFrame, own: str, other: str) -> GroupedData:
+        copies = packed.withColumn(own, F.expr(f"block div {width}"))
+        copies = copies.withColumn(other, F.expr(f"explode(sequence(0L, {grid[other] - 1}))"))
+        tiled = copies.selectExpr("vectors", f"`row` * {grid['column']} + `column` AS tile")
+        return tiled.repartition(tasks, "tile").groupBy("tile")
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search_tile(asked, offered, k)
+        return _search_tile(asked["vectors"], offered["vectors"], k)
 
     found = (
-        meeting_each(queries, "block", blocks)
-        .cogroup(meeting_each(candidates, "query_block", query_blocks))
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+        in_tiles(queries, "row", "column")
+        .cogroup(in_tiles(candidates, "column", "row"))
+        .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint, clipped bigint")
     )
-    ranked = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    ranked = top_k(found, ["query_id"], [F.desc("score"), F.desc("clipped"), "vec_id"], k)
+    checked = "if(clipped = 0, score, raise_error('A best inner product exceeds 64 bits')) AS score"
+    return ranked.selectExpr("query_id", "rank", "vec_id", checked)
 
 
 class VerticalBlock:
@@ -78,7 +89,7 @@ class VerticalBlock:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self._ids = ids
         # The dimensions with the most mass come first, so that the bounds tighten early.
-        self._order = np.argsort(-np.square(vectors, dtype=float).sum(axis=0), kind="stable")
+        self._order = np.argsort(-np.square(vectors.astype(float)).sum(axis=0), kind="stable")
         self._columns = np.ascontiguousarray(vectors.T[self._order])
         self._stops = sorted({math.ceil(share * len(self._order)) for share in _CHECKPOINTS})
         self._remaining = [_lengths(self._columns[stop:]) for stop in self._stops]
@@ -89,7 +100,7 @@ class VerticalBlock:
         query = query[self._order]
         alive, scores = self.survivors(query, own_id, k)
         ranking = np.argsort(-scores, kind="stable")[:k]
-        return self._ids[alive[ranking]], scores[ranking].astype(np.int64)
+        return self._ids[alive[ranking]], scores[ranking]
 
     def survivors(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The places and full scores of the candidates that no bound rules out."""
@@ -108,38 +119,56 @@ class VerticalBlock:
 
 
 def _lengths(columns: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.square(columns, dtype=float).sum(axis=0))
+    return np.sqrt(np.square(columns.astype(float, copy=False)).sum(axis=0))
 
 
-def _in_blocks(rows: DataFrame, name: str, block_components: int) -> tuple[DataFrame, int]:
-    """One usable vector per id, with its block as the column ``name``; and how many there are."""
+def _in_blocks(rows: DataFrame, block_components: int) -> tuple[DataFrame, int]:
+    """Each ``block`` with its usable ``vectors``, one per id and by id; and how many there are."""
     typed = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
     usable = typed.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
     vectors = scratch_table(usable.groupBy("vec_id").agg(F.max("vector").alias("vector")))
     components = vectors.selectExpr("count(*) * greatest(max(size(vector)), 1)").first()[0]
     count = max(1, math.ceil(components / block_components))
-    return vectors.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")), count
+    blocks = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(count)))
+    packed = F.sort_array(F.collect_list(F.struct("vec_id", "vector"))).alias("vectors")
+    return blocks.repartition("block").groupBy("block").agg(packed), count
+
 
+def _search_tile(asked: pa.ChunkedArray, offered: pa.ChunkedArray, k: int) -> pa.Table:
+    """Each query's best of each block; ``clipped`` is the sign of a score beyond 64 bits."""
+    found, limits = [np.empty((4, 0), np.int64)], np.iinfo(np.int64)
+    for queries, candidates in itertools.product(asked, offered):
+        for query_id, ids, scores in _search_block(queries.values, candidates.values, k):
+            within = scores.clip(limits.min, limits.max) if scores.dtype == object else scores
+            columns = np.full(len(ids), query_id), ids, within, np.sign(scores - within)
+            found.append([column.astype(np.int64) for column in columns])
+    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score", "clipped"])
 
-def _search_tile(asked: pa.Table, offered: pa.Table, k: int) -> pa.Table:
-    offered = offered.sort_by("vec_id")
-    queries, vectors = _exact_matrices(asked["vector"], offered["vector"])
-    block = VerticalBlock(offered["vec_id"].to_numpy(), vectors)
-    found = [np.empty((3, 0), np.int64)]
-    for query_id, query in zip(asked["vec_id"].to_numpy(), queries):
-        ids, scores = block.best(query, query_id, k)
-        found.append([np.full(len(ids), query_id), ids, scores])
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
+def _search_block(
+    asked: pa.StructArray, offered: pa.StructArray, k: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each query's id with the best ids and scores, of the moderate and the outsized candidates.
 
-def _exact_matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
-    """Both sides at one width: as floats, which are faster, unless a score might get rounded."""
+    Every such search takes the fastest kind of number in which none of its scores gets rounded.
+    """
+    queries, vectors = _matrices(asked.field("vector"), offered.field("vector"))
+    ids, lengths = offered.field("vec_id").to_numpy(), _lengths(vectors.T)
+    for part in filter(np.any, [lengths < _MODERATE_LENGTH, lengths >= _MODERATE_LENGTH]):
+        blocks: dict[type, VerticalBlock] = {}
+        reaches = _lengths(queries.T) * lengths[part].max()
+        for query_id, query, reach in zip(asked.field("vec_id").to_numpy(), queries, reaches):
+            kind = float if reach < 2**52 else np.int64 if reach < 2**62 else object
+            if kind not in blocks:
+                blocks[kind] = VerticalBlock(ids[part], vectors[part].astype(kind))
+            yield query_id, *blocks[kind].best(query.astype(kind), query_id, k)
+
+
+def _matrices(*sides: pa.Array) -> list[np.ndarray]:
+    """The vectors of both sides at one width."""
     lists = [Ragged.of_lists(side) for side in sides]
     width = max(side.lengths.max(initial=0) for side in lists)
     matrices = [np.zeros((len(side), width), np.int64) for side in lists]
     for matrix, side in zip(matrices, lists):
         matrix[side.owners(), side.places()] = side.values
-    reach = math.prod(_lengths(matrix.T).max(initial=0) for matrix in matrices)
-    if reach >= 2**63:
-        raise ValueError("The vectors are so long that their inner products may exceed 64 bits")
-    return [matrix.astype(float) for matrix in matrices] if reach < 2**52 else matrices
+    return matrices

@@ -1,5 +1,6 @@
 """Exact top-k search, against scoring every pair."""
 
+import re
 from operator import mul
 
 import numpy as np
@@ -32,6 +33,18 @@ def test_blocks_find_the_best_with_ties_and_large_scores(spark, spread):
     found = top_k_inner_products(vectors(spark, rows[::2]), vectors(spark, rows), 5, 2000)
     assert_rows(found, list(by_brute_force(rows[::2], rows, 5)))
     assert "Broadcast" not in plan_of(found) and "Cartesian" not in plan_of(found)
+    assert set(re.findall(r"hashpartitioning\(tile#\d+L, (\d+)", plan_of(found))) == {"8"}
+
+
+def test_huge_components_fail_only_if_a_returned_score_does_not_fit(spark):
+    matrix = np.random.default_rng(0).integers(-99, 99, size=(200, 4))
+    matrix[0, 0], matrix[1, 0] = 64 * 10**8, -(2**50)
+    rows = list(enumerate(matrix.tolist()))
+    found = top_k_inner_products(vectors(spark, rows), vectors(spark, rows), 3, 40)
+    assert_rows(found, list(by_brute_force(rows, rows, 3)))
+    twins = vectors(spark, [(1, [2**32]), (2, [2**32])])
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        top_k_inner_products(twins, twins, 1).collect()
 
 
 def test_the_bounds_drop_most_candidates():
