@@ -2,9 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
 ``sf_dir`` is the folder with the tables ``documents``, ``labels`` and ``benchmark``. All but the
-last return the columns that they were given. A null or empty text passes every filter and encodes
-to no tokens, a row that repeats an id and its text goes on once, rows with a null id are never
-taken for near duplicates, and no rows give no rows.
+last return the columns that they were given, whatever their names; the last replaces any
+``token_ids`` or ``n_tokens``. A text of any length is read whole, a null or empty one passes every
+filter and encodes to no tokens, a row that repeats an id and its text goes on once, rows with a
+null id are never taken for near duplicates, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartcast.llm.batches import unused_name
 from cartcast.llm.bpe_codec import encode
 from cartcast.llm.corpus import read_labels, read_table
 from cartcast.llm.decontamination import drop_contaminated
@@ -35,9 +37,17 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out long passages that occur more than once, and drop what that leaves empty."""
-    cut = without_repeated_passages(docs)
-    return cut.withColumn("n_chars", F.char_length("text").cast("bigint"))
+    """Cut out long passages that occur more than once, and drop what that leaves empty.
+
+    An ``n_chars`` that was the length of its text stays so. Any other is left as it is.
+    """
+    kind = dict(docs.dtypes).get("n_chars")
+    if kind not in ("int", "bigint"):
+        return without_repeated_passages(docs)
+    was_length, length = unused_name(), F.char_length("text").cast(kind)
+    cut = without_repeated_passages(docs.withColumn(was_length, F.col("n_chars") == length))
+    n_chars = F.when(F.col(was_length), length).otherwise(F.col("n_chars"))
+    return cut.withColumn("n_chars", n_chars).drop(was_length)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
