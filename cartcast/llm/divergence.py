@@ -90,11 +90,14 @@ class SourceProfiles:
         floors = floors.withColumn("term_block", F.explode(F.sequence(F.lit(0), term_blocks - 1)))
         counted_once = F.expr("if(term_block = 0, n_terms, 0) AS n_terms")
         entries = union_all([cells.select(*shared, "term"), floors.select(*shared, counted_once)])
+        # A number as the first key lets Spark sort the rows into tiles without comparing strings.
+        tile = ["lang", "term_block", "low", "high"]
         tiles = (
             entries.withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
             .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
+            .withColumn("tile", F.xxhash64(*tile))
             .drop("partner", "blocks")
-            .groupBy("lang", "term_block", "low", "high")
+            .groupBy("tile", *tile)
         )
         schema = "lang string, source string, other string, distance bigint"
         return add_up([tiles.applyInArrow(_compare_tile, schema)], [*GROUP, "other"], ["distance"])
@@ -109,9 +112,10 @@ def _source_counts(tallies: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The ``count`` of each kept term in each source, and its ``occurrences`` in the language."""
     key = F.xxhash64("lang", "term")
     likely = tallies.where(may_occur_in(vocabulary.select(key.alias("key")), "key", key))
-    cells = likely.select("lang", "term", F.inline("sources"))
-    counts = add_up([cells], [*GROUP, "term"], ["count"])
-    return counts.join(vocabulary.drop("documents"), ["lang", "term"])
+    # A term has one tally per batch, so none is a hot key, and the sum reuses the join's shuffle.
+    kept = likely.select("term", "lang", "sources").join(vocabulary, ["term", "lang"])
+    cells = kept.select("term", "lang", "occurrences", F.inline("sources"))
+    return add_up([cells], ["term", *GROUP, "occurrences"], ["count"])
 
 
 def _group_sizes(docs: DataFrame, counts: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -29,7 +29,9 @@ from cartcast.workspace import scratch_table
 # The bytes of a prefix at each level; the last is beyond any string that Spark can hold.
 WIDTHS = np.minimum(4 << np.arange(30), 2**31 - 1)
 
-_PIECE_BYTES = 5 << 20
+# A task tallies at once this many pairs of a document and a term in it, or this many bytes of text.
+_BATCH_POSTINGS, _BATCH_BYTES = 3_000_000, 64 << 20
+_ROWS_AT_ONCE = 50_000
 _TALLY_SCHEMA = (
     "lang string, term binary, levels int, credits array<int>, occurrences bigint, "
     "sources array<struct<source: string, count: bigint>>"
@@ -51,9 +53,16 @@ def tally_terms(docs: DataFrame) -> DataFrame:
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, postings, size = [], 0, 0
         for batch in batches:
-            for piece in pieces(batch["text"], _PIECE_BYTES):
-                yield _tally_piece(batch[piece])
+            for piece in pieces(batch["text"]):
+                held.append(_postings(batch[piece]))
+                postings, size = postings + len(held[-1]), size + batch[piece].nbytes
+                if postings >= _BATCH_POSTINGS or size >= _BATCH_BYTES:
+                    yield from _tally(pa.Table.from_batches(held))
+                    held, postings, size = [], 0, 0
+        if postings:
+            yield from _tally(pa.Table.from_batches(held))
 
     texts = docs.select(*origin(), valid_text().alias("text"))
     return scratch_table(texts.mapInArrow(tally, _TALLY_SCHEMA))
@@ -90,11 +99,12 @@ def frequent_terms(tallies: DataFrame, min_documents: int) -> DataFrame:
     return whole.selectExpr("lang", "prefix AS term", "documents", "occurrences")
 
 
-def _tally_piece(rows: pa.RecordBatch) -> pa.RecordBatch:
-    terms, doc, term, occurrences = _postings(rows["text"])
-    langs, sources = (rows[name].dictionary_encode() for name in ("lang", "source"))
-    (entry_lang, entry_term), entry = _distinct_pairs(langs.indices.to_numpy()[doc], term)
-    (cell_entry, cell_source), cell = _distinct_pairs(entry, sources.indices.to_numpy()[doc])
+def _tally(postings: pa.Table) -> list[pa.RecordBatch]:
+    langs, sources, coded, opens, occurrences = (column.combine_chunks() for column in postings)
+    terms, term = coded.dictionary, coded.indices.to_numpy()
+    opens_document = opens.to_numpy(zero_copy_only=False)
+    (entry_lang, entry_term), entry = _distinct_pairs(langs.indices.to_numpy(), term)
+    (cell_entry, cell_source), cell = _distinct_pairs(entry, sources.indices.to_numpy())
     counts = np.bincount(cell, occurrences).astype(np.int64)
     counts = Ragged.of_lengths(counts, np.bincount(cell_entry))
     by_source = [sources.dictionary.take(cell_source), counts.values]
@@ -104,10 +114,10 @@ def _tally_piece(rows: pa.RecordBatch) -> pa.RecordBatch:
     credits = np.empty((len(levels), levels.max(initial=0)), np.int32)
     for level in range(credits.shape[1]):
         prefixes = pc.binary_slice(terms, 0, WIDTHS[level]).dictionary_encode().indices.to_numpy()
-        credited = entry[run_starts(doc, prefixes[term])]
+        credited = entry[opens_document | run_starts(prefixes[term])]
         credits[:, level] = np.bincount(credited, minlength=len(levels))
     needed = np.arange(credits.shape[1]) < levels[:, None]
-    return pa.record_batch(
+    tallies = pa.table(
         {
             "lang": langs.dictionary.take(entry_lang),
             "term": terms.take(entry_term),
@@ -117,16 +127,26 @@ def _tally_piece(rows: pa.RecordBatch) -> pa.RecordBatch:
             "sources": counts.holding(by_source).to_lists(),
         }
     )
+    return tallies.to_batches(_ROWS_AT_ONCE)
 
 
-def _postings(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct terms; and, sorted too, each text's number, term and occurrences."""
-    words = Words.of_letters(texts)
+def _postings(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Each document's distinct terms in byte order, so that those of one prefix are neighbours."""
+    words = Words.of_letters(rows["text"])
     coded = words.spelled().dictionary_encode()
     order = pc.sort_indices(coded.dictionary).to_numpy()
     numbers = words.by_text(np.argsort(order)[coded.indices.to_numpy()])
-    postings, occurrences = np.unique(numbers.owners() << 32 | numbers.values, return_counts=True)
-    return coded.dictionary.take(order), *_halves(postings), occurrences
+    pairs, occurrences = np.unique(numbers.owners() << 32 | numbers.values, return_counts=True)
+    doc, term = _halves(pairs)
+    terms = pa.DictionaryArray.from_arrays(term.astype(np.int32), coded.dictionary.take(order))
+    return pa.record_batch(
+        {
+            **{name: rows[name].dictionary_encode().take(doc) for name in ("lang", "source")},
+            "term": terms,
+            "opens_document": run_starts(doc),
+            "occurrences": occurrences.astype(np.int32),
+        }
+    )
 
 
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[tuple, np.ndarray]:

@@ -11,7 +11,7 @@ from cartcast.llm.frequent_terms import WIDTHS, surviving_prefixes, tally_terms
 from cartcast.llm.jobs import source_divergence
 from cartcast.operators.reshape import report
 from tests.llm.texts import ODD_TEXTS, defined_result, prose, with_extras
-from tests.support import assert_rows, assert_same_table, plan_of
+from tests.support import assert_rows, assert_same_table, plan_of, session_settings
 
 
 def corpus(spark, rows):
@@ -59,8 +59,11 @@ def odd_rows():
     return rows + [("rare", "a", "one"), ("rare", "b", None), ("alone", "a", "")]
 
 
-def test_prefixes_survive_by_their_exact_number_of_documents(spark, odd_rows):
-    levels = list(surviving_prefixes(tally_terms(corpus(spark, odd_rows)), 3))
+def test_prefixes_survive_by_their_exact_number_of_documents(spark, odd_rows, monkeypatch):
+    monkeypatch.setattr("cartcast.llm.frequent_terms._BATCH_POSTINGS", 500)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
+        tallies = tally_terms(corpus(spark, odd_rows))
+    levels = list(surviving_prefixes(tallies, 3))
     for survivors, shorter, width in zip(levels, [0, *WIDTHS], WIDTHS):
         holders = Counter(
             (lang or "", prefix)
