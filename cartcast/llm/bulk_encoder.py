@@ -26,6 +26,8 @@ from cartcast.llm.words import valid_text
 
 # A longer text could hold a run of one character that overflows tiktoken's pattern matcher.
 _LONG_TEXT = 100_000
+# The usual end of a split pattern: white space, which leaves its last character to the next word.
+_SPACES = r"|\s+(?!\S)|\s+"
 
 
 class BulkEncoder:
@@ -50,7 +52,7 @@ class BulkEncoder:
         ids = ids[alone.values[alone.offsets[:-1]] == ids]
         self._id_of_rank = ids[np.argsort(vocabulary.birth_ranks[ids])].astype(np.int32)
         ranks = {row.tobytes(): n for n, row in enumerate(self.spellings.take(self._id_of_rank))}
-        pattern = split_pattern(spec["pre_tokenizer"])
+        pattern = _grouped(split_pattern(spec["pre_tokenizer"]))
         self._ranks = Encoding("bulk", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
     @classmethod
@@ -66,12 +68,16 @@ class BulkEncoder:
         return Ragged.of_lengths(np.concatenate(rows), list(map(len, rows)))
 
     def encode(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with the ``token_ids`` of each whole ``text``; a null has none."""
+        """``docs`` with the ``token_ids`` of each whole ``text``; a null has none.
 
-        def ids(texts: pa.Array) -> Columns:
-            return {"token_ids": self.encode_texts(texts).to_lists()}
+        They are one binary of little-endian 32-bit numbers, which Spark moves as a block.
+        """
 
-        return with_fields(docs, piecewise(ids, "token_ids array<int>", valid_text()))
+        def pack(texts: pa.Array) -> Columns:
+            ids = self.encode_texts(texts)
+            return {"token_ids": ids.holding(ids.values.astype("<u4")).to_binary()}
+
+        return with_fields(docs, piecewise(pack, "token_ids binary", valid_text()))
 
     def _encode(self, text: str) -> np.ndarray:
         is_special = any(special in text for special in self._specials)
@@ -82,3 +88,9 @@ class BulkEncoder:
     @cached_property
     def _library(self) -> Tokenizer:
         return Tokenizer.from_str(self._spec)
+
+
+def _grouped(pattern: str) -> str:
+    """An equal pattern, in which tiktoken tries all choices before the look-ahead in one step."""
+    words = pattern.removesuffix(_SPACES)
+    return pattern if words == pattern else f"(?:{words}){_SPACES}"

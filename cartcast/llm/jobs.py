@@ -8,7 +8,6 @@ compared without keeping both outputs.
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Mapping
 
 import pyarrow as pa
@@ -211,13 +210,9 @@ def sequence_packing(
     end_id: int = 2,
 ) -> DataFrame:
     """Where each piece of each document lies in the training sequences, and its ids' CRC-32."""
-
-    def checksum(lists: pa.Array) -> Columns:
-        return {"crc": pa.array([zlib.crc32(ids.astype("<u4")) for ids in Ragged.of_lists(lists)])}
-
     encoder = BulkEncoder.load(tokenizer or tokenizer_file(BYTE_TOKENIZER))
     cut = cut_into_pieces(encoder.encode(_texts(spark, folder)), context_length, end_id)
-    crc = piecewise(checksum, "crc bigint", F.col("token_ids"))["crc"].alias("ids_crc32")
+    crc = F.crc32("token_ids").alias("ids_crc32")
     return pack_pieces(cut.select("doc_id", "piece", "start", "length", crc), context_length)
 
 

@@ -3,6 +3,9 @@
 The pieces are dealt to the leaves of a tree in order of length, so that every leaf gets the same
 mix. Each node packs its items by best fit, longest first, and emits the bins that are nearly full.
 Its underfull bins become the items of its parent, until the root emits what is left.
+
+Token ids are an array of integers, or a binary of little-endian 32-bit numbers, which is cheaper to
+move and which a trainer can read without parsing. Pieces and sequences keep their input's form.
 """
 
 from __future__ import annotations
@@ -16,10 +19,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from cartcast.operators.scans import scan
 from cartcast.workspace import scratch_table
 
+_ID_BYTES = 4
 _PLACED_SCHEMA = "node bigint, name bigint, bin bigint, offset bigint, residual bigint"
 
 
@@ -53,15 +58,21 @@ def cut_into_pieces(coded: DataFrame, capacity: int, end_id: int) -> DataFrame:
     """
     if capacity < 1:
         raise ValueError(f"A sequence needs room for a token, not {capacity}")
-    closed = F.concat(F.coalesce("token_ids", F.array()), F.array(F.lit(end_id)))
-    numbers = f"explode(sequence(0, int((size(ids) - 1) div {capacity})))"
-    stop = f"(size(ids) - 1) % {capacity} + 1 + bigint(piece) * {capacity}"
+    if _has_binary_ids(coded):
+        end, size = F.lit(end_id.to_bytes(_ID_BYTES, "little")), f"length(ids) div {_ID_BYTES}"
+        part = f"substring(ids, int(start * {_ID_BYTES}) + 1, int(length * {_ID_BYTES}))"
+    else:
+        end, size = F.array(F.lit(end_id)), "size(ids)"
+        part = "slice(ids, int(start) + 1, int(length))"
+    closed = F.coalesce(F.concat("token_ids", end), end)
+    numbers = f"explode(sequence(0, int(({size} - 1) div {capacity})))"
+    stop = f"({size} - 1) % {capacity} + 1 + bigint(piece) * {capacity}"
     return (
         coded.select("doc_id", closed.alias("ids"))
         .selectExpr("*", f"{numbers} AS piece")
         .withColumn("start", F.expr(f"greatest({stop} - {capacity}, 0)"))
         .withColumn("length", F.expr(f"{stop} - start"))
-        .withColumn("token_ids", F.expr("slice(ids, int(start) + 1, int(length))"))
+        .withColumn("token_ids", F.expr(part))
         .drop("ids")
     )
 
@@ -100,9 +111,12 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("parts")
     sequences = packed.groupBy("sequence_id").agg(parts)
+    joined = "flatten(parts.token_ids)"
+    if _has_binary_ids(packed):
+        joined = "aggregate(parts.token_ids, X'', (so_far, ids) -> concat(so_far, ids))"
     return sequences.selectExpr(
         "sequence_id",
-        "flatten(parts.token_ids) AS token_ids",
+        f"{joined} AS token_ids",
         "parts.doc_id AS doc_ids",
         "parts.offset AS offsets",
     )
@@ -119,6 +133,10 @@ def best_fit(lengths: Sequence[int], capacity: int) -> Iterator[tuple[int, int]]
             insort(open_bins, (room - length, first))
 
 
+def _has_binary_ids(rows: DataFrame) -> bool:
+    return isinstance(rows.select("token_ids").schema[0].dataType, BinaryType)
+
+
 def _placements(
     items: DataFrame, nodes: int, capacity: int, tree: PackingTree
 ) -> Iterator[DataFrame]:

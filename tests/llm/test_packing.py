@@ -73,9 +73,15 @@ def test_bins_that_can_take_nothing_are_all_kept(spark):
     assert count_sound_sequences(frame_of(packed), 10) == 100
 
 
-def test_sequences_give_back_every_document(spark):
+def as_bytes(ids):
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+@pytest.mark.parametrize("kind, form", [("array<int>", list), ("binary", as_bytes)])
+def test_sequences_give_back_every_document(spark, kind, form):
     rows = [(1, list(range(10, 20))), (2, [7, 8, 9]), (3, None), (4, []), (None, [5]), (None, [5])]
-    coded = with_extras(report(spark, rows, "doc_id bigint, token_ids array<int>"), "piece", "ids")
+    rows = [(key, None if ids is None else form(ids)) for key, ids in rows]
+    coded = with_extras(report(spark, rows, f"doc_id bigint, token_ids {kind}"), "piece", "ids")
     cut = with_extras(cut_into_pieces(coded, 4, 0), "offset", "name", "row", "bin")
     packed = pack_pieces(cut, 4)
     assert packed.columns == [*cut.columns, "sequence_id"]
@@ -87,6 +93,7 @@ def test_sequences_give_back_every_document(spark):
         ([5, 0, 5, 0], [None, None], [0, 2]),
         ([0], [4], [0]),
     ]
+    expected = [(form(ids), *places) for ids, *places in expected]
     assert_rows(assemble_sequences(packed).drop("sequence_id"), expected)
 
 
@@ -107,7 +114,7 @@ def test_the_job_cuts_the_ids_of_the_tokenizers_library(spark, sample, tmp_path)
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         for piece, stop in enumerate(reversed(range(len(ids), 0, -1024))):
             part = ids[max(stop - 1024, 0) : stop]
-            checksum = zlib.crc32(struct.pack(f"<{len(part)}I", *part))
+            checksum = zlib.crc32(as_bytes(part))
             expected.append((key, piece, stop - len(part), len(part), checksum))
     packed = sequence_packing(spark, str(tmp_path))
     assert_rows(packed.drop("sequence_id", "offset"), expected)
