@@ -32,11 +32,17 @@ from cartcast.workspace import concurrently, finish_publishing, job_folder, scra
 def seed_statistics(stored: Mapping[str, KeyedTable], tables: Tables) -> None:
     """Fill those of the stored tables that do not exist yet, from the prior history."""
     history = history_size_bound(tables)
-    stored["product_sales"].seed(prior_sales(tables), like=tables.products)
-    stored["user_product_stats"].seed(prior_pairs(tables), like=history)
-    volumes = user_volumes(stored["user_product_stats"].read())
-    users = summarise_users(volumes, ordering_rhythm(tables.orders))
-    stored["user_stats"].seed(users, like=history)
+
+    def seed_products() -> None:
+        stored["product_sales"].seed(prior_sales(tables), like=tables.products)
+
+    def seed_users() -> None:
+        stored["user_product_stats"].seed(prior_pairs(tables), like=history)
+        volumes = user_volumes(stored["user_product_stats"].read())
+        users = summarise_users(volumes, ordering_rhythm(tables.orders))
+        stored["user_stats"].seed(users, like=history)
+
+    concurrently(tables.spark, lambda step: step(), [seed_users, seed_products])
 
 
 def changed_rows(
@@ -115,12 +121,16 @@ def roll_history_forward(
             added = changes["user_stats"].select("user_id", *growth)
             store(added, f"{folder}/user_growth", f"batch={batch}")
         concurrently(spark, lambda name: stored[name].upsert(batch, changes[name]), stored)
-    merge_orders(stored["user_stats"], tables.orders)
-    if not defer_rewrite:
-        concurrently(spark, lambda table: table.publish(), stored.values())
-    products = summarise_products(tables.products, stored["product_sales"].read())
-    store(products, folder, "product_stats")
 
+    def finish(name: str) -> None:
+        if name == "user_stats":
+            merge_orders(stored[name], tables.orders)
+        if not defer_rewrite:
+            stored[name].publish()
+        if name == "product_sales":
+            store(summarise_products(tables.products, stored[name].read()), folder, "product_stats")
+
+    concurrently(spark, finish, stored)
     added = spark.read.parquet(f"{folder}/user_growth/batch={batch}")
     users = stored["user_stats"].read().join(added, "user_id", "left").fillna(0, growth)
     return users.select("user_id", "total_items", "total_distinct_items", *growth, "average_basket")

@@ -35,11 +35,9 @@ class TableSummary:
         self._spark = spark
         self._tables: dict[str, tuple[int | Observation, list[str]]] = {}
 
-    def count(self, name: str, rows: DataFrame) -> int:
+    def count(self, name: str, rows: DataFrame) -> None:
         """Enter a table by counting its rows now."""
-        size = rows.count()
-        self._tables[name] = size, rows.columns
-        return size
+        self._tables[name] = rows.count(), rows.columns
 
     def watch(self, name: str, rows: DataFrame) -> DataFrame:
         """Enter a table that is about to be written; the returned rows are counted on their way."""
@@ -47,12 +45,17 @@ class TableSummary:
         self._tables[name] = observation, rows.columns
         return rows.observe(observation, F.count("*").alias("rows"))
 
+    def size(self, name: str) -> int:
+        """The rows of a table; one that is watched must have been written."""
+        size, _ = self._tables[name]
+        return size.get["rows"] if isinstance(size, Observation) else size
+
     def report(self) -> DataFrame:
         """A row per table, once all that are watched have been written."""
-        rows = []
-        for name, (size, columns) in sorted(self._tables.items()):
-            size = size.get["rows"] if isinstance(size, Observation) else size
-            rows.append((name, size, len(columns), ", ".join(sorted(columns))))
+        rows = [
+            (name, self.size(name), len(columns), ", ".join(sorted(columns)))
+            for name, (_, columns) in sorted(self._tables.items())
+        ]
         return report(self._spark, rows, _SUMMARY_SCHEMA)
 
 
@@ -66,8 +69,8 @@ def build_history(spark: SparkSession, source: Source, output_dir: str | None =
     and of the four tables as they were written.
     """
     tables, summary = Tables(spark, source), TableSummary(spark)
-    sizes = concurrently(spark, lambda name: summary.count(name, tables.read(name)), _INPUTS)
-    sizes = dict(zip(_INPUTS, sizes))
+    # All inputs are opened first, so that a missing column stops the job before it writes.
+    orders, products, prior_lines, train_lines = concurrently(spark, tables.read, _INPUTS)
     folder = job_folder(spark, "build_history", output_dir)
     keyed = statistics_tables(spark, folder)
 
@@ -75,21 +78,26 @@ def build_history(spark: SparkSession, source: Source, output_dir: str | None =
         return store(summary.watch(name, rows), folder, name)
 
     def store_by_user(name: str, rows: DataFrame) -> None:
-        buckets = buckets_for(rows, sizes["prior_lines"])
+        buckets = buckets_for(rows, summary.size("enriched_prior_lines"))
         keyed[name].replace(rows, buckets, partial(summary.watch, name))
 
-    lines = with_order_header(spread(tables.prior_lines, *ORDER_PRODUCT), tables.orders)
-    lines = store_plain("enriched_prior_lines", lines)
+    def count_inputs() -> None:
+        summary.count("basket_orders", orders)
+        summary.count("prior_lines", prior_lines)
+        summary.count("train_lines", train_lines)
 
     def build_products() -> None:
+        summary.count("products", products)
         sales = keyed["product_sales"]
-        sales.replace(product_sales(lines), buckets_for(lines, sizes["products"]))
-        store_plain("product_stats", summarise_products(tables.products, sales.read()))
+        sales.replace(product_sales(prior_lines), buckets_for(products, summary.size("products")))
+        store_plain("product_stats", summarise_products(products, sales.read()))
 
     def build_users() -> None:
+        lines = with_order_header(spread(prior_lines, *ORDER_PRODUCT), orders)
+        lines = store_plain("enriched_prior_lines", lines)
         store_by_user("user_product_stats", summarise_user_products(lines.dropna(subset="user_id")))
         volumes = user_volumes(keyed["user_product_stats"].read())
-        store_by_user("user_stats", summarise_users(volumes, ordering_rhythm(tables.orders)))
+        store_by_user("user_stats", summarise_users(volumes, ordering_rhythm(orders)))
 
-    concurrently(spark, lambda build: build(), [build_products, build_users])
+    concurrently(spark, lambda step: step(), [build_users, build_products, count_inputs])
     return summary.report()

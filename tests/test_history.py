@@ -76,6 +76,14 @@ def test_a_rebuild_replaces_the_tables_and_features_can_use_them(spark, tiny, lo
     assert_same_table(features, defined_result(lopsided, "train_features"))
 
 
+def test_a_missing_column_stops_the_build_before_anything_is_written(spark, tiny, tmp_path):
+    (tmp_path / "train.csv").write_text("order_id,product_id\n1,2\n")
+    inputs = Inputs(tiny, csv={"train_lines": str(tmp_path / "train.csv")})
+    with pytest.raises(ValueError, match="reordered"):
+        build_history(spark, inputs, str(tmp_path / "statistics"))
+    assert not (tmp_path / "statistics").exists()
+
+
 def test_rolling_forward_survives_a_stop_and_a_repeat(spark, lopsided, tmp_path, monkeypatch):
     shop, output = lopsided_shop(), str(tmp_path / "statistics")
     upsert = KeyedTable.upsert
