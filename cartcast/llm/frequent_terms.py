@@ -31,7 +31,7 @@ WIDTHS = np.minimum(4 << np.arange(30), 2**31 - 1)
 
 # A task tallies at once this many pairs of a document and a term in it, or this many bytes of text.
 _BATCH_POSTINGS, _BATCH_BYTES = 3_000_000, 64 << 20
-_ROWS_AT_ONCE = 50_000
+_COUNTS_AT_ONCE = 100_000
 _TALLY_SCHEMA = (
     "lang string, term binary, levels int, credits array<int>, occurrences bigint, "
     "sources array<struct<source: string, count: bigint>>"
@@ -59,10 +59,12 @@ def tally_terms(docs: DataFrame) -> DataFrame:
                 held.append(_postings(batch[piece]))
                 postings, size = postings + len(held[-1]), size + batch[piece].nbytes
                 if postings >= _BATCH_POSTINGS or size >= _BATCH_BYTES:
-                    yield from _tally(pa.Table.from_batches(held))
-                    held, postings, size = [], 0, 0
+                    yield from _tally(held)
+                    postings = size = 0
         if postings:
-            yield from _tally(pa.Table.from_batches(held))
+            yield from _tally(held)
+        # The worker outlives the task, and Arrow would keep what it has freed.
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(*origin(), valid_text().alias("text"))
     return scratch_table(texts.mapInArrow(tally, _TALLY_SCHEMA))
@@ -99,35 +101,73 @@ def frequent_terms(tallies: DataFrame, min_documents: int) -> DataFrame:
     return whole.selectExpr("lang", "prefix AS term", "documents", "occurrences")
 
 
-def _tally(postings: pa.Table) -> list[pa.RecordBatch]:
-    langs, sources, coded, opens, occurrences = (column.combine_chunks() for column in postings)
-    terms, term = coded.dictionary, coded.indices.to_numpy()
-    opens_document = opens.to_numpy(zero_copy_only=False)
-    (entry_lang, entry_term), entry = _distinct_pairs(langs.indices.to_numpy(), term)
-    (cell_entry, cell_source), cell = _distinct_pairs(entry, sources.indices.to_numpy())
-    counts = np.bincount(cell, occurrences).astype(np.int64)
-    counts = Ragged.of_lengths(counts, np.bincount(cell_entry))
-    by_source = [sources.dictionary.take(cell_source), counts.values]
-    by_source = pa.StructArray.from_arrays(by_source, ["source", "count"])
-
-    levels = WIDTHS.searchsorted(pc.binary_length(terms).to_numpy()[entry_term], "right") + 1
-    credits = np.empty((len(levels), levels.max(initial=0)), np.int32)
-    for level in range(credits.shape[1]):
-        prefixes = pc.binary_slice(terms, 0, WIDTHS[level]).dictionary_encode().indices.to_numpy()
-        credited = entry[opens_document | run_starts(prefixes[term])]
-        credits[:, level] = np.bincount(credited, minlength=len(levels))
-    needed = np.arange(credits.shape[1]) < levels[:, None]
-    tallies = pa.table(
+def _tally(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tallies of the postings in ``held``, which is emptied to free their memory early."""
+    columns = [column.combine_chunks() for column in pa.Table.from_batches(held)]
+    held.clear()
+    langs, terms, entry = _entries(columns.pop(0), columns.pop(0))
+    sources, opens_document, occurrences = columns
+    pa.default_memory_pool().release_unused()
+    credits = _credits(terms, entry, np.cumsum(opens_document, dtype=np.int32))
+    source, counts = _counts_by_source(entry, sources.indices.to_numpy(), occurrences.to_numpy())
+    tallies = pa.record_batch(
         {
-            "lang": langs.dictionary.take(entry_lang),
-            "term": terms.take(entry_term),
-            "levels": levels.astype(np.int32),
-            "credits": Ragged.of_lengths(credits[needed], levels).to_lists(),
+            "lang": langs,
+            "term": terms,
+            "levels": credits.lengths.astype(np.int32),
+            "credits": credits.to_lists(),
             "occurrences": counts.sums(),
-            "sources": counts.holding(by_source).to_lists(),
         }
     )
-    return tallies.to_batches(_ROWS_AT_ONCE)
+    # The names of the sources outweigh all else, so they are spelled out for a few rows at a time.
+    for rows in pieces(counts.to_lists(), _COUNTS_AT_ONCE):
+        offsets = counts.offsets[rows.start : rows.stop + 1]
+        cells = slice(offsets[0], offsets[-1])
+        fields = [sources.dictionary.take(source[cells]), counts.values[cells]]
+        named = pa.StructArray.from_arrays(fields, ["source", "count"])
+        yield tallies[rows].append_column("sources", Ragged(named, offsets - offsets[0]).to_lists())
+
+
+def _entries(langs: pa.Array, terms: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """The distinct pairs of a language and a term, and the number of each posting's pair."""
+    pairs = _paired(langs.indices.to_numpy(), terms.indices.to_numpy())
+    coded = pa.array(pairs).dictionary_encode()
+    lang, term = _halves(coded.dictionary.to_numpy())
+    return langs.dictionary.take(lang), terms.dictionary.take(term), coded.indices.to_numpy()
+
+
+def _credits(terms: pa.Array, entry: np.ndarray, doc: np.ndarray) -> Ragged:
+    """For each entry and level, the documents in which its term is the first under its prefix."""
+    levels = WIDTHS.searchsorted(pc.binary_length(terms).to_numpy(), "right") + 1
+    credits = Ragged.of_lengths(np.empty(levels.sum(), np.int32), levels)
+    prefix = np.empty(len(terms), np.int32)
+    for level in range(levels.max(initial=0)):
+        takes_part = levels > level
+        stays = takes_part[entry]
+        entry, doc = entry[stays], doc[stays]
+        prefixes = pc.binary_slice(terms.filter(takes_part), 0, WIDTHS[level])
+        prefix[takes_part] = prefixes.dictionary_encode().indices.to_numpy()
+        earned = np.bincount(entry[run_starts(doc, prefix[entry])], minlength=len(terms))
+        credits.values[credits.offsets[:-1][takes_part] + level] = earned[takes_part]
+    return credits
+
+
+def _counts_by_source(
+    entry: np.ndarray, source: np.ndarray, occurrences: np.ndarray
+) -> tuple[np.ndarray, Ragged]:
+    """The sources of all entries end to end, and a row per entry with its count in each.
+
+    The postings are sorted in place and counted, and then the few that stand for more are added.
+    """
+    pairs, is_repeated = _paired(entry, source), occurrences > 1
+    repeated = pairs[is_repeated]
+    pairs.sort()
+    firsts = run_starts(pairs)
+    counts = np.diff(np.flatnonzero(np.append(firsts, True)))
+    pairs = pairs[firsts]
+    np.add.at(counts, pairs.searchsorted(repeated), occurrences[is_repeated] - np.int64(1))
+    starts = pairs.searchsorted(np.arange(entry.max(initial=-1) + 2, dtype=np.int64) << 32)
+    return pairs.astype(np.int32), Ragged(counts, starts)
 
 
 def _postings(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -141,18 +181,19 @@ def _postings(rows: pa.RecordBatch) -> pa.RecordBatch:
     terms = pa.DictionaryArray.from_arrays(term.astype(np.int32), coded.dictionary.take(order))
     return pa.record_batch(
         {
-            **{name: rows[name].dictionary_encode().take(doc) for name in ("lang", "source")},
+            "lang": rows["lang"].dictionary_encode().take(doc),
             "term": terms,
+            "source": rows["source"].dictionary_encode().take(doc),
             "opens_document": run_starts(doc),
             "occurrences": occurrences.astype(np.int32),
         }
     )
 
 
-def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[tuple, np.ndarray]:
-    """The distinct pairs of two arrays, ascending, and the number of each given pair."""
-    pairs, numbers = np.unique(first.astype(np.int64) << 32 | second, return_inverse=True)
-    return _halves(pairs), numbers
+def _paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    pairs = np.left_shift(first, 32, dtype=np.int64)
+    pairs |= second
+    return pairs
 
 
 def _halves(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

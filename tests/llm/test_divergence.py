@@ -75,6 +75,19 @@ def test_prefixes_survive_by_their_exact_number_of_documents(spark, odd_rows, mo
     assert WIDTHS[len(levels) - 2] <= 5006 < WIDTHS[len(levels) - 1]
 
 
+@pytest.mark.parametrize("limit", ["_COUNTS_AT_ONCE", "_BATCH_BYTES"])
+def test_tallies_in_tiny_portions_hold_every_occurrence(spark, odd_rows, monkeypatch, limit):
+    monkeypatch.setattr(f"cartcast.llm.frequent_terms.{limit}", 7)
+    rows = [row for row in odd_rows if row[1] != "long"]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}):
+        tallies = tally_terms(corpus(spark, rows))
+    cells = tallies.selectExpr("lang", "term", "inline(sources)").groupBy("lang", "term", "source")
+    expected = Counter(
+        (lang or "", term, source or "") for lang, source, text in rows for term in terms_of(text)
+    )
+    assert_rows(cells.sum("count"), [(*key, count) for key, count in expected.items()])
+
+
 def test_odd_rows_clashing_columns_and_small_tiles(spark, as_if_large, odd_rows):
     rows = [row for row in odd_rows if max(map(len, terms_of(row[2])), default=0) < 16]
     docs = with_extras(corpus(spark, rows), "term", "count", "share", "total")
