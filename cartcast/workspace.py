@@ -49,6 +49,25 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class RollingCheckpoint:
+    """The checkpoints of a loop, of which only the latest stays in the shared folder."""
+
+    def __init__(self) -> None:
+        self._latest: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """:func:`materialise` ``rows``, and only then delete what the call before this one wrote.
+
+        The rows that an earlier call returned can no longer be read after that.
+        """
+        stored, earlier = materialise(rows), self._latest
+        self._latest = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        if earlier:
+            files, path = _locate(rows.sparkSession, earlier)
+            files.delete(path, True)
+        return stored
+
+
 def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like :func:`materialise`, but as Parquet: readers prune columns and see the true size."""
     path = job_folder(rows.sparkSession, "scratch")
