@@ -23,13 +23,14 @@ _Tree = Mapping[int, Node]
 _Batch = Mapping[str, np.ndarray]
 
 
-def margin(model: TreeModel) -> Column:
-    """A row's log-odds from the trees up to the best iteration."""
+def margin(model: TreeModel, start: Column | None = None) -> Column:
+    """A row's log-odds from the trees up to the best iteration, counted on from any ``start``."""
 
     def total(trees: list[_Tree], batch: _Batch, size: int) -> np.ndarray:
-        return sum((_tree_values(tree, batch, size) for tree in trees), np.zeros(size))
+        values = (_tree_values(tree, batch, size) for tree in trees)
+        return sum(values, batch.get("start", np.zeros(size)))
 
-    return _over_batches(model, total, "double")
+    return _over_batches(model, total, "double", **({} if start is None else {"start": start}))
 
 
 def margin_after_each_tree(model: TreeModel, start: Column | None = None) -> Column:
