@@ -1,38 +1,43 @@
 """Exact nearest neighbours by Jaccard similarity.
 
 Tokens are ordered rarest first. Two similar sets meet in the bucket named by their first common
-token, which has to lie early in both (prefix filtering). A crowded bucket is not compared but
-split by the next common token, again and again. Sets with no further token in common would be
-lost in such a split; but then the smaller partner is always the more similar one, so it is
-enough to offer every member the bucket's smallest few sets. Equal sets are searched for once.
-
-Splitting cannot thin out near-copies, which differ in their rare tokens and agree in the rest. But
-of a bucket's sets with the same remaining tokens, again only the smallest few can be anyone's best
-partners. Only those are offered, so such a crowd costs work in proportion to its size.
+token, which has to lie early in both (prefix filtering). Each set brings its tokens from there on,
+so the task that holds a bucket counts the overlaps itself and gives back only every member's best
+few partners. The pairs that were merely compared are never shuffled or stored. A crowded bucket is
+cut into tiles of bounded size. Equal sets are searched for once.
+
+Near-copies differ in their rare tokens and agree in the rest. Of a bucket's sets with the same
+remaining tokens, only the smallest few can be anyone's best partners. Only those are offered.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.limits import FAN_OUT_ROWS
-from cartcast.operators.joins import lookup_table, salted_join
+from cartcast.limits import GROUP_ROWS
+from cartcast.operators.joins import lookup_table
 from cartcast.operators.partitioning import shuffle_partitions
 from cartcast.operators.ranking import top_k
 from cartcast.operators.reshape import union_all
 from cartcast.workspace import materialise
 
-# The buckets of larger sets are never split, as their token combinations are too many.
-_MAX_SPLIT_SIZE = 256
+# Larger sets are not copied once per token. They share one bucket with their possible partners.
+_MAX_PREFIXED_SIZE = 256
+
+# A part of a crowded bucket has this many times GROUP_ROWS entries, and a tile has two parts.
+_GROUPS_IN_PART = 5
 
-# A set's signature has one bit flipped per token. Two sets differ in at least as many tokens as
-# their signatures differ in bits, which rules out most pairs without a look at their tokens.
-_SIGNATURE_WORDS = [f"bits_{word}" for word in range(4)]
+# Partners are tried in growing slabs, so that the first ones found rule out most later ones.
+_FIRST_SLAB, _LARGEST_SLAB = 128, 4096
+# The cells of a slab's token table, and of the rows of it that are added up at once.
+_TABLE_CELLS, _CELLS_AT_ONCE = 2**25, 2**20
 
 
 def nearest_sets(members: DataFrame, k: int, min_similarity: float, min_size: int = 1) -> DataFrame:
@@ -49,19 +54,23 @@ def nearest_sets(members: DataFrame, k: int, min_similarity: float, min_size: in
     sets = materialise(_rarest_first(members).where(F.size("tokens") >= min_size))
     search = PrefixSearch.of(sets, k, min_similarity, min_size)
     kinds = search.kinds
-    verified = (
-        union_all([kinds.selectExpr("kind", "kind AS other"), *search.candidates()])
-        .distinct()
-        .join(kinds.selectExpr("kind AS other", "tokens AS other_tokens", "ids"), "other")
-        .join(kinds.select("kind", "tokens"), "kind")
-        .withColumn("shared", F.size(F.array_intersect("tokens", "other_tokens")).cast("bigint"))
-        .withColumn("similarity", F.expr("shared / (size(tokens) + size(other_tokens) - shared)"))
-        .where(F.col("similarity") >= min_similarity)
-        .select("tokens", "shared", "similarity", F.explode("ids").alias("neighbour_id"))
+    equal = kinds.selectExpr("kind", "kind AS other", "bigint(size) AS shared", "1D AS similarity")
+    # A pair's overlap is complete in the first bucket where it meets, and lower in later ones.
+    found = (
+        union_all([equal, *search.candidates()])
+        .repartition("kind")
+        .groupBy("kind", "other")
+        .agg(F.max("shared").alias("shared"), F.max("similarity").alias("similarity"))
+    )
+    neighbours = (
+        top_k(found, ["kind"], [F.desc("similarity"), "other"], k + 1)
+        .join(kinds.selectExpr("kind AS other", "ids"), "other")
+        .select("kind", "shared", "similarity", F.explode("ids").alias("neighbour_id"))
     )
     best_first = [F.desc("similarity"), "neighbour_id"]
-    lists = materialise(top_k(verified, ["tokens"], best_first, k + 1).drop("rank"))
-    nearest = top_k(sets.join(lists, "tokens").where("id != neighbour_id"), ["id"], best_first, k)
+    lists = materialise(top_k(neighbours, ["kind"], best_first, k + 1).drop("rank"))
+    offers = sets.join(kinds.select("tokens", "kind"), "tokens").join(lists, "kind")
+    nearest = top_k(offers.where("id != neighbour_id"), ["id"], best_first, k)
     return nearest.select("id", "neighbour_id", "shared", "similarity")
 
 
@@ -72,18 +81,12 @@ def _rarest_first(members: DataFrame) -> DataFrame:
     return members.join(frequency, "token").groupBy("id").agg(ordered["token"].alias("tokens"))
 
 
-def _signature() -> dict[str, Column]:
-    bits = f"transform(tokens, token -> int(pmod(xxhash64(token), {64 * len(_SIGNATURE_WORDS)})))"
-    flipped = "aggregate({}, 0L, (word, bit) -> word ^ if(bit div 64 = {}, 1L << (bit % 64), 0L))"
-    return {name: F.expr(flipped.format(bits, i)) for i, name in enumerate(_SIGNATURE_WORDS)}
-
-
 @dataclass(frozen=True)
 class PrefixSearch:
-    """Proposes the pairs of sets that are worth an exact comparison.
+    """Finds each set's best partners in every bucket that it is filed under.
 
-    It works on entries: a ``bucket``, a set's ``kind``, how many tokens it has ``left`` and their
-    hash, the ``tail``.
+    It works on entries: a ``bucket``, a set's ``kind`` and ``size``, and its ``tail``, the tokens
+    from the bucket's own on.
     """
 
     kinds: DataFrame
@@ -99,97 +102,136 @@ class PrefixSearch:
             top_k(sets, ["tokens"], ["id"], k + 1)
             .groupBy("tokens")
             .agg(F.min("id").alias("kind"), F.collect_list("id").alias("ids"))
-            .withColumns({"size": F.size("tokens"), **_signature()})
+            .where("kind IS NOT NULL")
+            .withColumn("size", F.size("tokens"))
         )
         return cls(materialise(kinds), k, min_similarity, min_size)
 
     def candidates(self) -> Iterator[DataFrame]:
-        """Pairs ``(kind, other)`` that include every set's nearest neighbours."""
-        limit = FAN_OUT_ROWS.of(self.kinds)
-        to_split, to_compare = self._roots(), []
-        for depth in count(1):
-            entries = materialise(self._split(to_split, depth))
-            if depth / (2 * max(depth, self.min_size) - depth) >= self.min_similarity:
-                yield self._smallest_partners(entries, depth)
-            entries = entries.where("left > 0").withColumn("depth", F.lit(depth))
-            # A bucket that splitting has failed to halve holds near-copies; more splits would
-            # only multiply them, so it is compared as it is.
-            crowded = materialise(
-                entries.groupBy("bucket")
-                .agg(F.count("*").alias("crowd"), F.max("parent_crowd").alias("parent"))
-                .where(f"crowd > {limit} AND (parent IS NULL OR 2 * crowd <= parent)")
-                .drop("parent")
-            )
-            n_crowded = crowded.count()
-            if not n_crowded:
-                yield self._compare(union_all([*to_compare, entries]))
-                return
-            crowded = lookup_table(crowded, n_crowded)
-            to_compare.append(entries.join(crowded, "bucket", "left_anti"))
-            to_split = entries.join(crowded, "bucket")
-
-    def _roots(self) -> DataFrame:
-        """One bucket of the ordinary sets, and one of the large sets and their possible partners.
-
-        A ``crowd`` of 0 can never be halved, which keeps the second one's buckets from splitting.
+        """Rows ``(kind, other, shared, similarity)`` that include every set's nearest neighbours.
+
+        Those come at least once with their true figures, and no row's figures are too high.
         """
-        columns = ["kind", "size AS left"]
-        ordinary = self.kinds.where(F.col("size") <= _MAX_SPLIT_SIZE)
-        large = self.kinds.where(F.col("size") >= self.min_similarity * _MAX_SPLIT_SIZE)
-        return ordinary.selectExpr("0L AS bucket", *columns, "bigint(NULL) AS crowd").union(
-            large.selectExpr("1L", *columns, "0L")
+        at_most = F.col("size") - F.col("skipped")
+        least_union = F.col("size") + F.greatest(self.min_size - at_most, F.lit(0))
+        ordinary = (
+            self.kinds.where(F.col("size") <= _MAX_PREFIXED_SIZE)
+            .selectExpr("*", "posexplode(tokens) AS (skipped, token)")
+            .where(at_most / least_union >= self.min_similarity)
+            .withColumn("tail", F.expr("slice(tokens, skipped + 1, size)"))
+            .selectExpr("xxhash64(token) AS bucket", "kind", "size", "tail")
         )
-
-    def _reaches(self, shared: Column, other_size: Column) -> Column:
-        """Whether ``shared`` tokens make a set similar enough to one of ``other_size``."""
-        return shared / (F.col("size") + other_size - shared) >= self.min_similarity
-
-    def _split(self, entries: DataFrame, depth: int) -> DataFrame:
-        """File each entry under every next token that leaves it enough tokens to match on."""
-        at_most = depth + F.col("left")
-        # Hashing every tail of a huge set would be quadratic, so a long one counts as unique.
-        rest = "slice(tokens, size - left + 1, left)"
-        tail = f"if(left <= {_MAX_SPLIT_SIZE}, xxhash64({rest}), kind)"
+        yield self._compare(ordinary, _GROUPS_IN_PART * GROUP_ROWS.of(ordinary))
+        if not self.kinds.where(F.col("size") > _MAX_PREFIXED_SIZE).isEmpty():
+            large = self.kinds.where(F.col("size") >= self.min_similarity * _MAX_PREFIXED_SIZE)
+            large = large.selectExpr("0L AS bucket", "kind", "size", "tokens AS tail")
+            yield self._compare(large, -(-GROUP_ROWS.of(large) // _GROUPS_IN_PART))
+
+    def _compare(self, entries: DataFrame, part_rows: int) -> DataFrame:
+        """Each entry's best bucket mates. Every two parts of a crowded bucket meet in a tile."""
+        sizes = materialise(entries.groupBy("bucket").count())
+        sizes = sizes.withColumn("parts", F.greatest(F.ceil(F.col("count") / part_rows), F.lit(2)))
+        copies, n_crowded = sizes.selectExpr(
+            "coalesce(sum(count * (parts - 1)), 0)", "count_if(parts > 2)"
+        ).first()
+        crowded = lookup_table(sizes.where("parts > 2").drop("count"), n_crowded)
+        tasks = max(shuffle_partitions(entries), copies // part_rows)
+        tile = "xxhash64(bucket, least(part, facing), greatest(part, facing)) AS tile"
+        tiles = (
+            entries.join(crowded, "bucket", "left")
+            .fillna({"parts": 2})
+            .withColumn("part", F.expr("pmod(xxhash64(kind), parts)"))
+            .withColumn("facing", F.expr("explode(sequence(0, parts - 1))"))
+            .where("part != facing")
+            .selectExpr(tile, "kind", "size", "tail", "xxhash64(tail) AS tail_hash")
+            .withColumn("task", F.pmod("tile", F.lit(tasks)).cast("int"))
+        )
+        k, min_similarity = self.k, self.min_similarity
+        kind = dict(entries.dtypes)["kind"]
         return (
-            entries.select("bucket", "kind", "left", "crowd")
-            .repartition(shuffle_partitions(entries), "kind")
-            .join(self.kinds, "kind")
-            .selectExpr("*", "posexplode(slice(tokens, size - left + 1, left)) AS (skipped, token)")
-            .withColumn("left", F.expr("left - skipped - 1"))
-            .selectExpr(
-                "xxhash64(bucket, token) AS bucket",
-                "kind",
-                "size",
-                "left",
-                f"{tail} AS tail",
-                "crowd AS parent_crowd",
-                *_SIGNATURE_WORDS,
+            tiles.repartitionById(tasks, "task")
+            .groupBy("task")
+            .applyInArrow(
+                lambda table: _search_tiles(table, k, min_similarity),
+                f"kind {kind}, other {kind}, shared bigint, similarity double",
             )
-            .where(self._reaches(at_most, F.greatest(at_most, F.lit(self.min_size))))
         )
 
-    def _smallest_partners(self, entries: DataFrame, depth: int) -> DataFrame:
-        """The best partners that share nothing but the bucket's own ``depth`` tokens."""
-        shared = F.lit(depth)
-        small = entries.where(self._reaches(shared, F.lit(max(depth, self.min_size))))
-        smallest = top_k(small, ["bucket"], ["size", "kind"], self.k + 1).selectExpr(
-            "bucket", "kind AS other", "size AS other_size"
-        )
-        return (
-            small.join(materialise(smallest), "bucket")
-            .where(self._reaches(shared, F.col("other_size")))
-            .select("kind", "other")
-        )
 
-    def _compare(self, entries: DataFrame) -> DataFrame:
-        """The bucket mates that neither their remaining tokens nor their signatures rule out."""
-        renamed = (f"{name} AS other_{name}" for name in ["size", "left", *_SIGNATURE_WORDS])
-        offered = top_k(entries, ["bucket", "left", "tail"], ["size", "kind"], self.k + 1)
-        others = offered.selectExpr("bucket", "kind AS other", *renamed)
-        differing = " + ".join(f"bit_count({word} ^ other_{word})" for word in _SIGNATURE_WORDS)
-        at_most = f"least(depth + least(left, other_left), (size + other_size - ({differing})) / 2)"
-        return (
-            salted_join(entries, others, "bucket", "kind")
-            .where(F.expr("kind != other") & self._reaches(F.expr(at_most), F.col("other_size")))
-            .select("kind", "other")
-        )
+def _search_tiles(entries: pa.Table, k: int, min_similarity: float) -> pa.Table:
+    """The ``k`` best partners of each of ``entries`` within its tile."""
+    entries = entries.sort_by([(name, "ascending") for name in ("tile", "size", "kind")])
+    tiles, kinds, sizes, hashes = (
+        entries[name].to_numpy() for name in ("tile", "kind", "size", "tail_hash")
+    )
+    tails = entries["tail"].combine_chunks()
+    found = [np.empty((3, 0), np.int64)]
+    for start, stop in pairwise([0, *np.flatnonzero(tiles[1:] != tiles[:-1]) + 1, len(tiles)]):
+        if stop - start > 1:
+            tile = (column[start:stop] for column in (kinds, sizes, tails, hashes))
+            found.append(_best_partners(*tile, k, min_similarity) + [[start], [start], [0]])
+    own, other, shared = np.hstack(found)
+    similarity = shared / (sizes[own] + sizes[other] - shared)
+    names = ["kind", "other", "shared", "similarity"]
+    return pa.table([kinds[own], kinds[other], shared, similarity], names)
+
+
+def _best_partners(
+    kinds: np.ndarray,
+    sizes: np.ndarray,
+    tails: pa.ListArray,
+    hashes: np.ndarray,
+    k: int,
+    min_similarity: float,
+) -> np.ndarray:
+    """Columns of entry, partner and shared tokens for one tile, whose smallest sets come first."""
+    lengths, coded = np.diff(tails.offsets), tails.flatten().dictionary_encode()
+    tokens, n_tokens = coded.indices.to_numpy(), len(coded.dictionary)
+    starts, seeking = np.cumsum(lengths) - lengths, np.argsort(-lengths)
+    by_tail = np.argsort(hashes, kind="stable")
+    offered = np.sort(by_tail[_places(hashes[by_tail]) <= k])
+    best, bar = np.empty((3, 0), np.int64), np.full(len(kinds), float(min_similarity))
+    counter, width = np.min_scalar_type(lengths.max()), _FIRST_SLAB
+    while offered.size:
+        width = min(width, _LARGEST_SLAB, _TABLE_CELLS // n_tokens + 1)
+        slab, offered, width = offered[:width], offered[width:], 2 * width
+        needed = np.ceil(bar / (1 + bar) * (sizes + sizes[slab[0]]) - 1e-6)
+        seeking = seeking[lengths[seeking] >= needed[seeking]]
+        if not seeking.size:
+            break
+        # The table's last row stays empty; it pads the shorter tails.
+        holds = np.zeros((n_tokens + 1, len(slab)), counter)
+        column = np.repeat(np.arange(len(slab)), lengths[slab])
+        holds[tokens[starts[slab][column] + _places(column)], column] = 1
+        hits, waiting = [best], seeking
+        while waiting.size:
+            steps = np.arange(lengths[waiting[0]])[:, None]
+            count = _CELLS_AT_ONCE // (len(steps) * len(slab)) + 1
+            own, waiting = waiting[:count], waiting[count:]
+            held = np.where(steps < lengths[own], tokens.take(starts[own] + steps, mode="clip"), -1)
+            overlaps = holds[held].sum(axis=0, dtype=counter)
+            cells = np.flatnonzero(overlaps >= needed[own, None].astype(counter))
+            seeker, partner = np.divmod(cells, len(slab))
+            pairs = np.array([own[seeker], slab[partner], overlaps.take(cells)])
+            hits.append(_keep_best(pairs, kinds, sizes, bar, k))
+        best = _keep_best(np.hstack(hits), kinds, sizes, bar, k)
+    return best
+
+
+def _keep_best(
+    pairs: np.ndarray, kinds: np.ndarray, sizes: np.ndarray, bar: np.ndarray, k: int
+) -> np.ndarray:
+    """Each entry's best ``k`` of the ``pairs`` that reach its ``bar``, which a full list raises."""
+    own, other, shared = pairs
+    similarity = shared / (sizes[own] + sizes[other] - shared)
+    order = np.flatnonzero((similarity >= bar[own]) & (own != other))
+    order = order[np.lexsort((kinds[other[order]], -similarity[order], own[order]))]
+    places = _places(own[order])
+    last = order[places == k - 1]
+    bar[own[last]] = similarity[last]
+    return pairs[:, order[places < k]]
+
+
+def _places(ordered: np.ndarray) -> np.ndarray:
+    """For each of some sorted values, how many equal ones come before it."""
+    return np.arange(len(ordered)) - ordered.searchsorted(ordered)
