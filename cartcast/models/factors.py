@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.recommendation import ALS
@@ -17,6 +18,10 @@ from cartcast.workspace import materialise, scratch_table
 # MLlib's ids have 32 bits.
 MAX_IDS = 2**31 - 1
 
+_FEW_ITEM_BLOCKS = 4
+_RATINGS_PER_COPY = 8
+_MAX_BLOCK_RATINGS = 32_000_000
+
 
 def numbered(rows: DataFrame, order: Sequence[str], what: str) -> DataFrame:
     """``rows``, stored, with an ``id`` that counts from 1 along the unique columns ``order``."""
@@ -26,6 +31,16 @@ def numbered(rows: DataFrame, order: Sequence[str], what: str) -> DataFrame:
     return counted.withColumn("id", F.col("id").cast("int"))
 
 
+def item_blocks(size: int, users: int) -> int:
+    """The number of item blocks for ``size`` ratings by that many ``users``.
+
+    Each pass shuffles a copy of a user's vector to every block that holds one of their items. So
+    users with few ratings get few blocks, as long as a task can hold the ratings of one.
+    """
+    wanted = max(_FEW_ITEM_BLOCKS, size // (_RATINGS_PER_COPY * users))
+    return min(fit_partitions(size), max(wanted, math.ceil(size / _MAX_BLOCK_RATINGS)))
+
+
 def factorise(
     ratings: DataFrame, dimensions: int, confidence: float, iterations: int = 8, seed: int = SEED
 ) -> tuple[DataFrame, DataFrame]:
@@ -35,13 +50,14 @@ def factorise(
     much as one that is absent.
     """
     ratings = scratch_table(ratings.select("user", "item", "rating"))
-    size = ratings.count()
+    size, n_users = ratings.agg(F.count("*"), F.approx_count_distinct("user")).first()
     if not size:
         nothing = report(ratings.sparkSession, [], "id int, vector array<float>")
         return nothing, nothing
     learner = ALS(
         rank=dimensions, maxIter=iterations, implicitPrefs=True, alpha=confidence, seed=seed
-    ).setNumBlocks(fit_partitions(size))
+    )
+    learner.setNumUserBlocks(fit_partitions(size)).setNumItemBlocks(item_blocks(size, n_users))
     fitted = learner.fit(settle(ratings, ["user", "item"], size))
     users, items = (side.toDF("id", "vector") for side in (fitted.userFactors, fitted.itemFactors))
     return materialise(users), materialise(items)

@@ -55,11 +55,18 @@ def best_new_products(users: DataFrame, products: DataFrame, k: int) -> DataFram
 
 def most_popular_new_products(users: DataFrame, products: DataFrame, k: int) -> DataFrame:
     """Each user's first ``k`` of the ``products`` ranked by ``id``, other than their own."""
-    ranks = users.selectExpr("user_id", f"explode(sequence(1, size(products) + {k})) AS id")
-    owned = users.selectExpr("user_id", "explode(products) AS product_id")
-    offered = ranks.join(lookup_table(products, products.count()), "id")
-    new = offered.join(owned, USER_PRODUCT, "left_anti")
-    return _best(new.withColumn("score", -F.col("id")), k)
+    ranked = lookup_table(products.select("product_id", "id"), products.count())
+    reach = f"size(products) + {k} AS reach"
+    free = f"slice(array_except(sequence(1, reach), taken), 1, {k})"
+    return (
+        users.selectExpr("user_id", reach, "explode_outer(products) AS product_id")
+        .join(ranked, "product_id", "left")
+        .groupBy("user_id", "reach")
+        .agg(F.expr("collect_list(if(id <= reach, id, NULL)) AS taken"))
+        .selectExpr("user_id", f"posexplode({free}) AS (place, id)")
+        .join(ranked, "id")
+        .selectExpr("user_id", "place + 1 AS list_rank", "product_id", "-id AS score")
+    )
 
 
 def _best(scored: DataFrame, k: int) -> DataFrame:
