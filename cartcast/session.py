@@ -16,6 +16,16 @@ TUNING = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# Order lines take a few bytes each in Parquet or a shuffle, and over a hundred in a hash table.
+# Spark's usual task sizes would hold tens of millions of them.
+_TASK_BYTES = 16 * 2**20
+_SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": str(_TASK_BYTES),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_TASK_BYTES),
+}
+_STORED_BYTES_PER_PARTITION = 3 * 2**20
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 # Spark then deletes each checkpoint that it wrote as soon as no DataFrame needs it, and serves no
 # web page.
 _AT_START = {
@@ -40,6 +50,21 @@ def build_session(
     return spark
 
 
+def size_tasks_for(spark: SparkSession, table_bytes: int) -> None:
+    """Let a Parquet table of that size give the session more tasks instead of larger ones.
+
+    Task sizes that the session sets itself stay. The number of partitions that a shuffle starts
+    with is only ever raised; adaptive execution merges those that turn out small.
+    """
+    if table_bytes <= _TASK_BYTES:
+        return
+    set_defaults(spark, _SMALL_TASKS)
+    needed = table_bytes // _STORED_BYTES_PER_PARTITION
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    if needed > int(spark.conf.get(_FIRST_PARTITIONS, None) or usual):
+        spark.conf.set(_FIRST_PARTITIONS, str(needed))
+
+
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply those ``settings`` that the session leaves unset, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]

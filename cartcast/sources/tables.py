@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.operators.joins import lookup_table
-from cartcast.session import SPLIT_HOT_KEYS, set_defaults
+from cartcast.session import SPLIT_HOT_KEYS, set_defaults, size_tasks_for
 from cartcast.sources.schemas import conform, ddl
-from cartcast.workspace import matching_paths
+from cartcast.workspace import matching_paths, stored_bytes
 
 # RFC 4180 quoting. Without enforceSchema=false, a file whose columns stand in another order than
 # those of the first file in its folder would be read by position.
@@ -44,7 +44,7 @@ class Tables:
     """The input tables of one job, each opened on first use and conformed to its schema.
 
     Any of their keys may be hot, so a session that has no setting of its own for it is told to
-    split every skewed join.
+    split every skewed join. Opening a large table also sizes the session's tasks for it.
     """
 
     def __init__(self, spark: SparkSession, source: Source):
@@ -65,7 +65,10 @@ class Tables:
             reader = self.spark.read.options(**_CSV_OPTIONS, multiLine=table == "products")
             rows = reader.csv(self.inputs.csv[table])
         else:
-            rows = self.spark.read.parquet(f"{self._folder(table)}/{table}.parquet")
+            path = f"{self._folder(table)}/{table}.parquet"
+            rows = self.spark.read.parquet(path)
+            parts = matching_paths(self.spark, path)
+            size_tasks_for(self.spark, sum(stored_bytes(self.spark, part) for part in parts))
         return conform(rows, table)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
