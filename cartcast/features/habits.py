@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartcast.history.statistics import ordering_rhythm
@@ -17,7 +17,7 @@ from cartcast.operators.joins import lookup_table
 from cartcast.operators.scans import scan
 from cartcast.sources.schemas import ORDER_PRODUCT, USER_PRODUCT
 from cartcast.sources.tables import Source, Tables
-from cartcast.workspace import materialise
+from cartcast.workspace import scratch_table
 
 
 def point_in_time_candidates(spark: SparkSession, source: Source) -> DataFrame:
@@ -80,20 +80,36 @@ def purchase_streaks(spark: SparkSession, source: Source) -> DataFrame:
     return summarise_streaks(tables.prior_lines, tables.orders)
 
 
-def summarise_user_aisles(lines: DataFrame, orders: DataFrame, categories: DataFrame) -> DataFrame:
-    """Purchases per user and aisle, as shares of the user's and against the whole shop's."""
-    cells = materialise(
-        lines.join(categories, "product_id")
-        .join(orders, "order_id")
-        .groupBy("user_id", "aisle_id")
-        .agg(
+def aisle_purchases(lines: DataFrame, orders: DataFrame, categories: DataFrame) -> DataFrame:
+    """Lines, distinct orders and products, reorders and last order number per user and aisle.
+
+    Two distinct counts in one aggregate would shuffle every line three times. Instead the lines go
+    to their user and aisle once, where each order's first is marked. Only busy users, whose lines
+    have to spread over many tasks, take the costlier way.
+    """
+    cell = ["user_id", "aisle_id"]
+
+    def totals(rows: DataFrame, n_orders: Column) -> DataFrame:
+        return rows.groupBy(*cell).agg(
             F.count("*").alias("n_lines"),
-            F.count_distinct("order_id").alias("n_orders"),
+            n_orders.alias("n_orders"),
             F.count_distinct("product_id").alias("n_products"),
             F.sum("reordered").alias("reorders"),
             F.max("order_number").alias("last_number"),
         )
+
+    shelved = lines.join(categories, "product_id").join(orders, "order_id")
+    busy = F.coalesce(F.lit(busy_users(orders)), F.lit(False))
+    place = F.row_number().over(Window.partitionBy(*cell, "order_id").orderBy("product_id"))
+    marked = shelved.where(~busy).repartition(*cell).withColumn("is_first", place == 1)
+    return totals(marked, F.count_if("is_first")).union(
+        totals(shelved.where(busy), F.count_distinct("order_id"))
     )
+
+
+def summarise_user_aisles(lines: DataFrame, orders: DataFrame, categories: DataFrame) -> DataFrame:
+    """Purchases per user and aisle, as shares of the user's and against the whole shop's."""
+    cells = scratch_table(aisle_purchases(lines, orders, categories))
     aisles = (
         cells.groupBy("aisle_id")
         .agg(F.sum("n_lines").alias("aisle_lines"))
