@@ -19,18 +19,20 @@ def cart_neighbours(contents: DataFrame, window: int) -> DataFrame:
     """The ``count`` of carts in which ``item`` lies within ``window`` products of ``user``.
 
     ``contents`` has each order's distinct product numbers ``id`` with their ``position``. A product
-    is its own neighbour, and the pairs grow in proportion to a cart, however large that is.
+    is its own neighbour, and the pairs grow in proportion to a cart, however large that is. Each
+    pair is counted in one direction and mirrored afterwards.
     """
     in_cart_order = F.sort_array(F.collect_list(F.struct("position", "id")))["id"]
-    start = f"greatest(place - {window}, 0)"
-    near = f"slice(cart, {start} + 1, place + {window} + 1 - {start})"
+    near = f"slice(cart, place + 1, {window} + 1)"
     return (
         contents.groupBy("order_id")
         .agg(in_cart_order.alias("cart"))
         .selectExpr(f"inline(transform(cart, (id, place) -> struct(id, {near} AS near)))")
-        .select(F.col("id").alias("user"), F.explode("near").alias("item"))
-        .groupBy("user", "item")
+        .select("id", F.explode("near").alias("other"))
+        .groupBy(F.least("id", "other").alias("low"), F.greatest("id", "other").alias("high"))
         .count()
+        .withColumn("user", F.expr("explode(if(low = high, array(low), array(low, high)))"))
+        .selectExpr("`user`", "if(`user` = low, high, low) AS item", "count")
     )
 
 
