@@ -73,20 +73,21 @@ def prior_products(tables: Tables) -> DataFrame:
     return summarise_products(tables.products, product_sales(tables.prior_lines))
 
 
-def summarise_user_products(lines: DataFrame) -> DataFrame:
+def summarise_user_products(lines: DataFrame, with_times: bool = True) -> DataFrame:
     """Line count, summed cart position and last order of every user and product bought.
 
     ``lines`` carry the columns of their orders. The last order has the greatest order number;
-    among equals, the greatest id.
+    among equals, the greatest id. Its hour and weekday are shuffled and kept only ``with_times``.
     """
+    kept = _LAST_ORDER if with_times else _LAST_ORDER[:2]
     return (
         lines.groupBy(*USER_PRODUCT)
         .agg(
             F.count("*").alias("nb_orders"),
             F.sum("add_to_cart_order").alias("sum_pos_in_cart"),
-            F.max(F.struct(*_LAST_ORDER)).alias("last"),
+            F.max(F.struct(*kept)).alias("last"),
         )
-        .withColumns({f"last_{name}": F.col(f"last.{name}") for name in _LAST_ORDER})
+        .withColumns({f"last_{name}": F.col(f"last.{name}") for name in kept})
         .drop("last")
     )
 
@@ -100,15 +101,15 @@ def prior_pairs(tables: Tables) -> DataFrame:
     """The ``USER_PRODUCT_COLUMNS`` of the prior lines; if stored, still in their buckets."""
     if tables.inputs.statistics:
         return read_statistics(tables.spark, tables.inputs.statistics, "user_product_stats")
-    return prior_user_products(tables).select(USER_PRODUCT_COLUMNS)
+    return prior_user_products(tables, with_times=False).select(USER_PRODUCT_COLUMNS)
 
 
-def prior_user_products(tables: Tables) -> DataFrame:
+def prior_user_products(tables: Tables, with_times: bool = True) -> DataFrame:
     """:func:`summarise_user_products` of the prior lines, from the stored table if one is named."""
     if tables.inputs.statistics:
         return with_last_order_header(prior_pairs(tables), tables.orders)
     lines = spread(tables.prior_lines, *ORDER_PRODUCT)
-    return summarise_user_products(lines.join(tables.orders, "order_id"))
+    return summarise_user_products(lines.join(tables.orders, "order_id"), with_times)
 
 
 def with_last_order_header(user_products: DataFrame, orders: DataFrame) -> DataFrame:
