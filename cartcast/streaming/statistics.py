@@ -34,7 +34,7 @@ def user_product_table(tables: Tables, folder: str) -> KeyedTable:
     """The stored user-product history, which starts from the prior lines."""
     path = f"{folder}/user_product_stats"
     stored = KeyedTable(tables.spark, path, USER_PRODUCT, _USER_PRODUCT_SCHEMA)
-    stored.seed(prior_user_products(tables), like=history_size_bound(tables))
+    stored.seed(prior_user_products(tables, with_times=False), like=history_size_bound(tables))
     return stored
 
 
