@@ -7,7 +7,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.features.candidates import candidates, with_label
+from cartcast.features.candidates import candidates
 from cartcast.features.holdout import SEED, Holdout
 from cartcast.history.statistics import ordering_rhythm, prior_user_products
 from cartcast.sources.schemas import GAP
@@ -41,11 +41,11 @@ def order_profiles(tables: Tables, holdout: Holdout) -> DataFrame:
         tables.orders_in("train", "test"),
         prior_user_products(tables),
         ordering_rhythm(tables.orders).withColumnRenamed("nb_orders", "user_total_orders"),
+        tables.train_lines,
     )
     is_train = F.col("eval_set") == "train"
     return (
-        with_label(rows, tables.train_lines)
-        .groupBy("order_id", "eval_set", "user_total_orders", F.expr(f"{_MONTHS} AS months"))
+        rows.groupBy("order_id", "eval_set", "user_total_orders", F.expr(f"{_MONTHS} AS months"))
         .agg(F.sum("label").alias("hits"), *(F.expr(f"{e} AS {n}") for n, e in _TOTALS.items()))
         .withColumn("reordered_items", F.when(is_train, F.col("hits")))
         .withColumn("held_out", is_train & holdout.is_validation())
