@@ -60,7 +60,7 @@ def summarise_streaks(lines: DataFrame, orders: DataFrame) -> DataFrame:
     baskets = sequence_orders(orders_with_lines(orders, lines), busy).selectExpr(
         "order_id", "user_id", "order_seq", "order_seq_total AS baskets"
     )
-    bought = purchases(lines, baskets).select(*USER_PRODUCT, "order_seq", "baskets")
+    bought = purchases(lines, baskets, busy).select(*USER_PRODUCT, "order_seq", "baskets")
     counted = scan(bought, USER_PRODUCT, ["order_seq"], sums={"purchase_no": F.lit(1)}, hot=busy)
     # Within a streak, the number of baskets without the product so far does not change.
     streaks = counted.groupBy(*USER_PRODUCT, "baskets", F.expr("order_seq - purchase_no")).agg(
