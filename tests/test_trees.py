@@ -14,6 +14,7 @@ from cartcast.models.boosting import TrainingSet
 from cartcast.models.params import TreeParams
 from cartcast.models.scoring import score
 from cartcast.operators.partitioning import pass_tasks
+from cartcast.workspace import RollingCheckpoint
 from tests.support import frame_of
 
 FEATURES = ["UP_orders", "user_total_orders"]
@@ -91,3 +92,18 @@ def test_fits_that_run_at_once_share_the_cores_in_tasks_of_bounded_size(spark, r
     assert pass_tasks(rows, 100_000 * cores) == cores
     assert pass_tasks(rows, 100_000 * cores, fits=6) == math.ceil(cores / 4)
     assert pass_tasks(rows, 10_000_000 * cores, fits=6) == 10 * cores
+
+
+def test_blocks_are_stored_once_in_many_bags_and_give_the_same_trees(rows, monkeypatch):
+    stored, advance = [], RollingCheckpoint.advance
+
+    def counting(checkpoint, blocks):
+        stored.append(blocks)
+        return advance(checkpoint, blocks)
+
+    monkeypatch.setattr(RollingCheckpoint, "advance", counting)
+    training, params = TrainingSet(rows, FEATURES), TreeParams(num_leaves=2, bag_rounds=2)
+    expected = training.fit(params, 6)
+    assert len(stored) == 1
+    monkeypatch.setattr("cartcast.models.booster._CHECKPOINT_TREES", 2)
+    assert training.fit(params, 6, fits=5) == expected and len(stored) == 4
