@@ -7,6 +7,7 @@ expression.
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -29,6 +30,11 @@ from cartcast.workspace import job_folder, scratch_table
 
 MAX_TRAINING_ROWS = 50_000
 
+_RULES_SCHEMA = (
+    "array<struct<weight double, "
+    "tests array<struct<statistic string, above boolean, threshold double>>>>"
+)
+
 
 class Condition(NamedTuple):
     """A statistic being above a threshold, or at most that."""
@@ -61,9 +67,31 @@ class RuleEnsemble:
         return "\n".join([f"{self.intercept:+.2f}", *rules])
 
     def compile(self, statistics: Column) -> Column:
-        """The probability of good quality, as a plain expression over a struct of statistics."""
-        terms = (w * _holds(rule, statistics).cast("int") for rule, w in self.weights.items())
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        """The probability of good quality, as a plain expression over a struct of statistics.
+
+        The rules are a constant that the expression loops over. Spelt out, they would become one
+        generated method with hundreds of branches, which executors compile outside their heap.
+        """
+        names = sorted({condition.statistic for rule in self.weights for condition in rule})
+        listed = [
+            {"weight": weight, "tests": [condition._asdict() for condition in rule]}
+            for rule, weight in self.weights.items()
+        ]
+        rules = F.from_json(F.lit(json.dumps(listed)), _RULES_SCHEMA)
+
+        def log_odds(values: Column) -> Column:
+            def passed(test: Column) -> Column:
+                return (values[test["statistic"]] > test["threshold"]) == test["above"]
+
+            def added(total: Column, rule: Column) -> Column:
+                return total + rule["weight"] * F.forall(rule["tests"], passed).cast("int")
+
+            return F.aggregate(rules, F.lit(float(self.intercept)), added)
+
+        entries = (part for name in names for part in (F.lit(name), statistics[name]))
+        by_name = F.create_map(*entries).cast("map<string, double>")
+        # As the argument of a function, the map is built once per row instead of once per test.
+        return 1 / (1 + F.exp(-F.transform(F.array(by_name), log_odds)[0]))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` with a ``score`` from 0 to 1 for each whole ``text``, without a shuffle.
