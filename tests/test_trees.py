@@ -10,9 +10,10 @@ from pyspark.ml.regression import DecisionTreeRegressor
 
 from cartcast.models.blocks import leaf_places
 from cartcast.models.booster import DAMPING
-from cartcast.models.boosting import TrainingSet
+from cartcast.models.boosting import Experiment, TrainingSet
 from cartcast.models.params import TreeParams
 from cartcast.models.scoring import score
+from cartcast.models.trees import TreeLearner
 from cartcast.operators.partitioning import pass_tasks
 from cartcast.workspace import RollingCheckpoint
 from tests.support import frame_of
@@ -107,3 +108,24 @@ def test_blocks_are_stored_once_in_many_bags_and_give_the_same_trees(rows, monke
     assert len(stored) == 1
     monkeypatch.setattr("cartcast.models.booster._CHECKPOINT_TREES", 2)
     assert training.fit(params, 6, fits=5) == expected and len(stored) == 4
+
+
+@pytest.fixture
+def tasks(monkeypatch):
+    """A list that gets the tasks per pass of every tree, as if for many rows on eight cores."""
+    counts, fit = [], TreeLearner.fit
+
+    def counting(learner, examples):
+        counts.append(examples.getNumPartitions())
+        return fit(learner, examples)
+
+    monkeypatch.setattr(TreeLearner, "fit", counting)
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 8)
+    monkeypatch.setattr("cartcast.operators.partitioning._MIN_PASS_ROWS", 10)
+    return counts
+
+
+def test_the_trials_of_a_search_share_the_cores(rows, tmp_path, tasks):
+    settings = [(TreeParams(num_leaves=2, seed=seed), FEATURES) for seed in range(4)]
+    Experiment(rows, features=FEATURES).search(settings, str(tmp_path), max_iterations=1)
+    assert len(tasks) == 4 and tasks[0] == 3
