@@ -129,3 +129,9 @@ def test_the_trials_of_a_search_share_the_cores(rows, tmp_path, tasks):
     settings = [(TreeParams(num_leaves=2, seed=seed), FEATURES) for seed in range(4)]
     Experiment(rows, features=FEATURES).search(settings, str(tmp_path), max_iterations=1)
     assert len(tasks) == 4 and tasks[0] == 3
+
+
+def test_the_last_trial_takes_over_the_cores_of_the_others(rows, tasks):
+    experiment = Experiment(rows, features=FEATURES)
+    experiment.run(TreeParams(num_leaves=2), 3, 1, fits=lambda: 1 if tasks else 6)
+    assert tasks == [2, 2, 8]
