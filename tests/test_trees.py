@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 
-from cartcast.models.blocks import leaf_places
+from cartcast.models.blocks import leaf_places, pack
 from cartcast.models.booster import DAMPING
 from cartcast.models.boosting import Experiment, TrainingSet
 from cartcast.models.params import TreeParams
@@ -135,3 +135,17 @@ def test_the_last_trial_takes_over_the_cores_of_the_others(rows, tasks):
     experiment = Experiment(rows, features=FEATURES)
     experiment.run(TreeParams(num_leaves=2), 3, 1, fits=lambda: 1 if tasks else 6)
     assert tasks == [2, 2, 8]
+
+
+def test_trials_with_the_same_bins_pack_their_rows_once(rows, tmp_path, monkeypatch):
+    def counting(rows, encoding):
+        packed.append(encoding)
+        return pack(rows, encoding)
+
+    experiment, packed = Experiment(rows, features=FEATURES), []
+    tried = TreeParams(num_leaves=2), TreeParams(num_leaves=3), TreeParams(num_leaves=2, max_bins=4)
+    alone = [experiment.run(params, 1) for params in tried]
+    for module in "booster", "boosting":
+        monkeypatch.setattr(f"cartcast.models.{module}.pack", counting)
+    assert experiment.search([(params, FEATURES) for params in tried], str(tmp_path), 1) == alone
+    assert len(packed) == 2
