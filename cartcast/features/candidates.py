@@ -87,7 +87,7 @@ def candidate_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = Tables(spark, source)
     targets = tables.orders_in("train").select("order_id", "user_id")
-    known = materialise(prior_user_products(tables).select(USER_PRODUCT))
+    known = materialise(prior_user_products(tables, targets=targets).select(USER_PRODUCT))
     offered = known.groupBy("user_id").agg(F.count("*").alias("candidates"))
     bought = (
         purchases_against_history(targets, tables.train_lines, known)
