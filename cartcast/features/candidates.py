@@ -59,8 +59,9 @@ def with_label(pairs: DataFrame, bought_lines: DataFrame) -> DataFrame:
 
 def labelled_candidates(tables: Tables) -> DataFrame:
     """The candidates of the 'train' orders with their labels."""
-    user_products = prior_user_products(tables)
-    return candidates(tables.orders_in("train"), user_products, bought_lines=tables.train_lines)
+    targets = tables.orders_in("train")
+    user_products = prior_user_products(tables, targets=targets)
+    return candidates(targets, user_products, bought_lines=tables.train_lines)
 
 
 def purchases_against_history(
