@@ -39,7 +39,7 @@ def order_profiles(tables: Tables, holdout: Holdout) -> DataFrame:
     """
     rows = candidates(
         tables.orders_in("train", "test"),
-        prior_user_products(tables),
+        prior_user_products(tables, with_times=False),
         ordering_rhythm(tables.orders).withColumnRenamed("nb_orders", "user_total_orders"),
         tables.train_lines,
     )
