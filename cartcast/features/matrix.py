@@ -100,7 +100,7 @@ def train_features(
     """The labelled matrix that models learn from: every candidate of every 'train' order."""
     tables = Tables(spark, source)
     targets = tables.orders_in("train")
-    return feature_matrix(Statistics.of(tables), targets, tables.train_lines, features)
+    return feature_matrix(Statistics.of(tables, targets), targets, tables.train_lines, features)
 
 
 def test_features(
