@@ -177,7 +177,8 @@ def _hits(seeds: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
     sizes = items.groupBy("seed").count()
     crowded = scratch_table(sizes.where(F.col("count") > FAN_OUT_ROWS.of(items)).select("seed"))
     if crowded.isEmpty():
-        return seeds.join(items, "seed")
+        # A broadcast would put seeding and verifying into one task, with a Python worker for each.
+        return seeds.join(items.hint("merge"), "seed")
     seeds, crowded = scratch_table(seeds), lookup_table(crowded, crowded.count())
     keyed = scratch_table(_narrowed(items.join(crowded, "seed"), rule))
     keys = F.explode(F.array_append(_context_keys("context", rule), F.col("seed")))

@@ -119,5 +119,6 @@ class HammingIndex:
         named = signed.selectExpr("doc_id AS name", "signature AS value")
         shared = find_repeats(named, fingerprint, size * self.key_count, _SIGNATURE_BYTES_AT_ONCE)
         keys = F.arrow_udf(keys_at, "array<bigint>").asNondeterministic()("value", "places")
-        listed = named.join(shared, "name").select("name", keys.alias("keys"))
+        # A broadcast would put the last two steps into one task, with a Python worker for each.
+        listed = named.join(shared.hint("merge"), "name").select("name", keys.alias("keys"))
         return listed.selectExpr("name AS doc_id", "explode(keys) AS key")

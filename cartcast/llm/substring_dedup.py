@@ -9,8 +9,6 @@ goes, also within one document, and all windows are judged on the input.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.llm.batches import pieces, text_bytes, with_fields, with_matches
-from cartcast.llm.ragged import Ragged, ranges, run_starts
+from cartcast.llm.ragged import Ragged, ranges
 from cartcast.llm.repeats import find_repeats
 from cartcast.llm.sieve import may_occur_in
 from cartcast.llm.words import TYPICAL_WORD_BYTES, Words, window_hashes
@@ -69,7 +67,8 @@ def _sort_out(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
         raise ValueError(f"A window needs at least one word, not {window}")
     intervals = scratch_table(_removal_intervals(docs, window))
     is_suspect, nothing = may_occur_in(intervals, "name", _row_name()), F.array().cast(_INTERVALS)
-    suspect = with_matches(docs.where(is_suspect), _row_name(), intervals, "name")
+    # A broadcast would put the sieve and the cut into one task, with a Python worker for each.
+    suspect = with_matches(docs.where(is_suspect), _row_name(), intervals.hint("merge"), "name")
     suspect = suspect.withColumn("removed", F.coalesce("removed", nothing))
     return suspect, docs.where(~is_suspect).withColumn("removed", nothing)
 
@@ -92,25 +91,26 @@ def _removal_intervals(docs: DataFrame, window: int) -> DataFrame:
         words = Words.between_spaces(texts).hashes()
         return window_hashes(words, window), window_hashes(words, window, variant=1).values
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            removed = _merge_windows(Ragged.of_lists(batch["places"]), window)
-            yield pa.record_batch({"name": batch["name"], "removed": removed})
-
     texts = docs.select(_row_name().alias("name"), text_bytes().alias("value"))
     size = texts.agg(F.sum(F.octet_length("value"))).first()[0] or 0
     repeats = find_repeats(texts, fingerprint, size // TYPICAL_WORD_BYTES)
-    return repeats.mapInArrow(merge, f"name string, removed {_INTERVALS}").dropDuplicates(["name"])
+    removed = _merge_windows(F.col("places"), window)
+    return repeats.select("name", removed.alias("removed")).dropDuplicates(["name"])
 
 
-def _merge_windows(starts: Ragged, window: int) -> pa.Array:
+def _merge_windows(starts: Column, window: int) -> Column:
     """Each row's ascending window starts as maximal intervals; windows that touch are joined."""
-    opens = run_starts(starts.owners())
-    opens[1:] |= np.diff(starts.values) > window
-    closes = np.roll(opens, -1)
-    bounds = [starts.values[opens], starts.values[closes] + window]
-    offsets = starts.where(opens).offsets.astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(bounds, ["start", "stop"]))
+
+    def without_neighbour(side: int) -> Column:
+        def is_apart(start: Column, at: Column) -> Column:
+            return F.coalesce(F.abs(F.get(starts, at + side) - start) > window, F.lit(True))
+
+        return F.filter(starts, is_apart)
+
+    def interval(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("start"), (last + window).alias("stop"))
+
+    return F.zip_with(without_neighbour(-1), without_neighbour(1), interval).cast(_INTERVALS)
 
 
 def _cut(texts: pa.Array, removed: pa.Array) -> pa.Array:

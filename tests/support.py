@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.cli import find_jobs
@@ -134,6 +135,23 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def python_workers_per_task(rows: DataFrame) -> int:
+    """The most Python steps of the plan that follow each other with no exchange between them."""
+    chains = [0]
+
+    def visit(node: JavaObject, above: int) -> None:
+        name, children = node.nodeName(), node.children()
+        is_python = any(mark in name for mark in ("Python", "Arrow", "Pandas"))
+        chain = 0 if name.endswith("Exchange") else above + is_python
+        chains.append(chain)
+        for number in range(children.size()):
+            visit(children.apply(number), chain)
+
+    plan = rows._jdf.queryExecution().executedPlan()
+    visit(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan, 0)
+    return max(chains)
+
+
 def rows_scanned(rows: DataFrame) -> int:
     """Run a plan that was made without adaptive execution, and count what its file scans read."""
     rows.collect()
