stream_next_baskets: size up each batch once for all its lookups

Symptom: Every batch of events was scanned ten times, because each of its three lookups in stored tables counted it and fetched its user ids anew.
Evidence: On 0.06 GB the query read 46,362,460 rows in 23 scans and 47 stages, with 29 exchanges and 616 MB shuffled. Six scans only prepared lookups, and all three id lists were thrown away as too long.
Fix: One pass now counts a batch and estimates its distinct ids. The lookups share that and their key filter, and fetch no id list that is plainly too long to push into a scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2172 -> 1394 s, shuffle 8.11 -> 7.93 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 1.96 GB, longest task 21 -> 6 s, peak JVM execution memory of a task 369 -> 243 MB; at 6 GB of input CPU 8671 -> 6203 s, shuffle 50.95 -> 49.54 GB, spill 0.00 -> 0.00 GB, read 32.60 -> 11.99 GB, longest task 30 -> 6 s, peak JVM execution memory of a task 588 -> 588 MB; with hot keys, at 1 GB of input CPU 1766 -> 1309 s, shuffle 6.30 -> 6.11 GB, spill 0.19 -> 0.16 GB, read 3.22 -> 1.75 GB, longest task 52 -> 40 s, peak JVM execution memory of a task 1816 -> 2085 MB.

@@ -42,12 +42,15 @@ def key_summary(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     return rows.groupBy(key, F.xxhash64(key).alias(SALT)).agg(*aggregates).drop(SALT)
 
 
-def key_filter(batch: DataFrame, *keys: str) -> Callable[[DataFrame], DataFrame]:
+def key_filter(
+    batch: DataFrame, *keys: str, size: int | None = None
+) -> Callable[[DataFrame], DataFrame]:
     """A function that cuts a table down to the ``keys`` that occur in a stored ``batch``.
 
-    The keys of a small batch are broadcast, so a large table is scanned but not shuffled.
+    The keys of a small batch are broadcast, so a large table is scanned but not shuffled. The
+    batch is counted for that unless its ``size`` is given.
     """
-    wanted = lookup_table(batch.select(*keys).distinct(), batch.count())
+    wanted = lookup_table(batch.select(*keys).distinct(), batch.count() if size is None else size)
     return lambda rows: rows.join(wanted, list(keys), "left_semi").select(rows.columns)
 
 

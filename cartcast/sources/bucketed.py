@@ -31,6 +31,8 @@ _LEAST_BUCKET_ROWS = 10_000
 _KEYS_PER_SCAN = 4096
 _BLOOM_ERROR_RATE = 1e-6
 _CHEAP_KEYS = 1000
+# An estimated number of keys is off by some hundredths, far less than this factor.
+_ESTIMATE_MARGIN = 2
 _BUCKET_OF_FILE = "int(regexp_extract(_metadata.file_name, '_([0-9]+)[.]', 1))"
 
 
@@ -96,13 +98,18 @@ class KeyLookup:
     The keys go into the scans in lists of neighbouring buckets, and a list opens only their files.
     That is left undone above the limit on pushed keys, and where the keys so outnumber the row
     groups in ``table_bytes`` that none would be skipped. A join must therefore still follow.
+    A batch whose ``estimated_keys`` are far too many is not read at all.
     """
 
-    def __init__(self, batch: DataFrame, key: str, buckets: int | None, table_bytes: int):
+    def __init__(
+        self, batch: DataFrame, key: str, buckets: int | None, table_bytes: int, estimated_keys: int
+    ):
         useful = max(table_bytes // ROW_GROUP_ROWS.of(batch), _CHEAP_KEYS)
         limit, bucket = min(PUSHED_KEYS.of(batch), useful), F.pmod(F.hash(key), F.lit(buckets or 1))
+        self._key, self._has_buckets, self._found = key, bool(buckets), None
+        if estimated_keys > _ESTIMATE_MARGIN * limit:
+            return
         found = batch.dropna(subset=key).select(bucket, key).distinct().limit(limit + 1).collect()
-        self._key, self._has_buckets = key, bool(buckets)
         self._found = sorted(found) if len(found) <= limit else None
 
     def narrow(self, scan: DataFrame, in_buckets: bool = False) -> DataFrame:

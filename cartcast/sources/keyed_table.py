@@ -47,6 +47,25 @@ def require_batch_name(batch: str | int) -> str:
     return str(batch)
 
 
+class BatchKeys:
+    """A stored batch, sized up in one pass for lookups in all tables whose first key is ``key``.
+
+    Its row count decides whether its keys are broadcast, and the estimated number of distinct
+    values of ``key`` whether they are worth fetching for a scan. Neither changes a result.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        self.rows = rows
+        self._size, self.estimate = rows.agg(F.count("*"), F.approx_count_distinct(key)).first()
+        self._filters: dict[tuple[str, ...], Step] = {}
+
+    def filter_on(self, *keys: str) -> Step:
+        """The batch's :func:`key_filter` for ``keys``, which is prepared only once."""
+        if keys not in self._filters:
+            self._filters[keys] = key_filter(self.rows, *keys, size=self._size)
+        return self._filters[keys]
+
+
 class KeyedTable:
     """A table with one row per key, kept as a snapshot and the rows that later batches changed.
 
@@ -119,24 +138,26 @@ class KeyedTable:
         deal = (lambda rows: rows.repartition(buckets, first)) if buckets else unchanged
         return self._with_changes(snapshot, deal)
 
-    def rows_matching(self, batch: DataFrame, *on: str) -> DataFrame:
+    def rows_matching(self, batch: DataFrame | BatchKeys, *on: str) -> DataFrame:
         """The current rows whose key, or the leading part ``on`` of it, occurs in ``batch``.
 
         The batch's ids are pushed into the scans, which skip every bucket and row group without
         one. The keys of a small batch are broadcast, so that the stored rows are not shuffled.
+        Lookups of the same batch share that preparation if they are given its :class:`BatchKeys`.
         """
         first, path = self._schema[self.keys[0]], self._snapshot_path()
         if not self.exists():
             return self._snapshot()
-        match = key_filter(batch, *(on or self.keys))
+        if not isinstance(batch, BatchKeys):
+            batch = BatchKeys(batch, first.name)
+        match = batch.filter_on(*(on or self.keys))
         if not isinstance(first.dataType, IntegralType):
             return self._with_changes(match(self._snapshot()), match)
         size = sum(stored_bytes(self.spark, part) for part in [path, *self._change_paths()] if part)
         buckets = bucketed.buckets_of(self._snapshot(), first.name)
-        ids = batch.select(F.col(first.name).cast(first.dataType))
-        lookup, settled = bucketed.KeyLookup(ids, first.name, buckets, size), self._snapshot()
-        if path:
-            settled = lookup.narrow(self._scan(path), in_buckets=True)
+        ids = batch.rows.select(F.col(first.name).cast(first.dataType))
+        lookup = bucketed.KeyLookup(ids, first.name, buckets, size, batch.estimate)
+        settled = lookup.narrow(self._scan(path), in_buckets=True) if path else self._snapshot()
         return self._with_changes(match(settled), lambda rows: match(lookup.narrow(rows)))
 
     def _with_changes(self, settled: DataFrame, prepare: Step) -> DataFrame:

@@ -12,7 +12,7 @@ from cartcast.history.statistics import ServingStatistics
 from cartcast.models.ensemble import CURRENT_MODEL, load_model
 from cartcast.models.scoring import score
 from cartcast.operators.ranking import top_k
-from cartcast.sources.keyed_table import KeyedTable
+from cartcast.sources.keyed_table import BatchKeys, KeyedTable
 from cartcast.sources.schemas import ORDER_PRODUCT, USER_PRODUCT
 from cartcast.sources.tables import Source, Tables
 from cartcast.streaming.runner import Pace, append_batch, line_events, read_appended, run_stream
@@ -110,9 +110,10 @@ def stream_next_baskets(
     baskets = KeyedTable(spark, f"{folder}/next_baskets", ["user_id"], _SUGGESTION_SCHEMA)
 
     def update(events: DataFrame, batch_id: int) -> None:
-        add_user_lines(bought, events, batch_id)
+        keys = BatchKeys(events, "user_id")
+        add_user_lines(bought, events, batch_id, keys)
         orders.upsert(batch_id, events.select(_USER_ORDER).distinct())
-        history = (table.rows_matching(events, "user_id") for table in (bought, orders))
+        history = (table.rows_matching(keys, "user_id") for table in (bought, orders))
         baskets.upsert(batch_id, buy_again_baskets(*history, min_share))
 
     run_stream(line_events(tables, pace, *USER_PRODUCT), folder, pace, update)

@@ -15,7 +15,7 @@ from cartcast.history.statistics import (
     product_stats,
 )
 from cartcast.operators.reshape import add_up
-from cartcast.sources.keyed_table import KeyedTable
+from cartcast.sources.keyed_table import BatchKeys, KeyedTable
 from cartcast.sources.schemas import USER_PRODUCT
 from cartcast.sources.tables import Source, Tables
 from cartcast.streaming.runner import Pace, line_events, run_stream
@@ -38,8 +38,13 @@ def user_product_table(tables: Tables, folder: str) -> KeyedTable:
     return stored
 
 
-def add_user_lines(stored: KeyedTable, events: DataFrame, batch_id: int) -> None:
-    """Count each event as one more line of its user and product."""
+def add_user_lines(
+    stored: KeyedTable, events: DataFrame, batch_id: int, keys: BatchKeys | None = None
+) -> None:
+    """Count each event as one more line of its user and product.
+
+    A caller that looks the events up in other tables too passes their ``keys``.
+    """
     lines = events.selectExpr(
         *USER_PRODUCT,
         "1L AS nb_orders",
@@ -47,7 +52,7 @@ def add_user_lines(stored: KeyedTable, events: DataFrame, batch_id: int) -> None
         "order_number AS last_order_number",
         "order_id AS last_order_id",
     )
-    stored.upsert(batch_id, merge_user_products(stored.rows_matching(events), lines))
+    stored.upsert(batch_id, merge_user_products(stored.rows_matching(keys or events), lines))
 
 
 def stream_user_product_upsert(
