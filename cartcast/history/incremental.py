roll_history_forward: stop going over the same tables again

Symptom: A roll scanned the orders six times, the new lines five times and the prior lines four times, and counted every stored table before rewriting it.
Evidence: On 0.05 GB it read 79,776,667 rows in 51 scans and 102 stages, with 53 exchanges and 645 MB shuffled. The users' ordering rhythm was summed up three times, the batch's keys were prepared four times, and 25.7 million rows were counted only to choose a number of buckets.
Fix: The rhythm, the batch's sales and its keys are worked out once and shared, and the batch no longer reads order times that nothing uses. Buckets are sized from a generous estimate based on the file sizes; a rewrite counts only if that leaves its buckets in doubt.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1934 -> 1839 s, shuffle 8.01 -> 7.35 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 2.79 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 839 -> 336 MB; at 6 GB of input CPU 8103 -> 7518 s, shuffle 54.84 -> 50.53 GB, spill 2.02 -> 0.00 GB, read 34.38 -> 17.10 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 940 -> 470 MB; with hot keys, at 1 GB of input CPU 1695 -> 1539 s, shuffle 5.84 -> 5.33 GB, spill 0.19 -> 0.20 GB, read 3.37 -> 2.30 GB, longest task 59 -> 55 s, peak JVM execution memory of a task 1816 -> 1481 MB.

@@ -22,16 +22,16 @@ from cartcast.history.statistics import (
     user_volumes,
     with_last_order_header,
 )
-from cartcast.operators.joins import key_filter
 from cartcast.operators.reshape import add_up
-from cartcast.sources.keyed_table import KeyedTable, fingerprint, require_batch_name
+from cartcast.sources.bucketed import size_estimate
+from cartcast.sources.keyed_table import BatchKeys, KeyedTable, fingerprint, require_batch_name
 from cartcast.sources.tables import Source, Tables
 from cartcast.workspace import concurrently, finish_publishing, job_folder, scratch_table, store
 
 
-def seed_statistics(stored: Mapping[str, KeyedTable], tables: Tables) -> None:
+def seed_statistics(stored: Mapping[str, KeyedTable], tables: Tables, rhythm: DataFrame) -> None:
     """Fill those of the stored tables that do not exist yet, from the prior history."""
-    history = history_size_bound(tables)
+    history = size_estimate(history_size_bound(tables))
 
     def seed_products() -> None:
         stored["product_sales"].seed(prior_sales(tables), like=tables.products)
@@ -39,25 +39,27 @@ def seed_statistics(stored: Mapping[str, KeyedTable], tables: Tables) -> None:
     def seed_users() -> None:
         stored["user_product_stats"].seed(prior_pairs(tables), like=history)
         volumes = user_volumes(stored["user_product_stats"].read())
-        users = summarise_users(volumes, ordering_rhythm(tables.orders))
-        stored["user_stats"].seed(users, like=history)
+        stored["user_stats"].seed(summarise_users(volumes, rhythm), like=history)
 
     concurrently(tables.spark, lambda step: step(), [seed_users, seed_products])
 
 
 def changed_rows(
-    stored: Mapping[str, KeyedTable], lines: DataFrame, orders: DataFrame
+    stored: Mapping[str, KeyedTable], lines: DataFrame, orders: DataFrame, rhythm: DataFrame
 ) -> dict[str, DataFrame]:
     """By table, the rows of the stored statistics that a batch of new ``lines`` touches, updated.
 
     Each table's new rows follow from its own old rows and the batch. Those of the users also have
-    their ``added_items`` and ``added_products``.
+    their ``added_items`` and ``added_products``. ``rhythm`` is that of all ``orders``.
     """
-    added = scratch_table(summarise_user_products(lines.join(orders, "order_id")))
-    orders = orders.transform(key_filter(added, "user_id"))
-    old_sales = stored["product_sales"].rows_matching(lines)
-    old_pairs = with_last_order_header(stored["user_product_stats"].rows_matching(added), orders)
-    had = stored["user_stats"].rows_matching(added)
+    added = scratch_table(summarise_user_products(lines.join(orders, "order_id"), with_times=False))
+    sales = scratch_table(product_sales(lines))
+    keys = BatchKeys(added, "user_id")
+    of_buyers = keys.filter_on("user_id")
+    old_sales = stored["product_sales"].rows_matching(sales)
+    old_pairs = stored["user_product_stats"].rows_matching(keys)
+    old_pairs = with_last_order_header(old_pairs, of_buyers(orders))
+    had = stored["user_stats"].rows_matching(keys)
     had = had.selectExpr("user_id", "total_items AS items", "all_products AS products")
     known = "coalesce(products, array())"
     volumes = user_volumes(added).join(had, "user_id", "left")
@@ -69,17 +71,14 @@ def changed_rows(
         f"sort_array(array_union(all_products, {known})) AS all_products",
     )
     return {
-        "product_sales": add_up(
-            [old_sales, product_sales(lines)], ["product_id"], ["orders", "reorders"]
-        ),
-        "user_stats": scratch_table(summarise_users(volumes, ordering_rhythm(orders))),
+        "product_sales": add_up([old_sales, sales], ["product_id"], ["orders", "reorders"]),
+        "user_stats": scratch_table(summarise_users(volumes, of_buyers(rhythm))),
         "user_product_stats": merge_user_products(old_pairs, added),
     }
 
 
-def merge_orders(users: KeyedTable, orders: DataFrame) -> None:
-    """Upsert the users whose orders changed without a new line."""
-    rhythm = ordering_rhythm(orders)
+def merge_orders(users: KeyedTable, rhythm: DataFrame) -> None:
+    """Upsert the users whose orders, and so their ``rhythm``, changed without a new line."""
     old, new = (F.struct(*rhythm.columns[1:]).alias(name) for name in ("old", "new"))
     both = users.read().select("user_id", old).join(rhythm.select("user_id", new), "user_id")
     rhythm = scratch_table(both.where("old != new").select("user_id", "new.*"))
@@ -111,12 +110,13 @@ def roll_history_forward(
     stored = statistics_tables(spark, folder)
     for name in stored:
         finish_publishing(spark, folder, name)
+    rhythm = scratch_table(ordering_rhythm(tables.orders))
     if not all(table.exists() for table in stored.values()):
-        seed_statistics(stored, tables)
+        seed_statistics(stored, tables, rhythm)
 
     growth = ["added_items", "added_products"]
     if not all(table.has(batch) for table in stored.values()):
-        changes = changed_rows(stored, tables.train_lines, tables.orders)
+        changes = changed_rows(stored, tables.train_lines, tables.orders, rhythm)
         if not stored["user_stats"].has(batch):
             added = changes["user_stats"].select("user_id", *growth)
             store(added, f"{folder}/user_growth", f"batch={batch}")
@@ -124,7 +124,7 @@ def roll_history_forward(
 
     def finish(name: str) -> None:
         if name == "user_stats":
-            merge_orders(stored[name], tables.orders)
+            merge_orders(stored[name], rhythm)
         if not defer_rewrite:
             stored[name].publish()
         if name == "product_sales":

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cartcast.limits import BUCKET_ROWS, PUSHED_KEYS, ROW_GROUP_ROWS
 from cartcast.operators.reshape import union_all
-from cartcast.workspace import MARK_COMPLETE, full_path, matching_paths
+from cartcast.workspace import MARK_COMPLETE, full_path, matching_paths, rows_per_byte
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -48,6 +48,19 @@ def buckets_for(rows: DataFrame, size: int) -> int:
     return max(1, needed, min(cores, size // _LEAST_BUCKET_ROWS))
 
 
+def size_estimate(table: DataFrame) -> int:
+    """A generous figure for the rows of a stored ``table``, to size buckets by without a job.
+
+    Parquet is taken to hold a row in every byte, or more if its first file is packed tighter than
+    that. Any other table is counted, as its bytes would overstate it too much.
+    """
+    files = table.inputFiles()
+    if not files or not all(file.endswith(".parquet") for file in files):
+        return table.count()
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size * max(1, math.ceil(rows_per_byte(table.sparkSession, min(files))))
+
+
 def buckets_of(stored: DataFrame, key: str) -> int | None:
     """The number of buckets by ``key`` of a table as it was read, if it has any."""
     return stored.schema[key].metadata.get(_BUCKETS)

@@ -108,13 +108,14 @@ class KeyedTable:
         """Whether ``batch`` has been applied."""
         return any(version.batch == str(batch) for version in self._versions)
 
-    def seed(self, rows: DataFrame, like: DataFrame | None = None) -> None:
+    def seed(self, rows: DataFrame, like: DataFrame | int | None = None) -> None:
         """Make ``rows`` the first content, unless the table exists.
 
-        The buckets are sized by their count, or by that of ``like``, a table cheaper to count.
+        The buckets are sized by their count, or by ``like``: a table that is cheaper to count, or
+        a number of rows.
         """
         if not self.exists():
-            size = (rows if like is None else like).count()
+            size = like if isinstance(like, int) else (rows if like is None else like).count()
             self._start(rows.to(self._schema), bucketed.buckets_for(rows, size))
 
     def upsert(self, batch: str | int, rows: DataFrame) -> None:
@@ -231,14 +232,21 @@ class PublishedTable(KeyedTable):
         """Rewrite the plain table with the batches that it does not show yet, if there are any."""
         if self._versions[-1].path == self.path:
             return
-        snapshot = self._snapshot()
-        size = snapshot.count() + (self._changes().count() if self._change_paths() else 0)
-        has = bucketed.buckets_of(snapshot, self.keys[0])
-        needs = bucketed.buckets_for(snapshot, size)
-        # Keeping the buckets spares the stored rows a shuffle.
-        buckets = has if has and needs <= 2 * has else needs
         batches = [version.batch for version in self._versions if version.batch]
-        self._swap_in(self.read(), buckets, batches)
+        self._swap_in(self.read(), self._next_buckets(), batches)
+
+    def _next_buckets(self) -> int:
+        """The present buckets, which spare the stored rows a shuffle, unless they are outgrown.
+
+        The rows are counted only if a generous estimate leaves that in doubt.
+        """
+        snapshot, changes = self._snapshot(), self._change_paths()
+        parts = [snapshot, self._scan(*changes)] if changes else [snapshot]
+        has = bucketed.buckets_of(snapshot, self.keys[0]) or 0
+        needs = bucketed.buckets_for(snapshot, sum(map(bucketed.size_estimate, parts)))
+        if needs > 2 * has:
+            needs = bucketed.buckets_for(snapshot, sum(part.count() for part in parts))
+        return has if needs <= 2 * has else needs
 
     def _start(self, rows: DataFrame, buckets: int) -> None:
         self.replace(rows, buckets)

@@ -6,7 +6,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from typing import TypeVar
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
@@ -131,6 +133,15 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(located).getLength()
 
 
+def rows_per_byte(spark: SparkSession, uri: str) -> float:
+    """How tightly the Parquet file at ``uri`` is packed, going by the row count in its footer."""
+    files, path = _locate(spark, unquote(uri))
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    file = parquet.util.HadoopInputFile.fromPath(path, files.getConf())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRecordCount() / file.getLength()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob, in any file system that Spark can read."""
     files, glob = _locate(spark, pattern)

@@ -2,7 +2,10 @@
 
 import pytest
 
-from cartcast.limits import BROADCAST_ROWS, PUSHED_KEYS
+from cartcast.history.incremental import roll_history_forward
+from cartcast.limits import BROADCAST_ROWS, BUCKET_ROWS, PUSHED_KEYS
+from cartcast.sources import bucketed
+from cartcast.sources.keyed_table import PublishedTable
 from cartcast.streaming.baskets import stream_next_baskets
 from tests.shops import START, TINY_SHOP
 from tests.support import assert_rows, session_settings, write_tables
@@ -66,3 +69,52 @@ def test_next_baskets_count_an_order_listed_twice_once(spark, tmp_path, limits):
 def test_a_batch_of_ignored_events_gives_no_baskets(spark, tmp_path):
     folder = write_tables(tmp_path, **ODD_SHOP | {"line_feed": EVENTS[-2:]})
     assert_rows(stream_next_baskets(spark, folder), [])
+
+
+def test_a_roll_sums_up_its_inputs_once_and_counts_no_history(spark, tiny, tmp_path, passes_over):
+    with session_settings(spark, MANY_KEYS):
+        roll_history_forward(spark, tiny, str(tmp_path))
+    passes = {"prior_lines.parquet": 2, "train_lines.parquet": 3, "basket_orders.parquet": 4}
+    assert {name: passes_over(name) for name in passes} == passes
+    assert passes_over("/user_product_stats/") == 3
+
+
+@BATCH_SIZES
+def test_a_roll_takes_repeated_and_stray_rows(spark, tmp_path, limits):
+    strays = [(12, 2, 1, 1), (99, 7, 1, 0), (71, 3, 1, 1), (32, None, 2, None)]
+    shop = ODD_SHOP | {
+        "basket_orders": [*ODD_SHOP["basket_orders"], (41, 4, "prior", 1, 2, 9, None)],
+        "train_lines": ODD_SHOP["train_lines"] + strays,
+    }
+    with session_settings(spark, limits):
+        growth = roll_history_forward(spark, write_tables(tmp_path / "in", **shop), str(tmp_path))
+    touched = [(1, 9, 4, 4, 1, 3.0), (3, 3, 2, 2, 1, 1.5)]
+    assert_rows(growth, [*touched, (2, 4, 2, 0, 0, 4 / 3), (4, 2, 1, 0, 0, 2 / 3)])
+    sales = [(None, 1, 0), (2, 7, 5), (3, 5, 2), (7, 2, 0), (10, 4, 1), (15, 2, 0)]
+    assert_rows(spark.read.parquet(f"{tmp_path}/product_sales"), sales)
+
+
+def test_a_roll_without_new_lines_adds_nothing(spark, tmp_path):
+    growth = roll_history_forward(spark, write_tables(tmp_path, **TINY_SHOP | {"train_lines": []}))
+    expected = [(1, 5, 3, 0, 0), (2, 3, 2, 0, 0), (3, 1, 1, 0, 0), (4, 1, 1, 0, 0)]
+    assert_rows(growth.drop("average_basket"), expected)
+
+
+def test_parquet_is_sized_without_a_pass_and_text_is_counted(spark, tmp_path, passes_over):
+    rows = spark.range(50_000).selectExpr("id div 100 AS order_id", "id % 100 AS product_id")
+    rows.write.parquet(f"{tmp_path}/the shop's lines")
+    rows.write.csv(f"{tmp_path}/text")
+    assert bucketed.size_estimate(spark.read.parquet(f"{tmp_path}/the shop's lines")) >= 50_000
+    assert passes_over(".parquet") == 0
+    assert bucketed.size_estimate(spark.read.csv(f"{tmp_path}/text")) == 50_000
+
+
+@pytest.mark.parametrize("size, buckets", [(400, 2), (401, 5)])
+def test_a_rewrite_keeps_its_buckets_until_they_are_outgrown(spark, tmp_path, size, buckets):
+    table = PublishedTable(spark, f"{tmp_path}/table", ["id"], "id bigint")
+    with session_settings(spark, {BUCKET_ROWS.setting: 100}):
+        table.seed(spark.range(200))
+        table.upsert(1, spark.range(200, size))
+        table.publish()
+    assert bucketed.buckets_of(table.read(), "id") == buckets
+    assert table.read().count() == size
