@@ -12,6 +12,7 @@ from cartcast.history.statistics import ServingStatistics
 from cartcast.models.ensemble import CURRENT_MODEL, load_model
 from cartcast.models.scoring import score
 from cartcast.operators.ranking import top_k
+from cartcast.sources.bucketed import size_estimate
 from cartcast.sources.keyed_table import BatchKeys, KeyedTable
 from cartcast.sources.schemas import ORDER_PRODUCT, USER_PRODUCT
 from cartcast.sources.tables import Source, Tables
@@ -106,7 +107,8 @@ def stream_next_baskets(
     folder = job_folder(spark, "stream_next_baskets", output_dir)
     bought = user_product_table(tables, folder)
     orders = KeyedTable(spark, f"{folder}/user_orders", _USER_ORDER, _USER_ORDER_SCHEMA)
-    orders.seed(tables.orders)
+    if not orders.exists():
+        orders.seed(tables.orders, like=size_estimate(tables.orders))
     baskets = KeyedTable(spark, f"{folder}/next_baskets", ["user_id"], _SUGGESTION_SCHEMA)
 
     def update(events: DataFrame, batch_id: int) -> None:

@@ -15,6 +15,7 @@ from cartcast.history.statistics import (
     product_stats,
 )
 from cartcast.operators.reshape import add_up
+from cartcast.sources.bucketed import size_estimate
 from cartcast.sources.keyed_table import BatchKeys, KeyedTable
 from cartcast.sources.schemas import USER_PRODUCT
 from cartcast.sources.tables import Source, Tables
@@ -34,7 +35,9 @@ def user_product_table(tables: Tables, folder: str) -> KeyedTable:
     """The stored user-product history, which starts from the prior lines."""
     path = f"{folder}/user_product_stats"
     stored = KeyedTable(tables.spark, path, USER_PRODUCT, _USER_PRODUCT_SCHEMA)
-    stored.seed(prior_user_products(tables, with_times=False), like=history_size_bound(tables))
+    if not stored.exists():
+        pairs = prior_user_products(tables, with_times=False)
+        stored.seed(pairs, like=size_estimate(history_size_bound(tables)))
     return stored
 
 

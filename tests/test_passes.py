@@ -6,7 +6,9 @@ from cartcast.history.incremental import roll_history_forward
 from cartcast.limits import BROADCAST_ROWS, BUCKET_ROWS, PUSHED_KEYS
 from cartcast.sources import bucketed
 from cartcast.sources.keyed_table import PublishedTable
+from cartcast.sources.tables import Tables
 from cartcast.streaming.baskets import stream_next_baskets
+from cartcast.streaming.statistics import stream_user_product_upsert, user_product_table
 from tests.shops import START, TINY_SHOP
 from tests.support import assert_rows, session_settings, write_tables
 
@@ -118,3 +120,35 @@ def test_a_rewrite_keeps_its_buckets_until_they_are_outgrown(spark, tmp_path, si
         table.publish()
     assert bucketed.buckets_of(table.read(), "id") == buckets
     assert table.read().count() == size
+
+
+@pytest.mark.parametrize("job, orders", [(stream_user_product_upsert, 1), (stream_next_baskets, 2)])
+def test_a_stream_reads_the_history_only_to_store_it(spark, tmp_path, passes_over, job, orders):
+    folder = write_tables(tmp_path / "in", **ODD_SHOP)
+    for _ in range(2):
+        job(spark, folder, str(tmp_path / "out"))
+        assert passes_over("prior_lines.parquet") == 1
+        assert passes_over("basket_orders.parquet") == orders
+
+
+@BATCH_SIZES
+def test_an_upsert_takes_repeated_and_stray_rows(spark, tmp_path, limits):
+    touched = [(1, 3, 2, 4, 4, 14), (2, 2, 3, 5, 2, 22), (5, 7, 1, 1, 1, 51)]
+    untouched = [
+        (None, 3, 1, 1, 1, 71),
+        (1, 2, 2, 3, 2, 11),
+        (1, 10, 2, 3, 2, 11),
+        (2, 10, 2, 4, 1, 21),
+        (3, 3, 1, 1, 1, 31),
+        (4, 7, 1, 1, 1, 41),
+    ]
+    with session_settings(spark, limits):
+        pairs = stream_user_product_upsert(spark, write_tables(tmp_path, **ODD_SHOP))
+    assert_rows(pairs, touched + untouched)
+
+
+def test_a_stream_gets_enough_buckets_for_its_history(spark, larger_sample, tmp_path):
+    tables, bucket_rows = Tables(spark, larger_sample), 10_000
+    with session_settings(spark, {BUCKET_ROWS.setting: bucket_rows}):
+        stored = user_product_table(tables, str(tmp_path))
+    assert bucketed.buckets_of(stored.read(), "user_id") * bucket_rows >= tables.prior_lines.count()
